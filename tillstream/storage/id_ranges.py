@@ -1,0 +1,25 @@
+"""Partitioning by runs of consecutive ids, for tables that are updated by key."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from tillstream.storage.layout import Layout
+from tillstream.storage.store import Draft
+
+ID_RANGE = "id_range"
+RANGE_WIDTH_SETTING = "spark.tillstream.idsPerRange"
+DEFAULT_RANGE_WIDTH = 1_000_000
+MOST_RANGES = 4096
+
+
+def id_range_layout(draft: Draft, key: str) -> Layout:
+    """The layout of a store's keyed tables.
+
+    Ids grow with time and changes mostly concern recent records, so a batch touches few ranges,
+    where hashing would spread it over all partitions. Ranges wrap around to bound their number.
+    Their width is taken from the session once and then stays with the store.
+    """
+    configured = draft.store.spark.conf.get(RANGE_WIDTH_SETTING, str(DEFAULT_RANGE_WIDTH))
+    width = draft.notes.setdefault(f"ids_per_range:{key}", int(configured))
+    return Layout(ID_RANGE, (key,), lambda: F.expr(f"pmod({key} DIV {width}, {MOST_RANGES})"))
