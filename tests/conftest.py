@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_shop import write_awkward_shop
+from tests.builders import LandingBuilder
 from tillstream.session import build_session
+from tillstream.storage.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +48,20 @@ def configure(spark):
 def data_root():
     """The folder that holds the sample landing folders."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A landing folder full of ties, nulls, copies and broken records."""
+    return write_awkward_shop(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """An empty landing folder to fill."""
+    return LandingBuilder(tmp_path / "landing")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import total
@@ -36,7 +36,7 @@ def forecast_demand(sales: DataFrame, first_day: date, horizon: int = HORIZON_DA
         )
     )
     history = _dense_history(daily.where("day < 0"))
-    rhythm = _weekly_rhythm(history)
+    rhythm = F.broadcast(_weekly_rhythm(history))
     adjusted = "try_divide(usual_units, factor)"
     trends = (
         history.join(rhythm, "weekday")
@@ -75,12 +75,15 @@ def _dense_history(past: DataFrame) -> DataFrame:
 
 
 def _weekly_rhythm(history: DataFrame) -> DataFrame:
-    """Seven rows: each weekday's units relative to the week around it, over `HISTORY_DAYS` rows."""
-    surrounding_week = Window.orderBy("day").rowsBetween(-3, 3)
-    return F.broadcast(
-        history.groupBy("day", "weekday")
-        .agg(F.sum("usual_units").alias("units"))
-        .withColumn("typical", F.avg("units").over(surrounding_week))
-        .groupBy("weekday")
+    """At most seven rows: each weekday's units relative to the mean of the week around it."""
+    return (
+        history.selectExpr("*", "explode(sequence(day - 3, day + 3)) AS centre")
+        .groupBy("centre")
+        .agg(
+            F.expr("avg(usual_units) FILTER (WHERE day = centre) AS units"),
+            F.avg("usual_units").alias("typical"),
+        )
+        .where("units IS NOT NULL")
+        .groupBy(F.pmod("centre", 7).alias("weekday"))
         .agg(F.expr("try_divide(sum(units), sum(typical)) AS factor"))
     )

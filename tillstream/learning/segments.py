@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import money_total
@@ -19,6 +20,9 @@ MEASURES = ("recency_days", "order_count", "order_value")
 # K-means can settle in a poor optimum, so the best of a few starts is taken.
 _SEEDS = (1, 2, 3)
 
+# In standard deviations.
+_CELL_WIDTH = 0.05
+
 
 def buying_habits(order_facts: DataFrame) -> DataFrame:
     """`MEASURES` per customer, over dated orders that stand. Recency counts from the newest order."""
@@ -36,17 +40,33 @@ def buying_habits(order_facts: DataFrame) -> DataFrame:
 
 
 def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add `segment`. Logarithms keep a few huge accounts from taking segments of their own."""
-    if habits.isEmpty():
+    """Add `segment`, the number of the nearest centre.
+
+    The centres are fitted to a fine grid of weighted cells, so the many iterations cost the same
+    for any number of customers. Those are read only to scale, to fill the grid and to assign.
+    """
+    coordinates = _standard_scores(habits)
+    if not coordinates:
         return habits.withColumn("segment", F.lit(0))
-    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    raw = habits.withColumn("logarithms", array_to_vector(F.array(*logarithms)))
-    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    points = scaler.fit(raw).transform(raw)
+    cells = habits.groupBy(*(F.floor(x / _CELL_WIDTH) for x in coordinates)).agg(
+        _as_features(map(F.avg, coordinates)), F.count("*").alias("customers")
+    )
+    grid = materialize(cells.select("features", "customers"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        return KMeans(k=segments, seed=seed, tol=0.01, weightCol="customers").fit(grid)
 
     models = concurrently(habits.sparkSession, fit, _SEEDS)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*habits.columns, "segment")
+    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("segment")
+    return best.transform(habits.select("*", _as_features(coordinates))).drop("features")
+
+
+def _standard_scores(habits: DataFrame) -> list[Column]:
+    """The standardized logarithm of each measure that varies. Logarithms tame huge accounts."""
+    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    moments = habits.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logarithms)).first()
+    return [(x - mean) / spread for x, (mean, spread) in zip(logarithms, moments) if spread]
+
+
+def _as_features(coordinates: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*coordinates)).alias("features")

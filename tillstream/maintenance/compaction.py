@@ -7,26 +7,25 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.entities import Entity
 from tillstream.functions.times import utc_date
 from tillstream.operators.unions import union_labelled
-from tillstream.plans.bronze import EVENT_DAY, Logs, all_events, log_layout, without_repeats
-from tillstream.storage.layout import Partition
+from tillstream.plans.bronze import EVENT_DAY, Logs, all_events, without_repeats
+from tillstream.storage.layout import Layout, Partition
 from tillstream.storage.store import Store
 
 
-def compact_fragmented_days(store: Store, entity: Entity) -> set[Partition]:
-    """Rewrite the days of a stored log that several writes went to, and return them.
+def compact_table(store: Store, name: str, layout: Layout) -> set[Partition]:
+    """Rewrite the partitions of an append-only table that several writes went to, and name them.
 
-    Readers see the old files until the new ones are complete, and ingestion may go on meanwhile.
+    Readers see the old files until the new ones are complete, and a stream may go on appending.
     """
-    draft, name = store.draft(), entity.log_name
-    writes_per_day = Counter(draft.tables[name].folders.values())
-    days = {day for day, writes in writes_per_day.items() if writes > 1}
-    if days:
-        draft.replace(name, without_repeats(draft.read(name, days)), log_layout(entity), days)
+    draft = store.draft()
+    writes = Counter(draft.tables[name].folders.values())
+    fragmented = {partition for partition, count in writes.items() if count > 1}
+    if fragmented:
+        draft.replace(name, without_repeats(draft.read(name, fragmented)), layout, fragmented)
         draft.publish()
-    return days
+    return fragmented
 
 
 def compaction_report(before: Logs, after: Logs) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import GRAINS, period_start
@@ -63,7 +63,7 @@ def with_dimensions(
         related = related.withColumnsRenamed(names | {model.key: foreign_key})
         rows = lookup(rows, related, foreign_key)
 
-    def value(dimension: Dimension):
+    def value(dimension: Dimension) -> Column:
         column = _joined(*dimension.path, dimension.column)
         return period_start(column, dimension.grain) if dimension.grain else F.col(column)
 
@@ -90,7 +90,9 @@ def _with_grains(name: str, column: str, path: Path) -> Iterator[tuple[str, Dime
 
 
 def _offered(model: SemanticModel, path: Path) -> Iterator[tuple[str, Dimension]]:
-    for entity, key in {model.entity: model.key, **model.foreign_entities}.items():
+    # A related model's own key is already offered as the foreign key that leads to it.
+    own_entity = {} if path else {model.entity: model.key}
+    for entity, key in {**own_entity, **model.foreign_entities}.items():
         yield entity, Dimension(key, path)
         yield key, Dimension(key, path)
     for column in model.dimensions:

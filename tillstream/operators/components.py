@@ -1,9 +1,9 @@
 """Connected components of a large graph.
 
-Rounds of *large-star* and *small-star* (Kiveris et al., "Connected Components in MapReduce and
+Passes of *large-star* and *small-star* (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) turn each component into a star around its least node. Their number grows only with
-the logarithm of the size, even for long chains. Before each round, every task also contracts the
-edges that it happens to hold, which saves many of the rounds.
+the logarithm of the size, even for long chains. Before each pass, every task also contracts the
+edges that it happens to hold, which saves many of the passes.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tillstream.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node that isn't a root.
 
-    `edges` has two bigint columns. Each round is written to shared storage, so a lost executor
-    costs part of one round at most.
+    `edges` has two bigint columns. Each pass is written to shared storage, so a lost executor
+    costs part of one pass at most.
     """
     one, other = edges.columns
     links = edges.where(f"{one} != {other}").selectExpr(

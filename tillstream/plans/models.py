@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillstream.entities import ENTITIES, Entity
 from tillstream.plans import gold, silver
+from tillstream.plans.bronze import read_bronze
 from tillstream.plans.staging import stage_events
 from tillstream.sources.landing import Landing
 from tillstream.storage.layout import PLAIN, Layout, by_range, range_bucket
+from tillstream.storage.store import Release
 
 CUSTOMER_RANGE = "customer_range"
 CUSTOMER_RANGES = range(1, 140_001, 10_000)
@@ -102,6 +104,11 @@ def landed_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(Landing(spark, data_dir).log)
 
 
+def ingested_tables(release: Release) -> Tables:
+    """The models over the logs in a store. One release is a consistent view of all four."""
+    return Tables(partial(read_bronze, release))
+
+
 def transitions_of_customer(stored_transitions: DataFrame, customer_id: int) -> DataFrame:
     """One customer's rows of the stored transition fact, read from their range's folder only."""
     bucket = range_bucket(F.lit(customer_id), CUSTOMER_RANGES)

@@ -17,6 +17,12 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 DEFAULTS = {
     # Unlike INT96, this type has min/max statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A hot key's rows compress well, so its partition looks smaller than the work that it holds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile longer methods, which the decoders of wide rows can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 CLUSTER_DEFAULTS = {
     # Streaming state may outgrow the executors' heap.

@@ -10,23 +10,34 @@ from pyspark.sql import DataFrame
 
 from tillstream.entities import Entity
 from tillstream.operators.latest import latest_by_key
-from tillstream.sources.fields import typed_sql
-
-LINE_SCHEMA = (
-    "file_name string, line_no bigint, exported_at timestamp, source_table string, csv_line string"
-)
-FILE_SCHEMA = "file_name string, exported_at timestamp, source_table string, declared_rows bigint"
+from tillstream.sources.fields import computed_once, typed_sql
+
+LINE_COLUMNS = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "exported_at": "timestamp",
+    "source_table": "string",
+    "csv_line": "string",
+}
+FILE_COLUMNS = {
+    "file_name": "string",
+    "exported_at": "timestamp",
+    "source_table": "string",
+    "declared_rows": "bigint",
+}
 LINE_IDENTITY = ("file_name", "line_no", "exported_at", "source_table")
 
-# One quoted or bare field and its comma, directly after the previous match. `from_csv` is no
-# alternative: it accepts stray quotes, drops NUL characters and reads empty text as null.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
-
+_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_UNQUOTED = """if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
 
-def _field_text(position: int) -> str:
-    field = f"get(fields, {position})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {unquoted}, {field})"""
+# A line's fields, null if it isn't one record. Most lines have no quotes and are simply split.
+# `from_csv` is no alternative: it accepts stray quotes, drops NUL and reads empty text as null.
+_FIELDS = rf"""
+    CASE WHEN NOT (contains(csv_line, '"') OR contains(csv_line, '\n') OR contains(csv_line, '\r'))
+         THEN split(csv_line, ',')
+         WHEN csv_line || ',' RLIKE r'^(?:(?:{_FIELD}),)++\z'
+         THEN transform(regexp_extract_all(csv_line || ',', r'({_FIELD}),'), f -> {_UNQUOTED})
+    END"""
 
 
 def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -34,32 +45,14 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
 
     Text is kept exactly, an empty number or time is null, and a malformed line has only nulls.
     """
-    columns = entity.source_columns
-    texts = {name: _field_text(position) for position, name in enumerate(columns)}
-    values = ", ".join(f"{typed_sql(texts[name], columns[name])} AS {name}" for name in columns)
-    faults = [
-        "csv_line IS NULL",
-        f"size(fields) != {len(columns)}",
-        "array_join(fields, ',') != csv_line",
-        *(f"(record.{name} IS NULL AND {texts[name]} != '')" for name in columns),
-    ]
-    # Filters aren't pushed through `explode`, so a line is split once and converted once.
-    split = f"regexp_extract_all(concat(csv_line, ','), r'{_NEXT_FIELD}', 1)"
-    return (
-        lines.where(f"source_table = '{entity.name}' AND line_no != 1")
-        .selectExpr("*", f"explode(array({split})) AS fields")
-        .selectExpr("*", f"explode(array(struct({values}))) AS record")
-        .selectExpr(*LINE_IDENTITY, "record", f"{' OR '.join(faults)} AS is_malformed")
-        .selectExpr(
-            "* EXCEPT (record)",
-            *(f"if(is_malformed, NULL, record.{name}) AS {name}" for name in columns),
-        )
-    )
+    values = [f"if(is_malformed, NULL, {name}) AS {name}" for name in entity.source_columns]
+    return _typed_lines(lines, entity).selectExpr(*LINE_IDENTITY, "is_malformed", *values)
 
 
 def export_rows(lines: DataFrame, entity: Entity) -> DataFrame:
     """The entity's well-formed lines, repeated ids included."""
-    return parse_lines(lines, entity).where("NOT is_malformed").drop("is_malformed")
+    well_formed = _typed_lines(lines, entity).where("NOT is_malformed")
+    return well_formed.select(*LINE_IDENTITY, *entity.source_columns)
 
 
 def export_records(lines: DataFrame, entity: Entity) -> DataFrame:
@@ -73,3 +66,15 @@ def export_times(lines: DataFrame) -> list[int]:
     """The moments of the exports in epoch microseconds, oldest first."""
     times = lines.selectExpr("unix_micros(exported_at)").distinct().collect()
     return sorted(micros for (micros,) in times)
+
+
+def _typed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
+    values, faults = {}, ["fields IS NULL", f"size(fields) != {len(entity.source_columns)}"]
+    for position, (name, data_type) in enumerate(entity.source_columns.items()):
+        text = f"get(fields, {position})"
+        values[name] = typed_sql(text, data_type)
+        if data_type != "string":
+            faults.append(f"({name} IS NULL AND {text} != '')")
+    data_lines = lines.where(f"source_table = '{entity.name}' AND line_no != 1")
+    typed = computed_once(computed_once(data_lines, {"fields": _FIELDS}), values)
+    return typed.selectExpr("*", f"{' OR '.join(faults)} AS is_malformed")

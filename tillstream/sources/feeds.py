@@ -36,7 +36,7 @@ class FolderFeed:
 
     spark: SparkSession
     changes_path: str
-    heartbeats_path: str
+    heartbeats_path: str | None = None
     change_files_per_batch: int | None = None
 
     def changes(self, entity: Entity, after: Offsets | None = None) -> DataFrame:
@@ -77,7 +77,8 @@ class KafkaFeed:
         options = {"subscribe": entity.topic, "startingOffsets": "earliest"}
         if after:
             starts = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
-            starts |= {partition: offset + 1 for partition, offset in after.items()}
+            # Negative partitions hold snapshot events, which never were in the broker.
+            starts |= {part: offset + 1 for part, offset in after.items() if part >= 0}
             options["startingOffsets"] = json.dumps({entity.topic: starts})
         if self.changes_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.changes_per_batch)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 # Spark's cast would also take a bare year or time and read it in the session's time zone.
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -14,3 +18,13 @@ def typed_sql(text: str, data_type: str) -> str:
     if data_type == "timestamp":
         return f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {converted} END"
     return converted
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns, given as SQL, that are too costly to compute more than once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once
+    for every mention. It pushes nothing below a generator, here one that yields a single row.
+    """
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

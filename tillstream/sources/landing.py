@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.entities import ENTITIES, Entity, ddl
 from tillstream.session import apply_defaults
-from tillstream.sources.exports import FILE_SCHEMA, LINE_SCHEMA
+from tillstream.sources.exports import FILE_COLUMNS, LINE_COLUMNS
 from tillstream.sources.feeds import FolderFeed
 from tillstream.sources.messages import MESSAGE_COLUMNS
 
@@ -20,7 +22,7 @@ class Landing:
 
     def log(self, entity: Entity) -> DataFrame:
         """One Bronze log: a row per change event."""
-        return self._read(entity.log_name, ddl(entity.log_columns))
+        return self._read(entity.log_name, entity.log_columns)
 
     def logs(self) -> dict[Entity, DataFrame]:
         """All four Bronze logs."""
@@ -28,19 +30,19 @@ class Landing:
 
     def messages(self) -> DataFrame:
         """The raw broker records of the change topics."""
-        return self._read("change_messages", ddl(MESSAGE_COLUMNS))
+        return self._read("change_messages", MESSAGE_COLUMNS)
 
     def heartbeats(self) -> DataFrame:
         """The raw broker records of the heartbeat topic."""
-        return self._read("heartbeat_messages", ddl(MESSAGE_COLUMNS))
+        return self._read("heartbeat_messages", MESSAGE_COLUMNS)
 
     def export_lines(self) -> DataFrame:
         """The lines of the CSV exports."""
-        return self._read("snapshot_lines", LINE_SCHEMA)
+        return self._read("snapshot_lines", LINE_COLUMNS)
 
     def export_files(self) -> DataFrame:
         """The export files that the sender announced, with their row counts."""
-        return self._read("snapshot_files", FILE_SCHEMA)
+        return self._read("snapshot_files", FILE_COLUMNS)
 
     def feed(self) -> FolderFeed:
         """The broker records as streams."""
@@ -51,5 +53,5 @@ class Landing:
             f"{self.data_dir}/{{heartbeat_messages.parquet}}",
         )
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
+    def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.data_dir}/{table}.parquet")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillstream.entities import Entity, ddl
-from tillstream.sources.fields import typed_sql
+from tillstream.sources.fields import computed_once, typed_sql
 
 MESSAGE_COLUMNS = {
     "kafka_topic": "string",
@@ -78,6 +78,11 @@ class _Field:
     def column(self) -> str:
         return _COLUMN_NAMES.get(self.path, self.path.removeprefix("after.").replace(".", "_"))
 
+    @property
+    def is_converted(self) -> bool:
+        """Whether the field travels as text and is then read as a decimal or time."""
+        return _wire_type(self.data_type) == "string"
+
     @property
     def value(self) -> str:
         if self.data_type == "string":
@@ -87,13 +92,12 @@ class _Field:
     @property
     def misfit(self) -> str | None:
         """SQL that is true if the field has the wrong type. The parser checks integers itself."""
-        match _wire_type(self.data_type):
-            case "variant":
-                return f"schema_of_variant(body.{self.path}) NOT IN ('STRING', 'VOID')"
-            case "string":
-                return f"(body.{self.path} IS NOT NULL AND {self.column} IS NULL)"
-            case _ if self.path.endswith("ts_ms"):
-                return f"{self.column} NOT BETWEEN {_CALENDAR_MILLIS}"
+        if self.data_type == "string":
+            return f"schema_of_variant(body.{self.path}) NOT IN ('STRING', 'VOID')"
+        if self.is_converted:
+            return f"(body.{self.path} IS NOT NULL AND {self.column} IS NULL)"
+        if self.path.endswith("ts_ms"):
+            return f"{self.column} NOT BETWEEN {_CALENDAR_MILLIS}"
         return None
 
 
@@ -155,13 +159,7 @@ def _object_sql(text: str, schema: str) -> str:
 
 
 def _with_body(messages: DataFrame, schema: str) -> DataFrame:
-    """The messages with their value parsed into `body`.
-
-    Filters aren't pushed through `explode`, so each value is parsed once, and not again for every
-    later condition on one of its fields.
-    """
-    body = _object_sql("message_value", schema)
-    return messages.selectExpr("*", f"explode(array({body})) AS body")
+    return computed_once(messages, {"body": _object_sql("message_value", schema)})
 
 
 def _fault_sql(entity: Entity, fields: list[_Field]) -> str:
@@ -184,15 +182,16 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
     `incomplete`. With `strict`, bad JSON and bad types fail the job instead.
     """
     fields = _fields(entity)
-    values = {field.column: field.value for field in fields}
+    copied = [f"{field.value} AS {field.column}" for field in fields[1:] if not field.is_converted]
+    computed = {field.column: field.value for field in fields if field.is_converted}
     # A delete has no `after`, so its id is only in the message's key.
     key = _object_sql("message_key", f"{entity.key} bigint")
-    values[entity.key] = f"coalesce({values[entity.key]}, {key}.{entity.key})"
+    computed[entity.key] = f"coalesce({fields[0].value}, {key}.{entity.key})"
 
     on_topic = messages.where(f"kafka_topic = '{entity.topic}'")
     parsed = (
-        _with_body(on_topic, _envelope_schema(entity))
-        .selectExpr("*", *(f"{value} AS {column}" for column, value in values.items()))
+        computed_once(_with_body(on_topic, _envelope_schema(entity)), computed)
+        .selectExpr("*", *copied)
         .selectExpr("* EXCEPT (body)", f"{_fault_sql(entity, fields)} AS reason")
     )
     if not strict:

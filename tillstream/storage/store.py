@@ -7,13 +7,12 @@ small numbered JSON file that names the folders of each table. Publishing create
     <store>/fct_orders/write=w3f2a.../order_date=2024-03-01/part-....parquet
 
 Published files are never changed or removed, so a running query is not disturbed by a later
-release. `Store.unused_folders` tells an operator what may be reclaimed.
+release. `Store.unused_paths` tells an operator what may be reclaimed.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from threading import Lock
@@ -28,11 +27,16 @@ from tillstream.storage.files import Files
 from tillstream.storage.layout import PLAIN, Layout, Partition
 from tillstream.storage.scratch import scratch_folder
 
+_RELEASES = "_releases"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10
 _PUBLISHING = Lock()
 
 
+class MissingTable(LookupError):
+    """A table was asked for that the store has never published."""
+
+
 class PublishConflict(RuntimeError):
     """Another writer changed what a draft was based on."""
 
@@ -71,6 +75,8 @@ class Release:
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
+        if name not in self:
+            raise MissingTable(f"No table {name} has been published in {self.store.path}")
         spark, files = self.store.spark, self.store.files
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
@@ -159,6 +165,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.files = Files(spark, path or scratch_folder(spark))
+        self._seen_number = 0
 
     @property
     def path(self) -> str:
@@ -210,28 +217,33 @@ class Store:
             if value
         }
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the latest release doesn't name.
+    def unused_paths(self) -> list[str]:
+        """Earlier releases, and the data folders that the latest release doesn't name.
 
-        They may be removed once no job that started before that release is still running.
+        They may be removed, in this order, once no job that started before that release and no
+        draft is still at work.
         """
-        unused = []
-        for name, table in self.latest().tables.items():
+        latest = self.latest()
+        unused = [_release_file(n) for n in self._release_numbers() if n < latest.number]
+        for name, table in latest.tables.items():
             for write in self.files.children(name):
                 folders = self.partition_folders(f"{name}/{write}") or [f"{name}/{write}"]
-                unused += [self.files.url(f) for f in folders if f not in table.folders]
-        return unused
+                unused += [folder for folder in folders if folder not in table.folders]
+        return [self.files.url(name) for name in unused]
 
-    def _latest_number(self) -> int:
-        """Releases count from 1 without gaps, so a few probes find the last without a listing."""
+    def _release_numbers(self) -> list[int]:
+        names = self.files.children(_RELEASES)
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
-        def is_missing(number: int) -> bool:
-            return not self.files.exists(_release_file(number))
-
-        limit = 1
-        while not is_missing(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
+    def _latest_number(self) -> int:
+        """Releases count up without gaps, so a stream needn't list them all for every batch."""
+        number = self._seen_number
+        if not self.files.exists(_release_file(number)):
+            number = max(self._release_numbers(), default=0)
+        while self.files.exists(_release_file(number + 1)):
+            number += 1
+        self._seen_number = number
+        return number
 
 
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
@@ -239,4 +251,4 @@ def _schema_of(rows: DataFrame) -> dict[str, Any]:
 
 
 def _release_file(number: int) -> str:
-    return f"_releases/{number}.json"
+    return f"{_RELEASES}/{number}.json"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ from tillstream.streaming.order_metrics import start_order_metrics
 from tillstream.streaming.sinks import cached, publish_batches
 
 DEAD_LETTERS = "dead_letters"
-
-_DEAD_LETTER_LAYOUT = by_day("arrival_day", "kafka_timestamp").in_place
+DEAD_LETTER_LAYOUT = by_day("arrival_day", "kafka_timestamp").in_place
 
 
 def start_bronze_ingest(
@@ -37,25 +37,30 @@ def start_bronze_ingest(
     layout = log_layout(entity).in_place
     parsed = parse_envelope(feed.changes(entity, starting_offsets(store, entity)), entity, strict)
     store.declare(entity.log_name, log_rows(parsed, entity), layout)
-    store.declare(DEAD_LETTERS, dead_letters(parsed), _DEAD_LETTER_LAYOUT)
+    store.declare(DEAD_LETTERS, dead_letters(parsed), DEAD_LETTER_LAYOUT)
 
     def land(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
             draft.append(entity.log_name, log_rows(batch, entity), layout)
-            draft.append(DEAD_LETTERS, dead_letters(batch), _DEAD_LETTER_LAYOUT)
+            draft.append(DEAD_LETTERS, dead_letters(batch), DEAD_LETTER_LAYOUT)
 
     return publish_batches(parsed, store, entity.log_name, land, every)
 
 
-def start_realtime_pipeline(
+def start_bronze_logs(
+    feed: Feed, store: Store, strict: bool = False, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Start the ingest of all four topics."""
+    start = partial(start_bronze_ingest, feed, store, strict=strict, every=every)
+    return concurrently(store.spark, start, ENTITIES)
+
+
+def start_realtime_outputs(
     feed: Feed, store: Store, strict: bool = False, every: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Start all five outputs: the five-minute order metrics and the four Bronze logs."""
     metrics = start_order_metrics(feed, store, strict, every)
-    logs = concurrently(
-        store.spark, lambda e: start_bronze_ingest(feed, store, e, strict, every), ENTITIES
-    )
-    return [metrics, *logs]
+    return [metrics, *start_bronze_logs(feed, store, strict, every)]
 
 
 def start_dead_letter_routing(
@@ -63,17 +68,17 @@ def start_dead_letter_routing(
 ) -> StreamingQuery:
     """Collect the unreadable messages of all four topics, in a store that no ingest writes to."""
     unreadable = union_all(dead_letters(parse_envelope(feed.changes(e), e)) for e in ENTITIES)
-    store.declare(DEAD_LETTERS, unreadable, _DEAD_LETTER_LAYOUT)
+    store.declare(DEAD_LETTERS, unreadable, DEAD_LETTER_LAYOUT)
 
     def set_aside(draft: Draft, batch: DataFrame) -> None:
-        draft.append(DEAD_LETTERS, batch, _DEAD_LETTER_LAYOUT)
+        draft.append(DEAD_LETTERS, batch, DEAD_LETTER_LAYOUT)
 
     return publish_batches(unreadable, store, DEAD_LETTERS, set_aside, every)
 
 
 def read_dead_letters(release: Release) -> DataFrame:
     """The messages that were set aside, each with its `reason`."""
-    return release.read(DEAD_LETTERS).drop(_DEAD_LETTER_LAYOUT.partition_by)
+    return release.read(DEAD_LETTERS).drop(DEAD_LETTER_LAYOUT.partition_by)
 
 
 def landed_offsets(release: Release, entity: Entity) -> Offsets:

@@ -15,7 +15,6 @@ from tillstream.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUC
 from tillstream.maintenance.merge import read_current, seed_state
 from tillstream.plans.bronze import import_logs, read_bronze
 from tillstream.plans.models import Tables
-from tillstream.session import concurrently
 from tillstream.sources.landing import Landing
 from tillstream.storage.scratch import materialize
 from tillstream.storage.store import Store
@@ -67,7 +66,7 @@ def realtime_ingest(
 ) -> DataFrame:
     """Fill the four Bronze logs and the five-minute metrics, and sum up each output per day."""
     feed, store = Landing(spark, data_dir).feed(), Store(spark, out)
-    await_all(*ingest.start_realtime_pipeline(feed, store, strict))
+    await_all(*ingest.start_realtime_outputs(feed, store, strict))
     return sink_totals(store)
 
 
@@ -77,8 +76,7 @@ def bronze_resume_from_offsets(
     """Continue copies of the landed logs after their last offsets, and report each partition."""
     landing, store = Landing(spark, data_dir), Store(spark, out)
     import_logs(store, landing.logs())
-    feed = landing.feed()
-    await_all(*concurrently(spark, lambda e: ingest.start_bronze_ingest(feed, store, e), ENTITIES))
+    await_all(*ingest.start_bronze_logs(landing.feed(), store))
     saved = {entity: ingest.starting_offsets(store, entity) for entity in ENTITIES}
     return resume_report(store.latest(), landing.messages(), saved)
 

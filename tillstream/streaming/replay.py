@@ -38,7 +38,8 @@ class Replay:
 
     def __iter__(self) -> Iterator[int]:
         folders = [name for name in self._files.children("archive") if "=" in name]
-        for number in sorted(int(name.partition("=")[2]) for name in folders):
+        # An empty archive is one empty delivery, so that the stream still creates its output.
+        for number in sorted(int(name.partition("=")[2]) for name in folders) or [0]:
             for name in _INPUTS:
                 waiting = f"archive/{DELIVERY}={number}/input={name}"
                 if self._files.exists(waiting):

@@ -79,10 +79,9 @@ def _revise(draft: Draft, batch: DataFrame) -> None:
         def stored(table: str, how: str) -> DataFrame:
             return lookup(draft.read(table, ranges).drop(ID_RANGE), orders, "order_id", how)
 
-        identity = ["order_id", "cdc_event_id"]
-        known = stored(EVENTS, "left_semi").select(identity).distinct()
-        new_events = batch.join(known, identity, "left_anti").select(batch.columns)
-        draft.append(EVENTS, new_events, layout.in_place)
-
-        revised = _history(stored(EVENTS, "left_semi"))
-        draft.replace(HISTORY, stored(HISTORY, "left_anti").unionByName(revised), layout, ranges)
+        with cached(stored(EVENTS, "left_semi")) as known:
+            identity = ["order_id", "cdc_event_id"]
+            new = batch.join(known.select(identity).distinct(), identity, "left_anti")
+            draft.append(EVENTS, new, layout.in_place)
+            history = stored(HISTORY, "left_anti").unionByName(_history(known.unionByName(new)))
+            draft.replace(HISTORY, history, layout, ranges)
