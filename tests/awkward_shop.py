@@ -29,12 +29,12 @@ VALUES = {
     "order_item_id": [1] * 10 + list(range(2**33, 2**33 + 200)),
     "first_name": ["Ilse", ' "Q", Jr. ', "", "𠮷" * 100, "𠮷" * 101],
     "last_name": ["Voss", "Voss", "a\\b", "two\nlines"],
-    "email": ["", " ", " A0@Shop.Example\t", *(f"a{n}@shop.example" for n in range(150))],
-    "country": ["US", " us ", "CA", " de", "BR", ""],
+    "email": ["", "\u00a0", " A0@Shop.Example\t", *(f"a{n}@shop.example" for n in range(150))],
+    "country": ["US", " us\u00a0", "CA", "\u2003de", "BR", ""],
     "product_name": ["Lamp", '12" rail', "#1", "x" * 256],
-    "category": ["Café & Tea", " café & tea\t", "Garden", "", "　garden"],
+    "category": ["Café & Tea", " café & tea\t", "Garden", "", "\u3000garden"],
     "status": [
-        *("PLACED", " pending", "PROCESSING\t", "shipped", " DELIVERED", "CANCELLED"),
+        *("PLACED", " pending", "PROCESSING\t", "shipped", "\u00a0DELIVERED", "CANCELLED"),
         *("ON_HOLD", "deleted", ""),
     ],
     "quantity": [1, 2, 3, 0, -2, 2_000_000_000],
@@ -73,12 +73,13 @@ def _add_log(shop, random, entity):
     offset = 0
     for _ in range(EVENTS[entity]):
         operation = random.choice(OPERATIONS)
+        columns = [entity.key] if operation == "d" else entity.business_columns
         offset += random.choice([1, 1, 1, 1, 2, 63, 200])
         row = shop.event(
             entity,
             operation,
             random.choice(COMMIT_TIMES) + timedelta(milliseconds=random.choice([0, 0, -1, 1999])),
-            **_record(random, entity, [entity.key] if operation == "d" else entity.business_columns),
+            **_record(random, entity, columns),
             kafka_partition=random.choice([0, 0, 0, 1]),
             kafka_offset=offset,
             source_lsn=random.choice([None, 1, 2]),
@@ -170,7 +171,8 @@ def _add_dirty_exports(shop, random, entity):
 def _add_special_exports(shop):
     times = "2024-01-01T00:00:00+00:00,2024-01-01T05:30:00.000001+05:30"
     for exported_at, ids in ((EXPORTS[0], [1]), (EXPORTS[1], [1, 2])):
-        shop.export(exported_at, "customers", [f"{n},,Voss,{n}@shop.example,US,{times}" for n in ids])
+        customers = [f"{n},,Voss,{n}@shop.example,US,{times}" for n in ids]
+        shop.export(exported_at, "customers", customers)
         shop.export(exported_at, "products", [f'"1","Lamp, tall",Garden,0.00,{times}'])
         shop.export(exported_at, "orders", [f"1,1,2024-01-01T00:00:00Z,PLACED,5,{times}"])
         shop.export(exported_at, "order_items", [f"{n},1,1,1,5.00,{times}" for n in ids])

@@ -1,4 +1,4 @@
-"""Builders for small landing folders. All names, addresses and messages are made up for the tests."""
+"""Builders for small landing folders. All their records are made up for the tests."""
 
 import json
 from datetime import UTC, datetime, timedelta

@@ -24,12 +24,12 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_trimming_keeps_inner_and_invisible_characters(spark):
-    cases = {f"{WHITE_SPACE}a  é{WHITE_SPACE}": "a  é", "​x": "​x", " ": "", None: None}
+    cases = {f"{WHITE_SPACE}a  é{WHITE_SPACE}": "a  é", "\u200bx": "\u200bx", " ": "", None: None}
     assert evaluate(spark, trimmed("x"), cases) == cases
 
 
 def test_statuses_are_standardized(spark):
-    cases = {" pending\t": "PLACED", "Shipped": "SHIPPED", "on hold": "ON HOLD", None: None}
+    cases = {"\u00a0pending\t": "PLACED", "Shipped": "SHIPPED", "on hold": "ON HOLD", None: None}
     assert evaluate(spark, normalize_order_status("x"), cases) == cases
 
 

@@ -123,11 +123,10 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         taste = similar / sizes[category(candidate)] + PRIOR_PURCHASES / len(product)
         return buyers[candidate] * taste
 
-    expected = [
-        (c, rank, p)
-        for c, products in owned.items()
-        for rank, (_, p) in zip((1, 2, 3), sorted((-score(products, p), p) for p in buyers.keys() - products))
-    ]
+    def best(products):
+        return sorted(buyers.keys() - products, key=lambda p: (-score(products, p), p))[:3]
+
+    expected = [(c, rank, p) for c in owned for rank, p in enumerate(best(owned[c]), start=1)]
     categories = list(map(category, product))
     sold = frame(spark, customer_id=customer, product_id=product, product_category=categories)
     assert [row[:3] for row in rows(recommend(sold, 3))] == expected
@@ -136,7 +135,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 def test_the_forecast_beats_the_recent_mean(spark, sample, sales):
     units = Counter()
     for sale in sales:
-        units[sale["product_category"], (sale["order_date"] - SPLIT_DAY).days] += sale["quantity"] or 0
+        day = (sale["order_date"] - SPLIT_DAY).days
+        units[sale["product_category"], day] += sale["quantity"] or 0
     categories = {category for category, day in units if day < 0} - {None}
     found = rows(jobs.category_demand_forecast(spark, sample))
     assert len(found) == 14 * len(categories)

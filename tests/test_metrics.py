@@ -80,9 +80,8 @@ def test_every_listed_dimension_can_be_grouped_by(gold):
     dimensions = list_dimensions(["line_item_count"])
     result = query_metrics(gold, MetricRequest(["line_item_count"], dimensions))
     two_steps_away = "retail_order__customer__customer_since_date__year"
-    assert rows(result, "order_item", "is_cancelled", "product__product_category", two_steps_away) == [
-        (item, item == 2, "GARDEN", date(2023, 1, 1)) for item in range(3)
-    ]
+    found = rows(result, "order_item", "is_cancelled", "product__product_category", two_steps_away)
+    assert found == [(item, item == 2, "GARDEN", date(2023, 1, 1)) for item in range(3)]
 
 
 def test_a_dense_result_has_every_period_of_the_calendar(gold):
@@ -92,8 +91,8 @@ def test_a_dense_result_has_every_period_of_the_calendar(gold):
 
 
 def test_ordering_and_limit(gold):
-    top = answer(gold, ["gross_order_value"], ["order_id"], order_by=["-gross_order_value"], limit=2)
-    assert top == [(0, 30), (1, 5)]
+    top_two = {"order_by": ["-gross_order_value"], "limit": 2}
+    assert answer(gold, ["gross_order_value"], ["order_id"], **top_two) == [(0, 30), (1, 5)]
 
 
 @pytest.mark.parametrize(

@@ -38,7 +38,7 @@ def test_looking_back_is_the_same_however_rows_are_sliced(spark, configure, slic
     configure({HOT_KEY_SETTING: "40"})
     random, positions = Random(1), range(-150, 150)
     keys = [random.choice([0, 0, 1, random.randint(2, 30)]) for _ in positions]
-    values = [None if 0 < p < 90 else random.choice([None, random.randint(-9, 9)]) for p in positions]
+    values = [None if 0 < p < 90 or p % 3 == 0 else random.randint(-9, 9) for p in positions]
     data = SLICINGS[slicing](frame(spark, key=keys, position=list(positions), value=values))
     measures = {"last": last_known("value"), "sum": sum_before("value"), "max": max_before("value")}
 
@@ -47,12 +47,14 @@ def test_looking_back_is_the_same_however_rows_are_sliced(spark, configure, slic
         past = seen.setdefault(key, [])
         expected.append((position, *((past[-1], sum(past), max(past)) if past else [None] * 3)))
         past += [] if value is None else [value]
-    assert rows(look_back(data, ["key"], ["position"], **measures), "position", *measures) == expected
+    found = look_back(data, ["key"], ["position"], **measures)
+    assert rows(found, "position", *measures) == expected
 
 
 def test_even_copies_of_one_row_are_spread_over_slices(spark, configure):
     configure({HOT_KEY_SETTING: "1000"})
-    data = spark.range(24_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS at")
+    ids = spark.range(24_000, numPartitions=8)
+    data = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS at")
     hot = slice_hot_keys(data, "key", ["at"]).where("key = 0")
     sizes = [size for _, size in rows(hot.groupBy(SLICE).count())]
     assert sum(sizes) == 8_000

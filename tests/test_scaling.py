@@ -26,13 +26,19 @@ def plan(result):
 
 @pytest.fixture
 def tables(spark, configure, awkward_dir):
-    configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
     return landed_tables(spark, awkward_dir)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["order_status_history", "status_history_stream", "customer_versions", "item_price_at_order_time"],
+    [
+        "order_status_history",
+        "status_history_stream",
+        "customer_versions",
+        "item_price_at_order_time",
+    ],
 )
 def test_splitting_hot_keys_changes_no_result(spark, configure, awkward_dir, name):
     configure({HOT_KEY_SETTING: "6", "spark.sql.shuffle.partitions": "24"})

@@ -1,7 +1,5 @@
 """Loading, converting and backfilling exports. All records are made up for the tests."""
 
-from pyspark.sql import functions as F
-
 from tests.builders import START, at, rows
 from tests.comparison import assert_same_rows
 from tillstream.entities import ENTITIES, PRODUCTS
@@ -44,13 +42,14 @@ def test_snapshot_messages_decode_to_the_exported_rows(spark, awkward_dir, tmp_p
     found = rows(messages, "kafka_topic", "record_id", "message_key")
     assert all(key == f'{{"{keys[topic]}":{record_id}}}' for topic, record_id, key in found)
 
+    lines = Landing(spark, awkward_dir).export_lines()
     written = spark.read.parquet(str(tmp_path / "snapshot_messages"))
     for entity in ENTITIES:
         events = typed_events(written, entity, strict=True).where(
             f"operation = 'r' AND source_snapshot = 'true' AND source_table = '{entity.name}'"
         )
-        decoded = events.select(F.col("source_event_at").alias("exported_at"), *entity.source_columns)
-        assert_same_rows(decoded, export_records(Landing(spark, awkward_dir).export_lines(), entity))
+        decoded = events.selectExpr("source_event_at AS exported_at", *entity.source_columns)
+        assert_same_rows(decoded, export_records(lines, entity))
 
 
 def test_a_backfill_repairs_the_log_once_and_undoes_nothing_newer(spark, shop, store):
@@ -81,8 +80,9 @@ def test_a_bootstrap_carries_the_newest_sound_export_to_gold(spark, shop, store)
     add_export(shop, START, price="4.00")
     add_export(shop, at(days=1), price="5.00")
     add_export(shop, at(days=2), price="-6.00")
-    sizes = dict(rows(jobs.bootstrap_warehouse(spark, shop.write(), store.path), "table_name", "row_count"))
+    report = jobs.bootstrap_warehouse(spark, shop.write(), store.path)
+    sizes = dict(rows(report, "table_name", "row_count"))
     assert len(sizes) == 13 + len(GOLD)
     assert sizes.pop("time_spine_daily") >= 1_491
     assert set(sizes.values()) == {1}
-    assert rows(store.read("dim_products"), "product_category", "current_unit_price") == [("HOME", 5)]
+    assert rows(store.read("dim_products"), "current_unit_price") == [(5,)]

@@ -66,7 +66,8 @@ def test_a_delete_keeps_only_its_id(spark, shop):
 
 def test_a_line_amount_that_overflows_is_null(spark, shop):
     for item, quantity in enumerate([3, None, 2_000_000_000]):
-        shop.message(ORDER_ITEMS, "c", START, order_item_id=item, quantity=quantity, unit_price="999")
+        line = {"quantity": quantity, "unit_price": "999.00"}
+        shop.message(ORDER_ITEMS, "c", START, order_item_id=item, **line)
     events = typed_events(Landing(spark, shop.write()).messages(), ORDER_ITEMS)
     assert rows(events, "order_item_id", "line_amount") == [(0, 2997), (1, None), (2, None)]
 

@@ -96,7 +96,7 @@ def test_a_table_without_rows_keeps_its_columns(spark, store):
 def test_files_cover_disjoint_ranges(spark, store):
     data = spark.range(5_000).selectExpr("1 AS part", "hash(id) AS value")
     files = store.save("numbers", data, BY_PART).groupBy(F.input_file_name())
-    bounds = rows(files.agg(F.min("value").alias("low"), F.max("value").alias("high")), "low", "high")
+    bounds = rows(files.agg(F.min("value"), F.max("value")), "min(value)", "max(value)")
     assert len(bounds) == 8
     assert all(earlier[1] < later[0] for earlier, later in zip(bounds, bounds[1:]))
 

@@ -156,7 +156,8 @@ def test_either_side_of_an_order_line_may_wait_across_a_restart(spark, shop, sto
 def test_each_stalled_order_is_reported_once_when_it_falls_due(spark, shop, store):
     def run():
         forget_last_commit(store.path)
-        return rows(jobs.stalled_order_alerts(spark, shop.write(), store.path), "order_id", "due_at")
+        alerts = jobs.stalled_order_alerts(spark, shop.write(), store.path)
+        return rows(alerts, "order_id", "due_at")
 
     new_order(shop, 1, at(hours=1), status=" pending")
     new_order(shop, 2, at(hours=1))

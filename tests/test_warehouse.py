@@ -45,15 +45,17 @@ def add_sound_records(shop, landed):
 def test_current_state_equals_a_replay_in_commit_order(spark, tmp_path_factory, events, order):
     shop, state = LandingBuilder(tmp_path_factory.mktemp("log")), {}
     for order_id, second, lsn, operation, status in events:
-        shop.event(ORDERS, operation, at(seconds=second), order_id=order_id, status=status, source_lsn=lsn)
+        values = {"order_id": order_id, "status": status, "source_lsn": lsn}
+        shop.event(ORDERS, operation, at(seconds=second), **values)
     for order_id, _, _, operation, status in sorted(events, key=lambda e: (e[1], e[2] or 0)):
         state[order_id] = "DELETED" if operation == "d" else status
     shop.pending[ORDERS.log_name] *= 2
     order.shuffle(shop.pending[ORDERS.log_name])
 
     tables = landed_tables(spark, shop.write())
-    history = rows(tables["order_status_history"], "order_id", "transition_sequence", "order_status")
-    assert {order_id: status for order_id, _, status in history} == state
+    history = tables["order_status_history"]
+    changes = rows(history, "order_id", "transition_sequence", "order_status")
+    assert {order_id: status for order_id, _, status in changes} == state
     live = sorted(entry for entry in state.items() if entry[1] != "DELETED")
     assert rows(tables["orders_current"], "order_id", "status") == live
 
@@ -146,8 +148,10 @@ def test_the_sample_refresh_publishes_february_and_rejects_april(spark, data_roo
         log = landed_tables(spark, sample)[entity.log_name].toArrow().to_pylist()
         shop.pending[entity.log_name] = [row for row in log if row["ingested_at"] < march]
     february = shop.write()
-    silver, gold = (sum(len(specified_rows(february, n)) for n in layer) for layer in (SILVER, GOLD))
-    failed = sum(row["blocking_failures"] > 0 for row in specified_rows(sample, "staging_layer_build"))
+    silver = sum(len(specified_rows(february, name)) for name in SILVER)
+    gold = sum(len(specified_rows(february, name)) for name in GOLD)
+    staging_tests = specified_rows(sample, "staging_layer_build")
+    failed = sum(row["blocking_failures"] > 0 for row in staging_tests)
     assert rows(jobs.scheduled_refresh(spark, str(sample))) == [
         (1, "gold", "passed", 0, 1, gold),
         (1, "semantic", "passed", 0, 1, None),

@@ -70,7 +70,7 @@ def customer_identity_clusters(log: DataFrame) -> DataFrame:
     members = connected_components(links).toDF("customer_id", "cluster_id")
 
     accounts = log.select("customer_id").distinct().join(members, "customer_id", "left")
-    clustered = accounts.selectExpr("customer_id", "coalesce(cluster_id, customer_id) AS cluster_id")
+    clustered = accounts.withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
     return lookup(clustered, members.groupBy("cluster_id").count(), "cluster_id").selectExpr(
         "customer_id", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size"
     )

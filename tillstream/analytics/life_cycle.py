@@ -63,13 +63,14 @@ def order_funnel(staged_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     state = f"max_by(struct(is_deleted, customer_id, order_date), struct({', '.join(EVENT_ORDER)}))"
     delivery = "status = 'DELIVERED' AND cdc_operation = 'u'"
+    reached = [f"any(status = '{status}') AS {name}" for name, status in FUNNEL_STAGES.items()]
     orders = (
         staged_orders.withColumn("status", event_status())
         .groupBy("order_id")
         .agg(
             F.expr(f"{state} AS state"),
             F.expr(f"min(source_event_at) FILTER (WHERE {delivery}) AS delivered_at"),
-            *(F.expr(f"any(status = '{status}') AS {name}") for name, status in FUNNEL_STAGES.items()),
+            *map(F.expr, reached),
         )
         .where("NOT state.is_deleted")
         .select("state.customer_id", "state.order_date", "delivered_at", *FUNNEL_STAGES)
@@ -135,10 +136,11 @@ def order_outcome_probabilities(history: DataFrame, orders: DataFrame) -> DataFr
         .count()
     )
     moves = counted.where("source != target").where(~F.col("source").isin(finals))
-    statuses = counted.where(~F.col("target").isin(finals)).selectExpr("target AS source").distinct()
+    statuses = counted.where(~F.col("target").isin(finals)).selectExpr("target AS source")
     waiting = orders.groupBy(F.col("status").alias("source")).agg(F.count("*").alias("open_orders"))
     return (
-        statuses.join(absorption_probabilities(moves, OUTCOMES), "source", "left")
+        statuses.distinct()
+        .join(absorption_probabilities(moves, OUTCOMES), "source", "left")
         .join(waiting, "source", "left")
         .fillna(0)
         .withColumnRenamed("source", "order_status")

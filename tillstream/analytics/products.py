@@ -41,7 +41,8 @@ def products_bought_together(
     `lift` says how much more often than by chance the two are bought together.
     """
     sold = item_facts.where(f"{NOT_CANCELLED} AND product_id IS NOT NULL")
-    memberships = materialize(sold.selectExpr("order_id AS basket", "product_id AS item").distinct())
+    lines = sold.selectExpr("order_id AS basket", "product_id AS item")
+    memberships = materialize(lines.distinct())
     all_baskets = memberships.agg(F.count_distinct("basket")).scalar()
     popularity = memberships.groupBy("item").count()
 

@@ -61,7 +61,7 @@ def offset_continuity(logs: Logs) -> DataFrame:
 
 
 def capture_latency(logs: Logs) -> DataFrame:
-    """Percentiles of capture lag per log and day, exact to 0.01% in rank, from mergeable sketches."""
+    """Percentiles of capture lag per log and day, from sketches exact to 0.01% in rank."""
     lag = "processing_latency_ms"
     return (
         all_events(logs, "source_event_at", lag)
@@ -94,7 +94,10 @@ def source_transactions(logs: Logs) -> DataFrame:
         all_events(logs, *change, "source_event_at", "ingested_at")
         .where("operation IN ('c', 'u', 'd') AND source_transaction_id IS NOT NULL")
         .groupBy(*change, "record_id", F.expr(f"{log_bit} AS log_bit"))
-        .agg(F.max("source_event_at").alias("committed_at"), F.min("ingested_at").alias("landed_at"))
+        .agg(
+            F.expr("max(source_event_at) AS committed_at"),
+            F.expr("min(ingested_at) AS landed_at"),
+        )
         .groupBy("source_transaction_id")
         .agg(
             F.expr("max(committed_at) AS committed_at"),

@@ -38,13 +38,14 @@ def forecast_demand(sales: DataFrame, first_day: date, horizon: int = HORIZON_DA
     history = _dense_history(daily.where("day < 0"))
     rhythm = F.broadcast(_weekly_rhythm(history))
     adjusted = "try_divide(usual_units, factor)"
+    recent_units = f"sum(if(day >= -{BASELINE_DAYS}, units, 0))"
     trends = (
         history.join(rhythm, "weekday")
         .groupBy("product_category")
         .agg(
             F.expr(f"coalesce(regr_intercept({adjusted}, day), avg({adjusted}), 0) AS level"),
             F.expr(f"coalesce(regr_slope({adjusted}, day), 0) AS slope"),
-            F.expr(f"sum(if(day >= -{BASELINE_DAYS}, units, 0)) / {BASELINE_DAYS} AS baseline_units"),
+            F.expr(f"{recent_units} / {BASELINE_DAYS} AS baseline_units"),
         )
     )
     return (

@@ -33,7 +33,8 @@ def recommend(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
     `sales` has `customer_id`, `product_id` and `product_category`.
     """
-    purchases = materialize(sales.select("customer_id", "product_id", "product_category").distinct())
+    bought = sales.select("customer_id", "product_id", "product_category")
+    purchases = materialize(bought.distinct())
     shelves = f"array('{_WHOLE_SHOP}', concat_ws(':', 'category', product_category))"
     shelved = purchases.selectExpr("customer_id", "product_id", f"explode({shelves}) AS shelf")
 
@@ -60,10 +61,8 @@ def recommend(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 def _stock(shelved: DataFrame) -> DataFrame:
     """Every product's `place` on each of its shelves, counted from 0 by falling `buyers`."""
     order = ["rarity", "product_id"]
-    buyers = F.count("*")
-    products = materialize(
-        shelved.groupBy("shelf", "product_id").agg(buyers.alias("buyers"), (-buyers).alias("rarity"))
-    )
+    counted = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    products = materialize(counted).withColumn("rarity", -F.col("buyers"))
     sliced = slice_hot_keys(products, "shelf", order)
     placed = look_back(sliced, ["shelf"], order, place=sum_before(F.lit(1))).fillna(0, ["place"])
     sizes = products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_purchases"))

@@ -25,7 +25,7 @@ _CELL_WIDTH = 0.05
 
 
 def buying_habits(order_facts: DataFrame) -> DataFrame:
-    """`MEASURES` per customer, over dated orders that stand. Recency counts from the newest order."""
+    """`MEASURES` per customer, over dated orders that stand, with recency from the newest."""
     orders = order_facts.where(NOT_CANCELLED).dropna(subset=["customer_id", "order_date"])
     customers = materialize(
         orders.groupBy("customer_id").agg(

@@ -32,7 +32,7 @@ DEFAULT_RUN_DATE = date(2024, 4, 5)
 
 
 def orders_current_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the orders' current state, then merge in the new messages, one arrival day at a time."""
+    """Store the orders' current state, then merge in the new messages by day of arrival."""
     landing, store = Landing(spark, data_dir), Store(spark, out)
     merge.seed_state(store, landing.log(ORDERS), ORDERS)
 

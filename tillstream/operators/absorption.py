@@ -73,7 +73,8 @@ def _iterate(moves: DataFrame, finals: Mapping[str, str]) -> DataFrame:
         ahead = known.unionByName(arrived).withColumnRenamed("source", "target")
         averages = [F.expr(f"sum(share * coalesce({name}, 0)) AS {name}") for name in finals]
         updated = materialize(steps.join(ahead, "target", "left").groupBy("source").agg(*averages))
-        compared = updated.join(known.selectExpr("source", f"{absorbed} AS before"), "source", "left")
+        earlier = known.selectExpr("source", f"{absorbed} AS before")
+        compared = updated.join(earlier, "source", "left")
         if compared.where(f"{absorbed} - coalesce(before, 0) > {_TOLERANCE}").isEmpty():
             return updated
         known = updated

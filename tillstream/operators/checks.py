@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.literals import literal
@@ -86,11 +86,8 @@ def check_report(
     then have its columns.
     """
     by = [] if groups is None else groups.columns
-    totals = (
-        _violations(tables, checks, by)
-        .groupBy(*by, "check_no")
-        .agg(F.expr("struct(sum(rows) AS rows, sum(blocking) AS blocking, count(*) AS values) AS n"))
-    )
+    counts = "struct(sum(rows) AS rows, sum(blocking) AS blocking, count(*) AS values) AS n"
+    totals = _violations(tables, checks, by).groupBy(*by, "check_no").agg(F.expr(counts))
     if groups is not None:
         totals = union_all([totals, groups])
     # A group's totals are at most one entry per check, and missing entries stand for zeros.
@@ -135,7 +132,7 @@ def _size_checks(checks: Sequence[Check]) -> dict[str, int]:
     return {model: number for number, model in enumerate(models, start=len(checks))}
 
 
-def _catalogue(checks: Sequence[Check]):
+def _catalogue(checks: Sequence[Check]) -> Column:
     size_numbers = _size_checks(checks)
     entries = [
         {

@@ -51,7 +51,8 @@ def _count_pairs(members: DataFrame, part_size: int) -> DataFrame:
     return (
         members.selectExpr("basket", "item", f"ceil(size / {part_size}) AS parts")
         .selectExpr("*", "pmod(hash(item), parts) AS part", "explode(sequence(0, parts - 1)) AS to")
-        .groupBy("basket", F.least("part", "to").alias("low"), F.greatest("part", "to").alias("high"))
+        .selectExpr("*", "least(part, to) AS low", "greatest(part, to) AS high")
+        .groupBy("basket", "low", "high")
         .agg(F.collect_list(F.struct("item", "part")).alias("tile"))
         .selectExpr("low = high AS is_one_part", "tile", "explode(tile) AS a")
         .selectExpr("is_one_part", "a", "explode(tile) AS b")

@@ -26,10 +26,11 @@ def states_at(log: DataFrame, entity: Entity, moments: Sequence[int]) -> DataFra
     """
     moment_list = literal(list(moments), "array<bigint>")
     committed = F.unix_micros("source_event_at")
-    events = log.where(f"source_event_at <= timestamp_micros({max(moments, default=0)})").withColumn(
-        "since", F.size(F.filter(moment_list, lambda moment: moment < committed))
-    )
-    replaced = F.lead("since", 1, len(moments)).over(Window.partitionBy(entity.key).orderBy("since"))
+    earlier_moments = F.size(F.filter(moment_list, lambda moment: moment < committed))
+    in_time = log.where(f"source_event_at <= timestamp_micros({max(moments, default=0)})")
+    events = in_time.withColumn("since", earlier_moments)
+    versions = Window.partitionBy(entity.key).orderBy("since")
+    replaced = F.lead("since", 1, len(moments)).over(versions)
     held_at = F.slice(moment_list, F.expr("since + 1"), F.expr("until - since"))
     return (
         latest_by_key(events, [entity.key, "since"], EVENT_ORDER)

@@ -24,7 +24,7 @@ from tillstream.streaming.category_revenue import read_category_revenue, start_c
 from tillstream.streaming.ingest_reports import resume_report, sink_totals
 from tillstream.streaming.order_lines import read_order_lines, start_order_lines
 from tillstream.streaming.redeliveries import read_changes, start_redelivery_filter
-from tillstream.streaming.replay import DELIVERY, Replay, arrival_period
+from tillstream.streaming.replay import catch_up, daily_deliveries
 from tillstream.streaming.sinks import await_all
 from tillstream.streaming.stalled_orders import read_alerts, start_stalled_order_alerts
 from tillstream.streaming.status_history import read_history, seed_history, start_status_history
@@ -108,11 +108,7 @@ def order_metrics_5m_restart(
     Open windows carry over to the next run, and events for closed windows are dropped.
     """
     landing, store = Landing(spark, data_dir), Store(spark, out)
-    day = arrival_period(timedelta(days=1), delivery_time)
-    replay = Replay(
-        _order_messages(landing).withColumn(DELIVERY, day),
-        landing.heartbeats().withColumn(DELIVERY, day),
-    )
+    replay = daily_deliveries(_order_messages(landing), landing.heartbeats(), delivery_time)
     for _ in replay:
         await_all(order_metrics.start_order_metrics(replay.feed, store))
     return order_metrics.read_order_metrics(store)
@@ -130,13 +126,7 @@ def order_metrics_idle_sources(
     when the orders have run dry, and close the remaining windows once a minute has passed.
     """
     landing, store = Landing(spark, data_dir), Store(spark, out)
-    orders = _order_messages(landing).withColumn(DELIVERY, arrival_period(backlog_per_batch))
-    first, last, backlog_end = orders.selectExpr(
-        f"min({DELIVERY})", f"max({DELIVERY})", "unix_micros(max(kafka_timestamp))"
-    ).fillna(0).first()
-    is_live = F.unix_micros("kafka_timestamp") > backlog_end
-    heartbeats = landing.heartbeats().withColumn(DELIVERY, F.when(is_live, last + 1).otherwise(first))
-    replay = Replay(orders, heartbeats)
+    replay = catch_up(_order_messages(landing), landing.heartbeats(), backlog_per_batch)
     for _ in replay:
         await_all(start_gate(replay.feed, store))
         await_all(start_aligned_metrics(store))
@@ -147,8 +137,9 @@ def order_metrics_5m_backfill(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Recompute the five-minute metrics for all history from the log, late events included."""
-    windows = order_metrics.metrics_from_log(Landing(spark, data_dir).log(ORDERS))
-    written = Store(spark, out).save("order_metrics_5m_history", windows, order_metrics.WINDOW_LAYOUT)
+    landing, store = Landing(spark, data_dir), Store(spark, out)
+    windows = order_metrics.metrics_from_log(landing.log(ORDERS))
+    written = store.save("order_metrics_5m_history", windows, order_metrics.WINDOW_LAYOUT)
     return written.select(windows.columns)
 
 

@@ -111,7 +111,7 @@ def read_order_metrics(store: Store) -> DataFrame:
 
 
 def metrics_from_log(log: DataFrame) -> DataFrame:
-    """The windows over a whole Bronze log, where no event is late and a repeated row counts once."""
+    """The windows over a whole Bronze log. No event is late, and a repeated row counts once."""
     events = log.select("cdc_event_id", *_ORDER_COLUMNS)
     # Other events only make their window appear, so repeats among them need no shuffle.
     inserts = without_repeats(events.where("operation = 'c'"))

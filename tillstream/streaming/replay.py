@@ -18,12 +18,6 @@ DELIVERY = "delivery"
 _INPUTS = ("changes", "heartbeats")
 
 
-def arrival_period(length: timedelta, offset: timedelta = timedelta()) -> Column:
-    """The number of the period in which a message arrived. Periods start `offset` after the epoch."""
-    seconds = F.unix_seconds("kafka_timestamp") - int(offset.total_seconds())
-    return F.floor(seconds / int(length.total_seconds()))
-
-
 class Replay:
     """Hands messages to `feed` by their column `delivery`. Iterating makes one delivery a step."""
 
@@ -45,3 +39,27 @@ class Replay:
                 if self._files.exists(waiting):
                     self._files.move(waiting, f"{name}/{number}")
             yield number
+
+
+def daily_deliveries(changes: DataFrame, heartbeats: DataFrame, time_of_day: timedelta) -> Replay:
+    """Each delivery brings what arrived in the 24 hours from that UTC time of day."""
+    day = _arrival_period(timedelta(days=1), time_of_day)
+    return Replay(changes.withColumn(DELIVERY, day), heartbeats.withColumn(DELIVERY, day))
+
+
+def catch_up(changes: DataFrame, heartbeats: DataFrame, backlog_per_delivery: timedelta) -> Replay:
+    """The changes come a part at a time, but all heartbeats of their time come with the first.
+
+    Heartbeats that arrived after the last change make one more delivery.
+    """
+    parts = changes.withColumn(DELIVERY, _arrival_period(backlog_per_delivery))
+    bounds = parts.agg(F.min(DELIVERY), F.max(DELIVERY), F.unix_micros(F.max("kafka_timestamp")))
+    first, last, backlog_end = (bound or 0 for bound in bounds.first())
+    is_live = F.unix_micros("kafka_timestamp") > backlog_end
+    delivery = F.when(is_live, last + 1).otherwise(first)
+    return Replay(parts, heartbeats.withColumn(DELIVERY, delivery))
+
+
+def _arrival_period(length: timedelta, offset: timedelta = timedelta()) -> Column:
+    seconds = F.unix_seconds("kafka_timestamp") - int(offset.total_seconds())
+    return F.floor(seconds / int(length.total_seconds()))

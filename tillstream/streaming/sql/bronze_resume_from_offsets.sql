@@ -8,7 +8,8 @@ WITH saved AS (
     SELECT *, kafka_offset > saved_offset OR saved_offset IS NULL AS is_new
     FROM saved FULL JOIN classified_messages USING (source_table, kafka_partition)
 )
-SELECT source_table, kafka_partition, saved_offset, count(*) FILTER (NOT is_new) AS skipped_messages,
+SELECT source_table, kafka_partition, saved_offset,
+       count(*) FILTER (NOT is_new) AS skipped_messages,
        count(*) FILTER (is_new AND reason IS NULL) AS appended_rows,
        count(*) FILTER (is_new AND reason IS NOT NULL) AS rejected_messages,
        coalesce(saved_rows, 0) + appended_rows AS final_rows,

@@ -19,7 +19,7 @@ from tillstream.streaming.sinks import cached, publish_batches
 def start_upsert(
     feed: Feed, store: Store, entity: Entity, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Merge each micro-batch into the stored state. Messages may come in any order, however late."""
+    """Merge each micro-batch into the stored state. Messages may be in any order and late."""
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
