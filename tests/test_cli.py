@@ -21,6 +21,7 @@ def test_ingest_refresh_and_query(spark, shop, store, capsys):
     assert run("ingest", "--data-dir", shop.write())[0] == 0
     assert "orders_cdc:1days" in run("compact")[1]
     assert "event_day=2024-04-05" in run("unused")[1]
+    assert "orders_cdc:1days" in run("expire")[1]
     code, output = run("refresh")
     assert code == 1
     assert "silverfailed" in output
@@ -28,6 +29,8 @@ def test_ingest_refresh_and_query(spark, shop, store, capsys):
     request = ["--group-by", "country_name", "--where", "order_status=PLACED,MISLAID"]
     assert "|Japan|1|7.50|" in run("query", "order_count,gross_order_value", *request)[1]
     assert run("query", "order_count", "--group-by", "product_name")[0] == 1
+    live_and_gold = "FROM order_metrics_5m JOIN fct_orders ON window_start = order_placed_at"
+    assert "|7.50|7.50|" in run("sql", f"SELECT gross_revenue, order_amount {live_and_gold}")[1]
 
 
 def test_loading_csv_files(spark, store, tmp_path):
@@ -43,10 +46,10 @@ def test_loading_csv_files(spark, store, tmp_path):
 
 
 def test_running_a_job_by_name(spark, awkward_dir, tmp_path):
-    saved = str(tmp_path / "overview")
-    assert main(["run", "order_metrics_overview", awkward_dir, "--out", saved]) == 1
-    assert main(["run", "order_metrics_overview", awkward_dir, "--save", saved]) == 0
-    assert spark.read.parquet(saved).count() == 1
+    run, saved = ["run", "top_products_by_value", awkward_dir], str(tmp_path / "best")
+    assert main([*run, "--out", saved]) == 1
+    assert main([*run, "--save", saved, "--set", "count=2"]) == 0
+    assert spark.read.parquet(saved).count() == 2
 
 
 def test_listings(capsys):

@@ -8,7 +8,7 @@ from tillstream.entities import ENTITIES, ORDERS
 from tillstream.maintenance import jobs
 from tillstream.maintenance.compaction import compact_table
 from tillstream.maintenance.merge import merge_changes, read_current, seed_state, state_table
-from tillstream.maintenance.retention import apply_retention
+from tillstream.maintenance.retention import apply_retention, prune_stored_logs
 from tillstream.plans.bronze import import_logs, log_layout, read_bronze
 from tillstream.plans.models import ingested_tables, landed_tables
 from tillstream.plans.staging import stage_events
@@ -87,6 +87,16 @@ def test_retention_drops_whole_days_and_rewrites_nothing(spark, shop, store):
     assert set(store.read(ORDERS.log_name).inputFiles()) < files
 
 
+def test_pruning_in_place_keeps_baselines_and_recent_files(spark, shop, store):
+    for order_id, operation, day in [(1, "c", -9), (1, "u", -8), (2, "c", -9), (2, "d", -7)]:
+        shop.event(ORDERS, operation, at(days=day), order_id=order_id)
+    shop.event(ORDERS, "d", START, order_id=1)
+    import_logs(store, {ORDERS: Landing(spark, shop.write()).log(ORDERS)})
+    prune_stored_logs(store, START.date(), 2, [ORDERS])
+    assert rows(store.read(ORDERS.log_name), "order_id", "operation") == [(1, "d"), (1, "u")]
+    assert not any(path.endswith("2024-04-05") for path in store.unused_paths())
+
+
 def test_pruned_logs_rebuild_to_the_same_state(spark, awkward_dir, store):
     jobs.state_preserving_log_pruning(spark, awkward_dir, store.path, days=5)
     pruned, full = ingested_tables(store.latest()), landed_tables(spark, awkward_dir)

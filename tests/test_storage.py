@@ -12,6 +12,7 @@ from tillstream.storage.scratch import materialize, shared_folder
 from tillstream.storage.store import MissingTable, PublishConflict, Store
 
 BY_PART = Layout("part", ("value",))
+SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def append(store, data):
@@ -93,7 +94,8 @@ def test_a_table_without_rows_keeps_its_columns(spark, store):
     assert store.save("numbers", empty, BY_PART).dtypes == empty.dtypes
 
 
-def test_files_cover_disjoint_ranges(spark, store):
+def test_files_cover_disjoint_ranges(spark, configure, store):
+    configure(SMALL_FILES)
     data = spark.range(5_000).selectExpr("1 AS part", "hash(id) AS value")
     files = store.save("numbers", data, BY_PART).groupBy(F.input_file_name())
     bounds = rows(files.agg(F.min("value"), F.max("value")), "min(value)", "max(value)")
@@ -101,11 +103,18 @@ def test_files_cover_disjoint_ranges(spark, store):
     assert all(earlier[1] < later[0] for earlier, later in zip(bounds, bounds[1:]))
 
 
-def test_one_hot_value_is_written_by_several_tasks(spark, store):
+def test_one_hot_value_is_written_by_several_tasks(spark, configure, store):
+    configure(SMALL_FILES)
     data = spark.range(8_000, numPartitions=8).selectExpr("1 AS part", "1 AS value")
     assert len(store.save("numbers", data, BY_PART).inputFiles()) >= 4
 
 
+def test_a_small_table_gets_few_files_from_a_wide_shuffle(spark, configure, store):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    data = spark.range(1_000, numPartitions=1).selectExpr("1 AS part", "id AS value")
+    assert len(store.save("numbers", data, BY_PART).inputFiles()) == 1
+
+
 def test_range_buckets(spark):
     ids = frame(spark, id=[None, -(2**63), 0, 1, 10_000, 10_001, 140_000, 140_001])
     buckets = ids.select("id", range_bucket(F.col("id"), range(1, 140_001, 10_000)).alias("bucket"))

@@ -11,6 +11,7 @@ from tests.comparison import specified_rows
 from tillstream.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillstream.plans import jobs
 from tillstream.plans.models import GOLD, SILVER, landed_tables, transitions_of_customer
+from tillstream.plans.refresh import refresh_layers
 from tillstream.plans.suites import GOLD_CHECKS, SILVER_CHECKS, STAGING_CHECKS
 
 EVENTS = st.lists(
@@ -135,11 +136,13 @@ def test_a_failing_layer_stops_later_ones_and_keeps_its_published_tables(spark,
     assert spark.table("stg_orders_cdc").count() == 2
 
 
-def test_a_delete_fails_a_required_column_without_blocking(spark, shop):
+def test_a_delete_fails_a_required_column_without_blocking(spark, shop, store):
     add_sound_records(shop, landed=START)
     shop.event(ORDERS, "d", at(hours=1), order_id=1)
     report = jobs.staging_layer_build(spark, shop.write()).where("failures > 0")
     assert rows(report) == [("stg_orders_cdc", "customer_id", "not_null", 2, 1, 0)]
+    strict = refresh_layers(landed_tables(spark, shop.folder), store, strict=True)
+    assert [result.outcome for result in strict] == ["failed", "skipped", "skipped", "skipped"]
 
 
 def test_the_sample_refresh_publishes_february_and_rejects_april(spark, data_root, shop):

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from types import NoneType
 
 from pyspark.sql import Column, DataFrame
 
 from tillstream.catalogue import all_jobs
 from tillstream.entities import ENTITIES
 from tillstream.maintenance.compaction import compact_table
+from tillstream.maintenance.retention import RETENTION_DAYS, apply_retention, prune_stored_logs
 from tillstream.metrics.definitions import METRICS
 from tillstream.metrics.query import MetricRequest, RejectedRequest, list_dimensions, query_metrics
 from tillstream.plans.bronze import log_layout
@@ -27,8 +30,11 @@ from tillstream.sources.landing import Landing
 from tillstream.storage.scratch import materialize
 from tillstream.storage.store import MissingTable, Store
 from tillstream.streaming.ingest import DEAD_LETTER_LAYOUT, DEAD_LETTERS, start_realtime_outputs
+from tillstream.streaming.order_metrics import ORDER_METRICS, read_order_metrics
 from tillstream.streaming.sinks import LIVE_INTERVAL, await_all
 
+_ARGUMENT_TYPES = {NoneType: str, int: int, bool: json.loads, date: date.fromisoformat}
+
 
 class CommandFailed(Exception):
     """A command ran but could not do what was asked. The message says why."""
@@ -55,10 +61,9 @@ def _jobs(_: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run one job on a landing folder."""
     job = all_jobs()[options.job]
-    if options.out and "out" not in inspect.signature(job).parameters:
-        raise CommandFailed(f"{options.job} stores no table; use --save to keep its result")
-    destination = {"out": options.out} if options.out else {}
-    _deliver(job(build_session(), options.data_dir, **destination), options)
+    settings = dict(options.set) | ({"out": options.out} if options.out else {})
+    arguments = {name: _job_argument(job, name, text) for name, text in settings.items()}
+    _deliver(job(build_session(), options.data_dir, **arguments), options)
 
 
 def _load(options: Namespace) -> None:
@@ -89,8 +94,8 @@ def _refresh(options: Namespace) -> None:
     if options.data_dir:
         tables = landed_tables(store.spark, options.data_dir)
     else:
-        tables = ingested_tables(store.latest())
-    results = refresh_layers(tables, store, run=datetime.now(UTC).isoformat())
+        tables = ingested_tables(Store(store.spark, options.bronze or store.path).latest())
+    results = refresh_layers(tables, store, datetime.now(UTC).isoformat(), options.strict)
     for result in results:
         print(f"{result.layer:10}{result.outcome}")
         if result.failed_checks:
@@ -107,6 +112,14 @@ def _compact(options: Namespace) -> None:
         print(f"{name}: {len(compact_table(store, name, layouts[name]))} days rewritten")
 
 
+def _expire(options: Namespace) -> None:
+    """Drop old Bronze history, keeping the last old event of every live record."""
+    shrink = apply_retention if options.whole_days else prune_stored_logs
+    store, today = Store(build_session(), options.store), datetime.now(UTC).date()
+    for entity, days in shrink(store, today, options.days).items():
+        print(f"{entity.log_name}: {len(days)} days expired")
+
+
 def _unused(options: Namespace) -> None:
     """List the files and folders of a store that are no longer published."""
     for path in Store(build_session(), options.store).unused_paths():
@@ -139,6 +152,15 @@ def _query(options: Namespace) -> None:
     _deliver(query_metrics({name: release.read(name) for name in GOLD}, request), options)
 
 
+def _sql(options: Namespace) -> None:
+    """Run Spark SQL on the published tables of a store."""
+    store = Store(build_session(), options.store)
+    store.latest().create_views()
+    if store.files.exists(ORDER_METRICS):
+        read_order_metrics(store).createOrReplaceTempView(ORDER_METRICS)
+    _deliver(store.spark.sql(options.statement), options)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -146,6 +168,14 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _job_argument(job: Callable[..., DataFrame], name: str, text: str) -> object:
+    """The value for one of a job's optional parameters, of the same type as its default."""
+    parameter = inspect.signature(job).parameters.get(name)
+    if parameter is None or type(parameter.default) not in _ARGUMENT_TYPES:
+        raise CommandFailed(f"{job.__name__} has no parameter {name} that can be set here")
+    return _ARGUMENT_TYPES[type(parameter.default)](text)
+
+
 def _is_one_of(values: Sequence[str]) -> Callable[[Column], Column]:
     return lambda column: column.cast("string").isin(*values)
 
@@ -187,8 +217,18 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--live", action="store_true", help="keep running after the backlog")
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed message")
 
-    add(_refresh, store).add_argument("--data-dir", help="read the logs from a landing folder")
+    refresh = add(_refresh, store)
+    refresh.add_argument("--strict", action="store_true", help="don't exempt deletes from tests")
+    logs = refresh.add_mutually_exclusive_group()
+    logs.add_argument("--bronze", metavar="STORE", help="read the logs from another store")
+    logs.add_argument("--data-dir", help="read the logs from a landing folder")
+
     add(_compact, store)
+    expire = add(_expire, store)
+    expire.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of history to keep")
+    expire.add_argument(
+        "--whole-days", action="store_true", help="keep no old event; loses unchanged records"
+    )
     add(_unused, store)
     add(_metrics)
     add(_dimensions).add_argument("metrics", type=_names)
@@ -202,9 +242,11 @@ def _parser() -> ArgumentParser:
     query.add_argument("--decimals", type=int)
     query.add_argument("--dense", action="store_true", help="show every period of the calendar")
 
+    add(_sql, store, result).add_argument("statement")
     add(_jobs)
     run = add(_run, result)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--out", metavar="STORE", help="where the job keeps its tables")
+    run.add_argument("--set", type=_assignment, nargs="+", default=(), metavar="PARAMETER=VALUE")
     return parser

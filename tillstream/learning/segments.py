@@ -20,8 +20,9 @@ MEASURES = ("recency_days", "order_count", "order_value")
 # K-means can settle in a poor optimum, so the best of a few starts is taken.
 _SEEDS = (1, 2, 3)
 
-# In standard deviations.
-_CELL_WIDTH = 0.05
+# In standard deviations. The finer grid is for customers who crowd into too few coarse cells.
+_CELL_WIDTHS = (0.05, 1e-6)
+_CELLS_PER_SEGMENT = 4
 
 
 def buying_habits(order_facts: DataFrame) -> DataFrame:
@@ -48,10 +49,10 @@ def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     coordinates = _standard_scores(habits)
     if not coordinates:
         return habits.withColumn("segment", F.lit(0))
-    cells = habits.groupBy(*(F.floor(x / _CELL_WIDTH) for x in coordinates)).agg(
-        _as_features(map(F.avg, coordinates)), F.count("*").alias("customers")
-    )
-    grid = materialize(cells.select("features", "customers"))
+    for width in _CELL_WIDTHS:
+        grid = materialize(_grid(habits, coordinates, width))
+        if grid.count() >= _CELLS_PER_SEGMENT * segments:
+            break
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, tol=0.01, weightCol="customers").fit(grid)
@@ -68,5 +69,11 @@ def _standard_scores(habits: DataFrame) -> list[Column]:
     return [(x - mean) / spread for x, (mean, spread) in zip(logarithms, moments) if spread]
 
 
+def _grid(habits: DataFrame, coordinates: list[Column], width: float) -> DataFrame:
+    cells = habits.groupBy(*(F.floor(x / width) for x in coordinates))
+    centres = cells.agg(_as_features(map(F.avg, coordinates)), F.count("*").alias("customers"))
+    return centres.select("features", "customers")
+
+
 def _as_features(coordinates: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*coordinates)).alias("features")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.entities import ENTITIES, EVENT_ORDER, Entity
 from tillstream.functions.literals import literal_rows
 from tillstream.operators.unions import union_all
-from tillstream.plans.bronze import EVENT_DAY, all_events, without_repeats
+from tillstream.plans.bronze import EVENT_DAY, all_events, log_layout, without_repeats
 from tillstream.plans.silver import last_events
 from tillstream.storage.layout import Partition
 from tillstream.storage.store import Release, Store
@@ -37,8 +37,8 @@ def apply_retention(
     store: Store, run_date: date, days: int = RETENTION_DAYS, entities: Sequence[Entity] = ENTITIES
 ) -> dict[Entity, set[Partition]]:
     """Take the expired days out of the stored logs and return them. No row is read or written."""
-    draft, first_kept = store.draft(), first_kept_day(run_date, days).isoformat()
-    expired = {e: {d for d in draft.partitions(e.log_name) if d < first_kept} for e in entities}
+    draft, first_kept = store.draft(), first_kept_day(run_date, days)
+    expired = {entity: _days_before(draft, entity, first_kept) for entity in entities}
     for entity, partitions in expired.items():
         if partitions:
             draft.drop_partitions(entity.log_name, partitions)
@@ -95,3 +95,21 @@ def prune_log(log: DataFrame, entity: Entity, first_kept: date) -> DataFrame:
     """
     baselines = last_events(log.where(is_before(first_kept)), entity).where("operation != 'd'")
     return without_repeats(log.where(~is_before(first_kept))).unionByName(baselines)
+
+
+def prune_stored_logs(
+    store: Store, run_date: date, days: int = RETENTION_DAYS, entities: Sequence[Entity] = ENTITIES
+) -> dict[Entity, set[Partition]]:
+    """Reduce the expired days of the stored logs to their baselines, and return those days."""
+    draft, first_kept = store.draft(), first_kept_day(run_date, days)
+    expired = {entity: _days_before(draft, entity, first_kept) for entity in entities}
+    for entity, partitions in expired.items():
+        if partitions:
+            baselines = prune_log(draft.read(entity.log_name, partitions), entity, first_kept)
+            draft.replace(entity.log_name, baselines, log_layout(entity), partitions)
+    draft.publish()
+    return expired
+
+
+def _days_before(release: Release, entity: Entity, first_kept: date) -> set[Partition]:
+    return {day for day in release.partitions(entity.log_name) if day < first_kept.isoformat()}

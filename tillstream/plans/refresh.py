@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,10 @@ class Layer:
     checks: Sequence[Check]
     stored: bool = True
 
+    def without_exemptions(self) -> Layer:
+        """The same layer, where every failure blocks."""
+        return replace(self, checks=[replace(check, exempt="false") for check in self.checks])
+
 
 STAGING_LAYER = Layer("staging", STAGING, STAGING_CHECKS, stored=False)
 SILVER_LAYER = Layer("silver", SILVER, SILVER_CHECKS)
@@ -111,8 +115,13 @@ def validate_semantic_layer(tables: Tables, store: Store, run: Any = None) -> La
     return LayerResult(SEMANTIC, len(invalid), report)
 
 
-def refresh_layers(tables: Tables, store: Store, run: Any = None) -> list[LayerResult]:
-    """Run one refresh: staging, Silver, Gold and semantic validation, until one fails."""
+def refresh_layers(
+    tables: Tables, store: Store, run: Any = None, strict: bool = False
+) -> list[LayerResult]:
+    """Run one refresh: staging, Silver, Gold and semantic validation, until one fails.
+
+    With `strict`, the foreign keys that a delete lacks fail a layer like any other null.
+    """
     results: list[LayerResult] = []
     for name in (*LAYERS, SEMANTIC):
         if results and results[-1].outcome != "passed":
@@ -120,7 +129,8 @@ def refresh_layers(tables: Tables, store: Store, run: Any = None) -> list[LayerR
         elif name == SEMANTIC:
             results.append(validate_semantic_layer(tables, store, run))
         else:
-            results.append(build_layer(LAYERS[name], tables, store, run))
+            layer = LAYERS[name].without_exemptions() if strict else LAYERS[name]
+            results.append(build_layer(layer, tables, store, run))
     return results
 
 

@@ -12,8 +12,16 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes planning much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Five streams, or one refresh, generate more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 DEFAULTS = {
     # Unlike INT96, this type has min/max statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -30,6 +38,8 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 LOCAL_DEFAULTS = {
+    # Local tasks start cheaply, so even a small table's many partitions are written on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # On one machine, listing folders directly is quicker than launching a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # The default manager starts a shell process for every rename on a local disk.
@@ -46,7 +56,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session the library's preferred value for each setting that nobody has set."""
-    defaults = DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        defaults = DEFAULTS | LOCAL_DEFAULTS | {_SHUFFLE_PARTITIONS: str(cores)}
+    else:
+        defaults = DEFAULTS | CLUSTER_DEFAULTS
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -57,13 +71,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Leave `master` out under `spark-submit`."""
-    builder = (
-        SparkSession.builder.appName("tillstream")
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every column expression makes planning much slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("tillstream")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
@@ -71,7 +80,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

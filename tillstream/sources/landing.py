@@ -14,7 +14,10 @@ from tillstream.sources.messages import MESSAGE_COLUMNS
 
 
 class Landing:
-    """The input tables under `data_dir`, each a file or folder called `<table>.parquet`."""
+    """The input tables under `data_dir`, each a file or folder called `<table>.parquet`.
+
+    Every job starts here, so this is also where a session from elsewhere gets `apply_defaults`.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = apply_defaults(spark)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.entities import Entity, ddl
 from tillstream.sources.fields import computed_once, typed_sql
@@ -23,6 +24,8 @@ MESSAGE_COLUMNS = {
     "message_value": "string",
 }
 
+_RAW_TEXTS = ("message_key", "message_value")
+
 # The fields of a change message besides `after`, which holds the source table's columns.
 SOURCE_FIELDS = {
     "version": "string",
@@ -179,7 +182,8 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
     """The messages of the entity's topic with a column per known field, and a `reason`.
 
     `reason` is null for a readable message, else `no_value`, `bad_json`, `bad_type` or
-    `incomplete`. With `strict`, bad JSON and bad types fail the job instead.
+    `incomplete`. Only unreadable messages keep their raw key and value. With `strict`, bad JSON and
+    bad types fail the job instead.
     """
     fields = _fields(entity)
     copied = [f"{field.value} AS {field.column}" for field in fields[1:] if not field.is_converted]
@@ -193,6 +197,7 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
         computed_once(_with_body(on_topic, _envelope_schema(entity)), computed)
         .selectExpr("*", *copied)
         .selectExpr("* EXCEPT (body)", f"{_fault_sql(entity, fields)} AS reason")
+        .withColumns({text: F.expr(f"if(reason IS NULL, NULL, {text})") for text in _RAW_TEXTS})
     )
     if not strict:
         return parsed

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_date
-from tillstream.session import shuffle_partitions
 
 Partition = str | None
 """A partition's value as text, as in its folder's name. `None` is the partition of nulls."""
@@ -26,7 +25,7 @@ class Layout:
         cluster_by: The sort order inside a partition.
         derive: Computes the partition column if the rows don't carry it.
         shuffle: Whether to give each task one range of the sort order. Files then cover disjoint
-            ranges, and a large partition is written by many tasks.
+            ranges of about the advisory partition size, however large or small a partition is.
     """
 
     partition_by: str | None = None
@@ -58,8 +57,7 @@ class Layout:
         rows = self.with_partition(rows)
         if self.shuffle:
             # The input task breaks ties, so that even one hot value is split between writers.
-            tasks = shuffle_partitions(rows.sparkSession)
-            rows = rows.repartitionByRange(tasks, *order, F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, F.spark_partition_id())
         return rows.sortWithinPartitions(*order)
 
 

@@ -86,10 +86,17 @@ class Release:
             if partitions is None or partition in partitions
         ]
         if not paths:
-            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            # A limit of 0 tells the optimizer to drop every join and union with this table.
+            nulls = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+            return nulls.select("row.*").limit(0)
         reader = spark.read.schema(schema).option("basePath", files.url(name))
         return reader.parquet(*paths).select(schema.names)
 
+    def create_views(self) -> None:
+        """Make every table available to the session's SQL under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
 
 class Draft(Release):
     """Changes on top of a release. Only the draft can read them until it is published."""

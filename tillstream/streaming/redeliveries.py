@@ -50,6 +50,12 @@ def read_changes(release: Release) -> DataFrame:
 def _append_unseen(draft: Draft, batch: DataFrame) -> None:
     one_copy = F.min("cdc_event_id").alias("cdc_event_id")
     with cached(batch.groupBy(*CHANGE_IDENTITY).agg(one_copy)) as changes:
-        passed = draft.read(CHANGES, _LAYOUT.partitions_of(changes))
-        same_change = [changes[name].eqNullSafe(passed[name]) for name in CHANGE_IDENTITY]
-        draft.append(CHANGES, changes.join(passed, same_change, "left_anti"), _LAYOUT)
+        same_days = draft.read(CHANGES, _LAYOUT.partitions_of(changes))
+        # In this direction a small batch can be broadcast, and the stored days are only scanned.
+        passed = _match(same_days, changes, "left_semi")
+        draft.append(CHANGES, _match(changes, passed, "left_anti"), _LAYOUT)
+
+
+def _match(changes: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    same_change = " AND ".join(f"change.{name} <=> other.{name}" for name in CHANGE_IDENTITY)
+    return changes.alias("change").join(others.alias("other"), F.expr(same_change), how)

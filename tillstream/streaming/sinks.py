@@ -54,6 +54,8 @@ def publish_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The session is the query's own. A batch is cached too briefly for compression to pay.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         marker, draft = f"last_batch:{name}:{query_id}", store.draft()
         if batch_id > draft.notes.get(marker, -1):
