@@ -124,6 +124,7 @@ def _spoiled(random, body):
         {"source": source | {"lsn": 1.5}},
         {"source": source | {"snapshot": True}},
         {"source": source | {"txId": 2**63}},
+        {"source": source | {"ts_ms": 2**62}},
         {"source": source | {"txid": "another field"}},
         {"op": None, "OP": "c"},
         {"op": 5},
@@ -148,6 +149,7 @@ def _add_heartbeats(shop, random):
             beat += timedelta(milliseconds=random.choice([0, 30_000, 30_000, 60_000, 60_001]))
     for value in (None, "", "{}", '{"ts_ms":"soon"}', '{"ts_ms":17', '{"ts_ms":1.5}', "[1]"):
         shop.raw_message(HEARTBEAT_TOPIC, None, value)
+    shop.raw_message(HEARTBEAT_TOPIC, None, to_json({"ts_ms": 2**62}))
 
 
 def _csv_line(values):

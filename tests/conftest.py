@@ -19,6 +19,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
+        # Many cluster machines have no UTF-8 locale, and text must survive there too.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -14,11 +14,11 @@ from tillstream.sources.messages import typed_events
 TIME = "2024-01-01T00:00:00+00:00"
 
 
-def add_export(shop, exported_at, ordered_product=1, price="5.00"):
+def add_export(shop, exported_at, ordered_product=1, price="5.00", status="PLACED"):
     times = f"{TIME},{TIME}"
     shop.export(exported_at, "customers", [f"1,Ilse,Voss,ilse@shop.example,DE,{times}"])
     shop.export(exported_at, "products", [f"1,Lamp,Home,{price},{times}"])
-    shop.export(exported_at, "orders", [f"1,1,{TIME},PLACED,5.00,{times}"])
+    shop.export(exported_at, "orders", [f"1,1,{TIME},{status},5.00,{times}"])
     shop.export(exported_at, "order_items", [f"1,1,{ordered_product},1,5.00,{times}"])
 
 
@@ -81,8 +81,20 @@ def test_a_bootstrap_carries_the_newest_sound_export_to_gold(spark, shop, store)
     add_export(shop, at(days=1), price="5.00")
     add_export(shop, at(days=2), price="-6.00")
     report = jobs.bootstrap_warehouse(spark, shop.write(), store.path)
+    assert set(rows(report, "outcome")) == {("passed",)}
     sizes = dict(rows(report, "table_name", "row_count"))
     assert len(sizes) == 13 + len(GOLD)
     assert sizes.pop("time_spine_daily") >= 1_491
     assert set(sizes.values()) == {1}
     assert rows(store.read("dim_products"), "current_unit_price") == [(5,)]
+
+
+def test_a_bootstrap_stops_at_the_layer_that_fails_its_tests(spark, shop):
+    add_export(shop, START, status="MISLAID")
+    report = jobs.bootstrap_warehouse(spark, shop.write())
+    assert set(rows(report, "layer", "outcome", "row_count")) == {
+        ("source", "passed", 1),
+        ("bronze", "passed", 1),
+        ("silver", "failed", None),
+        ("gold", "skipped", None),
+    }

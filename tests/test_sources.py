@@ -64,6 +64,16 @@ def test_a_delete_keeps_only_its_id(spark, shop):
     assert rows(events, *columns) == [(f"{ORDERS.topic}:0:0", 2**40, None, at(milliseconds=5), 40)]
 
 
+def test_message_text_survives_exactly(spark, shop):
+    names = ["\u00a0Zoë 𠮷", "", "17", "true", '{"country":5}', "a\\b\n"]
+    for number, name in enumerate(names):
+        body = envelope("c", START, {"customer_id": number, "first_name": name})
+        value = to_json(body | {"before": {"first_name": 5}}, ensure_ascii=False)
+        shop.raw_message(CUSTOMERS.topic, None, value)
+    events = typed_events(Landing(spark, shop.write()).messages(), CUSTOMERS)
+    assert rows(events, "customer_id", "first_name") == list(enumerate(names))
+
+
 def test_a_line_amount_that_overflows_is_null(spark, shop):
     for item, quantity in enumerate([3, None, 2_000_000_000]):
         line = {"quantity": quantity, "unit_price": "999.00"}

@@ -20,7 +20,7 @@ from tillstream.maintenance.retention import RETENTION_DAYS, apply_retention, pr
 from tillstream.metrics.definitions import METRICS
 from tillstream.metrics.query import MetricRequest, RejectedRequest, list_dimensions, query_metrics
 from tillstream.plans.bronze import log_layout
-from tillstream.plans.models import GOLD, ingested_tables, landed_tables
+from tillstream.plans.models import ingested_tables, landed_tables
 from tillstream.plans.refresh import refresh_layers
 from tillstream.session import build_session
 from tillstream.snapshots.load import load_snapshot
@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.command(options)
     except (CommandFailed, MissingTable, RejectedRequest) as reason:
-        print(reason, file=sys.stderr)
+        print(*reason.args, file=sys.stderr)
         return 1
     return 0
 
@@ -148,8 +148,7 @@ def _query(options: Namespace) -> None:
         options.decimals,
         dense=options.dense,
     )
-    release = Store(build_session(), options.store).latest()
-    _deliver(query_metrics({name: release.read(name) for name in GOLD}, request), options)
+    _deliver(query_metrics(Store(build_session(), options.store).latest(), request), options)
 
 
 def _sql(options: Namespace) -> None:

@@ -28,6 +28,9 @@ _SAMPLES_OF_A_HOT_KEY = 50
 _MOST_HOT_KEYS = 10_000
 _UNSLICED = -(2**63)
 
+# Slices are hashed to tasks. With only a few of them, collisions would leave tasks uneven.
+_FEWEST_SLICES = 48
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -123,12 +126,13 @@ def slice_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     if not hot:
         return rows
     is_hot = F.col(key).isin(hot)
+    slice_count = max(shuffle_partitions(rows.sparkSession), _FEWEST_SLICES)
     # The input task breaks ties, so that even copies of one row are spread. Range bounds come from
     # a sample; writing the slices down keeps them the same for every reader and every retry.
     slices = materialize(
         rows.where(is_hot)
         .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order, "_origin")
+        .repartitionByRange(slice_count, key, *order, "_origin")
         .withColumn(SLICE, F.spark_partition_id().cast("bigint"))
         .drop("_origin")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillstream.entities import Entity
 from tillstream.operators.unions import union_labelled
 from tillstream.session import concurrently
-from tillstream.storage.layout import Layout, by_day
+from tillstream.storage.layout import Layout, Shuffle, by_day
 from tillstream.storage.store import Release, Store
 
 EVENT_DAY = "event_day"
@@ -27,10 +27,14 @@ def read_bronze(release: Release, entity: Entity) -> DataFrame:
     return release.read(entity.log_name).drop(EVENT_DAY)
 
 
-def write_logs(store: Store, logs: Logs) -> None:
+def write_logs(store: Store, logs: Logs, shuffle: Shuffle = Shuffle.BY_SORT_RANGE) -> None:
     """Store logs in the Bronze layout and publish them together, in place of earlier ones."""
     draft = store.draft()
-    concurrently(store.spark, lambda e: draft.replace(e.log_name, logs[e], log_layout(e)), logs)
+
+    def write(entity: Entity) -> None:
+        draft.replace(entity.log_name, logs[entity], log_layout(entity).shuffled(shuffle))
+
+    concurrently(store.spark, write, logs)
     draft.publish()
 
 
@@ -38,7 +42,7 @@ def import_logs(store: Store, logs: Logs) -> None:
     """Copy in those of the logs that the store doesn't have yet."""
     release = store.latest()
     if missing := {entity: log for entity, log in logs.items() if entity.log_name not in release}:
-        write_logs(store, missing)
+        write_logs(store, missing, Shuffle.BY_PARTITION)
 
 
 def without_repeats(events: DataFrame) -> DataFrame:

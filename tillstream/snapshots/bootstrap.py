@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillstream.functions.literals import literal_rows
 from tillstream.operators.unions import union_all
 from tillstream.plans.models import GOLD, SILVER, ingested_tables
 from tillstream.plans.refresh import LayerResult, refresh_layers
+from tillstream.session import concurrently
 from tillstream.snapshots.changes import snapshot_to_changes, write_changes
 from tillstream.snapshots.load import PUBLISHED_EXPORT, load_snapshots
 from tillstream.sources.feeds import FolderFeed
@@ -29,7 +32,8 @@ _TABLES_OF_LAYER = {
 def bootstrap(store: Store, lines: DataFrame, files: DataFrame) -> list[LayerResult]:
     """Load the exports, ingest the newest sound one as snapshot messages, and run a refresh.
 
-    Nothing is built if no export is sound. A second run resumes, and ingests nothing twice.
+    Nothing is built if no export is sound, and the layers' tests gate the refresh as they always
+    do. A second run resumes, and ingests nothing twice.
     """
     load_snapshots(store, lines, files)
     if PUBLISHED_EXPORT not in store.latest().notes:
@@ -39,22 +43,24 @@ def bootstrap(store: Store, lines: DataFrame, files: DataFrame) -> list[LayerRes
     return refresh_layers(ingested_tables(store.latest()), store, run="bootstrap")
 
 
-def table_sizes(release: Release) -> DataFrame:
-    """The published rows of every table from the source to Gold; null if it isn't published."""
-    names = [
-        {"layer": layer, "table_name": name, "rows": 0 if name in release else None}
-        for layer, tables in _TABLES_OF_LAYER.items()
-        for name in tables
-    ]
-    listed = literal_rows(release.store.spark, names, "layer string, table_name string, rows int")
-    counted = [
-        release.read(name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "1 AS rows")
-        for layer, tables in _TABLES_OF_LAYER.items()
-        for name in tables
-        if name in release
+def bootstrap_report(release: Release, results: Sequence[LayerResult]) -> DataFrame:
+    """Every table from the source to Gold, with its layer's outcome and its published rows."""
+    outcomes = {"source": "failed"}
+    if results:
+        outcomes = {"source": "passed", "bronze": "passed"} | {r.layer: r.outcome for r in results}
+    entries = [
+        {"layer": layer, "outcome": outcomes.get(layer, "skipped"), "table_name": name}
+        for layer, names in _TABLES_OF_LAYER.items()
+        for name in names
     ]
-    tables = union_all([listed, *counted]).groupBy("layer", "table_name")
-    return tables.agg(F.sum("rows").alias("row_count"))
+
+    def with_size(entry: dict[str, str]) -> dict[str, object]:
+        name = entry["table_name"]
+        return {**entry, "row_count": release.read(name).count() if name in release else None}
+
+    spark = release.store.spark
+    schema = "layer string, outcome string, table_name string, row_count bigint"
+    return literal_rows(spark, concurrently(spark, with_size, entries), schema)
 
 
 def _snapshot_messages(store: Store) -> str:

@@ -15,7 +15,7 @@ from tillstream.plans.bronze import import_logs
 from tillstream.session import concurrently
 from tillstream.snapshots import validation
 from tillstream.snapshots.backfill import append_snapshot, backfill_outcomes
-from tillstream.snapshots.bootstrap import bootstrap, table_sizes
+from tillstream.snapshots.bootstrap import bootstrap, bootstrap_report
 from tillstream.snapshots.changes import snapshot_to_changes, write_changes
 from tillstream.snapshots.drift import find_drift, states_at
 from tillstream.snapshots.load import load_snapshots
@@ -89,10 +89,10 @@ def snapshot_backfill(
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Take the newest sound export through messages and Bronze to Gold, and count every table."""
+    """Take the newest sound export through Bronze towards Gold, and report how far it got."""
     landing, store = Landing(spark, data_dir), Store(spark, out)
-    bootstrap(store, landing.export_lines(), landing.export_files())
-    return table_sizes(store.latest())
+    results = bootstrap(store, landing.export_lines(), landing.export_files())
+    return bootstrap_report(store.latest(), results)
 
 
 def reconcile_snapshot_with_log(spark: SparkSession, data_dir: str) -> DataFrame:

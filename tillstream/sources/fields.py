@@ -1,4 +1,4 @@
-"""Conversion of text fields to their declared types, shared by the JSON and CSV decoders."""
+"""Strict conversions of text, for the JSON and CSV decoders."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 # Spark's cast would also take a bare year or time and read it in the session's time zone.
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'failed')"
+)
+
 
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the expression `text`, giving null if it doesn't fit the type."""
@@ -20,6 +25,19 @@ def typed_sql(text: str, data_type: str) -> str:
     return converted
 
 
+def json_object_sql(text: str, schema: str) -> str:
+    """SQL for the expression `text` as a struct; null unless it is one JSON object that fits.
+
+    `from_json` ignores whatever follows the first value. Inside an enclosing document, trailing
+    text becomes a syntax error or a second object. `transform` gives the parsed document a name.
+    """
+    document = f"""concat('{{"objects":[', {text}, '],"closed":true}}')"""
+    shape = f"objects array<struct<{schema}>>, closed boolean, failed string"
+    parsed = f"from_json({document}, '{shape}', {_STRICT_JSON})"
+    is_one_object = "doc.failed IS NULL AND doc.closed AND size(doc.objects) = 1"
+    return f"transform(array({parsed}), doc -> if({is_one_object}, doc.objects[0], NULL))[0]"
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns, given as SQL, that are too costly to compute more than once per row.
 

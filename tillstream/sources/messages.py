@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.entities import Entity, ddl
-from tillstream.sources.fields import computed_once, typed_sql
+from tillstream.sources.fields import computed_once, json_object_sql, typed_sql
 
 MESSAGE_COLUMNS = {
     "kafka_topic": "string",
@@ -64,11 +64,6 @@ _CALENDAR_MILLIS = "-62135596800000 AND 253402300799999"
 # A message's place in the broker identifies its event, also when the topic is replayed.
 _EVENT_ID = "concat_ws(':', kafka_topic, kafka_partition, kafka_offset)"
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'failed')"
-)
-
 
 @dataclass(frozen=True)
 class _Field:
@@ -84,19 +79,15 @@ class _Field:
     @property
     def is_converted(self) -> bool:
         """Whether the field travels as text and is then read as a decimal or time."""
-        return _wire_type(self.data_type) == "string"
+        return _wire_type(self.data_type) != self.data_type
 
     @property
     def value(self) -> str:
-        if self.data_type == "string":
-            return f"CAST(body.{self.path} AS string)"
         return typed_sql(f"body.{self.path}", self.data_type)
 
     @property
     def misfit(self) -> str | None:
-        """SQL that is true if the field has the wrong type. The parser checks integers itself."""
-        if self.data_type == "string":
-            return f"schema_of_variant(body.{self.path}) NOT IN ('STRING', 'VOID')"
+        """SQL that is true if a value that the parser accepted doesn't fit the field."""
         if self.is_converted:
             return f"(body.{self.path} IS NOT NULL AND {self.column} IS NULL)"
         if self.path.endswith("ts_ms"):
@@ -105,14 +96,8 @@ class _Field:
 
 
 def _wire_type(data_type: str) -> str:
-    """The type to parse a field as.
-
-    Decimals and times travel as text. Text is parsed as a variant, because a string field would
-    silently take a number or an object.
-    """
-    if data_type in ("int", "bigint"):
-        return data_type
-    return "variant" if data_type == "string" else "string"
+    """The type to parse a field as. Decimals and times travel as text."""
+    return data_type if data_type in ("int", "bigint") else "string"
 
 
 def _sections(entity: Entity) -> dict[str, Mapping[str, str]]:
@@ -140,39 +125,38 @@ def _envelope_schema(entity: Entity) -> str:
     return f"{ddl(sections)}, {on_wire(TOP_FIELDS)}"
 
 
-def _parse_sql(text: str, schema: str) -> str:
-    """SQL that parses `text` as a list of objects; see `_is_one_object`.
-
-    `from_json` ignores whatever follows the first value. Inside an enclosing document, trailing
-    text becomes a syntax error or a second object.
-    """
-    document = f"""concat('{{"objects":[', {text}, '],"closed":true}}')"""
-    shape = f"objects array<struct<{schema}>>, closed boolean, failed string"
-    return f"from_json({document}, '{shape}', {_STRICT_JSON})"
-
+def _instant_sql(millis: str) -> str:
+    """Guarded, because a later filter on the instant may run before unreadable rows are gone."""
+    return f"timestamp_millis(if({millis} BETWEEN {_CALENDAR_MILLIS}, {millis}, NULL))"
 
-def _is_one_object(parsed: str) -> str:
-    return f"({parsed}.failed IS NULL AND {parsed}.closed AND size({parsed}.objects) = 1)"
 
+def _with_body(messages: DataFrame, schema: str) -> DataFrame:
+    return computed_once(messages, {"body": json_object_sql("message_value", schema)})
 
-def _object_sql(text: str, schema: str) -> str:
-    """SQL for `text` as a struct; null unless it is exactly one JSON object that fits."""
-    first = f"CASE WHEN {_is_one_object('parsed')} THEN parsed.objects[0] END"
-    return f"transform(array({_parse_sql(text, schema)}), parsed -> {first})[0]"
 
+def _non_text_sql(fields: list[_Field]) -> str:
+    """SQL that is true if a text field holds a number, flag or object, which `from_json` accepts.
 
-def _with_body(messages: DataFrame, schema: str) -> DataFrame:
-    return computed_once(messages, {"body": _object_sql("message_value", schema)})
+    Telling needs a second parse. A pattern spares nearly all messages that.
+    """
+    paths = [field.path for field in fields if field.data_type == "string"]
+    names = "|".join(path.rpartition(".")[2] for path in paths)
+    suspect = rf"""message_value RLIKE r'"(?:{names})"\s*:\s*[^"n\s]'"""
+    other_type = " OR ".join(
+        f"schema_of_variant(variant_get(doc, '$.{path}')) NOT IN ('STRING', 'VOID')"
+        for path in paths
+    )
+    return f"if({suspect}, exists(array(try_parse_json(message_value)), doc -> {other_type}), NULL)"
 
 
 def _fault_sql(entity: Entity, fields: list[_Field]) -> str:
-    any_object = _object_sql("message_value", "op string")
+    any_object = json_object_sql("message_value", "op string")
     misfit = " OR ".join(field.misfit for field in fields if field.misfit)
     return f"""
         CASE
             WHEN message_value IS NULL OR message_value = '' THEN 'no_value'
             WHEN body IS NULL THEN if({any_object} IS NULL, 'bad_json', 'bad_type')
-            WHEN {misfit} THEN 'bad_type'
+            WHEN {misfit} OR {_non_text_sql(fields)} THEN 'bad_type'
             WHEN operation IS NULL OR source_ts_ms IS NULL OR {entity.key} IS NULL
                 THEN 'incomplete'
         END"""
@@ -185,12 +169,12 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
     `incomplete`. Only unreadable messages keep their raw key and value. With `strict`, bad JSON and
     bad types fail the job instead.
     """
-    fields = _fields(entity)
-    copied = [f"{field.value} AS {field.column}" for field in fields[1:] if not field.is_converted]
+    own_id, *fields = _fields(entity)
+    copied = [f"{field.value} AS {field.column}" for field in fields if not field.is_converted]
     computed = {field.column: field.value for field in fields if field.is_converted}
     # A delete has no `after`, so its id is only in the message's key.
-    key = _object_sql("message_key", f"{entity.key} bigint")
-    computed[entity.key] = f"coalesce({fields[0].value}, {key}.{entity.key})"
+    key = json_object_sql("message_key", f"{entity.key} bigint")
+    computed[entity.key] = f"coalesce({own_id.value}, {key}.{entity.key})"
 
     on_topic = messages.where(f"kafka_topic = '{entity.topic}'")
     parsed = (
@@ -209,8 +193,8 @@ def log_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
     """The readable rows of `parse_envelope`, with the columns of the Bronze log."""
     computed = {
         "cdc_event_id": _EVENT_ID,
-        "source_event_at": "timestamp_millis(source_ts_ms)",
-        "debezium_processed_at": "timestamp_millis(debezium_ts_ms)",
+        "source_event_at": _instant_sql("source_ts_ms"),
+        "debezium_processed_at": _instant_sql("debezium_ts_ms"),
         "ingested_at": "current_timestamp()",
         "processing_latency_ms": "debezium_ts_ms - source_ts_ms",
     }
@@ -232,10 +216,9 @@ def typed_events(messages: DataFrame, entity: Entity, strict: bool = False) -> D
 
 def typed_heartbeats(heartbeats: DataFrame) -> DataFrame:
     """The readable heartbeats: `ts_ms`, the same as `source_event_at`, and `kafka_timestamp`."""
+    instant = f"{_instant_sql('body.ts_ms')} AS source_event_at"
     return (
         _with_body(heartbeats, "ts_ms bigint")
-        .where(f"body.ts_ms BETWEEN {_CALENDAR_MILLIS}")
-        .selectExpr(
-            "body.ts_ms", "timestamp_millis(body.ts_ms) AS source_event_at", "kafka_timestamp"
-        )
+        .selectExpr("body.ts_ms", instant, "kafka_timestamp")
+        .where("source_event_at IS NOT NULL")
     )

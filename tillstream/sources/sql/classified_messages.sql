@@ -7,10 +7,11 @@ WITH envelope(path, kind) AS (
                    'source.snapshot', 'source.db', 'source.sequence', 'source.schema',
                    'source.table', 'source.origin']), 'text'
     UNION ALL
-    SELECT unnest(['ts_ms', 'ts_us', 'ts_ns', 'transaction.total_order',
-                   'transaction.data_collection_order', 'source.ts_ms', 'source.ts_us',
-                   'source.ts_ns', 'source.txId', 'source.lsn', 'source.xmin',
-                   'source.origin_lsn']), 'bigint'
+    SELECT unnest(['ts_ms', 'source.ts_ms']), 'millis'
+    UNION ALL
+    SELECT unnest(['ts_us', 'ts_ns', 'transaction.total_order',
+                   'transaction.data_collection_order', 'source.ts_us', 'source.ts_ns',
+                   'source.txId', 'source.lsn', 'source.xmin', 'source.origin_lsn']), 'bigint'
 ), fields AS (
     SELECT source_table, 'after.' || column_name AS path, kind FROM source_columns
     UNION ALL
@@ -35,6 +36,8 @@ WITH envelope(path, kind) AS (
         WHEN 'object' THEN found = 'OBJECT'
         WHEN 'text' THEN found = 'VARCHAR'
         WHEN 'bigint' THEN found LIKE '%BIGINT' AND try_cast(value AS BIGINT) IS NOT NULL
+        WHEN 'millis' THEN found LIKE '%BIGINT'
+            AND try_cast(value AS HUGEINT) BETWEEN -62135596800000 AND 253402300799999
         WHEN 'int' THEN found LIKE '%BIGINT' AND try_cast(value AS INTEGER) IS NOT NULL
         WHEN 'price' THEN try_cast(value AS DECIMAL(12, 2)) IS NOT NULL
         WHEN 'amount' THEN try_cast(value AS DECIMAL(14, 2)) IS NOT NULL

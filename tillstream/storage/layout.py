@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ Partition = str | None
 OUT_OF_RANGE = -1
 
 
+class Shuffle(Enum):
+    """How rows reach the tasks that write them. Either shuffle splits a large partition."""
+
+    BY_SORT_RANGE = auto()
+    """Files cover disjoint ranges of the sort order. Finding them costs a pass over the rows."""
+
+    BY_PARTITION = auto()
+    """Files are few and sorted, but their ranges overlap."""
+
+    NONE = auto()
+    """For input that is small or already arranged."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Partitioning and clustering of a table.
@@ -24,19 +38,21 @@ class Layout:
         partition_by: The column whose values become folders.
         cluster_by: The sort order inside a partition.
         derive: Computes the partition column if the rows don't carry it.
-        shuffle: Whether to give each task one range of the sort order. Files then cover disjoint
-            ranges of about the advisory partition size, however large or small a partition is.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     derive: Callable[[], Column] | None = None
-    shuffle: bool = True
+    shuffle: Shuffle = Shuffle.BY_SORT_RANGE
 
     @property
     def in_place(self) -> Layout:
-        """The same layout without a shuffle, for small or already arranged input."""
-        return replace(self, shuffle=False)
+        """The same layout without a shuffle."""
+        return self.shuffled(Shuffle.NONE)
+
+    def shuffled(self, shuffle: Shuffle) -> Layout:
+        """The same layout with another shuffle."""
+        return replace(self, shuffle=shuffle)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
@@ -55,9 +71,11 @@ class Layout:
         if not order:
             return rows
         rows = self.with_partition(rows)
-        if self.shuffle:
+        if self.shuffle is Shuffle.BY_SORT_RANGE:
             # The input task breaks ties, so that even one hot value is split between writers.
             rows = rows.repartitionByRange(*order, F.spark_partition_id())
+        elif self.shuffle is Shuffle.BY_PARTITION:
+            rows = rows.hint("rebalance", self.partition_by)
         return rows.sortWithinPartitions(*order)
 
 

@@ -13,7 +13,7 @@ release. `Store.unused_paths` tells an operator what may be reclaimed.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from threading import Lock
 from typing import Any
@@ -33,7 +33,7 @@ _PUBLISH_ATTEMPTS = 10
 _PUBLISHING = Lock()
 
 
-class MissingTable(LookupError):
+class MissingTable(KeyError):
     """A table was asked for that the store has never published."""
 
 
@@ -58,17 +58,26 @@ _NO_TABLE = StoredTable({}, {})
 
 
 @dataclass
-class Release:
-    """One consistent state of a store. `notes` are small values published with the tables."""
+class Release(Mapping[str, DataFrame]):
+    """One consistent state of a store's tables. `notes` are small values published with them."""
 
     store: Store
     number: int
     tables: dict[str, StoredTable]
     notes: dict[str, Any]
 
-    def __contains__(self, name: str) -> bool:
+    def __contains__(self, name: object) -> bool:
         return name in self.tables
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
+
     def partitions(self, name: str) -> set[Partition]:
         """The partitions of a table that hold rows."""
         return set(self.tables.get(name, _NO_TABLE).folders.values())
@@ -94,8 +103,8 @@ class Release:
 
     def create_views(self) -> None:
         """Make every table available to the session's SQL under its name."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
+        for name, table in self.items():
+            table.createOrReplaceTempView(name)
 
 
 class Draft(Release):

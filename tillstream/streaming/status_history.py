@@ -15,6 +15,7 @@ from tillstream.entities import EVENT_ORDER, ORDERS
 from tillstream.operators.joins import lookup
 from tillstream.plans.silver import event_status, status_transitions
 from tillstream.plans.staging import stage_events
+from tillstream.session import concurrently
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events
 from tillstream.storage.id_ranges import ID_RANGE, id_range_layout
@@ -40,8 +41,8 @@ def seed_history(store: Store, log: DataFrame) -> None:
     draft = store.draft()
     if HISTORY not in draft:
         layout, events = id_range_layout(draft, "order_id"), _status_events(log)
-        draft.replace(EVENTS, events, layout)
-        draft.replace(HISTORY, _history(events), layout)
+        tables = {EVENTS: events, HISTORY: _history(events)}
+        concurrently(store.spark, lambda name: draft.replace(name, tables[name], layout), tables)
         draft.publish()
 
 
