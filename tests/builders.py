@@ -63,7 +63,8 @@ def to_json(value, **options):
     def as_text(item):
         return str(item) if isinstance(item, Decimal) else item.isoformat().replace("+00:00", "Z")
 
-    return json.dumps(value, default=as_text, **options)
+    separators = (",", ": " if "indent" in options else ":")
+    return json.dumps(value, default=as_text, separators=separators, **options)
 
 
 class LandingBuilder:

@@ -38,6 +38,8 @@ def test_each_fault_gets_its_reason(spark, shop):
         (KEY, to_json(BODY | {"ts_ms": "n/a", "op": None}), "bad_type"),
         (KEY, to_json(BODY | {"source": {"ts_ms": 2**62}}), "bad_type"),
         (KEY, to_json(BODY | {"after": {"status": 5}}), "bad_type"),
+        (KEY, to_json(BODY | {"after": {"status": {}}, "before": {"status": "A"}}), "bad_type"),
+        (KEY, to_json(BODY | {"op": True}, indent=1), "bad_type"),
         (KEY, to_json(BODY | {"after": {"total_amount": "1" * 13}}), "bad_type"),
         (KEY, to_json(BODY | {"after": {"order_date": 2024}}), "bad_type"),
         (KEY, to_json(BODY | {"source": {"TS_MS": 1}}), "incomplete"),

@@ -61,6 +61,9 @@ _COLUMN_NAMES = {
 # The years 1 through 9999 in epoch milliseconds. Other values cannot become timestamps.
 _CALENDAR_MILLIS = "-62135596800000 AND 253402300799999"
 
+# The characters that a JSON number, flag, array or object can begin with.
+_NON_TEXT_STARTS = "-0123456789tf[{"
+
 # A message's place in the broker identifies its event, also when the topic is replayed.
 _EVENT_ID = "concat_ws(':', kafka_topic, kafka_partition, kafka_offset)"
 
@@ -137,16 +140,17 @@ def _with_body(messages: DataFrame, schema: str) -> DataFrame:
 def _non_text_sql(fields: list[_Field]) -> str:
     """SQL that is true if a text field holds a number, flag or object, which `from_json` accepts.
 
-    Telling needs a second parse. A pattern spares nearly all messages that.
+    Telling needs a second parse. It is left out unless a value begins like one of those and isn't
+    found in quotes after its name.
     """
-    paths = [field.path for field in fields if field.data_type == "string"]
-    names = "|".join(path.rpartition(".")[2] for path in paths)
-    suspect = rf"""message_value RLIKE r'"(?:{names})"\s*:\s*[^"n\s]'"""
-    other_type = " OR ".join(
-        f"schema_of_variant(variant_get(doc, '$.{path}')) NOT IN ('STRING', 'VOID')"
-        for path in paths
-    )
-    return f"if({suspect}, exists(array(try_parse_json(message_value)), doc -> {other_type}), NULL)"
+    doubts, misfits = [], []
+    for path in (field.path for field in fields if field.data_type == "string"):
+        name, start = path.rpartition(".")[2], f"left(body.{path}, 1)"
+        is_quoted = f"""contains(message_value, '{name}":"' || {start})"""
+        doubts.append(f"if(contains('{_NON_TEXT_STARTS}', {start}), NOT {is_quoted}, false)")
+        misfits.append(f"schema_of_variant(variant_get(doc, '$.{path}')) NOT IN ('STRING', 'VOID')")
+    second_look = f"exists(array(try_parse_json(message_value)), doc -> {' OR '.join(misfits)})"
+    return f"if({' OR '.join(doubts)}, {second_look}, false)"
 
 
 def _fault_sql(entity: Entity, fields: list[_Field]) -> str:
