@@ -2,7 +2,7 @@
 
 Passes of *large-star* and *small-star* (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) turn each component into a star around its least node. Their number grows only with
-the logarithm of the size, even for long chains. Before each pass, every task also contracts the
+the logarithm of the size, even for long chains. Before each pass, every task also collapses the
 edges that it happens to hold, which saves many of the passes.
 """
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
     )
     while True:
-        links = materialize(_contract_batches(links).distinct())
+        links = materialize(_collapse_batches(links).distinct())
         if _is_forest_of_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -59,10 +59,10 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return roles.where("is_tangled").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links by the stars of its own components."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both_ends = np.concatenate([column.to_numpy() for column in batch.columns])
             ids, positions = np.unique(both_ends, return_inverse=True)
@@ -75,4 +75,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             is_leaf = roots != own
             yield pa.record_batch([ids[is_leaf], ids[roots[is_leaf]]], names=["node", "root"])
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(to_stars, "node bigint, root bigint")

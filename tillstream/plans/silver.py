@@ -43,7 +43,7 @@ def live_records(last: DataFrame, entity: Entity) -> DataFrame:
 def current_state(staged: DataFrame, entity: Entity) -> DataFrame:
     """One row per live id, with the values of its last event.
 
-    Deletes are dropped after the last event is chosen; the other way round would revive them.
+    Deletes are dropped after the last event is chosen; the reverse order would revive them.
     """
     return live_records(last_events(staged, entity), entity)
 
