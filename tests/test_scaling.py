@@ -75,6 +75,13 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, tables, awkward_dir
     assert f"EqualTo(kafka_topic,{ORDERS.topic})" in plan(filtered)
 
 
+def test_filters_on_readability_are_not_expanded_to_every_field(spark, tables, awkward_dir):
+    events = typed_events(Landing(spark, awkward_dir).messages(), ORDERS, strict=True)
+    filters = [line for line in plan(events).splitlines() if " Filter " in line]
+    assert filters
+    assert not any("body" in line for line in filters)
+
+
 def test_filters_prune_the_partitions_of_stored_facts(spark, tables, awkward_dir, store):
     orders = jobs.fct_orders(spark, awkward_dir, store.path)
     jobs.fct_order_status_transitions(spark, awkward_dir, store.path)

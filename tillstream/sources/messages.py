@@ -181,11 +181,12 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
     computed[entity.key] = f"coalesce({own_id.value}, {key}.{entity.key})"
 
     on_topic = messages.where(f"kafka_topic = '{entity.topic}'")
-    parsed = (
-        computed_once(_with_body(on_topic, _envelope_schema(entity)), computed)
-        .selectExpr("*", *copied)
-        .selectExpr("* EXCEPT (body)", f"{_fault_sql(entity, fields)} AS reason")
-        .withColumns({text: F.expr(f"if(reason IS NULL, NULL, {text})") for text in _RAW_TEXTS})
+    typed = computed_once(_with_body(on_topic, _envelope_schema(entity)), computed)
+    # If a filter on `reason` were expanded to the fields behind it, Catalyst would derive a
+    # constraint for every combination of their aliases and run out of memory.
+    judged = computed_once(typed.selectExpr("*", *copied), {"reason": _fault_sql(entity, fields)})
+    parsed = judged.drop("body").withColumns(
+        {text: F.expr(f"if(reason IS NULL, NULL, {text})") for text in _RAW_TEXTS}
     )
     if not strict:
         return parsed
