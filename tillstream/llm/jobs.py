@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import identified_texts, read_table
+from tillstream.llm.decontamination import find_leaks, questions_and_answers
 from tillstream.llm.line_chunks import remove_repeated_chunks
+from tillstream.llm.main_text import extract_main_text
 from tillstream.llm.near_duplicates import near_duplicate_classes
+from tillstream.llm.pieces import decode, encode, read_model
+from tillstream.llm.pseudo_likelihood import fit_masked_model, score_documents
+from tillstream.llm.quality import classify_quality, fit_quality_model
 from tillstream.llm.repeats import remove_repeats
 from tillstream.llm.secret_scan import BASE_RULES, RULES, find_secrets
 
@@ -43,11 +48,34 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the corpus itself, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return classify_quality(documents, fit_quality_model(documents)).drop("text")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the chunks of lines that occur earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piece ids, their number, and whether they decode to its text."""
+    model, texts = read_model(), identified_texts(read_table(spark, data_dir, "documents"))
+    return texts.withColumn("token_ids", encode("text", model)).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (decode("token_ids", model) == F.col("text")).alias("round_trip"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much lies in 50-byte strings of earlier ones, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -62,3 +90,23 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones, and how much of one."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, questions_and_answers(read_table(spark, data_dir, "benchmark")))
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.max("overlap").alias("max_overlap"),
+        F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("items"),
+    )
+    report = identified_texts(documents).select("doc_id").join(found, "doc_id", "left")
+    report = report.select("doc_id", F.isnotnull("items").alias("contaminated"), *found.columns[1:])
+    return report.fillna({"n_items": 0, "max_overlap": 0.0, "items": ""})
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's masked pseudo-likelihood under a model of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return score_documents(documents, fit_masked_model(documents))
