@@ -1,7 +1,7 @@
 """The learned models, judged on held-out data."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -157,3 +157,26 @@ def test_the_forecast_ignores_later_sales_and_stays_above_zero(spark):
     falling = forecast(0)
     assert falling == pytest.approx(forecast(1_000))
     assert min(falling) == falling[-1] == 0
+
+
+def forecast_of(spark, lines):
+    days, quantities = zip(*lines)
+    dates = [SPLIT_DAY + timedelta(days=day) for day in days]
+    sold = frame(spark, product_category=["A"] * len(days), order_date=dates, quantity=quantities)
+    return np.array([row[2:] for row in rows(forecast_demand(sold, SPLIT_DAY))]).T
+
+
+def test_the_forecast_follows_large_lines_but_not_one_bulk_order(spark):
+    lines = [(day, 50) for day in range(-120, 14) for _ in range(130 + day)]
+    actual, _, forecast = forecast_of(spark, [*lines, (-2, 1_000_000)])
+    assert forecast == pytest.approx(actual, rel=0.03)
+
+
+def test_the_forecast_learns_from_all_history(spark):
+    recent = [(day, 100) for day in range(-90, 0)]
+    forecasts = [
+        forecast_of(spark, recent + [(day, units) for day in range(-150, -90)])[2]
+        for units in (100, 10)
+    ]
+    assert forecasts[0] == pytest.approx(100)
+    assert (forecasts[1] > 100.5).all()

@@ -14,6 +14,7 @@ from tillstream.operators.absorption import absorption_probabilities
 from tillstream.operators.components import connected_components
 from tillstream.operators.joins import as_of_join
 from tillstream.operators.pairs import frequent_pairs
+from tillstream.operators.pruning import covering_filter
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.operators.sequences import (
     HOT_KEY_SETTING,
@@ -122,8 +123,7 @@ def test_baskets_with_the_whole_catalogue_are_not_expanded(spark):
     assert rows(summary) == [(1, 3, 100_000)]
 
 
-@pytest.mark.parametrize("direct_solve_moves", [100, 0])
-def test_walks_with_cycles_and_dead_ends(spark, direct_solve_moves):
+def test_walks_with_cycles_and_dead_ends(spark):
     moves = [
         *(("new", "paid", 3), ("new", "lost", 1), ("paid", "won", 9_999), ("paid", "new", 1)),
         *(("odd", "won", 1), ("odd", "left", 1), ("odd", "stuck", 2)),
@@ -131,7 +131,7 @@ def test_walks_with_cycles_and_dead_ends(spark, direct_solve_moves):
     ]
     source, target, count = zip(*moves)
     data = frame(spark, source=source, target=target, count=count)
-    found = absorption_probabilities(data, {"p_won": "won", "p_lost": "lost"}, direct_solve_moves)
+    found = absorption_probabilities(data, {"p_won": "won", "p_lost": "lost"})
     ends = {state: ends for state, *ends in rows(found)}
     lost = 0.25 / (1 - 0.75 * 0.0001)
     assert ends["new"] == pytest.approx([1 - lost, lost], abs=1e-12)
@@ -139,6 +139,33 @@ def test_walks_with_cycles_and_dead_ends(spark, direct_solve_moves):
     assert (ends["odd"], ends["left"]) == ([0.25, 0], [0, 0])
 
 
+def test_walks_through_thousands_of_moves_with_a_slow_cycle(spark):
+    states = spark.range(2_500)
+    around = states.selectExpr("string(id) source", "string((id + 1) % 2500) target", "9999 count")
+    out = states.selectExpr("string(id) source", "if(id % 2 = 0, 'won', 'lost') target", "1 count")
+    found = absorption_probabilities(around.union(out), {"p_won": "won", "p_lost": "lost"})
+    nearer = 1 / 1.9999
+    assert found.count() == 2_500
+    for state, *ends in rows(found):
+        assert ends[int(state) % 2] == pytest.approx(nearer, abs=1e-10)
+        assert sum(ends) == pytest.approx(1, abs=1e-12)
+
+
+def test_a_covering_filter_keeps_the_batch_and_little_else(spark):
+    values = [None, -(2**63), 7, 123_456, *range(990_000, 1_000_000, 7), 2**63 - 1]
+    is_near = covering_filter(frame(spark, id=values), "id", margin=1)
+    assert frame(spark, id=values).where(is_near).count() == len(values) - 1
+    others = [value for (value,) in rows(spark.range(989_999).where(is_near))]
+    assert others == [6, 7, 8, 123_455, 123_456, 123_457]
+    assert spark.range(9).where(covering_filter(spark.range(0), "id")).isEmpty()
+
+
+def test_every_hot_key_is_sliced_however_many_there_are(spark, configure):
+    configure({HOT_KEY_SETTING: "2"})
+    data = spark.range(36_000).selectExpr("id % 12000 AS key", "id")
+    assert slice_hot_keys(data, "key", ["id"]).where(F.col(SLICE) >= 0).count() == 36_000
+
+
 def test_each_kind_of_check_finds_its_faults(spark):
     tables = {
         "child": frame(

@@ -1,13 +1,15 @@
 """Daily demand per product category: a linear trend for each, times the shop's weekly rhythm.
 
 Sales are reduced to one row per category and day first; the model is fitted by aggregates on those.
+All days and all units count. Recent days weigh more, and a Huber loss keeps a day with a bulk order
+from dragging the trend along.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import total
@@ -15,11 +17,11 @@ from tillstream.storage.scratch import materialize
 
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
-HISTORY_DAYS = 84
-
-# When fitting, a line counts as at most this many units. Bulk orders don't predict later days.
-USUAL_LINE_UNITS = 20
+HALF_LIFE_DAYS = 21
 
+_REWEIGHTINGS = 6
+# Errors up to this share of a category's usual day count squared, larger ones only by their size.
+_ORDINARY_ERROR = 0.1
 _CELL = ["product_category", "day"]
 
 
@@ -29,22 +31,17 @@ def forecast_demand(sales: DataFrame, first_day: date, horizon: int = HORIZON_DA
     `sales` has `product_category`, `order_date` and `quantity`. Only earlier days are learned from.
     """
     day = F.datediff("order_date", F.lit(first_day)).alias("day")
-    usual = F.expr(f"least(greatest(quantity, 0), {USUAL_LINE_UNITS})")
-    daily = materialize(
-        sales.groupBy("product_category", day).agg(
-            total("quantity").alias("units"), total(usual).alias("usual_units")
-        )
-    )
+    daily = sales.groupBy("product_category", day).agg(total("quantity").alias("units"))
+    daily = materialize(daily)
     history = _dense_history(daily.where("day < 0"))
     rhythm = F.broadcast(_weekly_rhythm(history))
-    adjusted = "try_divide(usual_units, factor)"
     recent_units = f"sum(if(day >= -{BASELINE_DAYS}, units, 0))"
     trends = (
-        history.join(rhythm, "weekday")
+        _with_trend(history.join(rhythm, "weekday", "left"))
         .groupBy("product_category")
         .agg(
-            F.expr(f"coalesce(regr_intercept({adjusted}, day), avg({adjusted}), 0) AS level"),
-            F.expr(f"coalesce(regr_slope({adjusted}, day), 0) AS slope"),
+            F.max("level").alias("level"),
+            F.max("slope").alias("slope"),
             F.expr(f"{recent_units} / {BASELINE_DAYS} AS baseline_units"),
         )
     )
@@ -68,23 +65,61 @@ def _with_days(rows: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _dense_history(past: DataFrame) -> DataFrame:
-    """Every category on every recent day since the shop's first sale, days without sales as 0."""
+    """Every category on every day since the shop's first sale, days without sales as 0."""
     (opened,) = past.agg(F.min("day")).first()
-    categories = past.select("product_category").distinct()
-    grid = _with_days(categories, max(opened or -1, -HISTORY_DAYS), -1)
-    return grid.join(past, _CELL, "left").fillna(0, ["units", "usual_units"])
+    grid = _with_days(past.select("product_category").distinct(), opened or -1, -1)
+    return grid.join(past, _CELL, "left").fillna(0, "units")
+
+
+def _recency(day: str) -> Column:
+    return F.pow(2, F.col(day) / HALF_LIFE_DAYS)
+
+
+def _with_median(rows: DataFrame, group: str, value: str, weight: Column) -> DataFrame:
+    """Add `median`: the least value that has half of its group's weight at or below it."""
+    whole = Window.partitionBy(group)
+    is_upper_half = 2 * F.sum(weight).over(whole.orderBy(value)) >= F.sum(weight).over(whole)
+    halved = rows.withColumn("median", F.when(is_upper_half, F.col(value)))
+    return halved.withColumn("median", F.min("median").over(whole))
 
 
 def _weekly_rhythm(history: DataFrame) -> DataFrame:
-    """At most seven rows: each weekday's units relative to the mean of the week around it."""
-    return (
-        history.selectExpr("*", "explode(sequence(day - 3, day + 3)) AS centre")
+    """At most seven rows: each weekday's usual units relative to those of the week around it."""
+    weeks = (
+        history.groupBy("day")
+        .agg(F.sum("units").alias("units"))
+        .selectExpr("*", "explode(sequence(day - 3, day + 3)) AS centre")
         .groupBy("centre")
         .agg(
-            F.expr("avg(usual_units) FILTER (WHERE day = centre) AS units"),
-            F.avg("usual_units").alias("typical"),
+            F.expr("try_divide(max(units) FILTER (WHERE day = centre), avg(units)) AS ratio"),
+            F.median("units").alias("volume"),
+            F.count("*").alias("days"),
         )
-        .where("units IS NOT NULL")
-        .groupBy(F.pmod("centre", 7).alias("weekday"))
-        .agg(F.expr("try_divide(sum(units), sum(typical)) AS factor"))
+        .where("days = 7 AND ratio >= 0")
+        .withColumn("weekday", F.pmod("centre", 7))
     )
+    usual = _with_median(weeks, "weekday", "ratio", (F.abs("volume") + 1) * _recency("centre"))
+    return usual.groupBy("weekday").agg(F.max("median").alias("factor"))
+
+
+def _with_trend(history: DataFrame) -> DataFrame:
+    """Add each category's `level` and `slope`, by reweighted least squares from its median day."""
+    adjusted = F.expr("try_divide(units, coalesce(factor, 1))")
+    recency = F.when(adjusted.isNotNull(), _recency("day"))
+    days = history.withColumns({"y": adjusted, "x": F.expr("double(day)"), "recency": recency})
+    days = _with_median(days, "product_category", "y", F.col("recency"))
+    days = days.withColumns({"level": F.coalesce("median", F.lit(0.0)), "slope": F.lit(0.0)})
+
+    def mean(value: str) -> Column:
+        over = "OVER (PARTITION BY product_category)"
+        return F.expr(f"try_divide(sum(weight * {value}) {over}, sum(weight) {over})")
+
+    error = f"greatest(abs(y - level - slope * x), {_ORDINARY_ERROR} * median, 1)"
+    variance = "(mean_xx - mean_x * mean_x)"
+    slope = f"if({variance} > 1e-9, (mean_xy - mean_x * mean_y) / {variance}, 0)"
+    means = {f"mean_{term}": mean(" * ".join(term)) for term in ("x", "y", "xx", "xy")}
+    for _ in range(_REWEIGHTINGS):
+        days = days.withColumn("weight", F.expr(f"recency / {error}")).withColumns(means)
+        days = days.withColumn("slope", F.expr(slope))
+        days = days.withColumn("level", F.expr("coalesce(mean_y - slope * mean_x, 0)"))
+    return days

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,10 +18,6 @@ MEASURES = ("recency_days", "order_count", "order_value")
 # K-means can settle in a poor optimum, so the best of a few starts is taken.
 _SEEDS = (1, 2, 3)
 
-# In standard deviations. The finer grid is for customers who crowd into too few coarse cells.
-_CELL_WIDTHS = (0.05, 1e-6)
-_CELLS_PER_SEGMENT = 4
-
 
 def buying_habits(order_facts: DataFrame) -> DataFrame:
     """`MEASURES` per customer, over dated orders that stand, with recency from the newest."""
@@ -43,23 +37,20 @@ def buying_habits(order_facts: DataFrame) -> DataFrame:
 def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add `segment`, the number of the nearest centre.
 
-    The centres are fitted to a fine grid of weighted cells, so the many iterations cost the same
-    for any number of customers. Those are read only to scale, to fill the grid and to assign.
+    The centres are fitted to all customers. Those with equal measures count as one weighted point.
     """
     coordinates = _standard_scores(habits)
     if not coordinates:
         return habits.withColumn("segment", F.lit(0))
-    for width in _CELL_WIDTHS:
-        grid = materialize(_grid(habits, coordinates, width))
-        if grid.count() >= _CELLS_PER_SEGMENT * segments:
-            break
+    features = array_to_vector(F.array(*coordinates)).alias("features")
+    points = materialize(habits.groupBy(*MEASURES).count().select(features, "count"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, weightCol="customers").fit(grid)
+        return KMeans(k=segments, seed=seed, tol=0.01, weightCol="count").fit(points)
 
     models = concurrently(habits.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("segment")
-    return best.transform(habits.select("*", _as_features(coordinates))).drop("features")
+    return best.transform(habits.select("*", features)).drop("features")
 
 
 def _standard_scores(habits: DataFrame) -> list[Column]:
@@ -67,13 +58,3 @@ def _standard_scores(habits: DataFrame) -> list[Column]:
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
     moments = habits.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in logarithms)).first()
     return [(x - mean) / spread for x, (mean, spread) in zip(logarithms, moments) if spread]
-
-
-def _grid(habits: DataFrame, coordinates: list[Column], width: float) -> DataFrame:
-    cells = habits.groupBy(*(F.floor(x / width) for x in coordinates))
-    centres = cells.agg(_as_features(map(F.avg, coordinates)), F.count("*").alias("customers"))
-    return centres.select("features", "customers")
-
-
-def _as_features(coordinates: Iterable[Column]) -> Column:
-    return array_to_vector(F.array(*coordinates)).alias("features")

@@ -2,79 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.entities import ddl
-from tillstream.functions.literals import literal_rows
 from tillstream.storage.scratch import materialize
 
-DIRECT_SOLVE_MOVES = 2_000
+# Counts are bigints, so no way out of a cycle is rarer than one in two to this power.
+_MOST_DOUBLINGS = 70
+_ROUNDING = 1e-12
 
-_TOLERANCE = 1e-13
 
-
-def absorption_probabilities(
-    moves: DataFrame, finals: Mapping[str, str], direct_solve_moves: int = DIRECT_SOLVE_MOVES
-) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, finals: Mapping[str, str]) -> DataFrame:
     """For each `source` state, the probability of ending at each final state.
 
     `moves` has `source`, `target` and `count`, and no move out of a final state. `finals` maps
-    result columns to final states. A chain of few distinct moves is solved as a linear system; a
-    larger one is iterated on the cluster until no probability changes.
+    result columns to final states. The table of moves is squared until it settles. Each pass
+    doubles the length of the walks, so even a cycle that is left once in 10,000 times takes only
+    about twenty passes.
     """
-    few = moves.limit(direct_solve_moves + 1).collect()
-    if len(few) > direct_solve_moves:
-        return _iterate(moves, finals)
-    return literal_rows(moves.sparkSession, _solve(few, finals), _schema(finals))
-
-
-def _schema(finals: Mapping[str, str]) -> str:
-    return ddl({"source": "string", **dict.fromkeys(finals, "double")})
-
-
-def _solve(moves: Sequence[Row], finals: Mapping[str, str]) -> list[dict]:
-    sources = sorted({move.source for move in moves})
-    states = dict.fromkeys([*sources, *finals.values(), *(move.target for move in moves)])
-    index = {state: number for number, state in enumerate(states)}
-    steps = np.zeros((len(sources), len(index)))
-    for move in moves:
-        steps[index[move.source], index[move.target]] = move["count"]
-    steps /= steps.sum(axis=1, keepdims=True)
-    onward = steps[:, : len(sources)]
-
-    ends = np.zeros((len(sources), len(finals)))
-    for column, final in enumerate(finals.values()):
-        # States that cannot reach the final one stay exactly 0. Leaving them out also removes
-        # closed cycles, which would make the system singular.
-        direct = steps[:, index[final]]
-        reaches = direct > 0
-        while (wider := reaches | onward[:, reaches].any(axis=1)).sum() > reaches.sum():
-            reaches = wider
-        system = np.eye(reaches.sum()) - onward[np.ix_(reaches, reaches)]
-        ends[reaches, column] = np.linalg.solve(system, direct[reaches])
-    ends /= np.maximum(ends.sum(axis=1, keepdims=True), 1)
-    return [{"source": s, **dict(zip(finals, row))} for s, row in zip(sources, ends.tolist())]
-
-
-def _iterate(moves: DataFrame, finals: Mapping[str, str]) -> DataFrame:
-    exits = moves.groupBy("source").agg(F.sum("count").alias("exits"))
-    steps = materialize(moves.join(exits, "source").selectExpr("*", "count / exits AS share"))
-    certain = [
-        {"source": final, **{name: float(name == column) for name in finals}}
-        for column, final in finals.items()
-    ]
-    arrived = literal_rows(moves.sparkSession, certain, _schema(finals))
-    known, absorbed = arrived.limit(0), " + ".join(finals)
-    while True:
-        ahead = known.unionByName(arrived).withColumnRenamed("source", "target")
-        averages = [F.expr(f"sum(share * coalesce({name}, 0)) AS {name}") for name in finals]
-        updated = materialize(steps.join(ahead, "target", "left").groupBy("source").agg(*averages))
-        earlier = known.selectExpr("source", f"{absorbed} AS before")
-        compared = updated.join(earlier, "source", "left")
-        if compared.where(f"{absorbed} - coalesce(before, 0) > {_TOLERANCE}").isEmpty():
-            return updated
-        known = updated
+    is_final = F.col("target").isin(*finals.values())
+    walks = _normalized(moves.selectExpr("source", "target", "double(count) AS share"))
+    for _ in range(_MOST_DOUBLINGS):
+        walks = materialize(_normalized(_squared(walks)))
+        if walks.where(is_final & F.expr(f"gain > {_ROUNDING} * share")).isEmpty():
+            break
+    ends = (
+        F.sum(F.when(F.col("target") == final, F.col("share")).otherwise(0.0)).alias(name)
+        for name, final in finals.items()
+    )
+    return walks.groupBy("source").agg(*ends)
+
+
+def _squared(walks: DataFrame) -> DataFrame:
+    """Walks of twice the length. `gain` is the share that was still moving in the second half."""
+    onward = walks.selectExpr("source AS target", "target AS end", "share AS onward")
+    return (
+        walks.join(onward, "target", "left")
+        .groupBy("source", F.coalesce("end", "target").alias("target"))
+        .agg(
+            F.expr("sum(share * coalesce(onward, 1)) AS share"),
+            F.expr("sum(share * onward) AS gain"),
+        )
+        .where("share > 0")
+    )
+
+
+def _normalized(walks: DataFrame) -> DataFrame:
+    """Rescaling each state's shares to a sum of one also keeps rounding errors from doubling."""
+    total = F.sum("share").over(Window.partitionBy("source"))
+    return walks.withColumn("share", F.col("share") / total)

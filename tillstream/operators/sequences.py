@@ -25,7 +25,6 @@ HOT_KEY_SETTING = "spark.tillstream.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLES_OF_A_HOT_KEY = 50
-_MOST_HOT_KEYS = 10_000
 _UNSLICED = -(2**63)
 
 # Slices are hashed to tasks. With only a few of them, collisions would leave tasks uneven.
@@ -107,36 +106,33 @@ def with_slice(rows: DataFrame, position: Column | str, width: int) -> DataFrame
     return rows.withColumn(SLICE, F.call_function("div", position, F.lit(width)))
 
 
-def hot_values(rows: DataFrame, key: str) -> list:
-    """The keys that a sample shows to have more rows than `spark.tillstream.hotKeyRows`.
-
-    Only the heaviest 10,000 are returned. Any other holds under 0.01% of the rows, and takes the
-    path of ordinary keys, which is just as exact.
-    """
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that a sample shows to have more rows than `spark.tillstream.hotKeyRows`."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLES_OF_A_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.limit(_MOST_HOT_KEYS).collect()]
+    return counts.where(F.col("count") > threshold * fraction).select(key)
 
 
 def slice_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Cut the hot keys into slices of even size. Without a hot key, the rows are unchanged."""
-    hot = hot_values(rows, key)
-    if not hot:
+    hot = hot_keys(rows, key)
+    if hot.isEmpty():
         return rows
-    is_hot = F.col(key).isin(hot)
+    # Written down, the keys are the same in both joins, and Spark knows their size.
+    hot = materialize(hot)
     slice_count = max(shuffle_partitions(rows.sparkSession), _FEWEST_SLICES)
     # The input task breaks ties, so that even copies of one row are spread. Range bounds come from
     # a sample; writing the slices down keeps them the same for every reader and every retry.
     slices = materialize(
-        rows.where(is_hot)
+        rows.join(hot, key, "left_semi")
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(slice_count, key, *order, "_origin")
         .withColumn(SLICE, F.spark_partition_id().cast("bigint"))
         .drop("_origin")
     )
-    return rows.where(~is_hot).withColumn(SLICE, F.lit(_UNSLICED)).unionByName(slices)
+    others = rows.join(hot, key, "left_anti").select(rows.columns)
+    return others.withColumn(SLICE, F.lit(_UNSLICED)).unionByName(slices)
 
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
