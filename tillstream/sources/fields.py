@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 # Spark's cast would also take a bare year or time and read it in the session's time zone.
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -19,22 +19,24 @@ def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the expression `text`, giving null if it doesn't fit the type."""
     if data_type == "string":
         return text
-    converted = f"try_cast({text} AS {data_type})"
-    if data_type == "timestamp":
-        return f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {converted} END"
-    return converted
+    if data_type != "timestamp":
+        return f"try_cast({text} AS {data_type})"
+    # The cast takes a zone only after the seconds, which begin with the 17th character.
+    with_seconds = f"if(substring({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
+    return f"if({text} RLIKE r'{_ISO_INSTANT}', try_cast({with_seconds} AS timestamp), NULL)"
 
 
 def json_object_sql(text: str, schema: str) -> str:
     """SQL for the expression `text` as a struct; null unless it is one JSON object that fits.
 
-    `from_json` ignores whatever follows the first value. Inside an enclosing document, trailing
-    text becomes a syntax error or a second object. `transform` gives the parsed document a name.
+    `from_json` ignores whatever follows the first value, so the text is put into a document that
+    ends with the text's own hash. The parser reaches that hash only after all of the text, and no
+    text can supply it earlier. `transform` gives the parsed document a name.
     """
-    document = f"""concat('{{"objects":[', {text}, '],"closed":true}}')"""
-    shape = f"objects array<struct<{schema}>>, closed boolean, failed string"
+    document = f"""concat('{{"objects":[', {text}, '],"seal":', xxhash64({text}), '}}')"""
+    shape = f"objects array<struct<{schema}>>, seal bigint, failed string"
     parsed = f"from_json({document}, '{shape}', {_STRICT_JSON})"
-    is_one_object = "doc.failed IS NULL AND doc.closed AND size(doc.objects) = 1"
+    is_one_object = f"doc.failed IS NULL AND doc.seal = xxhash64({text}) AND size(doc.objects) = 1"
     return f"transform(array({parsed}), doc -> if({is_one_object}, doc.objects[0], NULL))[0]"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.entities import Entity, ddl
 from tillstream.sources.fields import computed_once, json_object_sql, typed_sql
+from tillstream.sources.topics import change_topic
 
 MESSAGE_COLUMNS = {
     "kafka_topic": "string",
@@ -61,9 +62,6 @@ _COLUMN_NAMES = {
 # The years 1 through 9999 in epoch milliseconds. Other values cannot become timestamps.
 _CALENDAR_MILLIS = "-62135596800000 AND 253402300799999"
 
-# The characters that a JSON number, flag, array or object can begin with.
-_NON_TEXT_STARTS = "-0123456789tf[{"
-
 # A message's place in the broker identifies its event, also when the topic is replayed.
 _EVENT_ID = "concat_ws(':', kafka_topic, kafka_partition, kafka_offset)"
 
@@ -82,10 +80,12 @@ class _Field:
     @property
     def is_converted(self) -> bool:
         """Whether the field travels as text and is then read as a decimal or time."""
-        return _wire_type(self.data_type) != self.data_type
+        return _wire_type(self.data_type) == "string"
 
     @property
     def value(self) -> str:
+        if self.data_type == "string":
+            return f"coalesce(texts.{self.path}, try_cast(body.{self.path} AS string))"
         return typed_sql(f"body.{self.path}", self.data_type)
 
     @property
@@ -93,14 +93,20 @@ class _Field:
         """SQL that is true if a value that the parser accepted doesn't fit the field."""
         if self.is_converted:
             return f"(body.{self.path} IS NOT NULL AND {self.column} IS NULL)"
+        if self.data_type == "string":
+            return f"schema_of_variant(body.{self.path}) NOT IN ('STRING', 'VOID')"
         if self.path.endswith("ts_ms"):
             return f"{self.column} NOT BETWEEN {_CALENDAR_MILLIS}"
         return None
 
 
 def _wire_type(data_type: str) -> str:
-    """The type to parse a field as. Decimals and times travel as text."""
-    return data_type if data_type in ("int", "bigint") else "string"
+    """The type to parse a field as.
+
+    Decimals and times travel as text. Text itself is parsed as a variant, which keeps its JSON
+    type; as a string it would also take numbers, flags and objects.
+    """
+    return {"int": "int", "bigint": "bigint", "string": "variant"}.get(data_type, "string")
 
 
 def _sections(entity: Entity) -> dict[str, Mapping[str, str]]:
@@ -137,20 +143,15 @@ def _with_body(messages: DataFrame, schema: str) -> DataFrame:
     return computed_once(messages, {"body": json_object_sql("message_value", schema)})
 
 
-def _non_text_sql(fields: list[_Field]) -> str:
-    """SQL that is true if a text field holds a number, flag or object, which `from_json` accepts.
+def _texts_sql(entity: Entity) -> str:
+    """SQL for the message parsed again with plain strings; null if it is all ASCII.
 
-    Telling needs a second parse. It is left out unless a value begins like one of those and isn't
-    found in quotes after its name.
+    Spark decodes a variant's text in the machine's default charset, which may not be UTF-8.
     """
-    doubts, misfits = [], []
-    for path in (field.path for field in fields if field.data_type == "string"):
-        name, start = path.rpartition(".")[2], f"left(body.{path}, 1)"
-        is_quoted = f"""contains(message_value, '{name}":"' || {start})"""
-        doubts.append(f"if(contains('{_NON_TEXT_STARTS}', {start}), NOT {is_quoted}, false)")
-        misfits.append(f"schema_of_variant(variant_get(doc, '$.{path}')) NOT IN ('STRING', 'VOID')")
-    second_look = f"exists(array(try_parse_json(message_value)), doc -> {' OR '.join(misfits)})"
-    return f"if({' OR '.join(doubts)}, {second_look}, false)"
+    is_ascii = "octet_length(message_value) = length(message_value)"
+    schema = _envelope_schema(entity).replace("variant", "string")
+    texts = f"from_json(message_value, '{schema}')"
+    return rf"if({is_ascii} AND NOT contains(message_value, r'\u'), NULL, {texts})"
 
 
 def _fault_sql(entity: Entity, fields: list[_Field]) -> str:
@@ -160,7 +161,7 @@ def _fault_sql(entity: Entity, fields: list[_Field]) -> str:
         CASE
             WHEN message_value IS NULL OR message_value = '' THEN 'no_value'
             WHEN body IS NULL THEN if({any_object} IS NULL, 'bad_json', 'bad_type')
-            WHEN {misfit} OR {_non_text_sql(fields)} THEN 'bad_type'
+            WHEN {misfit} THEN 'bad_type'
             WHEN operation IS NULL OR source_ts_ms IS NULL OR {entity.key} IS NULL
                 THEN 'incomplete'
         END"""
@@ -171,27 +172,31 @@ def parse_envelope(messages: DataFrame, entity: Entity, strict: bool = False) ->
 
     `reason` is null for a readable message, else `no_value`, `bad_json`, `bad_type` or
     `incomplete`. Only unreadable messages keep their raw key and value. With `strict`, bad JSON and
-    bad types fail the job instead.
+    bad types fail the job instead, in the key as in the value.
     """
     own_id, *fields = _fields(entity)
     copied = [f"{field.value} AS {field.column}" for field in fields if not field.is_converted]
     computed = {field.column: field.value for field in fields if field.is_converted}
+    computed["texts"] = _texts_sql(entity)
     # A delete has no `after`, so its id is only in the message's key.
     key = json_object_sql("message_key", f"{entity.key} bigint")
     computed[entity.key] = f"coalesce({own_id.value}, {key}.{entity.key})"
+    if strict:
+        computed["has_bad_key"] = f"message_key IS NOT NULL AND {key} IS NULL"
 
-    on_topic = messages.where(f"kafka_topic = '{entity.topic}'")
+    on_topic = messages.where(F.col("kafka_topic") == change_topic(messages.sparkSession, entity))
     typed = computed_once(_with_body(on_topic, _envelope_schema(entity)), computed)
     # If a filter on `reason` were expanded to the fields behind it, Catalyst would derive a
     # constraint for every combination of their aliases and run out of memory.
     judged = computed_once(typed.selectExpr("*", *copied), {"reason": _fault_sql(entity, fields)})
-    parsed = judged.drop("body").withColumns(
+    parsed = judged.drop("body", "texts").withColumns(
         {text: F.expr(f"if(reason IS NULL, NULL, {text})") for text in _RAW_TEXTS}
     )
     if not strict:
         return parsed
-    failure = f"raise_error(concat('Malformed message ', {_EVENT_ID}, ': ', reason))"
-    return parsed.where(f"if(reason IN ('bad_json', 'bad_type'), {failure}, true)")
+    fault = "if(reason IN ('bad_json', 'bad_type'), reason, if(has_bad_key, 'bad_key', NULL))"
+    failure = f"raise_error(concat('Malformed message ', {_EVENT_ID}, ': ', {fault}))"
+    return parsed.where(f"if({fault} IS NULL, true, {failure})").drop("has_bad_key")
 
 
 def log_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
