@@ -48,7 +48,9 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the sample landing folders."""
+    """The folder that holds the sample landing folders. Tests that need it skip without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,9 @@
 """The command line, from raw input to metrics. All records are made up for the tests."""
 
-from tests.builders import START, at
+from tests.builders import START, at, envelope, rows, to_json
 from tillstream.cli import main
 from tillstream.entities import CUSTOMERS, ORDERS
+from tillstream.sources.topics import PREFIX_SETTING
 
 
 def test_ingest_refresh_and_query(spark, shop, store, capsys):
@@ -19,7 +20,7 @@ def test_ingest_refresh_and_query(spark, shop, store, capsys):
 
     shop.message(ORDERS, "c", at(hours=1), order_id=2, status="MISLAID", **order)
     assert run("ingest", "--data-dir", shop.write())[0] == 0
-    assert "orders_cdc:1days" in run("compact")[1]
+    assert "orders_cdc:1partitions" in run("compact")[1]
     assert "event_day=2024-04-05" in run("unused")[1]
     assert "orders_cdc:1days" in run("expire")[1]
     code, output = run("refresh")
@@ -33,6 +34,24 @@ def test_ingest_refresh_and_query(spark, shop, store, capsys):
     assert "|7.50|7.50|" in run("sql", f"SELECT gross_revenue, order_amount {live_and_gold}")[1]
 
 
+def test_single_layers_behind_a_throttled_ingest_of_other_topics(configure, shop, store, capsys):
+    def run(*arguments):
+        return main([*arguments, "--store", store.path])
+
+    configure({PREFIX_SETTING: "unused"})
+    body = envelope("c", START, {"order_id": 1, "status": "MISLAID"})
+    shop.raw_message("outlet.public.orders", None, to_json(body))
+    shop.message(ORDERS, "c", START, order_id=2)
+    options = ["--topic-prefix", "outlet", "--rate", "1", "--compact-minutes", "0"]
+    assert run("ingest", "--data-dir", shop.write(), *options) == 0
+    assert rows(store.read("orders_cdc"), "cdc_event_id") == [("outlet.public.orders:0:0",)]
+
+    assert run("build", "gold") == 1
+    assert "customers_current" in capsys.readouterr().err
+    steps = [("build", "silver"), ("test", "silver"), ("build", "gold"), ("validate",)]
+    assert [run(*step) for step in steps] == [0, 1, 0, 0]
+
+
 def test_loading_csv_files(spark, store, tmp_path):
     times = "2024-01-01T00:00:00+00:00,2024-01-01T00:00:00+00:00"
     folder = tmp_path / "export"

@@ -1,5 +1,6 @@
 """Every job on sample, awkward and empty input, against its SQL statement where it has one."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -27,17 +28,18 @@ def check_job(spark, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
+def outcomes(request, spark, awkward_dir, tmp_path_factory):
     """Runs the selected cases a few at a time, since one small job leaves most cores idle."""
     folders = {
-        "sample": str(data_root / "sf0.01"),
         "awkward": awkward_dir,
         "empty": LandingBuilder(tmp_path_factory.mktemp("empty")).write(),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(request.getfixturevalue("data_root") / "sf0.01")
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
         for item in request.session.items
-        if item.function is test_job
+        if item.function is test_job and item.callspec.params["data"] in folders
     ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(d, name): pool.submit(check_job, spark, folders[d], name) for d, name in selected}
@@ -46,6 +48,8 @@ def outcomes(request, spark, data_root, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_job(outcomes, data, name):
+    if (data, name) not in outcomes:
+        pytest.skip("TEST_DATA_DIR is not set")
     outcomes[data, name].result()
 
 

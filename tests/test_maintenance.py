@@ -6,19 +6,17 @@ from tests.builders import START, at, rows
 from tests.comparison import assert_same_rows
 from tillstream.entities import ENTITIES, ORDERS
 from tillstream.maintenance import jobs
-from tillstream.maintenance.compaction import compact_table
+from tillstream.maintenance.compaction import unused_paths
 from tillstream.maintenance.merge import merge_changes, read_current, seed_state, state_table
 from tillstream.maintenance.retention import apply_retention, prune_stored_logs
-from tillstream.plans.bronze import import_logs, log_layout, read_bronze
+from tillstream.plans.bronze import import_logs, log_layout, log_table, read_bronze
 from tillstream.plans.models import ingested_tables, landed_tables
 from tillstream.plans.staging import stage_events
 from tillstream.sources.landing import Landing
 from tillstream.sources.messages import typed_events
-from tillstream.storage.id_ranges import RANGE_WIDTH_SETTING
 
 
-def test_a_merge_is_repeatable_and_rewrites_only_touched_ranges(spark, configure, shop, store):
-    configure({RANGE_WIDTH_SETTING: "10"})
+def test_a_merge_is_repeatable_and_writes_only_the_touched_ids(spark, shop, store):
     shop.event(ORDERS, "d", START, order_id=1)
     shop.event(ORDERS, "u", START, order_id=2, status="SHIPPED")
     shop.event(ORDERS, "c", START, order_id=3, status="PLACED")
@@ -29,17 +27,22 @@ def test_a_merge_is_repeatable_and_rewrites_only_touched_ranges(spark, configure
     shop.message(ORDERS, "c", at(days=1), order_id=24, status="pending")
     landing = Landing(spark, shop.write())
     seed_state(store, landing.log(ORDERS), ORDERS)
-    untouched = store.latest().read(state_table(ORDERS), ["5"]).inputFiles()
+    table = state_table(ORDERS)
+    seeded = set(store.read(table.name).inputFiles())
 
-    configure({RANGE_WIDTH_SETTING: "1"})
     for _ in range(2):
         draft = store.draft()
         merge_changes(draft, stage_events(typed_events(landing.messages(), ORDERS), ORDERS), ORDERS)
         draft.publish()
         current = rows(read_current(store.latest(), ORDERS), "order_id", "status")
         assert current == [(2, "SHIPPED"), (24, "PLACED"), (50, "PLACED")]
-    assert store.latest().partitions(state_table(ORDERS)) == {"0", "2", "5"}
-    assert store.latest().read(state_table(ORDERS), ["5"]).inputFiles() == untouched
+    files = set(store.read(table.name).inputFiles())
+    assert seeded < files
+    assert set(rows(spark.read.parquet(*files - seeded), "order_id")) == {(1,), (2,), (3,), (24,)}
+
+    table.compact(store)
+    assert rows(store.read(table.name), "order_id") == [(1,), (2,), (3,), (24,), (50,)]
+    assert rows(read_current(store.latest(), ORDERS), "order_id", "status") == current
 
 
 def test_an_order_that_changes_its_date_empties_its_old_partition(spark, shop, store):
@@ -54,7 +57,7 @@ def test_an_order_that_changes_its_date_empties_its_old_partition(spark, shop, s
         (date(2024, 4, 5), 0, 1, True),
     ]
     assert store.latest().partitions("fct_orders") == {"2024-04-03", "2024-04-05"}
-    assert not any(path.endswith("2024-04-03") for path in store.unused_paths())
+    assert not any(path.endswith("2024-04-03") for path in unused_paths(store))
 
 
 def test_compaction_changes_no_value(spark, awkward_dir, store):
@@ -71,8 +74,8 @@ def test_only_fragmented_days_are_compacted(spark, shop, store):
     draft.append(ORDERS.log_name, log, layout)
     draft.append(ORDERS.log_name, log.where("order_id = 2"), layout)
     draft.publish()
-    assert compact_table(store, ORDERS.log_name, layout) == {"2024-04-05"}
-    assert compact_table(store, ORDERS.log_name, layout) == set()
+    assert log_table(ORDERS).compact(store) == {"2024-04-05"}
+    assert log_table(ORDERS).compact(store) == set()
     assert_same_rows(read_bronze(store.latest(), ORDERS), log)
 
 
@@ -94,7 +97,7 @@ def test_pruning_in_place_keeps_baselines_and_recent_files(spark, shop, store):
     import_logs(store, {ORDERS: Landing(spark, shop.write()).log(ORDERS)})
     prune_stored_logs(store, START.date(), 2, [ORDERS])
     assert rows(store.read(ORDERS.log_name), "order_id", "operation") == [(1, "d"), (1, "u")]
-    assert not any(path.endswith("2024-04-05") for path in store.unused_paths())
+    assert not any(path.endswith("2024-04-05") for path in unused_paths(store))
 
 
 def test_pruned_logs_rebuild_to_the_same_state(spark, awkward_dir, store):

@@ -12,7 +12,7 @@ from tillstream.operators.joins import lookup
 from tillstream.operators.latest import latest_by_key
 from tillstream.operators.sequences import HOT_KEY_SETTING
 from tillstream.plans import jobs
-from tillstream.plans.models import landed_tables, transitions_of_customer
+from tillstream.plans.models import GOLD, landed_tables, transitions_of_customer
 from tillstream.plans.suites import STAGING_CHECKS
 from tillstream.sources.landing import Landing
 from tillstream.sources.messages import typed_events
@@ -68,6 +68,15 @@ def test_a_metric_reads_only_what_it_needs(tables):
     assert "source_connector" not in text
 
 
+def test_metrics_of_two_facts_resolve_the_orders_only_once(spark, tables, awkward_dir):
+    assert "orders_cdc" not in plan(all_jobs()["metrics_across_models"](spark, awkward_dir))
+
+
+def test_gold_tables_are_laid_out_without_sampling_their_joins(tables):
+    for name, model in GOLD.items():
+        assert "rangepartitioning" not in plan(model.layout.arrange(tables[name]))
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, tables, awkward_dir):
     events = typed_events(Landing(spark, awkward_dir).messages(), ORDERS)
     filtered = events.where("operation = 'c' AND total_amount > 0 AND order_id > 0")

@@ -89,6 +89,16 @@ def test_a_bootstrap_carries_the_newest_sound_export_to_gold(spark, shop, store)
     assert rows(store.read("dim_products"), "current_unit_price") == [(5,)]
 
 
+def test_a_later_bootstrap_applies_a_newer_export_with_its_removals(spark, shop, store):
+    add_export(shop, START, price="4.00")
+    shop.export(START, "products", [f"2,Desk,Home,1.00,{TIME},{TIME}"])
+    jobs.bootstrap_warehouse(spark, shop.write(), store.path)
+    add_export(shop, at(days=1), price="9.00")
+    report = jobs.bootstrap_warehouse(spark, shop.write(), store.path)
+    assert set(rows(report, "outcome")) == {("passed",)}
+    assert rows(store.read("dim_products"), "product_id", "current_unit_price") == [(1, 9)]
+
+
 def test_a_bootstrap_stops_at_the_layer_that_fails_its_tests(spark, shop):
     add_export(shop, START, status="MISLAID")
     report = jobs.bootstrap_warehouse(spark, shop.write())

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import START, at, envelope, frame, rows, to_json
-from tillstream.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillstream.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillstream.sources import csv_files
 from tillstream.sources.csv_files import read_export_folder
 from tillstream.sources.exports import export_records, export_rows, parse_lines
 from tillstream.sources.feeds import KafkaFeed, from_kafka_records
@@ -40,6 +41,12 @@ def test_each_fault_gets_its_reason(spark, shop):
         (KEY, to_json(BODY | {"after": {"status": 5}}), "bad_type"),
         (KEY, to_json(BODY | {"after": {"status": {}}, "before": {"status": "A"}}), "bad_type"),
         (KEY, to_json(BODY | {"op": True}, indent=1), "bad_type"),
+        (KEY, to_json(BODY | {"after": {"status": 5}, "before": {"status": "5"}}), "bad_type"),
+        (KEY, to_json(BODY | {"after": {"status": True, "old_status": "tbd"}}), "bad_type"),
+        (KEY, to_json(BODY | {"op": 1})[:-1] + ',"x":1,"x":2}', "bad_type"),
+        (KEY, to_json(BODY) + '],"closed":true} junk', "bad_json"),
+        (KEY, to_json(BODY) + '],"seal":0}', "bad_json"),
+        (KEY, to_json(BODY | {"after": {"order_date": "2024-01-01T10:00Z"}}), None),
         (KEY, to_json(BODY | {"after": {"total_amount": "1" * 13}}), "bad_type"),
         (KEY, to_json(BODY | {"after": {"order_date": 2024}}), "bad_type"),
         (KEY, to_json(BODY | {"source": {"TS_MS": 1}}), "incomplete"),
@@ -51,6 +58,44 @@ def test_each_fault_gets_its_reason(spark, shop):
     assert rows(parsed, "kafka_offset", "reason") == list(enumerate(case[2] for case in cases))
 
 
+def test_before_and_unknown_fields_never_change_a_reason(spark, shop):
+    random, names = Random(5), [*ORDERS.source_columns, "op", "ts_ms", "name", "id"]
+    values = [None, 5, "5", True, "true", -1.5, "-1.5", [1], "[1]", {}, "{}", "tbd", START]
+
+    def fields(count):
+        return {random.choice(names): random.choice(values) for _ in range(count)}
+
+    for _ in range(1_000):
+        body = BODY | {"after": fields(1), "transaction": fields(random.randrange(2))}
+        noise = {"before": fields(12), "extra": fields(12), "old_status": random.choice(values)}
+        for message in (body, noise | body):
+            shop.raw_message(ORDERS.topic, KEY, to_json(message))
+    parsed = parse_envelope(Landing(spark, shop.write()).messages(), ORDERS)
+    reasons = [reason for _, reason in rows(parsed, "kafka_offset", "reason")]
+    assert reasons[::2] == reasons[1::2]
+    assert set(reasons) == {None, "bad_type"}
+
+
+def test_a_time_needs_no_seconds(spark, shop):
+    shop.export(START, "products", ["1,,,,2024-04-05T10:00Z,2024-04-05T10:00+02:00"])
+    parsed = export_rows(Landing(spark, shop.write()).export_lines(), PRODUCTS)
+    assert rows(parsed, "created_at", "updated_at") == [(at(hours=10), at(hours=8))]
+
+
+def test_strict_decoding_fails_on_a_malformed_key(spark, shop):
+    shop.raw_message(ORDERS.topic, '{"order_id":', to_json(BODY | {"op": "d", "after": None}))
+    events = typed_events(Landing(spark, shop.write()).messages(), ORDERS, strict=True)
+    with pytest.raises(PySparkException, match="retail.public.orders:0:0: bad_key"):
+        events.collect()
+
+
+def test_reading_a_table_changes_no_setting(spark, shop):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    Landing(session, shop.write()).log(ORDERS)
+    assert session.conf.getAll == settings
+
+
 def test_strict_decoding_names_the_malformed_message(spark, shop):
     shop.raw_message(ORDERS.topic, KEY, "{", kafka_offset=41)
     events = typed_events(Landing(spark, shop.write()).messages(), ORDERS, strict=True)
@@ -140,6 +185,25 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     ]
 
 
+def test_quoted_line_breaks_survive_the_splits_of_a_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    random = Random(4)
+    texts = ["".join(random.choices(['""', "\n", "\r\n", "\r", "é,"], k=n % 9)) for n in range(200)]
+    records = [f'{n},"{text}"' for n, text in enumerate([*texts, "long\n" * 200])] + ["", "last"]
+    content = "".join(record + random.choice(["\n", "\r\n"]) for record in records[:-1])
+    (tmp_path / "orders.csv").write_bytes(f"{content}last".encode())
+    lines = rows(read_export_folder(spark, str(tmp_path), START), "line_no", "csv_line")
+    assert [record for _, record in lines] == records
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 100)
+    (tmp_path / "products.csv").write_text('header\n1,"Lamp,,,,\n' + "2,Desk,,,,\n" * 1_000)
+    lines = read_export_folder(spark, str(tmp_path), START)
+    assert max(len(line) for (line,) in rows(lines, "csv_line")) < 120
+    assert rows(parse_lines(lines, PRODUCTS), "is_malformed") == [(True,)]
+
+
 def test_kafka_records_become_messages(spark):
     place = {"topic": [ORDERS.topic], "partition": [2], "offset": [9], "timestamp": [START]}
     records = frame(spark, key=[KEY.encode()], value=[to_json(BODY).encode()], **place)

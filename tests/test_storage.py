@@ -7,6 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows
+from tillstream.maintenance.compaction import unused_paths
+from tillstream.storage.appended import MOST_WRITES, AppendedTable
+from tillstream.storage.folders import commit_batch
 from tillstream.storage.layout import OUT_OF_RANGE, Layout, range_bucket
 from tillstream.storage.scratch import materialize, shared_folder
 from tillstream.storage.store import MissingTable, PublishConflict, Store
@@ -21,6 +24,11 @@ def append(store, data):
     draft.publish()
 
 
+def stream_in(store, number, data):
+    store.declare("numbers", data, BY_PART, "feed")
+    commit_batch(store.files, "numbers", "feed", number, data, BY_PART.in_place)
+
+
 def test_tables_change_together_and_only_when_published(spark, store):
     draft = store.draft()
     draft.replace("first", spark.range(2))
@@ -49,29 +57,53 @@ def test_replacing_partitions_leaves_the_others_alone(spark, store):
     draft.publish()
     assert rows(store.read("numbers")) == [(1, 10), (3, 40)]
     assert store.latest().read("numbers", ["1"]).inputFiles() == untouched
-    unused = {Path(path).name for path in store.unused_paths()}
+    unused = {Path(path).name for path in unused_paths(store)}
     assert unused == {"1.json", "part=2", "part=__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_a_store_works_without_its_earlier_releases(spark, store):
     for value in range(3):
         append(store, frame(spark, part=[1], value=[value]))
-    for path in store.unused_paths():
+    for path in unused_paths(store):
         Path(path).unlink()
     assert Store(spark, store.path).read("numbers").count() == 3
 
 
-def test_rows_appended_during_a_rewrite_are_kept(spark, store):
-    append(store, frame(spark, part=[1], value=[1]))
-    rewrite, slow_append = store.draft(), store.draft()
-    rewrite.replace("numbers", frame(spark, part=[1], value=[100]), BY_PART)
-    slow_append.append("numbers", frame(spark, part=[1], value=[3]), BY_PART)
-    append(store, frame(spark, part=[1], value=[2]))
+def test_rows_streamed_in_during_a_rewrite_are_kept(spark, store):
+    stream_in(store, 0, frame(spark, part=[1], value=[1]))
+    rewrite = store.draft()
+    scaled = rewrite.read("numbers").withColumn("value", F.col("value") * 100)
+    stream_in(store, 1, frame(spark, part=[1], value=[2]))
+    rewrite.replace("numbers", scaled, BY_PART)
     rewrite.publish()
-    slow_append.publish()
+    stream_in(store, 2, frame(spark, part=[1], value=[3]))
     assert rows(store.read("numbers"), "value") == [(2,), (3,), (100,)]
 
 
+def test_a_streamed_batch_writes_no_list_of_the_earlier_ones(spark, store):
+    for number in [*range(30), 29]:
+        stream_in(store, number, spark.range(number % 2).selectExpr("1 AS part", "id AS value"))
+    assert store.latest().number == 1
+    assert unused_paths(store) == []
+    assert Store(spark, store.path).read("numbers").count() == 15
+
+    AppendedTable("numbers", BY_PART).compact(store)
+    assert len(store.latest().table("numbers").folders) == 1
+    assert len(unused_paths(store)) == 1 + 30
+    assert store.read("numbers").count() == 15
+
+
+def test_small_appends_are_folded_without_rewriting_a_large_one(spark, store):
+    table, draft = AppendedTable("numbers", Layout()), store.draft()
+    table.append(draft, spark.range(100_000).selectExpr("xxhash64(id) AS id"))
+    large = set(draft.table("numbers").folders)
+    for number in range(2 * MOST_WRITES):
+        table.append(draft, spark.range(number, number + 1, numPartitions=1))
+        assert large < set(draft.table("numbers").folders)
+        assert len(draft.table("numbers").folders) <= MOST_WRITES
+    assert table.read(draft).count() == 100_000 + 2 * MOST_WRITES
+
+
 def test_two_rewrites_conflict(spark, store):
     slower = store.draft()
     slower.replace("numbers", spark.range(1))

@@ -12,16 +12,23 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import START, TABLE_COLUMNS, LandingBuilder, at, rows
 from tests.comparison import assert_job_matches_sql, specified_rows
 from tillstream.entities import ORDER_ITEMS, ORDERS
-from tillstream.session import concurrently
+from tillstream.maintenance.compaction import compact_store
+from tillstream.session import CLUSTER_DEFAULTS, concurrently
 from tillstream.sources.feeds import FolderFeed
 from tillstream.sources.landing import Landing
-from tillstream.storage.id_ranges import RANGE_WIDTH_SETTING
+from tillstream.storage.store import Store
 from tillstream.streaming import jobs
-from tillstream.streaming.alignment import start_aligned_metrics, start_gate
-from tillstream.streaming.ingest import read_dead_letters, start_bronze_ingest
+from tillstream.streaming.alignment import start_aligned_metrics, start_gate, start_order_metrics
+from tillstream.streaming.ingest import (
+    read_dead_letters,
+    start_bronze_ingest,
+    start_realtime_outputs,
+)
 from tillstream.streaming.order_metrics import read_order_metrics
 from tillstream.streaming.redeliveries import CHANGE_IDENTITY
 from tillstream.streaming.sinks import await_all
+from tillstream.streaming.stalled_orders import PENDING
+from tillstream.streaming.status_history import HISTORY
 
 WINDOW_COUNTS = ("window_start", "order_count", "unique_customers")
 
@@ -39,8 +46,7 @@ def forget_last_commit(store_path):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_results_ignore_arrival_order_restarts_and_replays(spark, configure, awkward_dir, tmp_path):
-    configure({RANGE_WIDTH_SETTING: "16"})
+def test_results_ignore_arrival_order_restarts_and_replays(spark, awkward_dir, tmp_path):
     names = [
         "bronze_orders_ingest",
         "bronze_resume_from_offsets",
@@ -49,6 +55,7 @@ def test_results_ignore_arrival_order_restarts_and_replays(spark, configure, awk
         "status_history_stream",
         "category_revenue_5m_stream",
         "stream_drop_redeliveries",
+        "new_order_lines_stream",
     ]
     shop = LandingBuilder(tmp_path / "landing")
     for table in TABLE_COLUMNS:
@@ -58,6 +65,9 @@ def test_results_ignore_arrival_order_restarts_and_replays(spark, configure, awk
 
     def run(name):
         forget_last_commit(tmp_path / name)
+        # That report counts the repeated rows of the imported logs, which compaction drops.
+        if name != "bronze_resume_from_offsets":
+            compact_store(Store(spark, str(tmp_path / name)))
         return getattr(jobs, name)(spark, str(shop.folder), str(tmp_path / name))
 
     for part in range(3):
@@ -140,6 +150,95 @@ def test_catching_up_loses_no_order_to_current_heartbeats(spark, shop):
     assert rows(windows, *WINDOW_COUNTS) == [(START, 1, 1), (at(days=1), 1, 1)]
 
 
+def test_a_throttle_changes_no_window(spark, shop, tmp_path):
+    for order_id in range(6):
+        new_order(shop, order_id, at(minutes=3 * order_id))
+        shop.write()
+    shop.heartbeat(at(hours=1))
+    landing = Landing(spark, shop.write())
+
+    def windows(rate):
+        store = Store(spark, str(tmp_path / f"rate-{rate}"))
+        await_all(*start_realtime_outputs(landing.feed(rate), store))
+        return rows(read_order_metrics(store), "window_start", "order_count")
+
+    expected = [(START, 2), (at(minutes=5), 2), (at(minutes=10), 1), (at(minutes=15), 1)]
+    assert concurrently(spark, windows, [1, None]) == [expected, expected]
+
+    new_order(shop, 9, at(hours=1))
+    shop.heartbeat(at(hours=2))
+    shop.write()
+    for began_at, rate in [(1, None), (None, 1)]:
+        store = Store(spark, str(tmp_path / f"rate-{began_at}"))
+        await_all(*start_order_metrics(landing.feed(rate), store))
+        assert rows(read_order_metrics(store), *WINDOW_COUNTS)[4:] == [(at(hours=1), 1, 1)]
+
+
+def test_a_live_throttled_stream_waits_for_its_slowest_partition(spark, shop, store):
+    feed = Landing(spark, shop.write()).feed(files_per_batch=1)
+    queries = start_order_metrics(feed, store, every=timedelta(milliseconds=100))
+
+    def deliver():
+        shop.write()
+        for query in queries:
+            query.processAllAvailable()
+        return rows(read_order_metrics(store), "window_start", "order_count")
+
+    try:
+        for minutes in (1, 2):
+            new_order(shop, 1, at(minutes=minutes))
+            new_order(shop, 2, at(minutes=20 + minutes), place={"kafka_partition": 1})
+            shop.heartbeat(at(hours=1, minutes=minutes))
+            assert deliver() == []
+        shop.heartbeat(at(hours=1, minutes=3))
+        assert deliver() == [(START, 2), (at(minutes=20), 2)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_open_windows_survive_a_restart_in_the_state_store_of_a_cluster(
+    spark, configure, shop, store
+):
+    configure(CLUSTER_DEFAULTS)
+    for order_id, minutes in enumerate([1, 6]):
+        new_order(shop, order_id, START)
+        shop.heartbeat(at(minutes=minutes))
+        windows = jobs.order_metrics_5m_stream(spark, shop.write(), store.path)
+    assert rows(windows, *WINDOW_COUNTS) == [(START, 2, 1)]
+    assert list(Path(store.path).glob("_checkpoints/*/state/*/*/*.changelog"))
+
+
+def test_an_item_finds_its_order_however_late_or_old(spark, shop, store):
+    old = at(days=-20_000)
+    for order_id, committed in enumerate([old, at(seconds=-1), at(days=30)]):
+        new_order(shop, order_id, committed)
+    shop.message(ORDER_ITEMS, "c", at(days=30), order_item_id=12, order_id=2)
+    jobs.new_order_lines_stream(spark, shop.write(), store.path)
+    shop.message(ORDER_ITEMS, "c", old, order_item_id=10, order_id=0)
+    shop.message(ORDER_ITEMS, "c", START, order_item_id=11, order_id=1)
+    lines = jobs.new_order_lines_stream(spark, shop.write(), store.path)
+    assert rows(lines, "order_id", "order_item_id") == [(0, 10), (1, 11), (2, 12)]
+
+
+def test_scattered_changes_write_only_their_own_rows(spark, shop, store):
+    def written_files():
+        jobs.status_history_stream(spark, shop.write(), store.path)
+        jobs.stalled_order_alerts(spark, str(shop.folder), store.path)
+        return [set(store.read(table.name).inputFiles()) for table in (HISTORY, PENDING)]
+
+    for order_id in range(500):
+        shop.event(ORDERS, "r", at(days=-1), order_id=order_id, status="PLACED")
+        new_order(shop, order_id, START)
+    before = written_files()
+    touched = range(0, 500, 50)
+    for order_id in touched:
+        new_order(shop, order_id, at(minutes=1), status="SHIPPED")
+    for old, new in zip(before, written_files()):
+        assert old < new
+        assert set(rows(spark.read.parquet(*new - old), "order_id")) == set(zip(touched))
+
+
 def test_either_side_of_an_order_line_may_wait_across_a_restart(spark, shop, store):
     new_order(shop, 1, START)
     shop.message(ORDER_ITEMS, "c", START, order_item_id=20, order_id=2)

@@ -8,28 +8,26 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from types import NoneType
 
 from pyspark.sql import Column, DataFrame
 
 from tillstream.catalogue import all_jobs
-from tillstream.entities import ENTITIES
-from tillstream.maintenance.compaction import compact_table
+from tillstream.maintenance.compaction import compact_store, ingest_upkeep, unused_paths
 from tillstream.maintenance.retention import RETENTION_DAYS, apply_retention, prune_stored_logs
 from tillstream.metrics.definitions import METRICS
 from tillstream.metrics.query import MetricRequest, RejectedRequest, list_dimensions, query_metrics
-from tillstream.plans.bronze import log_layout
+from tillstream.plans.layer_runs import run_layer
 from tillstream.plans.models import ingested_tables, landed_tables
-from tillstream.plans.refresh import refresh_layers
+from tillstream.plans.refresh import LAYERS, SEMANTIC, refresh_layers
 from tillstream.session import build_session
-from tillstream.snapshots.load import load_snapshot
-from tillstream.sources.csv_files import announced_counts, read_export_folder
+from tillstream.snapshots.load import load_export_folder
 from tillstream.sources.feeds import KafkaFeed
 from tillstream.sources.landing import Landing
-from tillstream.storage.scratch import materialize
+from tillstream.sources.topics import HEARTBEAT_SETTING, PREFIX_SETTING
 from tillstream.storage.store import MissingTable, Store
-from tillstream.streaming.ingest import DEAD_LETTER_LAYOUT, DEAD_LETTERS, start_realtime_outputs
+from tillstream.streaming.ingest import start_realtime_outputs
 from tillstream.streaming.order_metrics import ORDER_METRICS, read_order_metrics
 from tillstream.streaming.sinks import LIVE_INTERVAL, await_all
 
@@ -68,10 +66,9 @@ def _run(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Validate a folder of CSV files and publish it as the four source tables."""
-    spark, now = build_session(), datetime.now(UTC)
-    lines = materialize(read_export_folder(spark, options.csv_dir, now))
-    files = announced_counts(spark, {table: int(rows) for table, rows in options.expect}, now)
-    report = load_snapshot(Store(spark, options.store), lines, files, now)
+    expected = {table: int(rows) for table, rows in options.expect}
+    store = Store(build_session(), options.store)
+    report = load_export_folder(store, options.csv_dir, expected, datetime.now(UTC))
     report.show(truncate=False)
     if report.where("accepted").isEmpty():
         raise CommandFailed("The export was rejected; the source tables are unchanged")
@@ -80,12 +77,16 @@ def _load(options: Namespace) -> None:
 def _ingest(options: Namespace) -> None:
     """Stream the change topics into the Bronze logs and the five-minute metrics."""
     spark = build_session()
+    topics = {PREFIX_SETTING: options.topic_prefix, HEARTBEAT_SETTING: options.heartbeat_topic}
+    for setting in filter(topics.get, topics):
+        spark.conf.set(setting, topics[setting])
     if options.kafka:
-        feed = KafkaFeed(spark, options.kafka, options.partitions)
+        feed = KafkaFeed(spark, options.kafka, options.partitions, options.rate)
     else:
-        feed = Landing(spark, options.data_dir).feed()
-    every = LIVE_INTERVAL if options.live else None
-    await_all(*start_realtime_outputs(feed, Store(spark, options.store), options.strict, every))
+        feed = Landing(spark, options.data_dir).feed(options.rate)
+    store, every = Store(spark, options.store), LIVE_INTERVAL if options.live else None
+    upkeep = ingest_upkeep(store, timedelta(minutes=options.compact_minutes))
+    await_all(*start_realtime_outputs(feed, store, options.strict, every), meanwhile=upkeep)
 
 
 def _refresh(options: Namespace) -> None:
@@ -104,12 +105,25 @@ def _refresh(options: Namespace) -> None:
         raise CommandFailed("The refresh stopped; the failed and later layers are unchanged")
 
 
+def _build(options: Namespace) -> None:
+    """Rebuild and publish one layer without testing it. Gold comes from the published Silver."""
+    _run_layer("build", options.layer, options.store, options.data_dir)
+
+
+def _test(options: Namespace) -> None:
+    """Run one layer's data tests on its published tables."""
+    _run_layer("test", options.layer, options.store, options.data_dir)
+
+
+def _validate(options: Namespace) -> None:
+    """Check the metric definitions against the published Gold tables."""
+    _run_layer("validate", SEMANTIC, options.store)
+
+
 def _compact(options: Namespace) -> None:
-    """Merge the small files that ingestion leaves in the Bronze logs and the dead letters."""
-    store = Store(build_session(), options.store)
-    layouts = {e.log_name: log_layout(e) for e in ENTITIES} | {DEAD_LETTERS: DEAD_LETTER_LAYOUT}
-    for name in filter(store.latest().tables.get, layouts):
-        print(f"{name}: {len(compact_table(store, name, layouts[name]))} days rewritten")
+    """Merge the small files and superseded rows that streams and merges leave in their tables."""
+    for name, partitions in compact_store(Store(build_session(), options.store)).items():
+        print(f"{name}: {len(partitions)} partitions rewritten")
 
 
 def _expire(options: Namespace) -> None:
@@ -122,7 +136,7 @@ def _expire(options: Namespace) -> None:
 
 def _unused(options: Namespace) -> None:
     """List the files and folders of a store that are no longer published."""
-    for path in Store(build_session(), options.store).unused_paths():
+    for path in unused_paths(Store(build_session(), options.store)):
         print(path)
 
 
@@ -154,12 +168,23 @@ def _query(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Run Spark SQL on the published tables of a store."""
     store = Store(build_session(), options.store)
-    store.latest().create_views()
+    for name, table in store.latest().items():
+        table.createOrReplaceTempView(name)
     if store.files.exists(ORDER_METRICS):
         read_order_metrics(store).createOrReplaceTempView(ORDER_METRICS)
     _deliver(store.spark.sql(options.statement), options)
 
 
+def _run_layer(command: str, layer: str, store_path: str, data_dir: str | None = None) -> None:
+    spark = build_session()
+    read_log = Landing(spark, data_dir).log if data_dir else None
+    result = run_layer(Store(spark, store_path), command, layer, read_log)
+    for name, rows, failed, _ in result.models:
+        print(f"{name:32}{rows:>14} rows", f"{failed} failed checks" if failed else "")
+    if result.failed:
+        raise CommandFailed(f"The {layer} layer failed its checks")
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -215,6 +240,10 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--partitions", type=int, default=3, help="partitions of a Kafka topic")
     ingest.add_argument("--live", action="store_true", help="keep running after the backlog")
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed message")
+    ingest.add_argument("--rate", type=int, help="most messages, or files, per topic and batch")
+    ingest.add_argument("--topic-prefix", help="the change topics are PREFIX.public.<table>")
+    ingest.add_argument("--heartbeat-topic")
+    ingest.add_argument("--compact-minutes", type=int, default=240, help="time between compactions")
 
     refresh = add(_refresh, store)
     refresh.add_argument("--strict", action="store_true", help="don't exempt deletes from tests")
@@ -222,6 +251,12 @@ def _parser() -> ArgumentParser:
     logs.add_argument("--bronze", metavar="STORE", help="read the logs from another store")
     logs.add_argument("--data-dir", help="read the logs from a landing folder")
 
+    for command in (_build, _test):
+        one_layer = add(command, store)
+        one_layer.add_argument("layer", choices=LAYERS)
+        one_layer.add_argument("--data-dir", help="read the logs from a landing folder")
+    add(_validate, store)
+
     add(_compact, store)
     expire = add(_expire, store)
     expire.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of history to keep")

@@ -1,31 +1,75 @@
-"""Compaction of streamed logs, whose many small files are unsorted and may repeat rows."""
+"""Compaction of streamed tables, whose many small files are unsorted and may repeat rows."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Callable
+from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.entities import ENTITIES
 from tillstream.functions.times import utc_date
+from tillstream.maintenance.merge import state_table
 from tillstream.operators.unions import union_labelled
-from tillstream.plans.bronze import EVENT_DAY, Logs, all_events, without_repeats
-from tillstream.storage.layout import Layout, Partition
-from tillstream.storage.store import Store
+from tillstream.plans.bronze import EVENT_DAY, Logs, all_events, log_table
+from tillstream.storage.folders import batch_of, partition_folders
+from tillstream.storage.layout import Partition
+from tillstream.storage.store import RELEASES, Store
+from tillstream.streaming.ingest import DEAD_LETTERS
+from tillstream.streaming.order_lines import NEW_ITEMS, NEW_ORDERS, ORDER_LINES
+from tillstream.streaming.redeliveries import CHANGES
+from tillstream.streaming.stalled_orders import ALERTS, PENDING, SIGNALS
+from tillstream.streaming.status_history import EVENTS, HISTORY
 
+INGESTED_TABLES = (*map(log_table, ENTITIES), DEAD_LETTERS)
+INCREMENTAL_TABLES = (
+    *map(state_table, ENTITIES),
+    *(EVENTS, HISTORY),
+    CHANGES,
+    *(NEW_ORDERS, NEW_ITEMS, ORDER_LINES),
+    *(SIGNALS, PENDING, ALERTS),
+)
 
-def compact_table(store: Store, name: str, layout: Layout) -> set[Partition]:
-    """Rewrite the partitions of an append-only table that several writes went to, and name them.
 
-    Readers see the old files until the new ones are complete, and a stream may go on appending.
+def compact_store(store: Store) -> dict[str, set[Partition]]:
+    """Compact every appended table of a store, and name the partitions that were rewritten."""
+    release, tables = store.latest(), (*INGESTED_TABLES, *INCREMENTAL_TABLES)
+    return {table.name: table.compact(store) for table in tables if table.name in release}
+
+
+def ingest_upkeep(store: Store, every: timedelta) -> Callable[[], None]:
+    """A function to call often during a live ingest. It compacts the logs whenever that is due."""
+    last_run = monotonic()
+
+    def compact_if_due() -> None:
+        nonlocal last_run
+        if monotonic() - last_run >= every.total_seconds():
+            for table in INGESTED_TABLES:
+                table.compact(store)
+            last_run = monotonic()
+
+    return compact_if_due
+
+
+def unused_paths(store: Store) -> list[str]:
+    """Earlier releases, and the data folders that no table has any longer.
+
+    They may be removed, in this order, once no job that started before the latest release and no
+    draft is still at work.
     """
-    draft = store.draft()
-    writes = Counter(draft.tables[name].folders.values())
-    fragmented = {partition for partition, count in writes.items() if count > 1}
-    if fragmented:
-        draft.replace(name, without_repeats(draft.read(name, fragmented)), layout, fragmented)
-        draft.publish()
-    return fragmented
+    files, latest = store.files, store.latest()
+    numbers = (name.removesuffix(".json") for name in files.children(RELEASES))
+    earlier = sorted(n for n in map(int, filter(str.isdigit, numbers)) if n < latest.number)
+    unused = [f"{RELEASES}/{number}.json" for number in earlier]
+    for name, table in latest.tables.items():
+        for write in files.children(name):
+            stream, number = batch_of(write) or (None, -1)
+            if number < table.streams.get(stream, 0):
+                folders = partition_folders(files, f"{name}/{write}") or [f"{name}/{write}"]
+                unused += [folder for folder in folders if folder not in table.folders]
+    return [files.url(name) for name in unused]
 
 
 def compaction_report(before: Logs, after: Logs) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.entities import ENTITIES, ORDERS
 from tillstream.maintenance import merge, retention
 from tillstream.maintenance.compaction import compaction_report
+from tillstream.maintenance.live_refresh import carry_to_gold, rebuild_warehouse
 from tillstream.maintenance.partition_refresh import FACT, refresh_order_days, refresh_report
 from tillstream.plans.bronze import (
     Logs,
@@ -57,6 +58,20 @@ def fct_orders_partition_refresh(
     return refresh_report(before, store.read(FACT), days)
 
 
+def live_changes_to_gold(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_date: date = date(2024, 4, 7)
+) -> DataFrame:
+    """Carry the waiting messages through Bronze to Gold, and count what changed in each model.
+
+    A store without a warehouse first gets one from the landed logs.
+    """
+    landing, store = Landing(spark, data_dir), Store(spark, out)
+    import_logs(store, landing.logs())
+    if FACT not in store.latest():
+        rebuild_warehouse(store, DEFAULT_RUN_DATE)
+    return carry_to_gold(landing.feed(), store, run_date)
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the logs as sorted day partitions without repeated rows, and report each day."""
     logs, store = Landing(spark, data_dir).logs(), Store(spark, out)

@@ -1,13 +1,12 @@
 """Current-state tables that absorb changes instead of being rebuilt.
 
-The stored table holds each id's last event. A deleted id keeps its delete there, out of readers'
-sight, because otherwise an older event that arrives late would revive it.
+A merge appends the last event of each id in its batch and reads nothing, so it costs what the batch
+costs. Readers take each id's last event, and compaction stores that choice. A deleted id keeps its
+delete, out of readers' sight, because otherwise an older event that arrives late would revive it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,57 +14,45 @@ from tillstream.entities import EVENT_ORDER, Entity
 from tillstream.operators.latest import latest_by_key
 from tillstream.plans.silver import last_events, live_records
 from tillstream.plans.staging import stage_events
-from tillstream.storage.id_ranges import ID_RANGE, id_range_layout
+from tillstream.storage.appended import AppendedTable
+from tillstream.storage.layout import PLAIN
 from tillstream.storage.store import Draft, Release, Store
 
 IS_KNOWN = "is_known"
 
+# Falls with every merge, so that of two events that tie in all else the one stored first wins.
+_SENIORITY = "seniority"
+
 
-def state_table(entity: Entity) -> str:
-    """The name under which an entity's state is stored."""
-    return f"{entity.name}_state"
+def state_table(entity: Entity) -> AppendedTable:
+    """The table in which an entity's state is stored."""
+    order = [*EVENT_ORDER, _SENIORITY]
+    return AppendedTable(
+        f"{entity.name}_state", PLAIN, lambda events: latest_by_key(events, [entity.key], order)
+    )
 
 
 def newest_events(known: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """Each id's last event over both inputs, with `is_known`. On a full tie the known one wins."""
-    return _newest(_tagged_union(known, changes), [entity.key])
+    tagged = known.withColumn(IS_KNOWN, F.lit(True))
+    events = tagged.unionByName(changes.withColumn(IS_KNOWN, F.lit(False)))
+    return latest_by_key(events, [entity.key], [*EVENT_ORDER, IS_KNOWN])
 
 
 def seed_state(store: Store, log: DataFrame, entity: Entity) -> None:
     """Store the state that a Bronze log gives, unless the store has a state already."""
     draft = store.draft()
-    if state_table(entity) not in draft:
-        state = last_events(stage_events(log, entity), entity)
-        draft.replace(state_table(entity), state, id_range_layout(draft, entity.key))
+    if state_table(entity).name not in draft:
+        merge_changes(draft, stage_events(log, entity), entity)
         draft.publish()
 
 
 def merge_changes(draft: Draft, changes: DataFrame, entity: Entity) -> None:
-    """Apply staged events in any order, any number of times. `changes` is read more than once.
-
-    Only the id ranges that the changes touch are read and rewritten.
-    """
-    name, layout = state_table(entity), id_range_layout(draft, entity.key)
-    touched = layout.partitions_of(changes)
-    if not touched:
-        return
-    newest_changes = layout.with_partition(last_events(changes, entity))
-    stored = draft.read(name, touched) if name in draft else newest_changes.limit(0)
-    # An id has at most two rows here. One shuffle both pairs them and restores the layout.
-    keys = [ID_RANGE, entity.key]
-    contenders = _tagged_union(stored, newest_changes).repartitionByRange(*keys)
-    draft.replace(name, _newest(contenders, keys).drop(IS_KNOWN), layout.in_place, touched)
+    """Apply staged events in any order, any number of times."""
+    newest = last_events(changes, entity).selectExpr("*", f"{-draft.number}L AS {_SENIORITY}")
+    state_table(entity).append(draft, newest)
 
 
 def read_current(release: Release, entity: Entity) -> DataFrame:
     """The stored state with the columns of the entity's Silver table."""
-    return live_records(release.read(state_table(entity)), entity)
-
-
-def _tagged_union(known: DataFrame, changes: DataFrame) -> DataFrame:
-    tagged = known.withColumn(IS_KNOWN, F.lit(True))
-    return tagged.unionByName(changes.withColumn(IS_KNOWN, F.lit(False)))
-
-
-def _newest(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_by_key(events, keys, [*EVENT_ORDER, IS_KNOWN])
+    return live_records(state_table(entity).read(release), entity)

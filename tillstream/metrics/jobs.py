@@ -10,7 +10,7 @@ from tillstream.entities import ORDERS
 from tillstream.functions.times import GRAINS
 from tillstream.maintenance.merge import newest_events
 from tillstream.metrics import reports
-from tillstream.metrics.definitions import SEMANTIC_MODELS, metrics_of
+from tillstream.metrics.definitions import METRICS, SEMANTIC_MODELS, metrics_of
 from tillstream.metrics.query import MetricRequest, query_metrics
 from tillstream.metrics.validation import validate_semantic_models
 from tillstream.plans.models import Tables, landed_tables
@@ -54,12 +54,23 @@ WEEKLY_SALES_BY_COUNTRY = MetricRequest(
     order_by=["-metric_time__week", "customer__country_name"],
 )
 
+_ORDER_RECORD_TIMES = (
+    "order_created_at",
+    "order_updated_at",
+    "source_last_changed_at",
+    "ingested_at",
+)
+
 
 def ad_hoc_metric_query(
     spark: SparkSession, data_dir: str, request: MetricRequest = WEEKLY_SALES_BY_COUNTRY
 ) -> DataFrame:
     """Answer any metric request; by default, weekly order and item sales by country."""
-    return query_metrics(landed_tables(spark, data_dir), request)
+    tables = landed_tables(spark, data_dir)
+    if len({METRICS[name].table for name in request.metrics if name in METRICS}) > 1:
+        # The item fact is built on the order fact, which would otherwise be resolved twice.
+        tables["fct_orders"] = materialize(tables["fct_orders"].drop(*_ORDER_RECORD_TIMES))
+    return query_metrics(tables, request)
 
 
 def metric_requests(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillstream.entities import Entity
 from tillstream.operators.unions import union_labelled
 from tillstream.session import concurrently
+from tillstream.storage.appended import AppendedTable
 from tillstream.storage.layout import Layout, Shuffle, by_day
 from tillstream.storage.store import Release, Store
 
@@ -22,6 +23,11 @@ def log_layout(entity: Entity) -> Layout:
     return by_day(EVENT_DAY, "source_event_at", (entity.key, *entity.parents, "operation"))
 
 
+def log_table(entity: Entity) -> AppendedTable:
+    """The stored log. Compaction drops its repeated rows."""
+    return AppendedTable(entity.log_name, log_layout(entity), without_repeats)
+
+
 def read_bronze(release: Release, entity: Entity) -> DataFrame:
     """A stored log with exactly the log's columns."""
     return release.read(entity.log_name).drop(EVENT_DAY)

@@ -5,22 +5,35 @@ Those that write take the folder of a store as `out`, and use a scratch folder w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.entities import Entity
 from tillstream.functions.literals import literal_rows
 from tillstream.operators.checks import offenders
 from tillstream.operators.unions import union_all
 from tillstream.plans import refresh
+from tillstream.plans.layer_runs import run_layer
 from tillstream.plans.models import MODELS, SILVER, Tables, landed_tables
 from tillstream.plans.suites import ALL_CHECKS
 from tillstream.sources.landing import Landing
 from tillstream.storage.store import Release, Store
 
 DEFAULT_SCHEDULE = (datetime(2024, 3, 1, tzinfo=UTC), None)
+# A first fill, then a Silver that runs ahead of Gold, and a Gold that catches up with it.
+DEFAULT_LAYER_RUNS = (
+    ("build", "silver", DEFAULT_SCHEDULE[0]),
+    ("build", "gold", None),
+    ("build", "silver", None),
+    ("test", "silver", None),
+    ("test", "gold", None),
+    ("build", "gold", None),
+    ("test", "gold", None),
+    ("validate", "semantic", None),
+)
 
 
 def stg_customers_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +156,7 @@ def scheduled_refresh(
     landing, store = Landing(spark, data_dir), Store(spark, out)
     rows = []
     for run_no, moment in enumerate(schedule, start=1):
-        results = refresh.refresh_layers(_landed_before(landing, moment), store, run_no)
+        results = refresh.refresh_layers(Tables(_landed_before(landing, moment)), store, run_no)
         release = store.latest()
         rows += [
             {
@@ -163,6 +176,31 @@ def scheduled_refresh(
     return literal_rows(spark, rows, schema)
 
 
+def layer_by_layer_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    runs: Sequence[tuple[str, str, datetime | None]] = DEFAULT_LAYER_RUNS,
+    run_date: date = date(2024, 4, 5),
+) -> DataFrame:
+    """Build, test or validate one layer at a time, and report each model after each run.
+
+    A run is a command, a layer, and the time before which its events had landed, or `None` for all.
+    A failed run stops no later one.
+    """
+    landing, store = Landing(spark, data_dir), Store(spark, out)
+    rows = []
+    for run_no, (command, layer, moment) in enumerate(runs, start=1):
+        result = run_layer(store, command, layer, _landed_before(landing, moment), run_date)
+        run = {"run_no": run_no, "command": command, "layer": layer}
+        rows += [run | model._asdict() for model in result.models]
+    schema = (
+        "run_no int, command string, layer string, model_name string, "
+        "model_rows bigint, failed_checks bigint, blocking_failures bigint"
+    )
+    return literal_rows(spark, rows, schema)
+
+
 def _rebuild(name: str, spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     rows = landed_tables(spark, data_dir)[name]
     return Store(spark, out).save(name, rows, MODELS[name].layout).select(rows.columns)
@@ -175,10 +213,10 @@ def _with_silver_computed(spark: SparkSession, data_dir: str) -> Tables:
     return tables
 
 
-def _landed_before(landing: Landing, moment: datetime | None) -> Tables:
+def _landed_before(landing: Landing, moment: datetime | None) -> Callable[[Entity], DataFrame]:
     if moment is None:
-        return Tables(landing.log)
-    return Tables(lambda entity: landing.log(entity).where(F.col("ingested_at") < moment))
+        return landing.log
+    return lambda entity: landing.log(entity).where(F.col("ingested_at") < moment)
 
 
 def _published_rows(release: Release, layer: str) -> int | None:

@@ -4,71 +4,87 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.entities import ENTITIES, Entity
+from tillstream.functions.literals import literal_rows
 from tillstream.plans import gold, silver
 from tillstream.plans.bronze import read_bronze
 from tillstream.plans.staging import stage_events
 from tillstream.sources.landing import Landing
-from tillstream.storage.layout import PLAIN, Layout, by_range, range_bucket
+from tillstream.storage.layout import PLAIN, Layout, Shuffle, by_range, range_bucket
 from tillstream.storage.store import Release
 
 CUSTOMER_RANGE = "customer_range"
 CUSTOMER_RANGES = range(1, 140_001, 10_000)
 
+_TRANSITION = ("order_id", "transition_sequence")
+
 
 @dataclass(frozen=True)
 class Model:
-    """A table that `build` derives from the tables called `inputs`."""
+    """A table that `build` derives from the tables called `inputs`. `key` identifies its rows."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    key: tuple[str, ...] = ()
     layout: Layout = PLAIN
 
 
+def _by_order_day(*cluster_by: str) -> Layout:
+    """Unlike a shuffle by range, this needs no sample, for which the last join would run twice."""
+    return Layout("order_date", cluster_by, shuffle=Shuffle.BY_PARTITION)
+
+
 STAGING = {
     f"stg_{entity.log_name}": Model(partial(stage_events, entity=entity), (entity.log_name,))
     for entity in ENTITIES
 }
 
 SILVER = {
-    f"{entity.name}_current": Model(
-        partial(silver.current_state, entity=entity), (f"stg_{entity.log_name}",)
+    f"{e.name}_current": Model(
+        partial(silver.current_state, entity=e), (f"stg_{e.log_name}",), (e.key,)
     )
-    for entity in ENTITIES
-} | {"order_status_history": Model(silver.order_status_history, ("stg_orders_cdc",))}
+    for e in ENTITIES
+} | {"order_status_history": Model(silver.order_status_history, ("stg_orders_cdc",), _TRANSITION)}
 
 GOLD = {
-    "dim_customers": Model(gold.dim_customers, ("customers_current",)),
-    "dim_products": Model(gold.dim_products, ("products_current",)),
+    "dim_customers": Model(gold.dim_customers, ("customers_current",), ("customer_id",)),
+    "dim_products": Model(gold.dim_products, ("products_current",), ("product_id",)),
     "fct_orders": Model(
-        gold.fct_orders, ("orders_current",), Layout("order_date", ("customer_id", "order_status"))
+        gold.fct_orders,
+        ("orders_current",),
+        ("order_id",),
+        _by_order_day("customer_id", "order_status"),
     ),
     "fct_order_items": Model(
         gold.fct_order_items,
         ("order_items_current", "fct_orders"),
-        Layout("order_date", ("customer_id", "product_id", "order_status")),
+        ("order_item_id",),
+        _by_order_day("customer_id", "product_id", "order_status"),
     ),
     "fct_order_status_transitions": Model(
         gold.fct_order_status_transitions,
         ("order_status_history",),
+        _TRANSITION,
         by_range(
             CUSTOMER_RANGE,
             "customer_id",
             CUSTOMER_RANGES,
             ("status_started_at", "new_order_status", "transition_type"),
-        ),
+        ).shuffled(Shuffle.BY_PARTITION),
     ),
     "wide_order_items_analytics": Model(
         gold.wide_order_items_analytics,
         ("order_items_current", "fct_orders", "dim_customers", "dim_products"),
-        Layout("order_date", ("order_id", "customer_id", "product_id", "order_status")),
+        ("order_item_id",),
+        _by_order_day("order_id", "customer_id", "product_id", "order_status"),
     ),
-    "time_spine_daily": Model(gold.time_spine_daily, ("run_date",)),
+    "time_spine_daily": Model(gold.time_spine_daily, ("run_date",), ("date_day",)),
 }
 
 MODELS = STAGING | SILVER | GOLD | {"run_date": Model(gold.run_date, ("orders_cdc",))}
@@ -109,6 +125,12 @@ def ingested_tables(release: Release) -> Tables:
     return Tables(partial(read_bronze, release))
 
 
+def dated(spark: SparkSession, run_date: date | None) -> dict[str, DataFrame]:
+    """The entry for `Tables` that fixes the calendar's run date, by default at today in UTC."""
+    row = {"run_date": run_date or datetime.now(UTC).date()}
+    return {"run_date": literal_rows(spark, [row], "run_date date")}
+
+
 def transitions_of_customer(stored_transitions: DataFrame, customer_id: int) -> DataFrame:
     """One customer's rows of the stored transition fact, read from their range's folder only."""
     bucket = range_bucket(F.lit(customer_id), CUSTOMER_RANGES)

@@ -95,13 +95,17 @@ def build_layer(
     if layer.stored:
         write_models(layer.models, tables, draft)
     result = run_quality_suite(layer, tables)
-    if gated and result.failed_checks:
-        return result
+    if not (gated and result.failed_checks):
+        publish_layer(layer, tables, draft, run)
+    return result
+
+
+def publish_layer(layer: Layer, tables: Tables, draft: Draft, run: Any) -> None:
+    """Publish the layer's written tables, or define its views."""
     if not layer.stored:
         for name in layer.models:
             tables[name].createOrReplaceTempView(name)
     _publish(draft, layer.name, run)
-    return result
 
 
 def validate_semantic_layer(tables: Tables, store: Store, run: Any = None) -> LayerResult:

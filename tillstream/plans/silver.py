@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from tillstream.operators.sequences import (
 )
 from tillstream.plans.staging import staged_business_columns
 
+# Of two events that tie in all else, the one that landed first counts as the later.
+_SENIORITY = "_seniority"
+_TOTAL_ORDER = (*EVENT_ORDER, _SENIORITY)
+
 
 def last_events(events: DataFrame, entity: Entity) -> DataFrame:
     """Each id's last event, be it a delete or not, from a Bronze log or a staging model."""
@@ -45,7 +51,7 @@ def current_state(staged: DataFrame, entity: Entity) -> DataFrame:
 
     Deletes are dropped after the last event is chosen; the reverse order would revive them.
     """
-    return live_records(last_events(staged, entity), entity)
+    return live_records(latest_by_key(_with_seniority(staged), [entity.key], _TOTAL_ORDER), entity)
 
 
 def event_status() -> Column:
@@ -53,24 +59,22 @@ def event_status() -> Column:
     return F.when(F.expr("is_deleted"), DELETED).otherwise(normalize_order_status("status"))
 
 
-def collapse_repeats(events: DataFrame) -> DataFrame:
+def collapse_repeats(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """The events that change `order_status`: A, A, B, A gives A, B, A.
 
     A null status is unknown. It is no change itself, and whatever follows it counts as one.
     """
-    preceded = look_back(
-        events, ["order_id"], EVENT_ORDER, before=last_known(F.struct("order_status"))
-    )
+    preceded = look_back(events, ["order_id"], order, before=last_known(F.struct("order_status")))
     changed = "before.order_status IS NULL OR before.order_status != order_status"
     return preceded.where(changed).drop("before")
 
 
-def transition_timeline(changes: DataFrame) -> DataFrame:
+def transition_timeline(changes: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Number each order's status changes and relate each to the one before it."""
     linked = look_back(
         changes,
         ["order_id"],
-        EVENT_ORDER,
+        order,
         before=last_known(F.struct("order_status", "source_event_at")),
         earlier_changes=sum_before(F.lit(1)),
     )
@@ -91,19 +95,19 @@ def transition_timeline(changes: DataFrame) -> DataFrame:
     return linked.withColumns(described).drop("before", "earlier_changes")
 
 
-def status_transitions(events: DataFrame) -> DataFrame:
+def status_transitions(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """The transitions among events with `order_id`, `order_status`, `is_deleted` and an order.
 
     Both window passes share one shuffle and one sort. An order with very many events is split.
     """
-    sliced = slice_hot_keys(events, "order_id", EVENT_ORDER)
-    return transition_timeline(collapse_repeats(sliced)).drop(SLICE)
+    sliced = slice_hot_keys(events, "order_id", order)
+    return transition_timeline(collapse_repeats(sliced, order), order).drop(SLICE)
 
 
 def order_status_history(staged_orders: DataFrame) -> DataFrame:
     """One row per real status change, with the time spent in the previous status."""
-    events = staged_orders.withColumn("order_status", event_status())
-    return status_transitions(events).selectExpr(
+    events = _with_seniority(staged_orders).withColumn("order_status", event_status())
+    return status_transitions(events, _TOTAL_ORDER).selectExpr(
         "order_id",
         "customer_id",
         "order_date",
@@ -124,3 +128,7 @@ def order_status_history(staged_orders: DataFrame) -> DataFrame:
         "ingested_at",
         "processing_latency_ms",
     )
+
+
+def _with_seniority(events: DataFrame) -> DataFrame:
+    return events.withColumn(_SENIORITY, -F.unix_micros("ingested_at"))

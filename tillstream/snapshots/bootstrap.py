@@ -1,4 +1,4 @@
-"""The first fill of an empty warehouse, along the same path that later changes take."""
+"""Filling a warehouse from exports, along the same path that later changes take."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.entities import ENTITIES
+from tillstream.entities import ENTITIES, Entity
 from tillstream.functions.literals import literal_rows
 from tillstream.operators.unions import union_all
 from tillstream.plans.models import GOLD, SILVER, ingested_tables
 from tillstream.plans.refresh import LayerResult, refresh_layers
 from tillstream.session import concurrently
-from tillstream.snapshots.changes import snapshot_to_changes, write_changes
+from tillstream.snapshots.changes import (
+    SNAPSHOT_PARTITION,
+    snapshot_to_changes,
+    write_changes,
+    written_exports,
+)
 from tillstream.snapshots.load import PUBLISHED_EXPORT, load_snapshots
 from tillstream.sources.feeds import FolderFeed
 from tillstream.storage.store import Release, Store
@@ -33,7 +38,7 @@ def bootstrap(store: Store, lines: DataFrame, files: DataFrame) -> list[LayerRes
     """Load the exports, ingest the newest sound one as snapshot messages, and run a refresh.
 
     Nothing is built if no export is sound, and the layers' tests gate the refresh as they always
-    do. A second run resumes, and ingests nothing twice.
+    do. A later run ingests only an export that is new, with deletes for the records that it lacks.
     """
     load_snapshots(store, lines, files)
     if PUBLISHED_EXPORT not in store.latest().notes:
@@ -64,15 +69,23 @@ def bootstrap_report(release: Release, results: Sequence[LayerResult]) -> DataFr
 
 
 def _snapshot_messages(store: Store) -> str:
-    """The folder with the source tables as messages. They are written once in a store's life."""
-    draft = store.draft()
-    if _MESSAGES not in draft.notes:
-        exported_at = F.timestamp_micros(F.lit(draft.notes[PUBLISHED_EXPORT]))
-        messages = union_all(
-            snapshot_to_changes(draft.read(e.name).withColumn("exported_at", exported_at), e)
-            for e in ENTITIES
-        )
-        draft.notes[_MESSAGES] = f"{_MESSAGES}/{draft.number}"
-        write_changes(messages, store.files.url(draft.notes[_MESSAGES]))
-        draft.publish()
-    return store.files.url(draft.notes[_MESSAGES])
+    """The folder of messages, after adding those of the published export."""
+    release, folder = store.latest(), store.files.url(_MESSAGES)
+    written = written_exports(store.files, _MESSAGES)
+    if release.notes[PUBLISHED_EXPORT] not in written:
+        partition = SNAPSHOT_PARTITION - len(written)
+        write_changes(union_all(_messages(release, e, partition) for e in ENTITIES), folder)
+    return folder
+
+
+def _messages(release: Release, entity: Entity, partition: int) -> DataFrame:
+    exported_at = F.timestamp_micros(F.lit(release.notes[PUBLISHED_EXPORT]))
+    records = {"r": release.read(entity.name)}
+    if entity.log_name in release:
+        live = ingested_tables(release)[f"{entity.name}_current"].select(entity.key)
+        gone = live.join(records["r"], entity.key, "left_anti")
+        records["d"] = union_all([gone, records["r"].limit(0)])
+    return union_all(
+        snapshot_to_changes(rows.withColumn("exported_at", exported_at), entity, code, partition)
+        for code, rows in records.items()
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.entities import SOURCE_NAME, SOURCE_SCHEMA, Entity
+from tillstream.sources.topics import change_topic
+from tillstream.storage.files import Files
 
 # No broker has a negative partition, so snapshot events never share an id with live ones.
 SNAPSHOT_PARTITION = -1
@@ -13,11 +17,14 @@ SNAPSHOT_PARTITION = -1
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def snapshot_to_changes(records: DataFrame, entity: Entity) -> DataFrame:
-    """One `r` message per record, which decodes to exactly that record.
+def snapshot_to_changes(
+    records: DataFrame, entity: Entity, operation: str = "r", partition: int = SNAPSHOT_PARTITION
+) -> DataFrame:
+    """One `r` message per record, which decodes to exactly that record, or else a `d` message.
 
     `records` has `exported_at` and the source columns. The result has `exported_at`, `record_id`
-    and the columns of a broker record, where the id also serves as the offset.
+    and the columns of a broker record, where the id also serves as the offset. Snapshots that go
+    into one log therefore need a negative `partition` each.
     """
     # Decimals travel as text, because JSON readers may take numbers for floating point.
     after = ", ".join(
@@ -26,7 +33,7 @@ def snapshot_to_changes(records: DataFrame, entity: Entity) -> DataFrame:
     )
     envelope = f"""
         struct(
-            struct({after}) AS after,
+            if('{operation}' = 'd', NULL, struct({after})) AS after,
             struct(
                 '{SOURCE_NAME}' AS name,
                 unix_millis(exported_at) AS ts_ms,
@@ -35,28 +42,38 @@ def snapshot_to_changes(records: DataFrame, entity: Entity) -> DataFrame:
                 '{SOURCE_SCHEMA}' AS schema,
                 '{entity.name}' AS table
             ) AS source,
-            'r' AS op,
+            '{operation}' AS op,
             unix_millis(exported_at) AS ts_ms
         )"""
     return records.select(
         "exported_at",
-        F.lit(entity.topic).alias("kafka_topic"),
+        F.lit(change_topic(records.sparkSession, entity)).alias("kafka_topic"),
         F.expr(f"{entity.key} AS record_id"),
         F.to_json(F.struct(entity.key)).alias("message_key"),
         F.to_json(F.expr(envelope), _JSON_OPTIONS).alias("message_value"),
-        F.lit(SNAPSHOT_PARTITION).alias("kafka_partition"),
+        F.lit(partition).alias("kafka_partition"),
         F.expr(f"{entity.key} AS kafka_offset"),
         F.expr("exported_at AS kafka_timestamp"),
     )
 
 
 def write_changes(messages: DataFrame, path: str) -> DataFrame:
-    """Write messages to a new folder and read them back.
+    """Add to a folder the messages of the exports that it lacks, and read all of it back.
 
-    They go to `export=<epoch microseconds>/topic=<topic>`. An export's folder starts a stream of
-    its own: give `<path>/export=<n>/*` to a `FolderFeed`.
+    They go to `export=<epoch microseconds>/topic=<topic>`, and an export appears whole or not at
+    all. Its folder starts a stream of its own: give `<path>/export=<n>/*` to a `FolderFeed`.
     """
+    files, pending = Files(messages.sparkSession, path), f"_pending/{uuid4().hex}"
     folders = {"export": F.unix_micros("exported_at"), "topic": F.col("kafka_topic")}
-    messages.withColumns(folders).write.parquet(path, partitionBy=list(folders))
+    new = messages.withColumns(folders).where(~F.col("export").isin(written_exports(files)))
+    new.write.parquet(files.url(pending), partitionBy=list(folders))
+    for export in written_exports(files, pending):
+        files.move(f"{pending}/export={export}", f"export={export}")
     written = messages.sparkSession.read.schema(messages.schema).parquet(path)
     return written.select(messages.columns)
+
+
+def written_exports(files: Files, folder: str = "") -> list[int]:
+    """The exports whose messages are in a folder, in epoch microseconds."""
+    names = (name.partition("export=") for name in files.children(folder))
+    return [int(micros) for _, _, micros in names if micros]

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.entities import ENTITIES, Entity
+from tillstream.entities import ENTITIES, ROW_TIMES, Entity, ddl
+from tillstream.functions.literals import literal_rows
 from tillstream.operators.unions import union_labelled
 from tillstream.session import concurrently
 from tillstream.snapshots.validation import assess_exports
+from tillstream.sources.csv_files import announced_counts, read_export_folder
 from tillstream.sources.exports import export_rows, export_times
+from tillstream.storage.layout import Layout
 from tillstream.storage.scratch import materialize
-from tillstream.storage.store import Release, Store
+from tillstream.storage.store import Draft, Release, Store, StoredTable, schema_of
 
 PUBLISHED_EXPORT = "published_export_micros"
 
+_BY_EXPORT = Layout("export", derive=lambda: F.unix_micros("exported_at")).in_place
 _IS_SOUND = (
     "expected_rows = actual_rows AND malformed_rows + constraint_failures + orphan_references = 0"
 )
 
 
+def load_export_folder(
+    store: Store, folder: str, expected_rows: Mapping[str, int], exported_at: datetime
+) -> DataFrame:
+    """Load one export from its CSV files and its expected rows per table; see `load_snapshots`."""
+    lines = read_export_folder(store.spark, folder, exported_at)
+    return load_snapshots(store, lines, announced_counts(store.spark, expected_rows, exported_at))
+
+
 def load_snapshot(store: Store, lines: DataFrame, files: DataFrame, at: datetime) -> DataFrame:
     """Load the one export that was taken `at` that moment; see `load_snapshots`."""
     is_export = F.col("exported_at") == at
@@ -32,33 +45,54 @@ def load_snapshots(store: Store, lines: DataFrame, files: DataFrame) -> DataFram
     """Try each export, oldest first, and report on each of its tables.
 
     An export whose counts, constraints and references all hold replaces the four tables in one
-    step. Any other export, like an interrupted load, leaves them as they were.
+    step. Any other export, like an interrupted load, leaves them as they were. Lines are parsed
+    once: the files that are validated are the ones that get published.
     """
+    parsed = store.draft()
+
+    def parse(entity: Entity) -> tuple[str, DataFrame]:
+        rows = export_rows(lines, entity).select("exported_at", *entity.source_columns)
+        parsed.replace(entity.name, rows, _BY_EXPORT)
+        return entity.name, parsed.read(entity.name)
+
+    tables = dict(concurrently(store.spark, parse, ENTITIES))
     accepted = F.bool_and(F.expr(_IS_SOUND)).over(Window.partitionBy("exported_at"))
-    report = materialize(assess_exports(lines, files).withColumn("accepted", accepted))
+    report = materialize(assess_exports(tables, lines, files).withColumn("accepted", accepted))
     for micros in export_times(report.where("accepted")):
-        _publish(store, lines.where(f"exported_at = timestamp_micros({micros})"), micros)
+        _publish(parsed, micros)
     return _with_published_rows(report, store.latest())
 
 
-def _publish(store: Store, lines: DataFrame, micros: int) -> None:
-    draft = store.draft()
+def published_records(release: Release) -> DataFrame:
+    """The four source tables as one, with `exported_at`, `source_table` and `record_id`."""
+
+    def records(entity: Entity) -> DataFrame:
+        rows = release.get(entity.name)
+        if rows is None:
+            rows = literal_rows(release.store.spark, [], ddl(entity.source_columns))
+        return rows.selectExpr(f"{entity.key} AS record_id", "*")
+
+    rows = union_labelled("source_table", {entity.name: records(entity) for entity in ENTITIES})
+    exported_at = F.timestamp_micros(F.lit(release.notes.get(PUBLISHED_EXPORT)))
+    others = (name for name in rows.columns if name not in ROW_TIMES)
+    return rows.select(exported_at.alias("exported_at"), *others, *ROW_TIMES)
 
-    def write(entity: Entity) -> None:
-        draft.replace(entity.name, export_rows(lines, entity).select(*entity.source_columns))
 
-    concurrently(store.spark, write, ENTITIES)
+def _publish(parsed: Draft, micros: int) -> None:
+    """Make one export's partition of each parsed table the whole published table."""
+    draft = parsed.store.draft()
+    for entity in ENTITIES:
+        folders = parsed.table(entity.name).folders
+        own = dict.fromkeys(folder for folder, export in folders.items() if export == str(micros))
+        columns = parsed.read_folders(entity.name, ()).select(*entity.source_columns)
+        draft.put(entity.name, StoredTable(schema_of(columns), own, {}))
     draft.notes[PUBLISHED_EXPORT] = micros
     draft.publish()
 
 
 def _with_published_rows(report: DataFrame, release: Release) -> DataFrame:
-    if PUBLISHED_EXPORT not in release.notes:
-        return report.withColumn("published_rows", F.lit(0).cast("bigint"))
-    exported_at = f"timestamp_micros({release.notes[PUBLISHED_EXPORT]}) AS exported_at"
-    tables = {e.name: release.read(e.name).selectExpr(exported_at) for e in ENTITIES}
     keys = ["exported_at", "source_table"]
-    readable = union_labelled("source_table", tables).groupBy(*keys).count()
+    readable = published_records(release).groupBy(*keys).count()
     return report.join(readable, keys, "left").selectExpr(
         *report.columns, "coalesce(count, 0) AS published_rows"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ REFERENCE_CHECKS = [
 
 def check_source_constraints(lines: DataFrame) -> DataFrame:
     """The failures of every key, required field, text length and value range, per export."""
-    return _report_per_export(lines, CONSTRAINT_CHECKS, lines).selectExpr(
+    return _report_per_export(_parsed(lines), CONSTRAINT_CHECKS, lines).selectExpr(
         "exported_at", "model_name AS source_table", "column_name", "check_name", "failures"
     )
 
@@ -75,7 +75,7 @@ def validate_referential_integrity(lines: DataFrame) -> DataFrame:
     checks = [*REFERENCE_CHECKS, *(not_null(c.model, c.column) for c in REFERENCE_CHECKS)]
     parent = F.element_at(literal(_PARENT_TABLES, "map<string, string>"), F.col("column_name"))
     return (
-        _report_per_export(lines, checks, lines)
+        _report_per_export(_parsed(lines), checks, lines)
         .groupBy(
             "exported_at",
             F.col("model_name").alias("child_table"),
@@ -113,13 +113,18 @@ def validate_row_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def assess_exports(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Four rows per export, one per table, with every count that decides on its acceptance."""
+def assess_exports(
+    tables: Mapping[str, DataFrame], lines: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Four rows per export, one per table, with every count that decides on its acceptance.
+
+    `tables` has the well-formed rows among the lines, which are themselves only counted.
+    """
     counts = _row_counts(lines, files, _EXPORTED_TABLE)
     foreign_keys = ", ".join(f"'{check.model}.{check.column}'" for check in REFERENCE_CHECKS)
     on_foreign_key = f"model_name || '.' || column_name IN ({foreign_keys})"
     findings = (
-        _report_per_export(lines, CONSTRAINT_CHECKS + REFERENCE_CHECKS, counts)
+        _report_per_export(tables, CONSTRAINT_CHECKS + REFERENCE_CHECKS, counts)
         .groupBy("exported_at", F.col("model_name").alias("source_table"))
         .agg(
             F.expr("max(model_rows) AS well_formed_rows"),
@@ -137,8 +142,13 @@ def assess_exports(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _report_per_export(lines: DataFrame, checks: Sequence[Check], exports: DataFrame) -> DataFrame:
-    tables = {entity.name: export_rows(lines, entity) for entity in ENTITIES}
+def _parsed(lines: DataFrame) -> dict[str, DataFrame]:
+    return {entity.name: export_rows(lines, entity) for entity in ENTITIES}
+
+
+def _report_per_export(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], exports: DataFrame
+) -> DataFrame:
     return check_report(tables, checks, groups=exports.select("exported_at").distinct())
 
 

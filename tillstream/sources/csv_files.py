@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -10,43 +12,82 @@ from pyspark.sql import functions as F
 
 from tillstream.entities import ENTITIES, ddl
 from tillstream.functions.literals import literal_rows
-from tillstream.operators.sequences import look_back, sum_before, with_slice
-from tillstream.sources.exports import FILE_COLUMNS
+from tillstream.operators.sequences import last_known, look_back, sum_before, with_slice
+from tillstream.operators.unions import union_labelled
+from tillstream.sources.exports import FILE_COLUMNS, LINE_COLUMNS
+from tillstream.storage.files import Files
+from tillstream.storage.scratch import materialize
 
-_TABLE_OF_FILE = rf"^({'|'.join(entity.name for entity in ENTITIES)})\b"
+# No record of a source table comes near this length; only a quote that never closes leads here.
+LONGEST_RECORD = 1 << 24
+
+_TABLES = "|".join(entity.name for entity in ENTITIES)
+_TABLE_OF_NAME = re.compile(rf"(?:source_table=)?({_TABLES})(?:\b.*\.csv)?")
+_FILE = ["source_table", "file_name"]
 
 
 def read_export_folder(spark: SparkSession, folder: str, exported_at: datetime) -> DataFrame:
-    """The numbered lines of a folder's UTF-8 files, called like `orders.csv` or `orders-01.csv`.
+    """The RFC 4180 records of a folder's UTF-8 files, each with the number of its first line.
 
-    A large file is read and numbered in parallel splits. A record must therefore be one line; one
-    with a line break inside quotes counts as malformed, and keeps its export from being loaded.
+    A table's files are called like `orders.csv` or `orders-01.csv`, or lie in a folder `orders` or
+    `source_table=orders`. A large file is read in parallel splits, also if quotes hold line breaks.
     """
-    text = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.col("value").alias("csv_line"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    numbered = look_back(
-        with_slice(text, "split", 1), ["file_name"], ["position"], lines=sum_before(F.lit(1))
-    )
-    return numbered.select(
-        "file_name",
-        F.expr("coalesce(lines, 0) + 1 AS line_no"),
-        F.lit(exported_at).alias("exported_at"),
-        F.regexp_extract("file_name", _TABLE_OF_FILE, 1).alias("source_table"),
-        "csv_line",
-    )
+    files, paths = Files(spark, folder), defaultdict(list)
+    for name in files.children(""):
+        if match := _TABLE_OF_NAME.fullmatch(name):
+            paths[match[1]].append(files.url(name))
+    if not paths:
+        return literal_rows(spark, [], ddl(LINE_COLUMNS))
+
+    def lines(table: str) -> DataFrame:
+        return spark.read.text(paths[table], lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "value AS text",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+        )
+
+    records = _records(union_labelled("source_table", {table: lines(table) for table in paths}))
+    without_return = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    completed = {"csv_line": without_return, "exported_at": F.lit(exported_at)}
+    return records.withColumns(completed).select(*LINE_COLUMNS)
 
 
 def announced_counts(
     spark: SparkSession, expected_rows: Mapping[str, int], exported_at: datetime
 ) -> DataFrame:
-    """The announcement of an export from its expected number of rows per table."""
+    """The announcement of an export from its expected rows per table; none where not given."""
     files = [
         {"file_name": f"{table}.csv", "source_table": table, "declared_rows": rows}
-        for table, rows in expected_rows.items()
+        for table, rows in ({entity.name: 0 for entity in ENTITIES} | dict(expected_rows)).items()
     ]
     announced = literal_rows(spark, files, ddl(FILE_COLUMNS))
     return announced.withColumn("exported_at", F.lit(exported_at))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join lines into records. A line continues one if an odd number of quotes comes before it.
+
+    After a stray quote, the rest of a file would become one record in one task. It is cut off at
+    `LONGEST_RECORD`, where its quote is still open, so it stays one malformed record.
+    """
+    quotes = F.expr("""octet_length(text) - octet_length(replace(text, '"'))""")
+    counted = look_back(
+        with_slice(lines, "split", 1),
+        _FILE,
+        ["position"],
+        lines=sum_before(F.lit(1)),
+        quotes=sum_before(quotes),
+        offset=sum_before(F.length("text") + 1),
+    ).fillna(0, ["lines", "quotes", "offset"])
+    own_start = F.expr("if(quotes % 2 = 0, struct(lines, offset), NULL)")
+    placed = look_back(counted, _FILE, ["position"], start=last_known(own_start))
+    placed = materialize(
+        placed.withColumn("start", F.coalesce(own_start, "start"))
+        .where(f"offset - start.offset < {LONGEST_RECORD}")
+        .withColumn("is_whole", F.expr("quotes % 2 = 0") & (quotes % 2 == 0))
+        .selectExpr(*_FILE, "start.lines + 1 AS line_no", "lines", "text", "is_whole")
+    )
+    joined = r"array_join(sort_array(collect_list(struct(lines, text))).text, '\n') AS text"
+    spanning = placed.where("NOT is_whole").groupBy(*_FILE, "line_no").agg(F.expr(joined))
+    return placed.where("is_whole").select(spanning.columns).unionByName(spanning)

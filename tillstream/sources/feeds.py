@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.entities import HEARTBEAT_TOPIC, Entity, ddl
+from tillstream.entities import Entity, ddl
 from tillstream.functions.literals import literal
 from tillstream.sources.messages import MESSAGE_COLUMNS
+from tillstream.sources.topics import change_topic, heartbeat_topic
 
 Offsets = Mapping[int, int]
 """An offset for each partition of a topic."""
@@ -29,6 +30,9 @@ class Feed(Protocol):
     def heartbeats(self) -> DataFrame:
         """The heartbeat topic."""
 
+    def unthrottled(self) -> Feed:
+        """The same feed without a limit on the size of a batch."""
+
 
 @dataclass(frozen=True)
 class FolderFeed:
@@ -43,12 +47,16 @@ class FolderFeed:
         reader = self.spark.readStream.schema(ddl(MESSAGE_COLUMNS))
         if self.change_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.change_files_per_batch)
-        messages = reader.parquet(self.changes_path).where(F.col("kafka_topic") == entity.topic)
+        on_topic = F.col("kafka_topic") == change_topic(self.spark, entity)
+        messages = reader.parquet(self.changes_path).where(on_topic)
         return messages.where(is_after(after)) if after else messages
 
     def heartbeats(self) -> DataFrame:
         return self.spark.readStream.schema(ddl(MESSAGE_COLUMNS)).parquet(self.heartbeats_path)
 
+    def unthrottled(self) -> FolderFeed:
+        return replace(self, change_files_per_batch=None)
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
@@ -70,16 +78,21 @@ class KafkaFeed:
 
     def heartbeats(self) -> DataFrame:
         # Past heartbeats carry no business data, so a new job doesn't replay them.
-        return self._subscribe({"subscribe": HEARTBEAT_TOPIC, "startingOffsets": "latest"})
+        options = {"subscribe": heartbeat_topic(self.spark), "startingOffsets": "latest"}
+        return self._subscribe(options)
+
+    def unthrottled(self) -> KafkaFeed:
+        return replace(self, changes_per_batch=None)
 
     def change_options(self, entity: Entity, after: Offsets | None = None) -> dict[str, str]:
         """The connector's options for one change topic."""
-        options = {"subscribe": entity.topic, "startingOffsets": "earliest"}
+        topic = change_topic(self.spark, entity)
+        options = {"subscribe": topic, "startingOffsets": "earliest"}
         if after:
             starts = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
             # Negative partitions hold snapshot events, which never were in the broker.
             starts |= {part: offset + 1 for part, offset in after.items() if part >= 0}
-            options["startingOffsets"] = json.dumps({entity.topic: starts})
+            options["startingOffsets"] = json.dumps({topic: starts})
         if self.changes_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.changes_per_batch)
         return options

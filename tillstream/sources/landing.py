@@ -7,20 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.entities import ENTITIES, Entity, ddl
-from tillstream.session import apply_defaults
 from tillstream.sources.exports import FILE_COLUMNS, LINE_COLUMNS
 from tillstream.sources.feeds import FolderFeed
 from tillstream.sources.messages import MESSAGE_COLUMNS
 
 
 class Landing:
-    """The input tables under `data_dir`, each a file or folder called `<table>.parquet`.
-
-    Every job starts here, so this is also where a session from elsewhere gets `apply_defaults`.
-    """
+    """The input tables under `data_dir`, each a file or folder called `<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
     def log(self, entity: Entity) -> DataFrame:
@@ -47,13 +43,14 @@ class Landing:
         """The export files that the sender announced, with their row counts."""
         return self._read("snapshot_files", FILE_COLUMNS)
 
-    def feed(self) -> FolderFeed:
-        """The broker records as streams."""
+    def feed(self, files_per_batch: int | None = None) -> FolderFeed:
+        """The broker records as streams, with an optional throttle on the changes."""
         # A file stream accepts a single file only through a pattern; `{name}` matches just `name`.
         return FolderFeed(
             self.spark,
             f"{self.data_dir}/{{change_messages.parquet}}",
             f"{self.data_dir}/{{heartbeat_messages.parquet}}",
+            files_per_batch,
         )
 
     def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:

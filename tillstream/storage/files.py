@@ -29,6 +29,10 @@ class Files:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

@@ -1,36 +1,28 @@
 """Write, audit, publish: Parquet tables whose readers see a change wholly or not at all.
 
-Overwriting a Parquet folder is not atomic, so every write goes to a new folder. A *release* is a
-small numbered JSON file that names the folders of each table. Publishing creates the next one.
-
-    <store>/_releases/7.json
-    <store>/fct_orders/write=w3f2a.../order_date=2024-03-01/part-....parquet
-
-Published files are never changed or removed, so a running query is not disturbed by a later
-release. `Store.unused_paths` tells an operator what may be reclaimed.
+Overwriting a Parquet folder is not atomic, so every write goes to a new folder, and a small
+numbered file, `_releases/<n>.json`, switches the tables over. Streams that only append never touch
+it; see `tillstream.storage.folders`. Published files are never changed or removed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass
-from threading import Lock
-from typing import Any
-from uuid import uuid4
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from threading import RLock
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.storage.files import Files
+from tillstream.storage.folders import batch_folder, partition_folders, write_folder
 from tillstream.storage.layout import PLAIN, Layout, Partition
 from tillstream.storage.scratch import scratch_folder
 
-_RELEASES = "_releases"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PUBLISH_ATTEMPTS = 10
-_PUBLISHING = Lock()
+RELEASES = "_releases"
+_PUBLISHING = RLock()
 
 
 class MissingTable(KeyError):
@@ -41,30 +33,23 @@ class PublishConflict(RuntimeError):
     """Another writer changed what a draft was based on."""
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table's schema and folders. `rewrites` counts the changes other than appends."""
+class StoredTable(NamedTuple):
+    """`streams` has, for each stream that appends, its first batch that `folders` doesn't cover."""
 
     schema: dict[str, Any]
     folders: dict[str, Partition]
-    rewrites: int = 0
-
-    def without(self, partitions: Collection[Partition]) -> StoredTable:
-        kept = {folder: part for folder, part in self.folders.items() if part not in partitions}
-        return StoredTable(self.schema, kept, self.rewrites + 1)
-
+    streams: dict[str, int]
 
-_NO_TABLE = StoredTable({}, {})
 
-
-@dataclass
 class Release(Mapping[str, DataFrame]):
-    """One consistent state of a store's tables. `notes` are small values published with them."""
+    """One state of a store's tables. `notes` are small values published with them."""
 
-    store: Store
-    number: int
-    tables: dict[str, StoredTable]
-    notes: dict[str, Any]
+    def __init__(self, store: Store, number: int):
+        content = json.loads(store.files.read_text(f"{RELEASES}/{number}.json") if number else "{}")
+        entries = content.get("tables", {})
+        self.store, self.number, self.notes = store, number, content.get("notes", {})
+        self.tables = {name: StoredTable(*entry) for name, entry in entries.items()}
+        self._as_read = dict(self.tables), dict(self.notes)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -78,45 +63,58 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def table(self, name: str) -> StoredTable:
+        """A table's entry, with the batches that streams have committed since."""
+        if name not in self:
+            raise MissingTable(f"No table {name} has been published in {self.store.path}")
+        schema, folders, streams = map(dict, self.tables[name])
+        for stream in streams:
+            while self.store.files.exists(folder := batch_folder(name, stream, streams[stream])):
+                folders |= partition_folders(self.store.files, folder)
+                streams[stream] += 1
+        return StoredTable(schema, folders, streams)
+
     def partitions(self, name: str) -> set[Partition]:
         """The partitions of a table that hold rows."""
-        return set(self.tables.get(name, _NO_TABLE).folders.values())
+        return set(self.table(name).folders.values()) if name in self else set()
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
-        if name not in self:
-            raise MissingTable(f"No table {name} has been published in {self.store.path}")
+        return self.read_folders(name, _folders_of(self.table(name), partitions))
+
+    def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
         spark, files = self.store.spark, self.store.files
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        paths = [
-            files.url(folder)
-            for folder, partition in table.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            # A limit of 0 tells the optimizer to drop every join and union with this table.
-            nulls = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
-            return nulls.select("row.*").limit(0)
-        reader = spark.read.schema(schema).option("basePath", files.url(name))
-        return reader.parquet(*paths).select(schema.names)
-
-    def create_views(self) -> None:
-        """Make every table available to the session's SQL under its name."""
-        for name, table in self.items():
-            table.createOrReplaceTempView(name)
+        schema = StructType.fromJson(self.tables[name].schema)
+        if paths := [files.url(folder) for folder in folders]:
+            reader = spark.read.schema(schema).option("basePath", files.url(name))
+            return reader.parquet(*paths).select(schema.names)
+        # A limit of 0 tells the optimizer to drop every join and union with this table.
+        return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Draft(Release):
     """Changes on top of a release. Only the draft can read them until it is published."""
 
-    def __init__(self, base: Release):
-        super().__init__(base.store, base.number, dict(base.tables), dict(base.notes))
-        self._base = base
+    def __init__(self, store: Store, number: int):
+        super().__init__(store, number)
+        self._seen: dict[str, StoredTable] = {}
+
+    def table(self, name: str) -> StoredTable:
+        """A draft keeps its first view of a table, so that it replaces only what it has read."""
+        if name not in self._seen:
+            self._seen[name] = super().table(name)
+        return self._seen[name]
+
+    def put(self, name: str, table: StoredTable) -> None:
+        self.tables[name] = self._seen[name] = table
 
     def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Add rows to a table, creating it if need be."""
-        self._write(name, rows, layout, self.tables.get(name, _NO_TABLE))
+        files = self.store.files
+        folder = write_folder(files, name, rows, layout)
+        written = partition_folders(files, folder) if layout.partition_by else {folder: None}
+        _, folders, streams = self.table(name) if name in self else ({}, {}, {})
+        self.put(name, StoredTable(schema_of(rows, layout), folders | written, streams))
 
     def replace(
         self,
@@ -126,84 +124,54 @@ class Draft(Release):
         partitions: Collection[Partition] | None = None,
     ) -> None:
         """Put the rows in place of a table, or in place of the given partitions only."""
-        replaced = self.partitions(name) if partitions is None else partitions
-        self._write(name, rows, layout, self.tables.get(name, _NO_TABLE).without(replaced))
+        replaced = _folders_of(self.table(name), partitions) if name in self else []
+        self.append(name, rows, layout)
+        self.drop_folders(name, replaced)
 
     def drop_partitions(self, name: str, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of a table without reading or writing any row."""
-        self.tables[name] = self.tables[name].without(partitions)
+        self.drop_folders(name, _folders_of(self.table(name), partitions))
 
-    def publish(self) -> None:
-        """Make all the changes visible at once.
+    def drop_folders(self, name: str, folders: Iterable[str]) -> None:
+        table, dropped = self.table(name), set(folders)
+        kept = {folder: part for folder, part in table.folders.items() if folder not in dropped}
+        self.put(name, table._replace(folders=kept))
 
-        Rows that others appended in the meantime are kept, so a log can be compacted while a
-        stream writes to it. Two rewrites of one table, or two changes of one note, conflict.
-        """
+    def publish(self) -> None:
+        """Make all the changes visible at once, unless another writer changed the same entries."""
         with _PUBLISHING:
-            for _ in range(_PUBLISH_ATTEMPTS):
-                if self.store.add_release(self._applied_to(self.store.latest())):
-                    return
-        raise PublishConflict(f"Could not add a release to {self.store.path}")
-
-    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: StoredTable) -> None:
-        folder = f"{name}/write=w{uuid4().hex}"
-        arranged = layout.arrange(rows)
-        arranged.write.parquet(self.store.files.url(folder), partitionBy=layout.partition_by)
-        written = self.store.partition_folders(folder) if layout.partition_by else {folder: None}
-        self.tables[name] = StoredTable(_schema_of(arranged), kept.folders | written, kept.rewrites)
-
-    def _applied_to(self, latest: Release) -> Release:
-        tables, notes = dict(latest.tables), dict(latest.notes)
-        for name, ours in self.tables.items():
-            base = self._base.tables.get(name, _NO_TABLE)
-            if ours != base:
-                tables[name] = _merged(name, base, ours, tables.get(name, _NO_TABLE))
-        for name, value in self.notes.items():
-            if value != self._base.notes.get(name):
-                if notes.get(name) != self._base.notes.get(name):
-                    raise PublishConflict(f"Another writer changed the note {name}")
-                notes[name] = value
-        return Release(self.store, latest.number + 1, tables, notes)
-
-
-def _merged(name: str, base: StoredTable, ours: StoredTable, theirs: StoredTable) -> StoredTable:
-    if min(ours.rewrites, theirs.rewrites) > base.rewrites:
-        raise PublishConflict(f"Another writer rewrote the table {name}")
-    removed = base.folders.keys() - (ours.folders.keys() & theirs.folders.keys())
-    both = theirs.folders | ours.folders
-    folders = {folder: partition for folder, partition in both.items() if folder not in removed}
-    return StoredTable(ours.schema, folders, max(ours.rewrites, theirs.rewrites))
+            latest = self.store.latest()
+            content = {"tables": latest.tables, "notes": latest.notes}
+            versions = zip(self._as_read, (self.tables, self.notes), content.values())
+            for base, ours, theirs in versions:
+                changes = {name: value for name, value in ours.items() if value != base.get(name)}
+                if clashes := [name for name in changes if theirs.get(name) != base.get(name)]:
+                    raise PublishConflict(f"Another writer changed {', '.join(clashes)}")
+                theirs |= changes
+            next_file = f"{RELEASES}/{latest.number + 1}.json"
+            if not self.store.files.create_text(next_file, json.dumps(content)):
+                raise PublishConflict(f"Another writer published in {self.store.path} first")
 
 
 class Store:
     """A folder of tables that change together. Without a path it is a scratch folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.files = Files(spark, path or scratch_folder(spark))
-        self._seen_number = 0
-
-    @property
-    def path(self) -> str:
-        return self.files.root
+        self.spark, self.files = spark, Files(spark, path or scratch_folder(spark))
+        self.path, self._seen_number = self.files.root, 0
 
     def latest(self) -> Release:
         """The current state; an empty one if nothing was published yet."""
-        number = self._latest_number()
-        if number == 0:
-            return Release(self, 0, {}, {})
-        content = json.loads(self.files.read_text(_release_file(number)))
-        tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
-        return Release(self, number, tables, content["notes"])
+        return Release(self, self._latest_number())
+
+    def draft(self) -> Draft:
+        """Begin a set of changes."""
+        return Draft(self, self._latest_number())
 
     def read(self, name: str) -> DataFrame:
         """A table as last published."""
         return self.latest().read(name)
 
-    def draft(self) -> Draft:
-        """Begin a set of changes."""
-        return Draft(self.latest())
-
     def save(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace one table, publish it and read it back."""
         draft = self.draft()
@@ -211,60 +179,34 @@ class Store:
         draft.publish()
         return draft.read(name)
 
-    def declare(self, name: str, like: DataFrame, layout: Layout = PLAIN) -> None:
-        """Create a table, if it is missing, with the columns of a batch or stream and no rows."""
-        draft = self.draft()
-        if name not in draft:
-            draft.tables[name] = StoredTable(_schema_of(layout.with_partition(like)), {})
-            draft.publish()
-
-    def add_release(self, release: Release) -> bool:
-        """Record a release. False if another writer took its number first."""
-        tables = {name: asdict(table) for name, table in release.tables.items()}
-        content = json.dumps({"tables": tables, "notes": release.notes})
-        return self.files.create_text(_release_file(release.number), content)
-
-    def partition_folders(self, folder: str) -> dict[str, Partition]:
-        """The partition folders that one write made, each with its partition."""
-        values = {child: child.partition("=")[2] for child in self.files.children(folder)}
-        return {
-            f"{folder}/{child}": None if value == _NULL_PARTITION else value
-            for child, value in values.items()
-            if value
-        }
-
-    def unused_paths(self) -> list[str]:
-        """Earlier releases, and the data folders that the latest release doesn't name.
-
-        They may be removed, in this order, once no job that started before that release and no
-        draft is still at work.
-        """
-        latest = self.latest()
-        unused = [_release_file(n) for n in self._release_numbers() if n < latest.number]
-        for name, table in latest.tables.items():
-            for write in self.files.children(name):
-                folders = self.partition_folders(f"{name}/{write}") or [f"{name}/{write}"]
-                unused += [folder for folder in folders if folder not in table.folders]
-        return [self.files.url(name) for name in unused]
-
-    def _release_numbers(self) -> list[int]:
-        names = self.files.children(_RELEASES)
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def declare(
+        self, name: str, like: DataFrame, layout: Layout = PLAIN, stream: str | None = None
+    ) -> None:
+        """Create a missing table with the columns of `like`, and let a stream append to it."""
+        with _PUBLISHING:
+            draft = self.draft()
+            table = draft.tables.get(name) or StoredTable(schema_of(like, layout), {}, {})
+            if stream:
+                table = table._replace(streams={stream: 0} | table.streams)
+            if table != draft.tables.get(name):
+                draft.put(name, table)
+                draft.publish()
 
     def _latest_number(self) -> int:
         """Releases count up without gaps, so a stream needn't list them all for every batch."""
         number = self._seen_number
-        if not self.files.exists(_release_file(number)):
-            number = max(self._release_numbers(), default=0)
-        while self.files.exists(_release_file(number + 1)):
+        if not self.files.exists(f"{RELEASES}/{number}.json"):
+            stems = (name.removesuffix(".json") for name in self.files.children(RELEASES))
+            number = max(map(int, filter(str.isdigit, stems)), default=0)
+        while self.files.exists(f"{RELEASES}/{number + 1}.json"):
             number += 1
         self._seen_number = number
         return number
 
 
-def _schema_of(rows: DataFrame) -> dict[str, Any]:
-    return rows.schema.toNullable().jsonValue()
+def schema_of(rows: DataFrame, layout: Layout = PLAIN) -> dict[str, Any]:
+    return layout.with_partition(rows).schema.toNullable().jsonValue()
 
 
-def _release_file(number: int) -> str:
-    return f"{_RELEASES}/{number}.json"
+def _folders_of(table: StoredTable, wanted: Collection[Partition] | None) -> list[str]:
+    return [name for name, part in table.folders.items() if wanted is None or part in wanted]

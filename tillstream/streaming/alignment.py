@@ -1,10 +1,10 @@
-"""Live order metrics from a throttled order stream.
+"""Live order metrics from a feed that may be throttled.
 
-With one watermark over both inputs, current heartbeats would close the windows that an order
-backlog is still filling. With one watermark per input, a silent input would keep every window
-open, since Spark has no idle timeout. So a first query acts as a gate. It passes orders at once
-and holds back heartbeats that are ahead of them, until the orders have been silent for a minute.
-A second query computes the windows from what the gate lets through.
+With one watermark over all inputs, current heartbeats or one fast partition would close the windows
+that a backlog is still filling. With one watermark per input, a silent input would keep every
+window open, since Spark has no idle timeout. So behind a throttle, a first query acts as a gate. It
+holds back whatever is ahead of the slowest partition that still delivers orders, until the orders
+have been silent for a minute. A second query computes the windows from what the gate lets through.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.feeds import Feed
 from tillstream.storage.store import Draft, Store
-from tillstream.streaming.order_metrics import feed_events, write_window_metrics
-from tillstream.streaming.sinks import cached, publish_batches
+from tillstream.streaming.order_metrics import ORDER_METRICS, feed_events, write_window_metrics
+from tillstream.streaming.sinks import await_all, cached, publish_batches
 
 IDLE_TIMEOUT = timedelta(minutes=1)
 
-_HELD = "held_heartbeats"
+_HELD = "held_events"
 _PASSED = "aligned_events"
 _PROGRESS = "alignment"
+_RELEASED = "released_events"
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Progress:
     """How far the inputs have come, in epoch milliseconds. Heartbeats serve as the clock.
 
     Attributes:
-        orders: The newest order event.
+        orders: The time that all delivering order partitions have reached.
         clock: The newest heartbeat.
         active_at: The clock when a batch last held an order, or when it was first read.
         batches: The number of batches seen.
@@ -46,28 +47,49 @@ class Progress:
     active_at: int = 0
     batches: int = 0
 
-    def advanced(self, newest_order: int | None, newest_heartbeat: int | None) -> Progress:
-        """The progress after a batch with these newest events."""
+    def advanced(self, slowest_orders: int | None, newest_heartbeat: int | None) -> Progress:
+        """The progress after a batch that reached these times."""
         clock = max(self.clock, newest_heartbeat or 0)
-        if newest_order is None:
+        if slowest_orders is None:
             return Progress(self.orders, clock, self.active_at or clock, self.batches + 1)
-        return Progress(max(self.orders, newest_order), clock, clock, self.batches + 1)
+        return Progress(max(self.orders, slowest_orders), clock, clock, self.batches + 1)
 
     def frontier(self, idle_timeout: timedelta) -> int:
-        """The time up to which heartbeats may pass."""
+        """The time up to which events may pass."""
         silence = timedelta(milliseconds=self.clock - self.active_at)
         return max(self.orders, self.clock) if silence >= idle_timeout else self.orders
 
 
+def start_order_metrics(
+    feed: Feed, store: Store, strict: bool = False, every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Start the queries of the live metrics. The feed's throttle doesn't change the windows.
+
+    A checkpoint ties a store to its first route. One that began behind the gate stays there, and
+    one that began without it goes on reading the orders at full rate.
+    """
+    is_new = not store.files.exists(ORDER_METRICS)
+    if not (_HELD in store.latest() or is_new and feed != feed.unthrottled()):
+        return [write_window_metrics(feed_events(feed.unthrottled(), strict), store, every)]
+    gate = start_gate(feed, store, strict, every)
+    if every is None:
+        await_all(gate)
+        _release_held(store)
+    return [gate, start_aligned_metrics(store, every)]
+
+
 def start_gate(
     feed: Feed,
     store: Store,
-    idle_timeout: timedelta = IDLE_TIMEOUT,
+    strict: bool = False,
     every: timedelta | None = None,
+    idle_timeout: timedelta = IDLE_TIMEOUT,
 ) -> StreamingQuery:
-    """Start the query that keeps heartbeats from running ahead of the orders."""
-    events = feed_events(feed)
+    """Start the query that keeps any input from running ahead of the orders."""
+    events = feed_events(feed, strict)
     store.declare(_HELD, events)
+    store.files.make_folder(_PASSED)
+    _hand_over_released(store)
     return publish_batches(events, store, _PASSED, partial(_pass_on, idle_timeout), every)
 
 
@@ -79,11 +101,11 @@ def start_aligned_metrics(store: Store, every: timedelta | None = None) -> Strea
 
 def _pass_on(idle_timeout: timedelta, draft: Draft, batch: DataFrame) -> None:
     with cached(batch):
-        newest = batch.selectExpr(
-            "unix_millis(max(source_event_at) FILTER (WHERE NOT is_heartbeat))",
-            "unix_millis(max(source_event_at) FILTER (WHERE is_heartbeat))",
-        ).first()
-        progress = Progress(**draft.notes.get(_PROGRESS, {})).advanced(*newest)
+        inputs = batch.groupBy("is_heartbeat", "kafka_partition")
+        reached = inputs.agg(F.expr("unix_millis(max(source_event_at)) AS newest")).selectExpr(
+            "min(newest) FILTER (WHERE NOT is_heartbeat)", "max(newest) FILTER (WHERE is_heartbeat)"
+        )
+        progress = Progress(**draft.notes.get(_PROGRESS, {})).advanced(*reached.first())
         may_pass = F.unix_millis("source_event_at") <= progress.frontier(idle_timeout)
         waiting = batch.unionByName(draft.read(_HELD))
         draft.replace(_HELD, waiting.where(~may_pass))
@@ -92,5 +114,18 @@ def _pass_on(idle_timeout: timedelta, draft: Draft, batch: DataFrame) -> None:
         # A replayed batch gets the same number, so it finds its folder taken.
         files, written = draft.store.files, f"_{_PASSED}/{uuid4().hex}"
         waiting.where(may_pass).write.parquet(files.url(written))
-        files.make_folder(_PASSED)
         files.move(written, f"{_PASSED}/{progress.batches}")
+
+
+def _release_held(store: Store) -> None:
+    """At the end of a backlog nothing is left to wait for. The note lets a restart finish this."""
+    draft = store.draft()
+    draft.notes[_RELEASED] = list(draft.table(_HELD).folders)
+    draft.drop_folders(_HELD, draft.notes[_RELEASED])
+    draft.publish()
+    _hand_over_released(store)
+
+
+def _hand_over_released(store: Store) -> None:
+    for folder in filter(store.files.exists, store.latest().notes.get(_RELEASED, ())):
+        store.files.move(folder, f"{_PASSED}/{folder.rpartition('=')[2]}")

@@ -12,17 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.entities import ENTITIES, Entity
 from tillstream.operators.unions import union_all
-from tillstream.plans.bronze import log_layout
+from tillstream.plans.bronze import log_table
 from tillstream.session import concurrently
 from tillstream.sources.feeds import Feed, Offsets
 from tillstream.sources.messages import dead_letters, log_rows, parse_envelope
+from tillstream.sources.topics import change_topic
+from tillstream.storage.appended import AppendedTable
 from tillstream.storage.layout import by_day
-from tillstream.storage.store import Draft, Release, Store
-from tillstream.streaming.order_metrics import start_order_metrics
-from tillstream.streaming.sinks import cached, publish_batches
+from tillstream.storage.store import Release, Store
+from tillstream.streaming.alignment import start_order_metrics
+from tillstream.streaming.sinks import append_batches
 
-DEAD_LETTERS = "dead_letters"
-DEAD_LETTER_LAYOUT = by_day("arrival_day", "kafka_timestamp").in_place
+DEAD_LETTERS = AppendedTable("dead_letters", by_day("arrival_day", "kafka_timestamp"))
 
 
 def start_bronze_ingest(
@@ -30,21 +31,13 @@ def start_bronze_ingest(
 ) -> StreamingQuery:
     """Append one topic's readable messages to its log and the others to the dead letters.
 
-    A batch is decoded once, isn't shuffled, and reaches both tables in one step. Missing tables
+    A batch is decoded once, isn't shuffled, and reaches each table exactly once. Missing tables
     are created; an existing log is continued after the offsets that it holds. With `strict`, a
     malformed message fails the query instead.
     """
-    layout = log_layout(entity).in_place
     parsed = parse_envelope(feed.changes(entity, starting_offsets(store, entity)), entity, strict)
-    store.declare(entity.log_name, log_rows(parsed, entity), layout)
-    store.declare(DEAD_LETTERS, dead_letters(parsed), DEAD_LETTER_LAYOUT)
-
-    def land(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            draft.append(entity.log_name, log_rows(batch, entity), layout)
-            draft.append(DEAD_LETTERS, dead_letters(batch), DEAD_LETTER_LAYOUT)
-
-    return publish_batches(parsed, store, entity.log_name, land, every)
+    outputs = {log_table(entity): partial(log_rows, entity=entity), DEAD_LETTERS: dead_letters}
+    return append_batches(parsed, store, entity.log_name, outputs, every)
 
 
 def start_bronze_logs(
@@ -60,7 +53,7 @@ def start_realtime_outputs(
 ) -> list[StreamingQuery]:
     """Start all five outputs: the five-minute order metrics and the four Bronze logs."""
     metrics = start_order_metrics(feed, store, strict, every)
-    return [metrics, *start_bronze_logs(feed, store, strict, every)]
+    return [*metrics, *start_bronze_logs(feed, store, strict, every)]
 
 
 def start_dead_letter_routing(
@@ -68,17 +61,13 @@ def start_dead_letter_routing(
 ) -> StreamingQuery:
     """Collect the unreadable messages of all four topics, in a store that no ingest writes to."""
     unreadable = union_all(dead_letters(parse_envelope(feed.changes(e), e)) for e in ENTITIES)
-    store.declare(DEAD_LETTERS, unreadable, DEAD_LETTER_LAYOUT)
-
-    def set_aside(draft: Draft, batch: DataFrame) -> None:
-        draft.append(DEAD_LETTERS, batch, DEAD_LETTER_LAYOUT)
-
-    return publish_batches(unreadable, store, DEAD_LETTERS, set_aside, every)
+    outputs = {DEAD_LETTERS: lambda batch: batch}
+    return append_batches(unreadable, store, DEAD_LETTERS.name, outputs, every)
 
 
 def read_dead_letters(release: Release) -> DataFrame:
     """The messages that were set aside, each with its `reason`."""
-    return release.read(DEAD_LETTERS).drop(DEAD_LETTER_LAYOUT.partition_by)
+    return DEAD_LETTERS.read(release).drop(DEAD_LETTERS.layout.partition_by)
 
 
 def landed_offsets(release: Release, entity: Entity) -> Offsets:
@@ -86,8 +75,9 @@ def landed_offsets(release: Release, entity: Entity) -> Offsets:
     landed = []
     if release.partitions(entity.log_name):
         landed.append(release.read(entity.log_name))
-    if release.partitions(DEAD_LETTERS):
-        landed.append(release.read(DEAD_LETTERS).where(F.col("kafka_topic") == entity.topic))
+    if release.partitions(DEAD_LETTERS.name):
+        on_topic = F.col("kafka_topic") == change_topic(release.store.spark, entity)
+        landed.append(DEAD_LETTERS.read(release).where(on_topic))
     if not landed:
         return {}
     places = union_all(rows.select("kafka_partition", "kafka_offset") for rows in landed)

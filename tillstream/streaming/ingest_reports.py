@@ -11,6 +11,7 @@ from tillstream.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUC
 from tillstream.functions.times import utc_date
 from tillstream.operators.unions import union_labelled
 from tillstream.sources.feeds import Offsets, is_after
+from tillstream.sources.topics import change_topic
 from tillstream.storage.store import Release, Store
 from tillstream.streaming.ingest import read_dead_letters
 from tillstream.streaming.order_metrics import ORDER_METRICS, read_order_metrics
@@ -59,7 +60,7 @@ def resume_report(
     set_aside = read_dead_letters(release)
 
     def places(entity: Entity) -> DataFrame:
-        on_topic = F.col("kafka_topic") == entity.topic
+        on_topic = F.col("kafka_topic") == change_topic(messages.sparkSession, entity)
         found_in = {
             "log": release.read(entity.log_name),
             "topic": messages.where(on_topic),

@@ -16,15 +16,16 @@ from tillstream.maintenance.merge import read_current, seed_state
 from tillstream.plans.bronze import import_logs, read_bronze
 from tillstream.plans.models import Tables
 from tillstream.sources.landing import Landing
+from tillstream.sources.topics import change_topic
 from tillstream.storage.scratch import materialize
 from tillstream.storage.store import Store
 from tillstream.streaming import ingest, order_metrics
-from tillstream.streaming.alignment import start_aligned_metrics, start_gate
+from tillstream.streaming.alignment import start_order_metrics
 from tillstream.streaming.category_revenue import read_category_revenue, start_category_revenue
 from tillstream.streaming.ingest_reports import resume_report, sink_totals
 from tillstream.streaming.order_lines import read_order_lines, start_order_lines
 from tillstream.streaming.redeliveries import read_changes, start_redelivery_filter
-from tillstream.streaming.replay import catch_up, daily_deliveries
+from tillstream.streaming.replay import Deliveries
 from tillstream.streaming.sinks import await_all
 from tillstream.streaming.stalled_orders import read_alerts, start_stalled_order_alerts
 from tillstream.streaming.status_history import read_history, seed_history, start_status_history
@@ -93,7 +94,7 @@ def order_metrics_5m_stream(
 ) -> DataFrame:
     """Stream new orders, revenue and distinct customers per five minutes, for closed windows."""
     feed, store = Landing(spark, data_dir).feed(), Store(spark, out)
-    await_all(order_metrics.start_order_metrics(feed, store))
+    await_all(*start_order_metrics(feed, store))
     return order_metrics.read_order_metrics(store)
 
 
@@ -108,28 +109,23 @@ def order_metrics_5m_restart(
     Open windows carry over to the next run, and events for closed windows are dropped.
     """
     landing, store = Landing(spark, data_dir), Store(spark, out)
-    replay = daily_deliveries(_order_messages(landing), landing.heartbeats(), delivery_time)
-    for _ in replay:
-        await_all(order_metrics.start_order_metrics(replay.feed, store))
+    orders = landing.messages().where(F.col("kafka_topic") == change_topic(spark, ORDERS))
+    deliveries = Deliveries(store)
+    for _ in deliveries.daily(orders, landing.heartbeats(), delivery_time):
+        await_all(*start_order_metrics(deliveries.feed, store))
     return order_metrics.read_order_metrics(store)
 
 
 def order_metrics_idle_sources(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    backlog_per_batch: timedelta = timedelta(days=1),
+    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """Catch up on the order backlog a part at a time, without heartbeats closing its windows.
+    """Catch up on a throttled order backlog, without heartbeats closing its windows.
 
-    All heartbeats up to the last order message are there from the start. The later ones follow
-    when the orders have run dry, and close the remaining windows once a minute has passed.
+    The heartbeats are read at full rate and wait at the gate. They close the remaining windows
+    once the orders have run dry.
     """
-    landing, store = Landing(spark, data_dir), Store(spark, out)
-    replay = catch_up(_order_messages(landing), landing.heartbeats(), backlog_per_batch)
-    for _ in replay:
-        await_all(start_gate(replay.feed, store))
-        await_all(start_aligned_metrics(store))
+    feed, store = Landing(spark, data_dir).feed(files_per_batch), Store(spark, out)
+    await_all(*start_order_metrics(feed, store))
     return order_metrics.read_order_metrics(store)
 
 
@@ -175,7 +171,7 @@ def new_order_lines_stream(spark: SparkSession, data_dir: str, out: str | None =
     """Match new items with their new orders across the two topics."""
     feed, store = Landing(spark, data_dir).feed(), Store(spark, out)
     await_all(start_order_lines(feed, store))
-    return read_order_lines(store)
+    return read_order_lines(store.latest())
 
 
 def category_revenue_5m_stream(
@@ -202,7 +198,3 @@ def _ingest(
     feed, store = Landing(spark, data_dir).feed(), Store(spark, out)
     await_all(ingest.start_bronze_ingest(feed, store, entity, strict))
     return read_bronze(store.latest(), entity)
-
-
-def _order_messages(landing: Landing) -> DataFrame:
-    return landing.messages().where(F.col("kafka_topic") == ORDERS.topic)

@@ -1,81 +1,84 @@
-"""Order lines in real time: new items joined to their new orders across two streams."""
+"""Order lines in real time: new items joined to their new orders across two streams.
+
+A partner can arrive any time later, so no watermark could release the state of a streaming join.
+The inserts wait in two tables instead, ordered by commit time. Partners were committed within a
+minute of each other, so a batch reads only the minutes around its own commits, however late it is.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.entities import ORDER_ITEMS, ORDERS
-from tillstream.functions.times import interval
+from tillstream.operators.unions import union_all
+from tillstream.session import concurrently
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events
-from tillstream.storage.store import Store
-from tillstream.streaming.sinks import append_files, read_files
-
-ORDER_LINES = "new_order_lines"
-COMMIT_TOLERANCE = timedelta(minutes=1)
-ALLOWED_LATENESS = timedelta(days=7)
-SALTS = 8
-
-_COLUMNS = {
-    "item_event_id": "string",
-    "order_event_id": "string",
-    "order_id": "bigint",
-    "customer_id": "bigint",
-    "ordered_at": "timestamp",
-    "order_item_id": "bigint",
-    "product_id": "bigint",
-    "quantity": "int",
-    "line_amount": "decimal(14,2)",
-}
-
-
-def new_order_lines(
-    orders: DataFrame, items: DataFrame, lateness: timedelta = ALLOWED_LATENESS, salts: int = SALTS
-) -> DataFrame:
-    """Each inserted item with each insert of its order that was committed within a minute of it.
-
-    Either may arrive first, and waits for `lateness` of event time. A streaming join cannot split
-    a hot key by itself, so an order's items are spread over `salts` keys and the order is sent to
-    each of them.
+from tillstream.storage.appended import AppendedTable
+from tillstream.storage.store import Draft, Release, Store
+from tillstream.streaming.commit_times import BY_COMMIT, COMMITTED_MS, committed_near
+from tillstream.streaming.sinks import cached, publish_batches
+
+COMMIT_TOLERANCE_MS = 60_000
+
+NEW_ORDERS = AppendedTable("new_orders", BY_COMMIT)
+NEW_ITEMS = AppendedTable("new_order_items", BY_COMMIT)
+ORDER_LINES = AppendedTable("new_order_lines", BY_COMMIT)
+
+_ORDER_COLUMNS = ("order_event_id", "order_id", "customer_id", "ordered_at")
+_LINE_COLUMNS = ("order_item_id", "product_id", "quantity", "line_amount")
+
+
+def new_order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item with each insert of its order that was committed within a minute of it.
+
+    Those two minutes touch two slots of time. With the slot in the key, an order that is inserted
+    again and again meets only the items of its own time.
     """
-    new_orders = orders.where("operation = 'c'").selectExpr(
-        "cdc_event_id AS order_event_id",
-        "order_id",
-        "customer_id",
-        "source_event_at AS ordered_at",
-        f"explode(sequence(0, {salts - 1})) AS order_salt",
-    )
-    new_items = items.where("operation = 'c' AND order_id IS NOT NULL").selectExpr(
-        "cdc_event_id AS item_event_id",
-        "order_id AS item_order_id",
-        "source_event_at AS added_at",
-        "order_item_id",
-        "product_id",
-        "quantity",
-        "line_amount",
-        f"pmod(hash(cdc_event_id), {salts}) AS item_salt",
-    )
-    tolerance = f"INTERVAL {interval(COMMIT_TOLERANCE)}"
-    belongs = f"""
-        item_order_id = order_id AND item_salt = order_salt
-        AND added_at >= ordered_at - {tolerance} AND added_at <= ordered_at + {tolerance}"""
+    width = 2 * COMMIT_TOLERANCE_MS
+    first = f"floor(({COMMITTED_MS} - {COMMIT_TOLERANCE_MS}) / {width})"
+    orders = orders.selectExpr("*", f"explode(array({first}, {first} + 1)) AS slot")
+    items = items.withColumnRenamed(COMMITTED_MS, "added_ms")
     return (
-        new_items.withWatermark("added_at", interval(lateness))
-        .join(new_orders.withWatermark("ordered_at", interval(lateness)), F.expr(belongs))
-        .select(*_COLUMNS)
+        items.selectExpr("*", f"floor(added_ms / {width}) AS slot")
+        .join(orders, ["order_id", "slot"])
+        .where(f"abs(added_ms - {COMMITTED_MS}) <= {COMMIT_TOLERANCE_MS}")
+        .select("item_event_id", *_ORDER_COLUMNS, *_LINE_COLUMNS, COMMITTED_MS)
     )
 
 
 def start_order_lines(feed: Feed, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Append each matched pair once."""
-    orders, items = (typed_events(feed.changes(e), e) for e in (ORDERS, ORDER_ITEMS))
-    return append_files(new_order_lines(orders, items), store, ORDER_LINES, every=every)
+    """Append each matched pair once. Either side may arrive first, by any length of time."""
+    committed = f"source_ts_ms AS {COMMITTED_MS}"
+    orders, items = (
+        typed_events(feed.changes(entity), entity).where("operation = 'c' AND order_id IS NOT NULL")
+        for entity in (ORDERS, ORDER_ITEMS)
+    )
+    renamed = {"cdc_event_id": "order_event_id", "source_event_at": "ordered_at"}
+    orders = orders.withColumnsRenamed(renamed).selectExpr(*_ORDER_COLUMNS, committed)
+    items = items.selectExpr("cdc_event_id AS item_event_id", "order_id", *_LINE_COLUMNS, committed)
+    store.declare(NEW_ORDERS.name, orders, BY_COMMIT)
+    store.declare(NEW_ITEMS.name, items, BY_COMMIT)
+    store.declare(ORDER_LINES.name, new_order_lines(orders, items), BY_COMMIT)
+
+    def match(draft: Draft, batch: DataFrame) -> None:
+        with cached(batch):
+            new_orders = batch.where("order_event_id IS NOT NULL").select(orders.columns)
+            new_items = batch.where("item_event_id IS NOT NULL").select(items.columns)
+            waiting = committed_near(draft, batch, COMMIT_TOLERANCE_MS)
+            pairs = [
+                new_order_lines(waiting(NEW_ORDERS).unionByName(new_orders), new_items),
+                new_order_lines(new_orders, waiting(NEW_ITEMS)),
+            ]
+            rows = {ORDER_LINES: union_all(pairs), NEW_ORDERS: new_orders, NEW_ITEMS: new_items}
+            concurrently(store.spark, lambda table: table.append(draft, rows[table]), rows)
+
+    return publish_batches(union_all([orders, items]), store, ORDER_LINES.name, match, every)
 
 
-def read_order_lines(store: Store) -> DataFrame:
+def read_order_lines(release: Release) -> DataFrame:
     """The pairs matched so far."""
-    return read_files(store, ORDER_LINES, _COLUMNS)
+    return ORDER_LINES.read(release).drop(COMMITTED_MS, BY_COMMIT.partition_by)

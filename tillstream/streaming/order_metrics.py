@@ -34,7 +34,7 @@ _COLUMNS = {
     "watermark_advanced_at": "timestamp",
     "metric_generated_at": "timestamp",
 }
-_ORDER_COLUMNS = ("source_event_at", "operation", "customer_id", "total_amount")
+_ORDER_COLUMNS = ("source_event_at", "operation", "customer_id", "total_amount", "kafka_partition")
 
 
 def order_metric_events(orders: DataFrame, heartbeats: DataFrame | None = None) -> DataFrame:
@@ -98,13 +98,6 @@ def write_window_metrics(
     return append_files(order_metrics_5m(timed), store, ORDER_METRICS, WINDOW_LAYOUT, every)
 
 
-def start_order_metrics(
-    feed: Feed, store: Store, strict: bool = False, every: timedelta | None = None
-) -> StreamingQuery:
-    """Compute the live metrics from a feed that isn't throttled."""
-    return write_window_metrics(feed_events(feed, strict), store, every)
-
-
 def read_order_metrics(store: Store) -> DataFrame:
     """The closed windows."""
     return read_files(store, ORDER_METRICS, _COLUMNS)

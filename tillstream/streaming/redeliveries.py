@@ -2,7 +2,7 @@
 
 Copies can arrive any time apart, so no watermark could ever release `dropDuplicates` state. The
 output table is the memory instead. A change's commit time is part of its identity, so a batch is
-compared only with the partitions of its own commit days.
+compared only with the row groups around its own commit times.
 """
 
 from __future__ import annotations
@@ -15,18 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.entities import ENTITIES
 from tillstream.operators.unions import union_all
-from tillstream.plans.bronze import EVENT_DAY
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events
-from tillstream.storage.layout import by_day
+from tillstream.storage.appended import AppendedTable
 from tillstream.storage.store import Draft, Release, Store
+from tillstream.streaming.commit_times import BY_COMMIT, COMMITTED_MS, committed_near
 from tillstream.streaming.sinks import cached, publish_batches
 
-CHANGES = "distinct_changes"
+CHANGES = AppendedTable("distinct_changes", BY_COMMIT)
 CHANGE_IDENTITY = ("kafka_topic", "record_id", "operation", "source_event_at", "source_lsn")
 
-_LAYOUT = by_day(EVENT_DAY, "source_event_at", ("source_event_at",)).in_place
-
 
 def start_redelivery_filter(
     feed: Feed, store: Store, every: timedelta | None = None
@@ -34,26 +32,25 @@ def start_redelivery_filter(
     """Append every distinct change of the four topics, with the event id of one of its copies."""
     copies = union_all(
         typed_events(feed.changes(entity), entity)
-        .withColumnRenamed(entity.key, "record_id")
-        .select(*CHANGE_IDENTITY, "cdc_event_id")
+        .withColumnsRenamed({entity.key: "record_id", "source_ts_ms": COMMITTED_MS})
+        .select(*CHANGE_IDENTITY, COMMITTED_MS, "cdc_event_id")
         for entity in ENTITIES
     )
-    store.declare(CHANGES, copies, _LAYOUT)
-    return publish_batches(copies, store, CHANGES, _append_unseen, every)
+    store.declare(CHANGES.name, copies, BY_COMMIT)
+    return publish_batches(copies, store, CHANGES.name, _append_unseen, every)
 
 
 def read_changes(release: Release) -> DataFrame:
     """The changes that were passed on."""
-    return release.read(CHANGES).drop(EVENT_DAY)
+    return CHANGES.read(release).select(*CHANGE_IDENTITY, "cdc_event_id")
 
 
 def _append_unseen(draft: Draft, batch: DataFrame) -> None:
     one_copy = F.min("cdc_event_id").alias("cdc_event_id")
-    with cached(batch.groupBy(*CHANGE_IDENTITY).agg(one_copy)) as changes:
-        same_days = draft.read(CHANGES, _LAYOUT.partitions_of(changes))
-        # In this direction a small batch can be broadcast, and the stored days are only scanned.
-        passed = _match(same_days, changes, "left_semi")
-        draft.append(CHANGES, _match(changes, passed, "left_anti"), _LAYOUT)
+    with cached(batch.groupBy(*CHANGE_IDENTITY, COMMITTED_MS).agg(one_copy)) as changes:
+        # In this direction a small batch can be broadcast, and the stored rows are only scanned.
+        passed = _match(committed_near(draft, changes)(CHANGES), changes, "left_semi")
+        CHANGES.append(draft, _match(changes, passed, "left_anti"))
 
 
 def _match(changes: DataFrame, others: DataFrame, how: str) -> DataFrame:

@@ -1,65 +1,58 @@
-"""Replay of archived messages in separate deliveries, as a stream would have received them."""
+"""Archived messages handed to a stream in daily deliveries, each message once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.entities import ddl
 from tillstream.operators.unions import union_labelled
 from tillstream.sources.feeds import FolderFeed
+from tillstream.sources.messages import MESSAGE_COLUMNS
 from tillstream.storage.files import Files
-from tillstream.storage.scratch import scratch_folder
-
-DELIVERY = "delivery"
+from tillstream.storage.store import Store
 
 _INPUTS = ("changes", "heartbeats")
-
-
-class Replay:
-    """Hands messages to `feed` by their column `delivery`. Iterating makes one delivery a step."""
-
-    def __init__(self, changes: DataFrame, heartbeats: DataFrame):
-        spark = changes.sparkSession
-        self._files = Files(spark, scratch_folder(spark))
-        self.feed = FolderFeed(spark, *(self._files.url(f"{name}/*") for name in _INPUTS))
-        archive = union_labelled("input", dict(zip(_INPUTS, (changes, heartbeats))))
-        archive.write.parquet(self._files.url("archive"), partitionBy=[DELIVERY, "input"])
-        for name in _INPUTS:
-            self._files.make_folder(name)
-
-    def __iter__(self) -> Iterator[int]:
-        folders = [name for name in self._files.children("archive") if "=" in name]
-        # An empty archive is one empty delivery, so that the stream still creates its output.
-        for number in sorted(int(name.partition("=")[2]) for name in folders) or [0]:
-            for name in _INPUTS:
-                waiting = f"archive/{DELIVERY}={number}/input={name}"
-                if self._files.exists(waiting):
-                    self._files.move(waiting, f"{name}/{number}")
-            yield number
-
-
-def daily_deliveries(changes: DataFrame, heartbeats: DataFrame, time_of_day: timedelta) -> Replay:
-    """Each delivery brings what arrived in the 24 hours from that UTC time of day."""
-    day = _arrival_period(timedelta(days=1), time_of_day)
-    return Replay(changes.withColumn(DELIVERY, day), heartbeats.withColumn(DELIVERY, day))
-
-
-def catch_up(changes: DataFrame, heartbeats: DataFrame, backlog_per_delivery: timedelta) -> Replay:
-    """The changes come a part at a time, but all heartbeats of their time come with the first.
-
-    Heartbeats that arrived after the last change make one more delivery.
-    """
-    parts = changes.withColumn(DELIVERY, _arrival_period(backlog_per_delivery))
-    bounds = parts.agg(F.min(DELIVERY), F.max(DELIVERY), F.unix_micros(F.max("kafka_timestamp")))
-    first, last, backlog_end = (bound or 0 for bound in bounds.first())
-    is_live = F.unix_micros("kafka_timestamp") > backlog_end
-    delivery = F.when(is_live, last + 1).otherwise(first)
-    return Replay(parts, heartbeats.withColumn(DELIVERY, delivery))
-
-
-def _arrival_period(length: timedelta, offset: timedelta = timedelta()) -> Column:
-    seconds = F.unix_seconds("kafka_timestamp") - int(offset.total_seconds())
-    return F.floor(seconds / int(length.total_seconds()))
+_RECORD = ["input", "kafka_topic", "kafka_partition", "kafka_offset"]
+_DELIVERED = "delivered"
+_DAY = timedelta(days=1)
+
+
+class Deliveries:
+    """A store's inbox. Its files keep their paths, so a checkpoint knows which it has read."""
+
+    def __init__(self, store: Store):
+        self._spark, self._files = store.spark, Files(store.spark, store.files.url("deliveries"))
+        self._files.make_folder(_DELIVERED)
+        paths = (self._files.url(f"{_DELIVERED}/*/input={name}") for name in _INPUTS)
+        self.feed = FolderFeed(store.spark, *paths)
+
+    def daily(
+        self, changes: DataFrame, heartbeats: DataFrame, time_of_day: timedelta
+    ) -> Iterator[None]:
+        """At each step, deliver the new records that arrived in 24 hours from that UTC time of day.
+
+        If there were deliveries before, the first step brings nothing, so that a stream that was
+        interrupted finishes the last one on its own. There is always at least one step.
+        """
+        records = union_labelled("input", dict(zip(_INPUTS, (changes, heartbeats))))
+        if earlier := self._files.children(_DELIVERED):
+            reader = self._spark.read.schema(ddl(MESSAGE_COLUMNS))
+            delivered = reader.parquet(self._files.url(_DELIVERED))
+            records = records.join(delivered, _RECORD, "left_anti")
+
+        seconds = F.unix_seconds("kafka_timestamp") - int(time_of_day.total_seconds())
+        records = records.withColumn("day", F.floor(seconds / _DAY.total_seconds()))
+        waiting = f"waiting/{uuid4().hex}"
+        records.write.parquet(self._files.url(waiting), partitionBy=["day", "input"])
+        days = sorted(int(name[4:]) for name in self._files.children(waiting) if name[:4] == "day=")
+
+        if earlier or not days:
+            yield
+        for number, day in enumerate(days, len(earlier)):
+            self._files.move(f"{waiting}/day={day}", f"{_DELIVERED}/delivery={number}")
+            yield

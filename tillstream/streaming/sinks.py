@@ -1,4 +1,4 @@
-"""The two exactly-once sinks of the streaming jobs, and how their queries are triggered.
+"""The exactly-once sinks of the streaming jobs, and how their queries are triggered.
 
 Everywhere in this package, `every` is the interval between micro-batches of a live job. Without it
 a query processes what has arrived and stops; started again, it goes on from its checkpoint.
@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.entities import ddl
 from tillstream.functions.times import interval
+from tillstream.storage.appended import AppendedTable
+from tillstream.storage.folders import commit_batch
 from tillstream.storage.layout import PLAIN, Layout
-from tillstream.storage.store import Draft, Store
+from tillstream.storage.store import Draft, PublishConflict, Store
 
 LIVE_INTERVAL = timedelta(seconds=15)
 
@@ -40,6 +43,34 @@ def read_files(store: Store, name: str, columns: Mapping[str, str]) -> DataFrame
     return store.spark.read.schema(ddl(columns)).parquet(store.files.url(name)).select(*columns)
 
 
+def append_batches(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    outputs: Mapping[AppendedTable, Callable[[DataFrame], DataFrame]],
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch of a stateless stream to partitioned tables, as numbered folders.
+
+    `outputs` derives each table's rows from the batch. Unlike Spark's file sink, this keeps no
+    growing list of files, serves several tables from one pass, and lets them be compacted.
+    """
+    # Batch numbers start over with a new checkpoint, and so must the stream's name.
+    name_file = f"_checkpoints/{name}/stream_name"
+    store.files.create_text(name_file, f"s{uuid4().hex}")
+    writer = store.files.read_text(name_file)
+    for table, select in outputs.items():
+        store.declare(table.name, select(stream), table.layout, writer)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(_uncompressed(batch)):
+            for table, select in outputs.items():
+                rows, layout = select(batch), table.layout.in_place
+                commit_batch(store.files, table.name, writer, number, rows, layout)
+
+    return _start(stream.writeStream.foreachBatch(handle), store, name, every)
+
+
 def publish_batches(
     stream: DataFrame,
     store: Store,
@@ -53,16 +84,21 @@ def publish_batches(
     after a failure is recognized and skipped.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The session is the query's own. A batch is cached too briefly for compression to pay.
-        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    def attempt(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         marker, draft = f"last_batch:{name}:{query_id}", store.draft()
         if batch_id > draft.notes.get(marker, -1):
-            apply(draft, batch)
+            apply(draft, _uncompressed(batch))
             draft.notes[marker] = batch_id
             draft.publish()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            attempt(batch, batch_id)
+        except PublishConflict:
+            # A compaction got in first; apply the batch to its result.
+            attempt(batch, batch_id)
+
     return _start(stream.writeStream.foreachBatch(handle), store, name, every)
 
 
@@ -76,17 +112,26 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    `meanwhile` is called every few seconds.
+    """
     try:
         running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            meanwhile()
     finally:
         for query in queries:
             query.stop()
 
 
+def _uncompressed(batch: DataFrame) -> DataFrame:
+    """A batch is cached too briefly for compression to pay. Its session is the query's own."""
+    batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+    return batch
+
+
 def _start(
     writer: DataStreamWriter, store: Store, name: str, every: timedelta | None
 ) -> StreamingQuery:

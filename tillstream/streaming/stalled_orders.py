@@ -3,11 +3,12 @@
 The job's memory is three tables that change together with each micro-batch:
 
 * `order_signals`: per order and six-hour block, its first insert and first and last progress;
-* `pending_orders`: the orders whose deadline is still ahead;
+* `pending_orders`: the orders whose deadline is still ahead, by the hour of that deadline;
 * `stalled_order_alerts`: the output.
 
 Unlike keyed state in one task, signals are pre-aggregated, so an order with millions of messages
-costs a few rows. They are kept, so a late or repeated insert is judged correctly too.
+costs a few rows. They are kept, so a late or repeated insert is judged correctly too. A batch only
+appends, and reads just the hours that fall due and the signals near the ids of their orders.
 """
 
 from __future__ import annotations
@@ -21,23 +22,39 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.entities import ORDERS
 from tillstream.functions.codes import normalize_order_status
 from tillstream.functions.times import slot_number
+from tillstream.operators.pruning import covering_filter
 from tillstream.operators.unions import union_all
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events, typed_heartbeats
-from tillstream.storage.id_ranges import ID_RANGE, id_range_layout
+from tillstream.storage.appended import AppendedTable
+from tillstream.storage.layout import Layout
 from tillstream.storage.store import Draft, Release, Store
 from tillstream.streaming.order_metrics import WATERMARK_DELAY
 from tillstream.streaming.sinks import cached, publish_batches
 
 PATIENCE = timedelta(hours=6)
 
-SIGNALS = "order_signals"
-PENDING = "pending_orders"
-ALERTS = "stalled_order_alerts"
-
-_CLOCK = "stalled_orders_clock_ms"
+_HORIZON = "stalled_orders_horizon_ms"
 _MILLISECOND = timedelta(milliseconds=1)
+_HOUR_MS = timedelta(hours=1) // _MILLISECOND
 _DUE_MS = f"placement.at_ms + {PATIENCE // _MILLISECOND}"
+_BY_ORDER = Layout(cluster_by=("order_id",))
+
+
+def _merged_signals(signals: DataFrame) -> DataFrame:
+    return signals.groupBy("order_id", "block").agg(
+        F.min("placement").alias("placement"),
+        F.min("first_progress_ms").alias("first_progress_ms"),
+        F.max("last_progress_ms").alias("last_progress_ms"),
+        F.max("newest_ms").alias("newest_ms"),
+    )
+
+
+SIGNALS = AppendedTable("order_signals", _BY_ORDER, _merged_signals)
+PENDING = AppendedTable(
+    "pending_orders", Layout("due_hour", ("due_ms",), lambda: F.floor(F.col("due_ms") / _HOUR_MS))
+)
+ALERTS = AppendedTable("stalled_order_alerts", _BY_ORDER)
 
 
 def start_stalled_order_alerts(
@@ -56,32 +73,40 @@ def start_stalled_order_alerts(
         F.when(progress, F.col("source_ts_ms")).alias("progress_ms"),
     )
     events = union_all([orders, typed_heartbeats(feed.heartbeats()).select("source_event_at")])
-    store.declare(PENDING, _deadlines(orders))
-    store.declare(ALERTS, _alerts(orders))
-    return publish_batches(events, store, ALERTS, _watch, every)
+    store.declare(ALERTS.name, _alerts(orders))
+    return publish_batches(events, store, ALERTS.name, _watch, every)
 
 
 def read_alerts(release: Release) -> DataFrame:
     """The alerts raised so far. Later progress doesn't withdraw one."""
-    return release.read(ALERTS).drop(ID_RANGE)
+    return ALERTS.read(release)
 
 
 def _watch(draft: Draft, batch: DataFrame) -> None:
-    layout = id_range_layout(draft, "order_id").in_place
     with cached(_signals(batch)) as signals:
         (newest,) = signals.agg(F.max("newest_ms")).first()
         if newest is None:
             return
-        clock = draft.notes[_CLOCK] = max(newest, draft.notes.get(_CLOCK, newest))
-        is_due = F.col("due_ms") < clock - WATERMARK_DELAY // _MILLISECOND
-        watched = draft.read(PENDING).unionByName(_deadlines(signals))
+        SIGNALS.append(draft, signals.where("order_id IS NOT NULL"))
+        due = _falling_due(draft, _deadlines(signals), newest - WATERMARK_DELAY // _MILLISECOND)
+        is_near = covering_filter(due, "order_id")
+        unreported = due.join(draft.read(ALERTS.name).where(is_near), "order_id", "left_anti")
+        theirs = draft.read(SIGNALS.name).where(is_near).join(unreported, "order_id", "left_semi")
+        ALERTS.append(draft, _alerts(_stalled(theirs)))
+
+
+def _falling_due(draft: Draft, deadlines: DataFrame, reached_ms: int) -> DataFrame:
+    """Move the horizon on, store the deadlines beyond it, and give the orders that it passed."""
+    before = draft.notes.get(_HORIZON, reached_ms)
+    horizon = draft.notes[_HORIZON] = max(before, reached_ms)
+    is_due = F.col("due_ms") < horizon
+    PENDING.append(draft, deadlines.where(~is_due))
 
-        draft.append(SIGNALS, signals.where("order_id IS NOT NULL").drop("newest_ms"), layout)
-        draft.replace(PENDING, watched.where(~is_due))
-        if ranges := layout.partitions_of(watched.where(is_due)):
-            due = draft.read(SIGNALS, ranges).join(watched.where(is_due), "order_id", "left_semi")
-            unreported = due.join(draft.read(ALERTS, ranges), "order_id", "left_anti")
-            draft.append(ALERTS, _alerts(_stalled(unreported)), layout)
+    this_hour = horizon // _HOUR_MS
+    hours = {hour for hour in draft.partitions(PENDING.name) if int(hour) <= this_hour}
+    waiting = draft.read(PENDING.name, hours).where(F.col("due_ms") >= before)
+    draft.drop_partitions(PENDING.name, hours - {str(this_hour)})
+    return union_all([waiting, deadlines]).where(is_due).select("order_id")
 
 
 def _signals(events: DataFrame) -> DataFrame:
@@ -89,12 +114,13 @@ def _signals(events: DataFrame) -> DataFrame:
 
     If any progress falls into them, then so does the last of the one or the first of the other.
     """
-    return events.groupBy("order_id", slot_number("source_event_at", PATIENCE).alias("block")).agg(
-        F.min("placement").alias("placement"),
-        F.min("progress_ms").alias("first_progress_ms"),
-        F.max("progress_ms").alias("last_progress_ms"),
-        F.unix_millis(F.max("source_event_at")).alias("newest_ms"),
-    )
+    signals = {
+        "block": slot_number("source_event_at", PATIENCE),
+        "first_progress_ms": F.col("progress_ms"),
+        "last_progress_ms": F.col("progress_ms"),
+        "newest_ms": F.unix_millis("source_event_at"),
+    }
+    return _merged_signals(events.withColumns(signals))
 
 
 def _deadlines(signals: DataFrame) -> DataFrame:

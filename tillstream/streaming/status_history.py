@@ -1,7 +1,8 @@
 """The order status history, extended from the change stream and revised by late events.
 
 A late event can turn an earlier repeat into a real change, so the history alone is not enough to
-go on. The store also keeps every order's status events, in the same id ranges as the history.
+go on, and the store also keeps every order's status events. A batch appends a new *revision* of the
+history of just its own orders. Readers take each order's last revision.
 """
 
 from __future__ import annotations
@@ -9,22 +10,22 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.entities import EVENT_ORDER, ORDERS
 from tillstream.operators.joins import lookup
+from tillstream.operators.pruning import covering_filter
 from tillstream.plans.silver import event_status, status_transitions
 from tillstream.plans.staging import stage_events
 from tillstream.session import concurrently
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events
-from tillstream.storage.id_ranges import ID_RANGE, id_range_layout
+from tillstream.storage.appended import AppendedTable
+from tillstream.storage.layout import PLAIN, Layout
 from tillstream.storage.store import Draft, Release, Store
 from tillstream.streaming.sinks import cached, publish_batches
 
-EVENTS = "status_events"
-HISTORY = "live_status_history"
-
 _HISTORY_COLUMNS = (
     "order_id",
     "transition_sequence",
@@ -36,13 +37,22 @@ _HISTORY_COLUMNS = (
 )
 
 
+def _last_revisions(history: DataFrame) -> DataFrame:
+    newest = history.groupBy("order_id").agg(F.max("revision").alias("newest"))
+    return lookup(history, newest, "order_id").where("revision >= newest").drop("newest")
+
+
+EVENTS = AppendedTable("status_events", Layout(cluster_by=("order_id",)))
+HISTORY = AppendedTable("live_status_history", PLAIN, _last_revisions)
+
+
 def seed_history(store: Store, log: DataFrame) -> None:
     """Store the history that the order log gives, unless the store has one already."""
     draft = store.draft()
-    if HISTORY not in draft:
-        layout, events = id_range_layout(draft, "order_id"), _status_events(log)
-        tables = {EVENTS: events, HISTORY: _history(events)}
-        concurrently(store.spark, lambda name: draft.replace(name, tables[name], layout), tables)
+    if HISTORY.name not in draft:
+        events = _status_events(log)
+        rows = {EVENTS: events, HISTORY: _revision(draft, events)}
+        concurrently(store.spark, lambda t: draft.replace(t.name, rows[t], t.layout), rows)
         draft.publish()
 
 
@@ -51,12 +61,12 @@ def start_status_history(
 ) -> StreamingQuery:
     """Keep a seeded history equal to the one that a rebuild over all events would give."""
     events = _status_events(typed_events(feed.changes(ORDERS), ORDERS))
-    return publish_batches(events, store, HISTORY, _revise, every)
+    return publish_batches(events, store, HISTORY.name, _revise, every)
 
 
 def read_history(release: Release) -> DataFrame:
     """One row per status change."""
-    return release.read(HISTORY).drop(ID_RANGE)
+    return HISTORY.read(release).drop("revision")
 
 
 def _status_events(log: DataFrame) -> DataFrame:
@@ -64,25 +74,17 @@ def _status_events(log: DataFrame) -> DataFrame:
     return stage_events(log, ORDERS).select("order_id", status, "is_deleted", *EVENT_ORDER)
 
 
-def _history(events: DataFrame) -> DataFrame:
-    return status_transitions(events).select(*_HISTORY_COLUMNS)
+def _revision(draft: Draft, events: DataFrame) -> DataFrame:
+    return status_transitions(events).selectExpr(*_HISTORY_COLUMNS, f"{draft.number}L AS revision")
 
 
 def _revise(draft: Draft, batch: DataFrame) -> None:
     """Store the batch's new events and compute the history of their orders again."""
-    layout = id_range_layout(draft, "order_id")
     with cached(batch):
-        ranges = layout.partitions_of(batch)
-        if not ranges:
-            return
+        nearby = draft.read(EVENTS.name).where(covering_filter(batch, "order_id"))
         orders = batch.select("order_id").distinct()
-
-        def stored(table: str, how: str) -> DataFrame:
-            return lookup(draft.read(table, ranges).drop(ID_RANGE), orders, "order_id", how)
-
-        with cached(stored(EVENTS, "left_semi")) as known:
+        with cached(lookup(nearby, orders, "order_id", "left_semi")) as known:
             identity = ["order_id", "cdc_event_id"]
             new = batch.join(known.select(identity).distinct(), identity, "left_anti")
-            draft.append(EVENTS, new, layout.in_place)
-            history = stored(HISTORY, "left_anti").unionByName(_history(known.unionByName(new)))
-            draft.replace(HISTORY, history, layout, ranges)
+            EVENTS.append(draft, new)
+            HISTORY.append(draft, _revision(draft, known.unionByName(new)))

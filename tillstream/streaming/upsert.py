@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.entities import Entity
@@ -12,18 +12,14 @@ from tillstream.maintenance.merge import merge_changes, state_table
 from tillstream.plans.staging import stage_events
 from tillstream.sources.feeds import Feed
 from tillstream.sources.messages import typed_events
-from tillstream.storage.store import Draft, Store
-from tillstream.streaming.sinks import cached, publish_batches
+from tillstream.storage.store import Store
+from tillstream.streaming.sinks import publish_batches
 
 
 def start_upsert(
     feed: Feed, store: Store, entity: Entity, every: timedelta | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch into the stored state. Messages may be in any order and late."""
-
-    def upsert(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            merge_changes(draft, batch, entity)
-
     changes = stage_events(typed_events(feed.changes(entity), entity), entity)
-    return publish_batches(changes, store, state_table(entity), upsert, every)
+    upsert = partial(merge_changes, entity=entity)
+    return publish_batches(changes, store, state_table(entity).name, upsert, every)
