@@ -41,7 +41,7 @@ class Bm25Index:
         self._impacts = impacts / np.bincount(items, impacts)[items]
         self._slots = items % _BLOCK_ITEMS
 
-        # Each term's list ends in an empty block beyond the last range, where its cursors come to rest.
+        # Each term's list ends in an empty block beyond the last range, where its cursors stop.
         self._end = (len(lengths) - 1) // _BLOCK_ITEMS + 1
         keys = terms * (self._end + 1) + items // _BLOCK_ITEMS
         self._keys = np.union1d(keys, np.arange(len(idf)) * (self._end + 1) + self._end)

@@ -114,16 +114,22 @@ class _Search:
     """The index of some items, and their grams: those of a question, then those of its answer."""
 
     def __init__(
-        self, items: pa.Table, terms: pa.Table, mean_length: float, stride: int, criteria: LeakCriteria
+        self,
+        items: pa.Table,
+        terms: pa.Table,
+        mean_length: float,
+        stride: int,
+        criteria: LeakCriteria,
     ):
         self._item_ids, self._stride, self._criteria = items["item_id"].to_numpy(), stride, criteria
         words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
-        lengths, asking = pc.list_value_length(items["words"]).to_numpy(), items["asking"].to_numpy()
+        lengths = pc.list_value_length(items["words"]).to_numpy()
         self._terms = pd.Index(terms["term"].to_numpy().view(np.uint64))
         owners, idf = segment_ids(offsets_of(lengths)), terms["idf"].to_numpy()
         self._index = Bm25Index(owners, self._terms.get_indexer(words), idf, mean_length)
 
         # A question or answer that is shorter than a gram is one gram of its own size.
+        asking = items["asking"].to_numpy()
         part_lengths = np.column_stack([asking, lengths - asking]).ravel()
         sizes = np.clip(part_lengths, 1, _GRAM_WORDS)
         counts = part_lengths - sizes + 1
@@ -138,7 +144,8 @@ class _Search:
         known = np.flatnonzero(terms >= 0)
         firsts = np.searchsorted(known, starts)
         counts = np.searchsorted(known, starts + lengths) - firsts
-        pairs = distinct(segment_ids(offsets_of(counts)) << 32 | terms[known][ranges(firsts, counts)])
+        passages = segment_ids(offsets_of(counts))
+        pairs = distinct(passages << 32 | terms[known][ranges(firsts, counts)])
         hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.bm25)
 
         found, wanted = self._count_grams(hits, words.hashes, starts, lengths)

@@ -26,12 +26,12 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words of a class, id or role, by which an element says that it isn't the article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+_HEADER_WORDS = frozenset("banner header masthead menu nav navbar navigation".split())
+_FURNITURE_WORDS = _HEADER_WORDS | frozenset(
+    "ad ads advert advertisement adverts alert aside breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr "
+    "modal newsletter notice pager pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 # Deeper elements still break the text, but are flattened into their ancestor.
 _MAX_DEPTH = 100
@@ -46,6 +46,7 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -105,7 +106,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if not self._skipped_tags:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(_decoded(raw))
             self._linked += len(self._pieces[-1].strip()) if self._link_depth else 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -157,12 +158,18 @@ class _Builder:
     def _vouch_for_ancestors(self) -> None:
         """A box around the article is no furniture, even if it is a form or "has-sidebar"."""
         tags = [element.tag for element in self.open]
-        marks = [depth for depth, tag in enumerate(tags) if tag in ("article", "main")]
+        article = max((at for at, tag in enumerate(tags) if tag in ("article", "main")), default=0)
         for depth, element in enumerate(self.open):
-            if element.tag == "form" or marks and depth <= marks[-1] and "aside" not in tags:
+            may_be_header = depth > article and not _HEADER_WORDS.isdisjoint(element.label.split())
+            if element.tag == "form" or not (element.tag in _FURNITURE_TAGS or may_be_header):
                 element.is_furniture = False
 
 
+def _decoded(raw: str) -> str:
+    """Python refuses to read a number of thousands of digits, so those are shortened first."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is furniture or invisible."""
     words, is_furniture = [], tag in _FURNITURE_TAGS

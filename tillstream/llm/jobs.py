@@ -33,8 +33,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"bigint(size(filter(found, x -> x.{field} = '{value}'))) AS n_{value}")
 
     def spans(condition: str) -> Column:
-        texts = f"transform(filter(found, x -> {condition}), x -> concat_ws(':', x.kind, x.start, x.end))"
-        return F.array_join(F.expr(texts), ",")
+        as_text = "x -> concat_ws(':', x.kind, x.start, x.end)"
+        return F.array_join(F.expr(f"transform(filter(found, x -> {condition}), {as_text})"), ",")
 
     report = identified_texts(documents).select("doc_id").join(found, "doc_id", "left")
     return report.withColumn("found", F.coalesce("found", F.array())).select(

@@ -7,14 +7,14 @@ siblings stand, and a long thread of comments, being a repetition of small boxes
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.html_tokens import PROSE_TAGS, Element, Text, parse_page
+from tillstream.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Text, parse_page
 from tillstream.llm.wrappers import Node, Term, infer_wrapper
 from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
@@ -23,6 +23,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_BROADCAST_HOSTS = 1_000_000
 # On fewer distinct pages than this, an equal text may be a coincidence.
 _MIN_TEMPLATE_PAGES = 3
+_LONGEST_SIGNATURE = 60
 
 # The elements from a page's root down to one of its boxes.
 _Path = tuple[Element, ...]
@@ -43,7 +44,8 @@ def extract_main_text(
     host = F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1)))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     size = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    large = materialize(pages.groupBy("host").agg(F.ceil(size).alias("cohorts")).where("cohorts > 1"))
+    hosts = pages.groupBy("host").agg(F.ceil(size).alias("cohorts"))
+    large = materialize(hosts.where("cohorts > 1"))
     if large.count() <= _MAX_BROADCAST_HOSTS:
         large = F.broadcast(large)
 
@@ -54,15 +56,15 @@ def extract_main_text(
 
     number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
     cohorts = lookup(pages, large, "host").withColumn("cohort", number).groupBy("host", "cohort")
-    return cohorts.applyInArrow(extract, pages.select("page_id", "url").schema.add("text", "string"))
+    schema = pages.select("page_id", "url").schema.add("text", "string")
+    return cohorts.applyInArrow(extract, schema)
 
 
 def main_texts(htmls: Sequence[str | None]) -> list[str]:
     """The main text of each of some pages of one host."""
     pages = {html: parse_page(html or "") for html in dict.fromkeys(htmls)}
     reader = _Reader(list(pages.values()))
-    texts = {html: "\n".join(text.value for text in reader.article(page)) for html, page in pages.items()}
-    return [texts[html] for html in htmls]
+    return ["\n".join(text.value for text in reader.article(pages[html])) for html in htmls]
 
 
 class _Reader:
@@ -72,11 +74,8 @@ class _Reader:
         terms = [term for term in infer_wrapper(pages).walk() if not term.is_group]
         self._terms: dict[Node, Term] = {node: term for term in terms for node in term.matches}
         self._placed = {page: list(_placed_texts((page,), (page,))) for page in pages}
-
-        versions = {tuple(text.value for text, _ in texts) for texts in self._placed.values()}
-        least = max(_MIN_TEMPLATE_PAGES, len(pages) / 2)
-        constants = (term for term in terms if term.is_text and not term.is_slot)
-        self._template = {term for term in constants if min(len(term.matches), len(versions)) >= least}
+        self._template = self._template_terms()
+        self._posts = {term for term in terms if term.repeated and all(map(_is_post, term.matches))}
 
         self._mass: Counter[Term] = Counter()
         for texts in self._placed.values():
@@ -92,8 +91,23 @@ class _Reader:
         boxes = declared or [box for _, box in placed if _depth_of(box, "article")] or boxes
         if not boxes:
             return []
-        path = self._widen(max(boxes, key=lambda box: self._mass[self._terms[box[-1]]]))
-        return [*self._title_before(path), *self._content(path[-1], is_page=len(path) == 1)]
+        fullest = max(boxes, key=lambda box: self._mass[self._terms[box[-1]]])
+        path, spine = self._widen(fullest), {self._terms[element] for element in fullest}
+        return [*self._title_before(path), *self._content(path[-1], spine)]
+
+    def _template_terms(self) -> set[Term]:
+        """The texts that are the same on several different pages, or if rare, on many."""
+        versions = defaultdict(set)
+        for texts in self._placed.values():
+            version = hash(tuple(text.value for text, _ in texts))
+            for text, box in texts:
+                versions[self._terms[text], self._terms[box[-1]]].add(version)
+        template = set()
+        for (text, box), pages in versions.items():
+            is_rare = 2 * len(text.matches) < len(box.matches)
+            if len(pages) >= _MIN_TEMPLATE_PAGES * (3 if is_rare else 1) and not text.is_slot:
+                template.add(text)
+        return template
 
     def _own_length(self, text: Text) -> int:
         """The characters of a text that are neither template nor navigation."""
@@ -125,15 +139,25 @@ class _Reader:
                     return titles
         return []
 
-    def _content(self, box: Element, is_page: bool = False) -> Iterator[Text]:
-        """The texts in a box, less furniture and insets that are all template or links."""
+    def _content(self, box: Element, spine: set[Term]) -> Iterator[Text]:
+        """The texts in a box, less furniture, threads, and insets that are all template or links.
+
+        `spine` has the terms that lead to the article's fullest box.
+        """
         for node in box.children:
             if isinstance(node, Text):
                 yield node
             elif node.is_furniture:
-                yield from () if is_page else _titles(node)
-            elif _is_plain_paragraph(node) or any(map(self._own_length, _texts(node))):
-                yield from self._content(node)
+                yield from () if box.tag == "body" else _titles(node)
+            elif _is_plain_paragraph(node):
+                yield from node.children
+            elif any(map(self._own_length, _texts(node))) and not self._is_thread(node, spine):
+                yield from self._content(node, spine)
+
+    def _is_thread(self, element: Element, spine: set[Term]) -> bool:
+        """Whether an element off the spine is, or directly holds, a repetition of signed posts."""
+        terms = [self._terms[node] for node in (element, *element.children)]
+        return terms[0] not in spine and not self._posts.isdisjoint(terms)
 
 
 def _placed_texts(path: _Path, box: _Path) -> Iterator[tuple[Text, _Path]]:
@@ -161,6 +185,15 @@ def _is_plain_paragraph(element: Element) -> bool:
     return is_plain and _is_leaf(element)
 
 
+def _is_post(node: Node) -> bool:
+    """Unlike a section, a reader's post opens with a short signature that is no heading."""
+    if isinstance(node, Text) or node.tag not in ("article", "div") or len(node.children) < 2:
+        return False
+    opening = node.children[0]
+    is_short = sum(len(text.value) for text in _texts(opening)) <= _LONGEST_SIGNATURE
+    return is_short and (isinstance(opening, Text) or opening.tag not in HEADINGS)
+
+
 def _depth_of(path: _Path, tag: str) -> int:
     """The place of the outermost such element in the path; zero if it has none."""
     return next((depth for depth, element in enumerate(path) if element.tag == tag), 0)

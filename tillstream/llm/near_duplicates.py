@@ -75,7 +75,7 @@ class Resemblance:
         ]
 
     def estimate(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The Jaccard similarities that rows of odd sketches suggest; zero if they are unrelated."""
+        """The Jaccard similarities that rows of odd sketches suggest; zero for unrelated ones."""
         odd_share = np.bitwise_count(one ^ other).sum(axis=1) / self.sketch_bits
         scale = 4 * self.samples / self.sketch_bits
         return 1 + np.log(np.maximum(1 - 2 * odd_share, math.exp(-scale))) / scale
@@ -152,12 +152,12 @@ def near_duplicate_classes(
     buckets = nodes.select("node", F.explode("bands").alias("group"), seat.alias("load"))
     relatives = link_within_groups(buckets, nodes.select("node", "parity"), resemblance.by_sketch)
 
-    families = relatives.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
+    families = relatives.selectExpr("root AS group", "explode(array(node, root)) AS node")
     load = F.greatest(seat, F.least(F.col("n_bytes") / _TILE_BYTES, F.lit(0.5)))
     families = materialize(
-        families.join(nodes.select("node", "parity", load.alias("load")), "node").join(
-            texts.withColumnRenamed("doc_id", "node"), "node"
-        )
+        families.distinct()
+        .join(nodes.select("node", "parity", load.alias("load")), "node")
+        .join(texts.withColumnRenamed("doc_id", "node"), "node")
     )
     roots = link_within_groups(
         families.select("group", "node", "load"),
@@ -166,5 +166,8 @@ def near_duplicate_classes(
     )
 
     classes = lookup(lookup(sketches, originals, "digest"), roots, "node")
-    classes = classes.withColumn("component_id", F.coalesce("root", "node", "doc_id"))
-    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    component = F.coalesce("root", "node", "doc_id")
+    is_kept = component == F.col("doc_id")
+    return classes.select(
+        "doc_id", "n_shingles", component.alias("component_id"), is_kept.alias("kept")
+    )

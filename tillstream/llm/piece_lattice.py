@@ -36,8 +36,8 @@ class PieceLattice:
         columns, previous = [(0.0, "")], ""
         for word in sorted(words):
             del columns[len(commonprefix((previous, word))) + 1 :]
-            for end in range(len(columns), len(word) + 1):
-                columns.append(self._best_edge(word[:end], columns))
+            while len(columns) <= len(word):
+                columns.append(self._best_edge(word, columns))
 
             pieces, end = [], len(word)
             while end:
@@ -46,13 +46,13 @@ class PieceLattice:
             yield word, pieces[::-1]
             previous = word
 
-    def _best_edge(self, prefix: str, columns: Sequence[tuple[float, str]]) -> tuple[float, str]:
-        """The forward score of a prefix and its last piece. The longer piece wins a tie."""
-        best = None
-        if prefix[-1] not in self._scores:
-            best = columns[-1][0] + self._unknown_score, prefix[-1]
-        for start in reversed(range(len(prefix))):
-            piece = prefix[start:]
+    def _best_edge(self, word: str, columns: Sequence[tuple[float, str]]) -> tuple[float, str]:
+        """The next column: a prefix's forward score and last piece. The longer piece wins a tie."""
+        best, end = None, len(columns)
+        if word[end - 1] not in self._scores:
+            best = columns[-1][0] + self._unknown_score, word[end - 1]
+        for start in range(end - 1, -1, -1):
+            piece = word[start:end]
             if piece not in self._endings:
                 break
             if piece in self._scores:

@@ -69,7 +69,9 @@ class Vocabulary:
             for first in range(count)
         ]
 
-    def log_probabilities(self, weights: np.ndarray, tokens: Words, ranks: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, weights: np.ndarray, tokens: Words, ranks: np.ndarray
+    ) -> np.ndarray:
         """Each token's conditional log-probability, as if every rare token had a count of one."""
         result, batches = self._log_shares[ranks], self.examples(tokens, ranks)
         for first, batch in enumerate(batches):

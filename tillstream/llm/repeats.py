@@ -52,7 +52,8 @@ _ADDRESS = "block bigint, shard bigint"
 _ANCHORS = f"{_ADDRESS}, keys array<int>, n_documents array<int>"
 _FRAGMENTS = f"{_ADDRESS}, keys array<int>, owners array<bigint>, fragments array<binary>"
 _ANSWERS = f"{_ADDRESS}, answers binary"
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+_SPAN = "struct<start bigint, end bigint>"
+_RESULT = f"doc_id bigint, n_bytes bigint, removed array<{_SPAN}>, kept binary"
 
 
 def remove_repeats(
@@ -205,7 +206,8 @@ class _Search:
         runs = runs.pick(np.argsort(runs.keys, kind="stable"))
 
         data, seen = texts.data.tobytes(), {}
-        spans = zip(memoryview(runs.starts), memoryview(runs.starts + runs.counts + self.length - 1))
+        ends = runs.starts + runs.counts + self.length - 1
+        spans = zip(memoryview(runs.starts), memoryview(ends))
         names = np.fromiter((seen.setdefault(data[a:b], len(seen)) for a, b in spans), np.int64)
         doc_ids = doc_ids[texts.owners(runs.starts)]
         return _Fragments(runs, doc_ids, names, list(seen), _least(names, doc_ids))
@@ -215,7 +217,7 @@ class _Search:
         shards = ((keys >> 32) * self.n_shards >> 32).astype(np.int64)
         firsts = np.flatnonzero(run_starts(shards))
         offsets = np.append(firsts, len(keys))
-        address = {"block": np.full(len(firsts), block["block"][0].as_py()), "shard": shards[firsts]}
+        address = {"block": pa.repeat(block["block"][0], len(firsts)), "shard": shards[firsts]}
         columns = {"keys": keys.astype(np.int32)} | columns
         return pa.table(address | {name: lists(offsets, items) for name, items in columns.items()})
 

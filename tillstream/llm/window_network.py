@@ -41,7 +41,9 @@ class WindowNetwork:
         *_, probabilities = self._forward(self._layers(weights), contexts)
         return np.log(np.maximum(probabilities[targets, np.arange(len(targets))], 1e-30))
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean negative log-probability of the targets."""
         _, inner, _, outer, _ = layers = self._layers(weights)
         window, hidden, errors = self._forward(layers, contexts)

@@ -77,10 +77,11 @@ def _refine(term: Term) -> Term:
     streams = term.matches if term.is_group else [element.children for element in term.matches]
     keys = [tuple(node.key for node in stream) for stream in streams]
     varying = _keys_of_varying_count(set(keys))
-    for number, stream in enumerate(streams):
-        runs = _fold_runs(stream, keys[number], varying)
-        if len(varying) > 1:
-            runs = _fold_groups(runs, varying, {inner.key for inner in term.inner})
+    folded = [_fold_runs(stream, own, varying) for stream, own in zip(streams, keys)]
+    if len(varying) > 1:
+        squares = {key for runs in folded for key, _ in _fold_groups(runs, varying, set())}
+        folded = [_fold_groups(runs, varying, squares) for runs in folded]
+    for number, runs in enumerate(folded):
         term.inner = _align(term.inner, runs, is_first=number == 0)
     term.inner = [_refine(inner) for inner in term.inner]
     return term
@@ -113,9 +114,9 @@ def _fold_groups(runs: list[_Run], varying: set[str], known: set[Key]) -> list[_
             folded.append(runs[at])
             at += 1
             continue
-        folded.append((group, []))
+        folded.append((group, matches := []))
         while keys[at : at + len(group)] == group:
-            folded[-1][1].append([node for _, nodes in runs[at : at + len(group)] for node in nodes])
+            matches.append([node for _, nodes in runs[at : at + len(group)] for node in nodes])
             at += len(group)
     return folded
 
