@@ -49,8 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, its SentencePiece `token_ids` and their number."""
-    tokens = identified_texts(docs).select("doc_id", encode("text", read_model()).alias("token_ids"))
-    return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    encoded = identified_texts(docs).withColumn("token_ids", encode("text", read_model()))
+    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens")
 
 
 STAGES = [
