@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.entities import EVENT_ORDER, Entity
@@ -26,7 +26,13 @@ def states_at(log: DataFrame, entity: Entity, moments: Sequence[int]) -> DataFra
     """
     moment_list = literal(list(moments), "array<bigint>")
     committed = F.unix_micros("source_event_at")
-    earlier_moments = F.size(F.filter(moment_list, lambda moment: moment < committed))
+
+    def bisect(count: Column, step: Column) -> Column:
+        is_earlier = F.get(moment_list, count + step - 1) < committed
+        return F.when(is_earlier, count + step).otherwise(count)
+
+    steps = [1 << power for power in range(len(moments).bit_length(), -1, -1)]
+    earlier_moments = F.aggregate(F.lit(steps), F.lit(0), bisect)
     in_time = log.where(f"source_event_at <= timestamp_micros({max(moments, default=0)})")
     events = in_time.withColumn("since", earlier_moments)
     versions = Window.partitionBy(entity.key).orderBy("since")
