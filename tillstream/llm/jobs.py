@@ -22,18 +22,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document's source stands for its owner, and each document for a repository. `base_sha256` is
     the digest of the spans of the base rules alone, which don't depend on the rest of the corpus.
+    An assignment's span begins with its name; in `value_spans` it is just the value.
     """
     documents = read_table(spark, data_dir, "documents")
     findings = find_secrets(documents, owner="source", repository="doc_id")
     rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind")).alias("rank")
-    finding = F.struct("start", rank, "end", "kind", "verdict")
+    finding = F.struct("start", rank, "end", "kind", "verdict", "value_start", "value_end")
     found = findings.groupBy("doc_id").agg(F.sort_array(F.collect_list(finding)).alias("found"))
 
     def count(field: str, value: str) -> Column:
         return F.expr(f"bigint(size(filter(found, x -> x.{field} = '{value}'))) AS n_{value}")
 
-    def spans(condition: str) -> Column:
-        as_text = "x -> concat_ws(':', x.kind, x.start, x.end)"
+    def spans(condition: str, part: str = "") -> Column:
+        as_text = f"x -> concat_ws(':', x.kind, x.{part}start, x.{part}end)"
         return F.array_join(F.expr(f"transform(filter(found, x -> {condition}), {as_text})"), ",")
 
     report = identified_texts(documents).select("doc_id").join(found, "doc_id", "left")
@@ -45,6 +46,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         count("verdict", "live"),
         count("verdict", "example"),
         spans("x.verdict = 'live'").alias("live_spans"),
+        spans("true", "value_").alias("value_spans"),
     )
 
 

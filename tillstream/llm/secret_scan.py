@@ -54,8 +54,8 @@ _PLACEHOLDER = re.compile("example|sample|dummy|change_?me|placeholder|your[_-]|
 _MIN_ENTROPY_BITS = 2.5
 
 _CANDIDATES = (
-    "doc_id bigint, owner string, repository string, "
-    "kind string, start bigint, end bigint, value_sha256 string, looks_random boolean"
+    "doc_id bigint, owner string, repository string, kind string, start bigint, end bigint, "
+    "value_start bigint, value_end bigint, value_sha256 string, looks_random boolean"
 )
 
 
@@ -66,12 +66,13 @@ def find_secrets(
     example_owners: int = 3,
     example_repositories: int = 5,
 ) -> DataFrame:
-    """One row per finding: `doc_id`, `kind`, `start`, `end`, the value's hash, spread and verdict.
+    """Per finding, its `doc_id`, `kind` and place, and the value's hash, spread and verdict.
 
-    `owner` and `repository` name the columns that say where a document comes from. Spans cover the
-    whole match, in code points, end excluded. A value is an `example` if it has both that many
-    owners and that many repositories. Otherwise it is a `placeholder` if it doesn't look random,
-    `live` if it has one owner, and `shared` if it has several.
+    `owner` and `repository` name the columns that say where a document comes from. `start` and
+    `end` enclose the whole match, and `value_start` and `value_end` the part to redact, in code
+    points, end excluded. A value is an `example` if it has both that many owners and that many
+    repositories. Otherwise it is a `placeholder` if it doesn't look random, `live` if it has one
+    owner, and `shared` if it has several.
 
     Rows without an id are left out, null and empty texts have no findings, and long ones are
     scanned whole. All null owners count as one, as do an owner's null repositories. Repeated rows
@@ -104,17 +105,19 @@ def _scan(block: pa.RecordBatch) -> list:
     any_rule = "|".join(rule.pattern for rule in RULES)
     block = block.filter(pc.match_substring_regex(block["text"], any_rule))
     found = [
-        (row, rule.kind, *match.span(), sha256(value.encode()).hexdigest(), _looks_random(value))
+        (row, rule.kind, *match.span(), *match.span(match.re.groups), *_describe(value))
         for row, text in enumerate(block["text"].to_pylist())
         for rule in RULES
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(value := match.groups()[-1]) >= rule.min_length
     ]
-    rows, *details = zip(*found) if found else [()] * 6
+    rows, *details = zip(*found) if found else [()] * 8
     return [*block.drop_columns("text").take(pa.array(rows, pa.int64())).columns, *details]
 
 
-def _looks_random(value: str) -> bool:
+def _describe(value: str) -> tuple[str, bool]:
+    """A value's hash, and whether it looks random."""
     shares = [count / len(value) for count in Counter(value).values()]
     entropy = -sum(share * math.log2(share) for share in shares)
-    return entropy >= _MIN_ENTROPY_BITS and not value.isdigit() and not _PLACEHOLDER.search(value)
+    is_plain = entropy < _MIN_ENTROPY_BITS or value.isdigit() or _PLACEHOLDER.search(value)
+    return sha256(value.encode()).hexdigest(), not is_plain
