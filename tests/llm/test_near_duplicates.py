@@ -12,6 +12,7 @@ from tests.llm.corpora import IDENTIFIED_ODD_ROWS, documents, odd_documents, wor
 from tillstream.llm.arrays import Texts
 from tillstream.llm.linking import link_within_groups
 from tillstream.llm.near_duplicates import Resemblance, near_duplicate_classes
+from tillstream.llm.prefix_filter import plausible_groups
 
 
 def shingles(text):
@@ -76,12 +77,29 @@ def test_links_between_different_tiles_of_a_group_are_found(spark):
         colours = members.field("colour").to_numpy()
         return lambda left, right: colours[left] == colours[right]
 
-    members = frame(spark, group=[7] * 200, node=range(200), load=[0.1] * 200)
+    members = frame(spark, group=[7] * 200, node=range(200), load=[0.1] * 200, rank=range(200))
     evidence = frame(spark, node=range(200), colour=[node % 100 for node in range(200)])
     roots = link_within_groups(members, evidence, same_colour)
     assert rows(roots) == [(node + 100, node) for node in range(100)]
 
 
+def test_the_prefix_filter_keeps_similar_sets_together(spark):
+    random = Random(3)
+    sets = [{n % 60 * 100 + random.randrange(12) for _ in range(n % 19 + 1)} for n in range(600)]
+    table = frame(spark, node=range(600), elements=list(map(list, sets)))
+    groups = dict(rows(plausible_groups(table, 75), "node", "group"))
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 4 * len(x & y) >= 3 * len(x | y)]
+    assert len(links) > 50
+    assert all(groups[a] == groups[b] for a, b in links)
+
+
+def test_a_common_passage_leaves_only_the_sets_that_can_link(spark):
+    own = "sequence(1000 * id + 1000, 1000 * id + 1000 + id % 100 + 9)"
+    sets = spark.range(2_000).selectExpr("id AS node", f"sequence(1L, 90L) || {own} AS elements")
+    assert rows(plausible_groups(sets, 75), "node") == [(n,) for n in range(2_000) if n % 100 <= 10]
+
+
 def test_odd_rows_and_no_rows(spark):
     assert rows(near_duplicate_classes(odd_documents(spark))) == brute_force(IDENTIFIED_ODD_ROWS)
     assert rows(near_duplicate_classes(documents(spark, []))) == []

@@ -1,7 +1,7 @@
 """Connected components of the similar pairs within groups, without ever listing the pairs.
 
 Groups are cut into tiles of bounded size. A task compares the members of a tile that aren't
-connected yet, and returns only a spanning forest. Every tile also holds the least member of its
+connected yet, and returns only a spanning forest. Every tile also holds one *pivot* member of its
 group, so one linear pass connects a large group of copies. Members that stay outside their group's
 largest component then meet all its other members, tile by tile, so that no link is lost.
 """
@@ -32,24 +32,12 @@ _LINKS_PER_TASK = 500_000
 def link_within_groups(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node that isn't a root.
 
-    `members` has the bigints `group` and `node`, and `load`: the share of a tile that the node
-    takes up. `evidence` has `node` and the columns by which `judge` compares two nodes.
+    `members` has the bigints `group` and `node`; `load`, the share of a tile that the node takes
+    up; and `rank`, which is least for the best pivot. `evidence` has `node` and the columns by
+    which `judge` compares two nodes.
     """
-    groups = members.groupBy("group").agg(
-        F.min("node").alias("pivot"),
-        F.max("node").alias("last"),
-        F.ceil(F.sum("load")).alias("tiles"),
-    )
-    groups = groups.where("pivot < last").drop("last")
-    members = materialize(lookup(members, groups, "group", "inner"))
-
-    def forest(seats: DataFrame) -> DataFrame:
-        seat = F.struct("label", *(name for name in evidence.columns if name != "node"))
-        tiles = lookup(seats, evidence, "node", "inner").groupBy("group", "tile")
-        tiles = tiles.agg(F.collect_list(seat).alias("seats")).select("seats")
-        return map_blocks(tiles, partial(_spanning_forest, judge), _LINKS)
-
-    roots = _components(forest(_seats_beside_pivot(members)))
+    members = _with_tiles(members)
+    roots = components(_forest(_seats_beside_pivot(members), evidence, judge))
     large = members.where("tiles > 1")
     if large.isEmpty():
         return roots
@@ -58,7 +46,52 @@ def link_within_groups(members: DataFrame, evidence: DataFrame, judge: Judge) ->
     if divided.isEmpty():
         return roots
     seats = _seats_beside_strays(lookup(labelled, divided, "group", "inner"))
-    return _components(roots.unionByName(forest(seats)))
+    return components(roots.unionByName(_forest(seats, evidence, judge)))
+
+
+def screen_groups(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+    """Like `link_within_groups`, but in one pass: a group of several tiles counts as connected."""
+    members = _with_tiles(members)
+    links = _forest(_seats_beside_pivot(members.where("tiles = 1")), evidence, judge)
+    return components(links.union(members.where("tiles > 1").select("node", "pivot")))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Tiles find the same links many times; merging them in bounded parts saves global passes."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack(batch.columns) for batch in batches]
+        if ends:
+            labels, nodes = np.unique(np.hstack(ends), return_inverse=True)
+            roots = _unite(np.arange(len(labels)), *nodes.reshape(2, -1))
+            yield pa.record_batch(list(_stars(labels, roots)), names=["node", "root"])
+
+    links = materialize(links)
+    parts = links.repartition(links.count() // _LINKS_PER_TASK + 1)
+    return connected_components(parts.mapInArrow(merge, _LINKS))
+
+
+def as_groups(roots: DataFrame) -> DataFrame:
+    """Components as rows of `group` and `node`, their roots included."""
+    return roots.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
+
+
+def _with_tiles(members: DataFrame) -> DataFrame:
+    """The members of the groups of several nodes, with their group's `pivot` and `tiles`."""
+    groups = members.groupBy("group").agg(
+        F.min_by("node", "rank").alias("pivot"),
+        F.ceil(F.sum("load")).alias("tiles"),
+        F.count("*").alias("size"),
+    )
+    groups = groups.where("size > 1").drop("size")
+    return materialize(lookup(members.drop("rank"), groups, "group", "inner"))
+
+
+def _forest(seats: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+    seat = F.struct("label", *(name for name in evidence.columns if name != "node"))
+    tiles = lookup(seats, evidence, "node", "inner").groupBy("group", "tile")
+    tiles = tiles.agg(F.collect_list(seat).alias("seats")).select("seats")
+    return map_blocks(tiles, partial(_spanning_forest, judge), _LINKS)
 
 
 def _seats_beside_pivot(members: DataFrame) -> DataFrame:
@@ -101,21 +134,6 @@ def _spanning_forest(judge: Judge, tiles: pa.RecordBatch) -> tuple[np.ndarray, n
     return _stars(labels, roots)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Tiles find the same links many times; merging them in bounded parts saves global passes."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack(batch.columns) for batch in batches]
-        if ends:
-            labels, nodes = np.unique(np.hstack(ends), return_inverse=True)
-            roots = _unite(np.arange(len(labels)), *nodes.reshape(2, -1))
-            yield pa.record_batch(list(_stars(labels, roots)), names=["node", "root"])
-
-    links = materialize(links)
-    parts = links.repartition(links.count() // _LINKS_PER_TASK + 1)
-    return connected_components(parts.mapInArrow(merge, _LINKS))
-
-
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's least reachable node, after adding links to components given in that form."""
     while (roots[left] != roots[right]).any():

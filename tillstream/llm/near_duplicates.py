@@ -6,6 +6,7 @@ few that differ, which is most precise where the similarity is high.
 
 Documents that share a band, and whose sketches are close, form *families*. Only those have their
 texts fetched, once per family instead of once per pair, to confirm links on the full shingle sets.
+A hot bucket joins a family whole, and a large family is first broken up by an exact prefix filter.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import ODD, Texts, distinct, lists, mix, offsets_of
 from tillstream.llm.corpus import identified_texts, map_blocks
-from tillstream.llm.linking import link_within_groups
+from tillstream.llm.linking import as_groups, link_within_groups, screen_groups
+from tillstream.llm.prefix_filter import plausible_groups
 from tillstream.llm.words import sequence_hashes, spaced_words
 from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
@@ -74,6 +76,11 @@ class Resemblance:
             Texts(np.packbits(flips & 1), rows * self.sketch_bits // 8).to_arrow(),
         ]
 
+    def list_shingles(self, block: pa.RecordBatch) -> list:
+        """The hashed shingle set of each node's text."""
+        sets = self._hashed_sets(Texts.of(pc.ascii_lower(block["text"])))
+        return [block["node"], [shingles.view(np.int64) for shingles in sets]]
+
     def estimate(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The Jaccard similarities that rows of odd sketches suggest; zero for unrelated ones."""
         odd_share = np.bitwise_count(one ^ other).sum(axis=1) / self.sketch_bits
@@ -149,21 +156,14 @@ def near_duplicate_classes(
     nodes = sketches.withColumnRenamed("doc_id", "node").join(originals, "node", "left_semi")
 
     seat = F.lit(1 / tile_members)
-    buckets = nodes.select("node", F.explode("bands").alias("group"), seat.alias("load"))
-    relatives = link_within_groups(buckets, nodes.select("node", "parity"), resemblance.by_sketch)
+    buckets = nodes.selectExpr("node", "node AS rank", "explode(bands) AS group")
+    parities = nodes.select("node", "parity")
+    relatives = screen_groups(buckets.withColumn("load", seat), parities, resemblance.by_sketch)
 
-    families = relatives.selectExpr("root AS group", "explode(array(node, root)) AS node")
     load = F.greatest(seat, F.least(F.col("n_bytes") / _TILE_BYTES, F.lit(0.5)))
-    families = materialize(
-        families.distinct()
-        .join(nodes.select("node", "parity", load.alias("load")), "node")
-        .join(texts.withColumnRenamed("doc_id", "node"), "node")
-    )
-    roots = link_within_groups(
-        families.select("group", "node", "load"),
-        families.select("node", "parity", "text"),
-        resemblance.by_text,
-    )
+    families = as_groups(relatives).join(nodes.select("node", "parity", load.alias("load")), "node")
+    families = materialize(families.join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    roots = _confirmed_roots(families, resemblance)
 
     classes = lookup(lookup(sketches, originals, "digest"), roots, "node")
     component = F.coalesce("root", "node", "doc_id")
@@ -171,3 +171,16 @@ def near_duplicate_classes(
     return classes.select(
         "doc_id", "n_shingles", component.alias("component_id"), is_kept.alias("kept")
     )
+
+
+def _confirmed_roots(families: DataFrame, resemblance: Resemblance) -> DataFrame:
+    large = families.groupBy("group").agg(F.sum("load").alias("tiles")).where("tiles > 1")
+    members = families.selectExpr("group", "node", "load", "node AS rank")
+    if not large.isEmpty():
+        crowd = lookup(families, large, "group", "left_semi").select("node", "text")
+        sets = map_blocks(crowd, resemblance.list_shingles, "node bigint, elements array<bigint>")
+        regrouped = plausible_groups(sets, resemblance.percent)
+        regrouped = regrouped.join(families.select("node", "load"), "node")
+        members = lookup(members, large, "group", "left_anti").unionByName(regrouped)
+    evidence = families.select("node", "parity", "text")
+    return link_within_groups(members, evidence, resemblance.by_text)
