@@ -19,7 +19,7 @@ LAYOUTS = {
     "named": """<div class="cookieNotice">{other}</div><div id="menu">{menu}</div>
         <div class="page"><h1>{title}</h1><div class="post">{paragraphs}</div>
         <div class="sidebar"><p>{other}</p></div>{comments}</div>""",
-    "misnamed": """<div class="wrap has-sidebar"><div class="post tag-social"><h1>{title}</h1>
+    "misnamed": """<div class="wrap sidebar-left"><div class="post tag-social"><h1>{title}</h1>
         {paragraphs}</div><div class="sidebar"><p>{other}</p></div></div>""",
     "obscure": """<div class="qa">{menu}</div><div class="qb"><h1>{title}</h1>{paragraphs}
         <p class="qc">Tell your friends about this very fine site of ours.</p><ul>{menu}</ul></div>
@@ -28,6 +28,8 @@ LAYOUTS = {
         <div>{comments}</div><div>{other}</div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{lines}<tr><td>{terms}</table>""",
     "sections": """<div>{menu}</div><div class="x"><h1>{title}</h1>{sections}</div><p>{terms}""",
+    "chatty": """<div class="za no-ads"><h1>{title}</h1>{paragraphs}</div>
+        <div class="zb"><p>{other} {terms}</div>""",
     "thread": """<article><h1>{title}</h1><div class="qa">{paragraphs}</div>
         <div class="qb"><h3>What readers say</h3>{comments}</div></article>""",
 }
@@ -84,6 +86,17 @@ def test_a_single_page_and_copies_of_it_keep_their_article(layout):
     assert main_texts([f"{html}<!-- {n} -->" for n in range(5)]) == [expected] * 5
 
 
+def test_lists_tables_and_quotes_in_an_article_stay_whole():
+    def article(seed):
+        title, line = prose(seed, 14).split("\n")
+        table = f"<table><tr><th>Name<th>Value<tr><td><a href=x>{seed}</a><td>{line}</table>"
+        html = f"<div><h1>{title}</h1><ul><li>Yes<li>No</ul>{table}<blockquote><p>Quote</div>"
+        return html, "\n".join([title, "Yes", "No", "Name", "Value", str(seed), line, "Quote"])
+
+    pages, expected = zip(*map(article, range(12)))
+    assert main_texts(pages) == list(expected)
+
+
 def test_text_is_decoded_and_spaced():
     html = """<article><H1 title="a>b">A &amp;amp; b&#233;<i>t</i>a</H1><p> 1 <\t2\n &copy
         <!-- <p> --><span hidden>not <span>this</span> either</span><b>end<br>

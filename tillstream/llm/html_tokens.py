@@ -28,11 +28,14 @@ _IMPLIED_ENDS = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _HEADER_WORDS = frozenset("banner header masthead menu nav navbar navigation".split())
 _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert aside breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr "
-    "modal newsletter notice pager pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbox ads adslot advert advertisement advertising adverts alert aside breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer foot footer gdpr legal login modal newsletter notice pager pagination popup "
+    "promo recommended related replies reply share side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar trending widget".split()
 )
+# Classes that tell what an element has or is about, and not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 # Deeper elements still break the text, but are flattened into their ancestor.
 _MAX_DEPTH = 100
 
@@ -156,7 +159,7 @@ class _Builder:
                 self._vouch_for_ancestors()
 
     def _vouch_for_ancestors(self) -> None:
-        """A box around the article is no furniture, even if it is a form or "has-sidebar"."""
+        """A box around the article is no furniture, even if it is a form or a "sidebar-left"."""
         tags = [element.tag for element in self.open]
         article = max((at for at, tag in enumerate(tags) if tag in ("article", "main")), default=0)
         for depth, element in enumerate(self.open):
@@ -176,7 +179,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            words += map(str.lower, _NAME_WORD.findall(value))
+            words += map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", value)))
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             is_furniture = True
     return " ".join(words), is_furniture or not _FURNITURE_WORDS.isdisjoint(words)

@@ -23,7 +23,10 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_BROADCAST_HOSTS = 1_000_000
 # On fewer distinct pages than this, an equal text may be a coincidence.
 _MIN_TEMPLATE_PAGES = 3
-_LONGEST_SIGNATURE = 60
+_SHORT_TEXT = 60
+# How many times its text a box counts if it has a title, and again if it lies in an article tag.
+_SIGN_WEIGHT = 4
+_TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 # The elements from a page's root down to one of its boxes.
 _Path = tuple[Element, ...]
@@ -42,7 +45,8 @@ def extract_main_text(
     one or one without an id. Other columns are ignored; an empty table gives an empty result.
     """
     host = F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1)))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    html = F.make_valid_utf8("html")
+    pages = pages.select("page_id", "url", html.alias("html"), host.alias("host"))
     size = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     hosts = pages.groupBy("host").agg(F.ceil(size).alias("cohorts"))
     large = materialize(hosts.where("cohorts > 1"))
@@ -86,12 +90,12 @@ class _Reader:
     def article(self, page: Element) -> list[Text]:
         """A page's main texts in order, with the title if that stands just outside their box."""
         placed = self._placed[page]
-        boxes = list(dict.fromkeys(box for text, box in placed if self._own_length(text)))
-        declared = [box for box in boxes if _depth_of(box, "article") or _depth_of(box, "main")]
-        boxes = declared or [box for _, box in placed if _depth_of(box, "article")] or boxes
+        boxes = dict.fromkeys(
+            box for text, box in placed if self._own_length(text) or _depth_of(box, "article")
+        )
         if not boxes:
             return []
-        fullest = max(boxes, key=lambda box: self._mass[self._terms[box[-1]]])
+        fullest = max(boxes, key=self._promise)
         path, spine = self._widen(fullest), {self._terms[element] for element in fullest}
         return [*self._title_before(path), *self._content(path[-1], spine)]
 
@@ -115,6 +119,13 @@ class _Reader:
             return 0
         return len(text.value) - text.linked
 
+    def _promise(self, box: _Path) -> tuple[bool, float]:
+        """How likely a box is to hold the article. A title inside an article tag settles it."""
+        is_declared = bool(_depth_of(box, "article") or _depth_of(box, "main"))
+        has_title = len(box) > 1 and any(_is_title(node) for node in box[-1].children)
+        mass = self._mass[self._terms[box[-1]]] * _SIGN_WEIGHT ** (is_declared + has_title)
+        return has_title and _depth_of(box, "article") > 0, mass
+
     def _widen(self, path: _Path) -> _Path:
         """From the fullest box to the whole article, of which it may be one section."""
         if depth := _depth_of(path, "article"):
@@ -149,11 +160,17 @@ class _Reader:
                 yield node
             elif node.is_furniture:
                 yield from () if box.tag == "body" else _titles(node)
-            elif _is_plain_paragraph(node):
-                yield from node.children
-            elif any(map(self._own_length, _texts(node))) and not self._is_thread(node, spine):
+            elif self._belongs(node) and not self._is_thread(node, spine):
                 yield from self._content(node, spine)
 
+    def _belongs(self, element: Element) -> bool:
+        """Plain paragraphs, lists and tables may be the same on every page; insets may not."""
+        if element.tag == "h1" or element.tag in _TABLE_TAGS - {"table"}:
+            return True
+        if element.label or element.tag not in PROSE_TAGS | {"table"}:
+            return any(map(self._own_length, _texts(element)))
+        return _is_leaf(element) or any(text.key != "#links" for text in _texts(element))
+
     def _is_thread(self, element: Element, spine: set[Term]) -> bool:
         """Whether an element off the spine is, or directly holds, a repetition of signed posts."""
         terms = [self._terms[node] for node in (element, *element.children)]
@@ -168,7 +185,7 @@ def _placed_texts(path: _Path, box: _Path) -> Iterator[tuple[Text, _Path]]:
         if isinstance(node, Text):
             yield node, box
         elif not node.is_furniture:
-            is_prose = node.tag in PROSE_TAGS or leaves[node.key] > 1
+            is_prose = node.tag in PROSE_TAGS or leaves[node.key] > 1 or _is_data_table(node)
             yield from _placed_texts((*path, node), box if is_prose else (*path, node))
 
 
@@ -180,9 +197,21 @@ def _is_layout_leaf(node: Node) -> bool:
     return isinstance(node, Element) and node.tag not in PROSE_TAGS and _is_leaf(node)
 
 
-def _is_plain_paragraph(element: Element) -> bool:
-    is_plain = element.tag == "h1" or element.tag in PROSE_TAGS and not element.label
-    return is_plain and _is_leaf(element)
+def _is_data_table(node: Node) -> bool:
+    """Whether this is a table, or rows of one, with only a short text in each cell."""
+    if isinstance(node, Text) or node.tag not in _TABLE_TAGS:
+        return False
+    if node.tag in ("td", "th", "caption"):
+        return _is_leaf(node) and _is_short(node)
+    return all(map(_is_data_table, node.children))
+
+
+def _is_short(node: Node) -> bool:
+    return sum(len(text.value) for text in _texts(node)) <= _SHORT_TEXT
+
+
+def _is_title(node: Node) -> bool:
+    return isinstance(node, Element) and node.tag == "h1"
 
 
 def _is_post(node: Node) -> bool:
@@ -190,8 +219,7 @@ def _is_post(node: Node) -> bool:
     if isinstance(node, Text) or node.tag not in ("article", "div") or len(node.children) < 2:
         return False
     opening = node.children[0]
-    is_short = sum(len(text.value) for text in _texts(opening)) <= _LONGEST_SIGNATURE
-    return is_short and (isinstance(opening, Text) or opening.tag not in HEADINGS)
+    return _is_short(opening) and (isinstance(opening, Text) or opening.tag not in HEADINGS)
 
 
 def _depth_of(path: _Path, tag: str) -> int:
