@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tillstream.llm.arrays import Texts, sliding_min
-from tillstream.llm.corpus import BLOCK_ROWS, blocks
+from tillstream.llm.corpus import BLOCK_ROWS, blocks, identified_texts
 from tillstream.llm.words import normalized_words, spaced_words
 
 
@@ -39,3 +39,9 @@ def test_blocks_are_bounded_and_lose_no_row():
     found = list(blocks([pa.record_batch({"text": texts})], max_bytes=1_000))
     assert [text for block in found for text in block["text"].to_pylist()] == texts
     assert all(block.nbytes <= 1_000 or block.num_rows == 1 for block in found)
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61E2' AS string) AS text")
+    assert identified_texts(broken).toArrow().to_pylist() == [{"doc_id": 1, "text": "a\ufffd"}]

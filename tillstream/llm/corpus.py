@@ -23,11 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def identified_texts(documents: DataFrame, **more: str) -> DataFrame:
     """`doc_id` and `text` of the rows that have an id, and `more` columns under new names.
 
-    A null text becomes empty. Other columns go, so that their names can't clash with any.
+    A null text becomes empty, and bytes that aren't UTF-8 become U+FFFD. Other columns go, so that
+    their names can't clash with any.
     """
     return documents.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
         *(F.col(column).alias(name) for name, column in more.items()),
     )
 
