@@ -2,14 +2,18 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import START, at, rows
-from tillstream.entities import CUSTOMERS, ORDERS
+from tests.comparison import LANDING_TABLES, run_sql, specified_rows
+from tillstream.entities import CUSTOMERS, ENTITIES, ORDERS
 from tillstream.maintenance.jobs import live_changes_to_gold
 from tillstream.plans.jobs import layer_by_layer_runs
 from tillstream.plans.layer_runs import run_layer
+from tillstream.plans.models import MODELS
 from tillstream.sources.landing import Landing
+from tillstream.specifications import specification
 from tillstream.storage.store import MissingTable
 
 FEBRUARY = at(days=-50)
@@ -86,3 +90,34 @@ def test_waiting_messages_reach_gold_once(spark, shop, store):
     ]
     again = live_changes_to_gold(spark, shop.write(), store.path)
     assert set(rows(again, "added_rows", "removed_rows", "changed_rows")) == {(0, 0, 0)}
+
+
+def with_messages_landed(data_dir, folder):
+    """A copy of a landing folder in which SQL has appended the new messages to the logs."""
+    statements = {table: f"FROM {table}" for table in LANDING_TABLES}
+    for entity, name in zip(ENTITIES, ("customer", "product", "order", "item")):
+        statements[entity.log_name] += f"""
+            UNION ALL BY NAME
+            SELECT *, now() AS ingested_at FROM ({specification(f"{name}_changes")}) AS message
+            WHERE kafka_offset > ALL (SELECT kafka_offset FROM {entity.log_name}
+                                      WHERE kafka_partition = message.kafka_partition)"""
+    for table, statement in statements.items():
+        pq.write_table(run_sql(data_dir, statement), folder / f"{table}.parquet")
+    return folder
+
+
+def test_reported_changes_match_the_sql_models_before_and_after(spark, awkward_dir, tmp_path):
+    folders = awkward_dir, with_messages_landed(awkward_dir, tmp_path)
+    report = live_changes_to_gold(spark, awkward_dir).where("model_name != 'time_spine_daily'")
+
+    def by_key(folder, name):
+        return {
+            tuple(map(row.get, MODELS[name].key)): [row[c] for c in row if "ingested_at" not in c]
+            for row in specified_rows(folder, name)
+        }
+
+    for _, name, *counts in rows(report):
+        before, after = (by_key(folder, name) for folder in folders)
+        changed = sum(before[key] != after[key] for key in before.keys() & after.keys())
+        added, removed = len(after.keys() - before.keys()), len(before.keys() - after.keys())
+        assert counts == [len(before), len(after), added, removed, changed], name

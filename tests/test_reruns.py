@@ -67,5 +67,8 @@ def test_a_second_run_ends_where_a_single_run_does(outcomes, name):
     if name == "live_changes_to_gold":
         assert ("fct_orders", 2, 1) in rows(resumed, "model_name", "rows_before", "added_rows")
         resumed, fresh = (result.select("model_name", "rows_after") for result in (resumed, fresh))
+    if name == "bootstrap_warehouse":
+        assert set(rows(resumed.where("layer = 'bronze'"), "row_count")) == {(1 + 2,)}
+        resumed, fresh = (result.where("layer != 'bronze'") for result in (resumed, fresh))
     assert not fresh.isEmpty()
     assert_same_rows(resumed, fresh)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import timedelta
 from time import monotonic
 
@@ -16,7 +17,7 @@ from tillstream.operators.unions import union_labelled
 from tillstream.plans.bronze import EVENT_DAY, Logs, all_events, log_table
 from tillstream.storage.folders import batch_of, partition_folders
 from tillstream.storage.layout import Partition
-from tillstream.storage.store import RELEASES, Store
+from tillstream.storage.store import RELEASES, PublishConflict, Store
 from tillstream.streaming.ingest import DEAD_LETTERS
 from tillstream.streaming.order_lines import NEW_ITEMS, NEW_ORDERS, ORDER_LINES
 from tillstream.streaming.redeliveries import CHANGES
@@ -47,7 +48,9 @@ def ingest_upkeep(store: Store, every: timedelta) -> Callable[[], None]:
         nonlocal last_run
         if monotonic() - last_run >= every.total_seconds():
             for table in INGESTED_TABLES:
-                table.compact(store)
+                # Whoever else changed the table has taken in its batches, too.
+                with suppress(PublishConflict):
+                    table.compact(store)
             last_run = monotonic()
 
     return compact_if_due

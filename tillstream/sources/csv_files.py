@@ -80,14 +80,17 @@ def _records(lines: DataFrame) -> DataFrame:
         quotes=sum_before(quotes),
         offset=sum_before(F.length("text") + 1),
     ).fillna(0, ["lines", "quotes", "offset"])
+    is_whole = F.expr("quotes % 2 = 0") & (quotes % 2 == 0)
+    counted = materialize(counted.withColumn("is_whole", is_whole))
+
     own_start = F.expr("if(quotes % 2 = 0, struct(lines, offset), NULL)")
-    placed = look_back(counted, _FILE, ["position"], start=last_known(own_start))
-    placed = materialize(
-        placed.withColumn("start", F.coalesce(own_start, "start"))
+    joined = r"array_join(sort_array(collect_list(struct(lines, text))).text, '\n') AS text"
+    spanning = (
+        look_back(counted.where("NOT is_whole"), _FILE, ["lines"], start=last_known(own_start))
+        .withColumn("start", F.coalesce(own_start, "start"))
         .where(f"offset - start.offset < {LONGEST_RECORD}")
-        .withColumn("is_whole", F.expr("quotes % 2 = 0") & (quotes % 2 == 0))
-        .selectExpr(*_FILE, "start.lines + 1 AS line_no", "lines", "text", "is_whole")
+        .groupBy(*_FILE, F.expr("start.lines + 1 AS line_no"))
+        .agg(F.expr(joined))
     )
-    joined = r"array_join(sort_array(collect_list(struct(lines, text))).text, '\n') AS text"
-    spanning = placed.where("NOT is_whole").groupBy(*_FILE, "line_no").agg(F.expr(joined))
-    return placed.where("is_whole").select(spanning.columns).unionByName(spanning)
+    whole = counted.where("is_whole").selectExpr(*_FILE, "lines + 1 AS line_no", "text")
+    return whole.unionByName(spanning)
