@@ -19,6 +19,7 @@ from tillstream.storage.scratch import materialize
 
 _CHUNKS = "doc_id bigint, text_hash bigint, start int, size int, n_lines int, chunk_hash bigint"
 _ROW = ["doc_id", "text_hash"]
+_PLACE = [*_ROW, "start"]
 _NEWLINE = ord("\n")
 
 
@@ -44,30 +45,28 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataF
     """
     chunks = materialize(line_chunks(documents, window_lines))
     recurring = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    span = F.struct("start", "size", "n_lines")
     suspects = lookup(chunks, recurring, "chunk_hash", "inner")
-    suspects = suspects.groupBy(*_ROW).agg(F.collect_set(span).alias("spans"))
-
-    contents = F.inline(_on_bytes("text", _spans_with_content))
-    suspects = materialize(_keyed(documents).join(suspects, _ROW).select(*_ROW, contents))
-    place = F.struct("doc_id", "text_hash", "start")
-    firsts = suspects.groupBy("content").agg(F.min(place).alias("first"))
-    repeats = lookup(suspects, firsts, "content", "inner").where(place != F.col("first"))
-    cuts = repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set(span)).alias("cuts"))
-
-    rows = documents.where(F.isnotnull("doc_id")).select(F.struct("*").alias("row"))
-    is_same_row = (F.col("row.doc_id") == F.col("doc_id")) & (
-        F.xxhash64("row.text") == F.col("text_hash")
+
+    rows = documents.where(F.isnotnull("doc_id")).select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.xxhash64("text").alias("text_hash"),
     )
-    rows = rows.join(cuts, is_same_row, "left").withColumn("cuts", F.coalesce("cuts", F.array()))
-    n_lines = F.aggregate("cuts", F.lit(0), lambda total, cut: total + cut.n_lines)
+    contents = rows.join(_spans_per_row(suspects), _ROW)
+    contents = contents.select(*_ROW, F.inline(_on_bytes(_spans_with_content)))
+    firsts = contents.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    repeats = suspects.join(firsts.select("first.*"), _PLACE, "left_anti")
+
+    cut = rows.join(_spans_per_row(repeats), _ROW, "left")
+    cut = cut.withColumn("spans", F.coalesce("spans", F.array()))
+    n_lines = F.aggregate("spans", F.lit(0), lambda total, span: total + span.n_lines)
     result = (
         F.col("row")
-        .withField("text", F.when(F.isnotnull("row.text"), _on_bytes("row.text", _without_cuts)))
-        .withField("n_chunks_removed", F.size("cuts").cast("bigint"))
+        .withField("text", F.when(F.isnotnull("row.text"), _on_bytes(_without_spans)))
+        .withField("n_chunks_removed", F.size("spans").cast("bigint"))
         .withField("n_lines_removed", n_lines.cast("bigint"))
     )
-    return rows.select(result.alias("row")).select("row.*")
+    return cut.select(result.alias("row")).select("row.*")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -75,9 +74,18 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
 
 
-def _on_bytes(text: str, compute: Callable[[Column], Column]) -> Column:
-    """As the argument of a lambda, a text is converted to bytes once instead of once per use."""
-    return F.transform(F.array(F.col(text).cast("binary")), compute)[0]
+def _spans_per_row(chunks: DataFrame) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "size", "n_lines")))
+    return chunks.groupBy(*_ROW).agg(spans.alias("spans"))
+
+
+def _on_bytes(compute: Callable[[Column], Column]) -> Column:
+    """Apply `compute` to the bytes of `row.text`, which as a lambda's argument are made only once.
+
+    Going through the whole row keeps it from being pruned, so both joins share one shuffle of it.
+    """
+    data = F.transform(F.array("row"), lambda row: row["text"].cast("binary"))
+    return F.transform(data, compute)[0]
 
 
 def _slice(data: Column, start: Column, size: Column) -> Column:
@@ -88,10 +96,10 @@ def _spans_with_content(data: Column) -> Column:
     return F.transform("spans", lambda at: at.withField("content", _slice(data, at.start, at.size)))
 
 
-def _without_cuts(data: Column) -> Column:
-    """The stretches of lines before, between and after the sorted cuts, joined by line breaks."""
-    starts = F.array_prepend(F.transform("cuts", lambda cut: cut.start + cut.size + 1), 0)
-    ends = F.array_append(F.transform("cuts", lambda cut: cut.start - 1), F.length(data))
+def _without_spans(data: Column) -> Column:
+    """The stretches of lines before, between and after the sorted spans, joined by line breaks."""
+    starts = F.array_prepend(F.transform("spans", lambda cut: cut.start + cut.size + 1), 0)
+    ends = F.array_append(F.transform("spans", lambda cut: cut.start - 1), F.length(data))
     kept = F.zip_with(starts, ends, lambda a, b: F.when(a <= b, _slice(data, a, b - a)))
     return F.array_join(kept, "\n")
 
