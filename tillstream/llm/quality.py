@@ -21,7 +21,6 @@ from tillstream.llm.arrays import (
     ODD,
     Texts,
     distinct,
-    lists,
     mix,
     run_starts,
     segment_ids,
@@ -100,24 +99,25 @@ def fit_quality_model(documents: DataFrame, training_rows: int = 8192) -> Qualit
     they occur; long texts are read whole. With no rows, the model accepts every text with words.
     """
     texts = identified_texts(documents)
-    votes = map_blocks(texts, lambda block: [_rows(cast_votes(block["text"]))], "votes array<byte>")
+    votes = map_blocks(texts, lambda block: [list(cast_votes(block["text"]))], "votes array<byte>")
     # At most three to the power of the number of labellers.
     patterns = votes.groupBy("votes").count().toArrow()
     counts = patterns["count"].to_numpy()
-    labels = fit_label_model(_matrix(patterns["votes"], len(LABELLERS)), counts)
+    distinct_votes = pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, len(LABELLERS))
+    labels = fit_label_model(distinct_votes, counts)
 
     def describe(block: pa.RecordBatch) -> list:
         targets = labels.posterior(cast_votes(block["text"]))
-        return [block["draw"], targets, _rows(hashed_features(block["text"]))]
+        features = hashed_features(block["text"]).astype(np.float16)
+        return [block["draw"], targets, [row.tobytes() if row.any() else None for row in features]]
 
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
     drawn = drawn.where(F.col("draw") * int(counts.sum()) <= training_rows)
-    sample = map_blocks(drawn, describe, "draw double, target double, features array<float>")
-    sample = sample.orderBy("draw").limit(training_rows).toArrow()
-    features = _matrix(sample["features"], _BUCKETS)
-    has_words = features.any(axis=1)
+    sample = map_blocks(drawn, describe, "draw double, target double, features binary")
+    sample = sample.dropna().orderBy("draw").limit(training_rows).toArrow()
+    features = Texts.of(sample["features"]).data.view(np.float16).reshape(-1, _BUCKETS)
     bias = float(np.log(labels.good_share / (1 - labels.good_share)))
-    weights = _fit_weights(features[has_words], sample["target"].to_numpy()[has_words], bias)
+    weights = _fit_weights(features.astype(np.float32), sample["target"].to_numpy(), bias)
     return QualityModel(labels, weights, bias)
 
 
@@ -211,11 +211,3 @@ def _fit_weights(
         previous, weights = weights, ahead - 4 * (errors @ features) / len(targets)
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights
-
-
-def _rows(matrix: np.ndarray) -> pa.ListArray:
-    return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().reshape(-1, width)
