@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.builders import frame, rows
-from tests.llm.corpora import documents, odd_documents
+from tests.llm.corpora import IDENTIFIED_ODD_ROWS, documents, odd_documents
 from tillstream.llm.piece_lattice import PieceLattice
-from tillstream.llm.pieces import PieceCodec, decode, encode
+from tillstream.llm.pieces import PieceCodec, decode, encode, tokenize_documents
 
 FRAGMENTS = [*"aeinrst .,-=*\n\r1é▁𠮷", "the", "ing", "  ", "<s>", "привет", "梦", ");"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=50).map("".join))
@@ -100,3 +100,11 @@ def test_odd_rows_and_no_rows(spark, model, coders):
         assert ids == coders[1].encode(text or "")
         assert back == (text or "")
     assert documents(spark, []).select(encode("text", model)).isEmpty()
+
+
+def test_documents_are_checked_by_a_round_trip(spark, model, coders):
+    expected = [(doc_id, coders[1].encode(text or "")) for doc_id, text in IDENTIFIED_ODD_ROWS]
+    found = rows(tokenize_documents(odd_documents(spark), model))
+    assert found == [(doc_id, ids, len(ids), True) for doc_id, ids in expected]
+    assert rows(tokenize_documents(documents(spark, ["a▁b"]), model), "round_trip") == [(False,)]
+    assert tokenize_documents(documents(spark, []), model).isEmpty()

@@ -10,11 +10,12 @@ from tillstream.llm.decontamination import find_leaks, questions_and_answers
 from tillstream.llm.line_chunks import remove_repeated_chunks
 from tillstream.llm.main_text import extract_main_text
 from tillstream.llm.near_duplicates import near_duplicate_classes
-from tillstream.llm.pieces import decode, encode, read_model
+from tillstream.llm.pieces import read_model, tokenize_documents
 from tillstream.llm.pseudo_likelihood import fit_masked_model, score_documents
 from tillstream.llm.quality import classify_quality, fit_quality_model
 from tillstream.llm.repeats import remove_repeats
 from tillstream.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from tillstream.llm.syncmers import Syncmers
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +70,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to its text."""
-    model, texts = read_model(), identified_texts(read_table(spark, data_dir, "documents"))
-    return texts.withColumn("token_ids", encode("text", model)).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (decode("token_ids", model) == F.col("text")).alias("round_trip"),
-    )
+    return tokenize_documents(read_table(spark, data_dir, "documents"), read_model())
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +107,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's masked pseudo-likelihood under a model of the whole corpus."""
     documents = read_table(spark, data_dir, "documents")
     return score_documents(documents, fit_masked_model(documents))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of closed syncmers."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", Syncmers().fingerprint("text").alias("fingerprint"))

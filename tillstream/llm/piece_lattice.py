@@ -48,28 +48,30 @@ class PieceLattice:
 
     def _best_edge(self, word: str, columns: Sequence[tuple[float, str]]) -> tuple[float, str]:
         """The next column: a prefix's forward score and last piece. The longer piece wins a tie."""
-        best, end = None, len(columns)
-        if word[end - 1] not in self._scores:
-            best = columns[-1][0] + self._unknown_score, word[end - 1]
-        for start in range(end - 1, -1, -1):
+        end = len(columns)
+        start = end - 1
+        while start and word[start - 1 : end] in self._endings:
+            start -= 1
+
+        best = None
+        for score, before in columns[start:]:
             piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._scores:
-                score, before = columns[start]
-                score += self._scores[piece]
-                if (best is None or score >= best[0]) and self._may_follow(before, piece):
-                    best = score, piece
+            start += 1
+            if start == end or piece in self._scores:
+                edge = score + self._scores.get(piece, self._unknown_score), piece
+                if self._is_byte_pair and self._may_follow(before, piece):
+                    return edge
+                if best is None or edge[0] > best[0]:
+                    best = edge
         return best
 
     def _may_follow(self, before: str, piece: str) -> bool:
-        if not self._is_byte_pair:
-            return True
-        verdict = self._neighbours.get((before, piece))
+        pair = before, piece
+        verdict = self._neighbours.get(pair)
         if verdict is None:
             if len(self._neighbours) >= _REMEMBERED_PAIRS:
                 self._neighbours.clear()
-            verdict = self._neighbours[before, piece] = self._last_merged(before + piece) == piece
+            verdict = self._neighbours[pair] = self._last_merged(before + piece) == piece
         return verdict
 
     def _last_merged(self, text: str) -> str:

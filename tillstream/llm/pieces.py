@@ -7,6 +7,7 @@ into marked words, and segments the distinct ones with the shared-prefix search
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -14,12 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm.arrays import Texts, lists, offsets_of
-from tillstream.llm.corpus import blocks
+from tillstream.llm.corpus import arrow_schema, blocks, identified_texts
 from tillstream.llm.piece_lattice import PieceLattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -28,7 +29,8 @@ _WORD_MARK = "▁"
 _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
 _UNIGRAM, _BYTE_PAIR = 1, 2
 
-_BLOCK_BYTES = 1 << 22
+_TOKENIZED = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
+_BLOCK_BYTES = 1 << 21
 _REMEMBERED_WORDS = 400_000
 
 
@@ -37,6 +39,24 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
+def tokenize_documents(documents: DataFrame, model: bytes) -> DataFrame:
+    """`doc_id`, `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text.
+
+    This is `encode` and `decode` in one pass. Rows without an id are left out, a null text is
+    empty, and every other row gets its result. Other columns are ignored; no rows give no rows.
+    """
+    schema = arrow_schema(_TOKENIZED)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model)
+        for block in blocks(batches, _BLOCK_BYTES):
+            ids = codec.encode(block["text"])
+            is_intact = pc.equal(codec.decode(ids), block["text"])
+            yield pa.record_batch([block["doc_id"], ids, ids.value_lengths(), is_intact], schema)
+
+    return identified_texts(documents).mapInArrow(tokenize, _TOKENIZED)
+
+
 def encode(text: str | Column, model: bytes) -> Column:
     """The piece ids of a whole text, without marks for its beginning and end.
 
@@ -46,10 +66,9 @@ def encode(text: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        return (pa.concat_arrays(map(codec.encode, _parts(texts))) for texts in batches)
+        return map(PieceCodec(model).encode, _parts(batches))
 
-    return encode_pieces(text)
+    return encode_pieces(F.make_valid_utf8(text))
 
 
 def decode(ids: str | Column, model: bytes) -> Column:
@@ -62,8 +81,7 @@ def decode(ids: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        return (pa.concat_arrays(map(codec.decode, _parts(rows))) for rows in batches)
+        return map(PieceCodec(model).decode, _parts(batches))
 
     return decode_pieces(ids)
 
@@ -78,7 +96,7 @@ class PieceCodec:
             raise ValueError("Expected a unigram or byte-pair model without user-defined symbols")
 
         self._model = reader = SentencePieceProcessor(model_proto=model)
-        self._ids, self._byte_ids, surfaces = {}, {}, []
+        self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
         for number in range(len(reader)):
             piece = reader.id_to_piece(number).replace(_WORD_MARK, " ")
             if reader.is_byte(number):
@@ -88,13 +106,12 @@ class PieceCodec:
                 surfaces.append(reader.decode([number]).encode())
             else:
                 surfaces.append(piece.encode())
-                self._ids[piece] = number
+                self._ids[piece], scores[piece] = _packed(number), reader.get_score(number)
         self._surfaces = pa.array(surfaces, pa.binary())
         self._adds_mark = reader.normalize("a").startswith(_WORD_MARK)
 
-        scores = {piece: reader.get_score(number) for piece, number in self._ids.items()}
         self._lattice = PieceLattice(scores, kind == _BYTE_PAIR)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
         # No piece can span two bytes that none has side by side, such as a letter and a word mark.
         pairs = {a << 8 | b for piece in self._ids for a, b in pairwise(piece.encode())}
@@ -127,13 +144,13 @@ class PieceCodec:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         for word, pieces in self._lattice.segment(set(words).difference(self._known)):
-            self._known[word] = tuple(number for piece in pieces for number in self._spell(piece))
-        return pa.array([self._known[word] for word in words], pa.list_(pa.int32()))
+            self._known[word] = b"".join([self._ids.get(p) or self._spell(p) for p in pieces])
+        packed = Texts.of(pa.array([self._known[word] for word in words], pa.binary()))
+        return lists(packed.offsets // 4, packed.data.view(np.int32))
 
-    def _spell(self, piece: str) -> list[int]:
-        if piece in self._ids:
-            return [self._ids[piece]]
-        return [self._byte_ids.get(byte, self._model.unk_id()) for byte in piece.encode()]
+    def _spell(self, unknown: str) -> bytes:
+        fallback = self._model.unk_id()
+        return _packed(*(self._byte_ids.get(byte, fallback) for byte in unknown.encode()))
 
     def _merge_unknown_runs(self, offsets: np.ndarray, ids: np.ndarray) -> pa.ListArray:
         """A model without byte pieces has one id for a whole run of unknown characters."""
@@ -142,8 +159,14 @@ class PieceCodec:
         return lists(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))
 
 
-def _parts(column: pa.Array) -> Iterator[pa.Array]:
-    return (block[0] for block in blocks([pa.record_batch({"values": column})], _BLOCK_BYTES))
+def _packed(*ids: int) -> bytes:
+    """As bytes, the ids of a remembered word take a fraction of the memory of a tuple."""
+    return array("i", ids).tobytes()
+
+
+def _parts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    batches = (pa.record_batch({"values": column}) for column in columns)
+    return (block["values"] for block in blocks(batches, _BLOCK_BYTES))
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
