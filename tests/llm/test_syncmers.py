@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tests.llm.corpora import documents, odd_documents, prose
+from tillstream.llm.__main__ import main
 from tillstream.llm.arrays import Texts, gram_hashes
 from tillstream.llm.syncmers import Syncmers, likeness, likeness_of
 
@@ -53,6 +54,13 @@ def test_short_texts_are_alike_only_if_equal():
     assert alike("", "") == 1
 
 
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    documents(spark, [prose(1)]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["document_fingerprints", str(tmp_path), str(tmp_path / "out")])
+    expected = Syncmers().fingerprints(pa.array([prose(1)]))
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(0, *expected)]
+
+
 def test_odd_rows_and_no_rows(spark):
     syncmers, longer = Syncmers(), F.concat_ws("", "text", F.lit(prose("more")))
     table = odd_documents(spark).withColumn("own", syncmers.fingerprint("text"))
