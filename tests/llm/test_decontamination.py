@@ -68,6 +68,19 @@ def test_overlap_is_verified_for_question_and_answer(spark):
     assert found == [(0, 1, 1), (1, 33 / 36, 1), (2, 1, 0)]
 
 
+def test_thirteen_words_in_a_row_of_a_long_item_are_a_leak(spark):
+    item = ITEMS[35][0] + ITEMS[35][1]
+    texts = [" ".join(item[start : start + size]) for start in (5, 40) for size in (13, 12)]
+    leaks = find_leaks(documents(spark, texts), items_table(spark))
+    assert rows(leaks, "doc_id", "item_id") == [(0, 35), (2, 35)]
+
+
+def test_a_few_common_words_are_no_leak(spark):
+    items = frame(spark, item_id=[1], question=["What is it?"], answer=["It is a blue whale."])
+    texts = ["What is it? It is a bird.", "what is it - it is a blue whale"]
+    assert rows(find_leaks(documents(spark, texts), items), "doc_id") == [(1,)]
+
+
 def test_an_item_of_one_text_is_split(spark):
     benchmark = frame(spark, item_id=range(4), text=["Why not? So.", "aa bb cc dd", "one", None])
     assert [row[1:] for row in rows(questions_and_answers(benchmark))] == [

@@ -23,6 +23,7 @@ from tillstream.llm.arrays import (
     lists,
     offsets_of,
     ranges,
+    run_starts,
     segment_ids,
     segment_sums,
 )
@@ -37,19 +38,24 @@ _LEAKS = (
     "answer_overlap double, bm25 double"
 )
 _GRAM_WORDS = 3
+_PARTS = 3
+_GRAMS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
 class LeakCriteria:
     """An item is retrieved at `bm25` of its own full score, and then confirmed by its triples.
 
-    It has leaked if the passage holds the share `overlap` of all its triples, or the share
-    `question_overlap` of the triples of its question alone.
+    It has leaked if the passage holds the share `overlap` of all its triples, the share
+    `question_overlap` of those of its question, or all those of `run_words` words in a row. Fewer
+    than `min_triples` are a coincidence, unless they are all that the item has.
     """
 
-    bm25: float = 0.35
+    bm25: float = 0.2
     overlap: float = 0.4
     question_overlap: float = 0.8
+    run_words: int = 13
+    min_triples: int = 6
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -100,7 +106,8 @@ def find_leaks(
         search = _Search(own_items, own_terms, n_words / n_items, longest, criteria)
         return materialize(map_blocks(texts, search.leaks, _LEAKS))
 
-    leaks = reduce(DataFrame.unionByName, map(search_part, range(n_parts)))
+    parts = items.select("part").distinct().collect()
+    leaks = reduce(DataFrame.unionByName, (search_part(part) for (part,) in parts))
     best = F.max(F.struct(*leaks.columns[2:])).alias("best")
     return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
@@ -111,7 +118,7 @@ def _hash_words(items: pa.RecordBatch) -> list:
 
 
 class _Search:
-    """The index of some items, and their grams: those of a question, then those of its answer."""
+    """The index of some items, and their grams: in the question, across, and in the answer."""
 
     def __init__(
         self,
@@ -130,10 +137,14 @@ class _Search:
 
         # A question or answer that is shorter than a gram is one gram of its own size.
         asking = items["asking"].to_numpy()
-        part_lengths = np.column_stack([asking, lengths - asking]).ravel()
+        answering = lengths - asking
+        before, after = (np.minimum(part, _GRAM_WORDS - 1) for part in (asking, answering))
+        bridging = np.where(before + after >= _GRAM_WORDS, before + after, 0)
+        part_lengths = np.column_stack([asking, bridging, answering]).ravel()
+        part_starts = offsets_of(lengths)[:-1] + [0 * asking, asking - before, asking]
         sizes = np.clip(part_lengths, 1, _GRAM_WORDS)
         counts = part_lengths - sizes + 1
-        starts = ranges(offsets_of(part_lengths)[:-1], counts)
+        starts = ranges(part_starts.T.ravel(), counts)
         self._grams = _grams_by_size(words)[sizes.repeat(counts) - 1, starts]
         self._gram_offsets, self._gram_sizes = offsets_of(counts), distinct(sizes[counts > 0])
 
@@ -148,18 +159,30 @@ class _Search:
         pairs = distinct(passages << 32 | terms[known][ranges(firsts, counts)])
         hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.bm25)
 
-        found, wanted = self._count_grams(hits, words.hashes, starts, lengths)
-        overlap, by_part = found.sum(axis=1) / wanted.sum(axis=1), found / np.maximum(wanted, 1)
-        leaked = overlap >= self._criteria.overlap
-        leaked |= by_part[:, 0] >= self._criteria.question_overlap
+        grams, step = _grams_by_size(words.hashes), _GRAMS_AT_ONCE // self._stride + 1
+        verdicts = []
+        for at in range(0, len(hits.items) + 1, step):
+            some = Hits(*(column[at : at + step] for column in hits))
+            verdicts.append(self._judge(*self._find_grams(some, grams, starts, lengths)))
+        leaked, *overlaps = map(np.concatenate, zip(*verdicts))
         return [
             block["doc_id"].take(rows[hits.queries[leaked]]),
             self._item_ids[hits.items[leaked]],
-            overlap[leaked],
-            *(pa.array(by_part[leaked, part], mask=wanted[leaked, part] == 0) for part in (0, 1)),
+            *(pa.array(shares[leaked], from_pandas=True) for shares in overlaps),
             hits.scores[leaked],
         ]
 
+    def _judge(self, is_found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per hit, whether it is a leak, and the overlap of the item, its question and answer."""
+        criteria, wanted = self._criteria, np.diff(offsets).reshape(-1, _PARTS)
+        found = segment_sums(is_found, offsets).reshape(-1, _PARTS)
+        overlap = found.sum(axis=1) / wanted.sum(axis=1)
+        question, _, answer = (found / np.where(wanted > 0, wanted, np.nan)).T
+        leaked = _has_run(is_found, offsets[::_PARTS], criteria.run_words - _GRAM_WORDS + 1)
+        leaked |= (overlap >= criteria.overlap) & (found.sum(axis=1) >= criteria.min_triples)
+        leaked |= (question >= criteria.question_overlap) & (found[:, 0] >= criteria.min_triples)
+        return leaked | (overlap == 1), overlap, question, answer
+
     def _passages(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, first word and length of half-overlapping passages; any item fits within one."""
         counts = np.maximum((np.diff(offsets) - 1) // self._stride, 1)
@@ -167,20 +190,29 @@ class _Search:
         starts = offsets[rows] + ranges(0, counts) * self._stride
         return rows, starts, np.minimum(offsets[rows + 1] - starts, 2 * self._stride)
 
-    def _count_grams(self, hits: Hits, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        """Per hit, how many grams of its question and answer the passage has, and of how many."""
-        grams, passages, present = _grams_by_size(words), distinct(hits.queries), []
+    def _find_grams(self, hits: Hits, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        """For each gram of each hit's item, whether the passage has it; and where parts begin."""
+        passages, present = distinct(hits.queries), []
         for size in self._gram_sizes:
             counts = np.maximum(lengths[passages] - size + 1, 0)
             salts = passages.astype(np.uint64).repeat(counts) * ODD
             present.append(grams[size - 1, ranges(starts[passages], counts)] + salts)
 
-        parts = (2 * hits.items[:, None] + [0, 1]).ravel()
+        parts = (_PARTS * hits.items[:, None] + np.arange(_PARTS)).ravel()
         wanted = self._gram_offsets[parts + 1] - self._gram_offsets[parts]
-        salts = hits.queries.astype(np.uint64).repeat(2).repeat(wanted) * ODD
+        salts = (hits.queries.astype(np.uint64) * ODD).repeat(_PARTS).repeat(wanted)
         sought = pd.Index(self._grams[ranges(self._gram_offsets[parts], wanted)] + salts)
-        found = segment_sums(sought.isin(np.concatenate(present)), offsets_of(wanted))
-        return found.reshape(-1, 2), wanted.reshape(-1, 2)
+        return sought.isin(np.concatenate(present)), offsets_of(wanted)
+
+
+def _has_run(flags: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Whether each segment has that many set flags in a row."""
+    places = np.flatnonzero(flags)
+    segments = np.searchsorted(offsets, places, "right") - 1
+    # Consecutive places of one segment keep their distance from their own number.
+    firsts = np.flatnonzero(run_starts(places + segments - np.arange(len(places))))
+    is_long = np.diff(firsts, append=len(places)) >= length
+    return np.bincount(segments[firsts[is_long]], minlength=len(offsets) - 1) > 0
 
 
 def _grams_by_size(words: np.ndarray) -> np.ndarray:
