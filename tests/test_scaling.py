@@ -14,6 +14,8 @@ from tillstream.operators.sequences import HOT_KEY_SETTING
 from tillstream.plans import jobs
 from tillstream.plans.models import GOLD, landed_tables, transitions_of_customer
 from tillstream.plans.suites import STAGING_CHECKS
+from tillstream.snapshots import load
+from tillstream.snapshots.validation import assess_exports
 from tillstream.sources.landing import Landing
 from tillstream.sources.messages import typed_events
 from tillstream.streaming.sinks import await_all, publish_batches
@@ -77,6 +79,18 @@ def test_gold_tables_are_laid_out_without_sampling_their_joins(tables):
         assert "rangepartitioning" not in plan(model.layout.arrange(tables[name]))
 
 
+def test_exports_are_validated_without_parsing_them_again(spark, tables, awkward_dir, monkeypatch):
+    plans = []
+
+    def assess(*arguments):
+        plans.append(plan(assess_exports(*arguments)))
+        return assess_exports(*arguments)
+
+    monkeypatch.setattr(load, "assess_exports", assess)
+    all_jobs()["snapshot_load"](spark, awkward_dir)
+    assert "csv_line" not in plans[0]
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, tables, awkward_dir):
     events = typed_events(Landing(spark, awkward_dir).messages(), ORDERS)
     filtered = events.where("operation = 'c' AND total_amount > 0 AND order_id > 0")
