@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import identified_texts, read_table
+from tillstream.llm.corpus import read_table
 from tillstream.llm.decontamination import find_leaks, questions_and_answers
 from tillstream.llm.line_chunks import remove_repeated_chunks
 from tillstream.llm.near_duplicates import near_duplicate_classes
-from tillstream.llm.pieces import encode, read_model
+from tillstream.llm.pieces import read_model, tokenize_documents
 from tillstream.llm.quality import ACCEPTANCE_SCORE, fit_quality_model
 from tillstream.storage.scratch import materialize
 
@@ -48,9 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, its SentencePiece `token_ids` and their number."""
-    encoded = identified_texts(docs).withColumn("token_ids", encode("text", read_model()))
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    """Each document's SentencePiece `token_ids`, their number, and whether they decode to it."""
+    return tokenize_documents(docs, read_model())
 
 
 STAGES = [
