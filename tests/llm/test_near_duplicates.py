@@ -9,8 +9,9 @@ import pytest
 
 from tests.builders import frame, rows
 from tests.llm.corpora import IDENTIFIED_ODD_ROWS, documents, odd_documents, words
+from tillstream.llm import linking
 from tillstream.llm.arrays import Texts
-from tillstream.llm.linking import link_within_groups
+from tillstream.llm.linking import components, link_within_groups
 from tillstream.llm.near_duplicates import Resemblance, near_duplicate_classes
 from tillstream.llm.prefix_filter import plausible_groups
 
@@ -83,6 +84,12 @@ def test_links_between_different_tiles_of_a_group_are_found(spark):
     assert rows(roots) == [(node + 100, node) for node in range(100)]
 
 
+def test_components_span_the_parts_in_which_links_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 100)
+    chains = spark.range(500).selectExpr("id AS node", "id + 2 AS root")
+    assert rows(components(chains)) == [(node, node % 2) for node in range(2, 502)]
+
+
 def test_the_prefix_filter_keeps_similar_sets_together(spark):
     random = Random(3)
     sets = [{n % 60 * 100 + random.randrange(12) for _ in range(n % 19 + 1)} for n in range(600)]

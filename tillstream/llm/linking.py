@@ -23,21 +23,21 @@ from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
 
 # Given the evidence of some members, a function that says which pairs of positions are similar.
-Judge = Callable[[pa.StructArray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+PairTest = Callable[[pa.StructArray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _LINKS = "node bigint, root bigint"
 _LINKS_PER_TASK = 500_000
 
 
-def link_within_groups(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+def link_within_groups(members: DataFrame, evidence: DataFrame, test: PairTest) -> DataFrame:
     """`node` and `root`, the least node of its component, for every node that isn't a root.
 
     `members` has the bigints `group` and `node`; `load`, the share of a tile that the node takes
     up; and `rank`, which is least for the best pivot. `evidence` has `node` and the columns by
-    which `judge` compares two nodes.
+    which `test` compares two nodes.
     """
     members = _with_tiles(members)
-    roots = components(_forest(_seats_beside_pivot(members), evidence, judge))
+    roots = components(_forest(_seats_beside_pivot(members), evidence, test))
     large = members.where("tiles > 1")
     if large.isEmpty():
         return roots
@@ -46,18 +46,22 @@ def link_within_groups(members: DataFrame, evidence: DataFrame, judge: Judge) ->
     if divided.isEmpty():
         return roots
     seats = _seats_beside_strays(lookup(labelled, divided, "group", "inner"))
-    return components(roots.unionByName(_forest(seats, evidence, judge)))
+    return components(roots.unionByName(_forest(seats, evidence, test)))
 
 
-def screen_groups(members: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+def screen_groups(members: DataFrame, evidence: DataFrame, test: PairTest) -> DataFrame:
     """Like `link_within_groups`, but in one pass: a group of several tiles counts as connected."""
     members = _with_tiles(members)
-    links = _forest(_seats_beside_pivot(members.where("tiles = 1")), evidence, judge)
+    links = _forest(_seats_beside_pivot(members.where("tiles = 1")), evidence, test)
     return components(links.union(members.where("tiles > 1").select("node", "pivot")))
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Tiles find the same links many times; merging them in bounded parts saves global passes."""
+    """`node` and `root` for the given links, which have those two columns.
+
+    Tiles find the same links many times. Merging them in bounded parts first saves global passes,
+    and all of them if there is only one part.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.stack(batch.columns) for batch in batches]
@@ -67,8 +71,9 @@ def components(links: DataFrame) -> DataFrame:
             yield pa.record_batch(list(_stars(labels, roots)), names=["node", "root"])
 
     links = materialize(links)
-    parts = links.repartition(links.count() // _LINKS_PER_TASK + 1)
-    return connected_components(parts.mapInArrow(merge, _LINKS))
+    n_parts = links.count() // _LINKS_PER_TASK + 1
+    stars = links.repartition(n_parts).mapInArrow(merge, _LINKS)
+    return connected_components(stars) if n_parts > 1 else materialize(stars)
 
 
 def as_groups(roots: DataFrame) -> DataFrame:
@@ -87,11 +92,11 @@ def _with_tiles(members: DataFrame) -> DataFrame:
     return materialize(lookup(members.drop("rank"), groups, "group", "inner"))
 
 
-def _forest(seats: DataFrame, evidence: DataFrame, judge: Judge) -> DataFrame:
+def _forest(seats: DataFrame, evidence: DataFrame, test: PairTest) -> DataFrame:
     seat = F.struct("label", *(name for name in evidence.columns if name != "node"))
     tiles = lookup(seats, evidence, "node", "inner").groupBy("group", "tile")
     tiles = tiles.agg(F.collect_list(seat).alias("seats")).select("seats")
-    return map_blocks(tiles, partial(_spanning_forest, judge), _LINKS)
+    return map_blocks(tiles, partial(_spanning_forest, test), _LINKS)
 
 
 def _seats_beside_pivot(members: DataFrame) -> DataFrame:
@@ -118,11 +123,11 @@ def _seats_beside_strays(labelled: DataFrame) -> DataFrame:
     return labelled.selectExpr("group", "node", "label", f"explode({tiles}) AS tile")
 
 
-def _spanning_forest(judge: Judge, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_forest(test: PairTest, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Compare the seats of all tiles at distance 1, 2, ..., skipping those already connected."""
     sizes, seats = tiles["seats"].value_lengths().to_numpy(), tiles["seats"].flatten()
     labels, nodes = np.unique(seats.field("label").to_numpy(), return_inverse=True)
-    roots, are_similar = np.arange(len(labels)), judge(seats)
+    roots, are_similar = np.arange(len(labels)), test(seats)
     tile_ends = np.repeat(offsets_of(sizes)[1:], sizes)
     waiting = np.arange(len(seats))
     for distance in range(1, sizes.max()):

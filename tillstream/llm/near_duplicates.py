@@ -12,10 +12,10 @@ A hot bucket joins a family whole, and a large family is first broken up by an e
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import cache
 from hashlib import sha256
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import ODD, Texts, distinct, lists, mix, offsets_of
+from tillstream.llm.arrays import ODD, Texts, distinct, lists, mix, offsets_of, segment_ids
 from tillstream.llm.corpus import identified_texts, map_blocks
 from tillstream.llm.linking import as_groups, link_within_groups, screen_groups
 from tillstream.llm.prefix_filter import plausible_groups
@@ -95,25 +95,35 @@ class Resemblance:
 
     def by_text(self, members: pa.StructArray):
         """A test that confirms on the shingles themselves the pairs that the sketches pass."""
-        may_link, texts = self.by_sketch(members), members.field("text").cast(pa.binary())
-
-        @cache
-        def shingles(member: int) -> set[tuple[bytes, ...]]:
-            words = texts[member].as_py().lower().split()
-            return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
-
-        def is_link(one: set, other: set) -> bool:
-            shared = len(one & other)
-            return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
+        may_link = self.by_sketch(members)
+        sizes, bitmaps = self._shared_shingles(members.field("text").cast(pa.binary()).to_pylist())
 
         def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             linked = may_link(left, right)
-            for pair in np.flatnonzero(linked):
-                linked[pair] = is_link(shingles(left[pair]), shingles(right[pair]))
+            passed = np.flatnonzero(linked)
+            left, right = left[passed], right[passed]
+            shared = np.bitwise_count(bitmaps[left] & bitmaps[right]).sum(axis=1, dtype=np.int64)
+            linked[passed] = 100 * shared >= self.percent * (sizes[left] + sizes[right] - shared)
             return linked
 
         return are_linked
 
+    def _shared_shingles(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of shingles, and a bitmap of those that another text has too."""
+        names, sets = defaultdict(count().__next__), []
+        for text in texts:
+            words = text.lower().split()
+            shingles = zip(*(words[at:] for at in range(min(self.shingle_words, len(words)))))
+            sets.append(distinct(np.fromiter(map(names.__getitem__, shingles), np.int64)))
+        sizes, elements = np.array(list(map(len, sets))), np.concatenate(sets)
+
+        is_shared = np.bincount(elements) > 1
+        rows = segment_ids(offsets_of(sizes))[is_shared[elements]]
+        bits = offsets_of(is_shared)[elements[is_shared[elements]]].astype(np.uint64)
+        bitmaps = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)
+        np.add.at(bitmaps, (rows, bits // 64), 1 << bits % 64)
+        return sizes, bitmaps
+
     def _hashed_sets(self, texts: Texts) -> list[np.ndarray]:
         words = spaced_words(texts)
         shingles = sequence_hashes(words.hashes, self.shingle_words)
@@ -153,10 +163,11 @@ def near_duplicate_classes(
     sketches = materialize(map_blocks(texts, resemblance.sketch, _SKETCHES, _TILE_BYTES))
     originals = sketches.where("n_shingles > 0").groupBy("digest")
     originals = materialize(originals.agg(F.min("doc_id").alias("node")))
-    nodes = sketches.withColumnRenamed("doc_id", "node").join(originals, "node", "left_semi")
+    nodes = sketches.withColumnRenamed("doc_id", "node")
 
     seat = F.lit(1 / tile_members)
-    buckets = nodes.selectExpr("node", "node AS rank", "explode(bands) AS group")
+    buckets = nodes.join(originals, "node", "left_semi")
+    buckets = buckets.selectExpr("node", "node AS rank", "explode(bands) AS group")
     parities = nodes.select("node", "parity")
     relatives = screen_groups(buckets.withColumn("load", seat), parities, resemblance.by_sketch)
 
@@ -176,7 +187,7 @@ def near_duplicate_classes(
 def _confirmed_roots(families: DataFrame, resemblance: Resemblance) -> DataFrame:
     large = families.groupBy("group").agg(F.sum("load").alias("tiles")).where("tiles > 1")
     members = families.selectExpr("group", "node", "load", "node AS rank")
-    if not large.isEmpty():
+    if large.count():
         crowd = lookup(families, large, "group", "left_semi").select("node", "text")
         sets = map_blocks(crowd, resemblance.list_shingles, "node bigint, elements array<bigint>")
         regrouped = plausible_groups(sets, resemblance.percent)
