@@ -163,7 +163,7 @@ class _Search:
         verdicts = []
         for at in range(0, len(hits.items) + 1, step):
             some = Hits(*(column[at : at + step] for column in hits))
-            verdicts.append(self._judge(*self._find_grams(some, grams, starts, lengths)))
+            verdicts.append(self._assess(*self._find_grams(some, grams, starts, lengths)))
         leaked, *overlaps = map(np.concatenate, zip(*verdicts))
         return [
             block["doc_id"].take(rows[hits.queries[leaked]]),
@@ -172,7 +172,7 @@ class _Search:
             hits.scores[leaked],
         ]
 
-    def _judge(self, is_found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _assess(self, is_found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per hit, whether it is a leak, and the overlap of the item, its question and answer."""
         criteria, wanted = self._criteria, np.diff(offsets).reshape(-1, _PARTS)
         found = segment_sums(is_found, offsets).reshape(-1, _PARTS)
