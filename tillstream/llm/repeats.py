@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,7 @@ from tillstream.llm.suffix_array import earliest_owners
 
 _PRIVATE, _SHARED, _HOT = range(3)
 _BLOCKS_PER_SHARD = 2
+_BYTES_PER_PAIR = 8192
 _FRAGMENT_WINDOWS = 256
 _SORT_BYTES = 1 << 15
 
@@ -57,14 +59,14 @@ _RESULT = f"doc_id bigint, n_bytes bigint, removed array<{_SPAN}>, kept binary"
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 50, block_bytes: int = 1 << 21, hot_anchor: int = 4096
+    documents: DataFrame, length: int = 50, block_bytes: int = 1 << 23, hot_anchor: int = 4096
 ) -> DataFrame:
     """Remove each byte within `length` bytes that a document with a smaller `doc_id` has too.
 
     Returns `doc_id`, `n_bytes`, `removed` (the maximal runs of removed UTF-8 bytes, end excluded)
     and `kept` (the other bytes, which may cut a character). Matches never cross documents and are
     judged on the input. An anchor of over `hot_anchor` documents is spread over all shards; neither
-    that nor `block_bytes` changes the result.
+    that nor `block_bytes`, the largest mean size of a block, changes the result.
 
     Rows without an id are left out, a null text is empty, and texts of any length are searched
     whole. Rows that share an id each get a result and don't remove from each other. Other columns
@@ -73,7 +75,8 @@ def remove_repeats(
     texts = identified_texts(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(total_bytes // block_bytes + 1, cores)
+    # Small blocks are fast, but every block writes to every shard, so they grow with the corpus.
+    n_blocks = max(isqrt(total_bytes // _BYTES_PER_PAIR), total_bytes // block_bytes + 1, cores)
     search = _Search(length, max(n_blocks // _BLOCKS_PER_SHARD, cores), hot_anchor)
 
     # All three uses of the blocks read the same shuffle of the texts.
