@@ -74,14 +74,14 @@ def test_viterbi_matches_a_search_of_all_paths_with_one_step_per_trie_node(words
         starts = (piece for piece in scores if word.startswith(piece))
         return max((scores[piece] + best(word[len(piece) :]) for piece in starts), default=0)
 
-    visited = []
+    visited, words = [], sorted(words)
 
     class RecordingLattice(PieceLattice):
-        def _best_edge(self, word, columns):
-            visited.append(word[: len(columns)])
-            return super()._best_edge(word, columns)
+        def _next_column(self, columns, character):
+            visited.append("".join(piece[-1] for _, piece, _ in columns[1:]) + character)
+            return super()._next_column(columns, character)
 
-    for word, pieces in RecordingLattice(scores, is_byte_pair=False).segment(words):
+    for word, pieces in zip(words, RecordingLattice(scores, is_byte_pair=False).segment(words)):
         assert "".join(pieces) == word
         assert sum(map(scores.get, pieces)) == best(word)
     assert visited == sorted({word[: end + 1] for word in words for end in range(len(word))})

@@ -13,12 +13,16 @@ neighbours, and the same forward pass gives the ids that the model was trained w
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
-from os.path import commonprefix
+from functools import lru_cache
+from math import inf
+from operator import add, eq
 
 # A character outside the vocabulary scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED = 1 << 19
+
+# A prefix's forward score, its last piece, and its longest ending with which some piece begins.
+_Column = tuple[float, str, str]
 
 
 class PieceLattice:
@@ -28,60 +32,53 @@ class PieceLattice:
         self._scores = scores
         self._is_byte_pair = is_byte_pair
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._endings = {piece[at:] for piece in scores for at in range(len(piece))}
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
+        self._edges_into = lru_cache(_REMEMBERED)(self._pieces_that_end)
+        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each word, in sorted order, with its pieces. An unknown character stands for itself."""
-        columns, previous = [(0.0, "")], ""
-        for word in sorted(words):
-            del columns[len(commonprefix((previous, word))) + 1 :]
-            while len(columns) <= len(word):
-                columns.append(self._best_edge(word, columns))
+    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each of the sorted words. An unknown character stands for itself."""
+        columns, previous = [(0.0, "", "")], ""
+        for word in words:
+            shared = [*map(eq, previous, word), False].index(False)
+            del columns[shared + 1 :]
+            for character in word[shared:]:
+                columns.append(self._next_column(columns, character))
 
             pieces, end = [], len(word)
             while end:
-                pieces.append(columns[end][1])
-                end -= len(pieces[-1])
-            yield word, pieces[::-1]
+                pieces.append(piece := columns[end][1])
+                end -= len(piece)
+            yield pieces[::-1]
             previous = word
 
-    def _best_edge(self, word: str, columns: Sequence[tuple[float, str]]) -> tuple[float, str]:
-        """The next column: a prefix's forward score and last piece. The longer piece wins a tie."""
-        end = len(columns)
-        start = end - 1
-        while start and word[start - 1 : end] in self._endings:
-            start -= 1
-
+    def _next_column(self, columns: Sequence[_Column], character: str) -> _Column:
+        """The best path to one more character. The longer last piece wins a tie."""
+        edges, ending = self._edges_into(columns[-1][2] + character)
         best = None
-        for score, before in columns[start:]:
-            piece = word[start:end]
-            start += 1
-            if start == end or piece in self._scores:
-                edge = score + self._scores.get(piece, self._unknown_score), piece
-                if self._is_byte_pair and self._may_follow(before, piece):
-                    return edge
-                if best is None or edge[0] > best[0]:
-                    best = edge
+        for piece, score in edges:
+            forward, before, _ = columns[-len(piece)]
+            if self._is_byte_pair:
+                if self._may_follow(before, piece):
+                    return forward + score, piece, ending
+            elif best is None or forward + score > best[0]:
+                best = forward + score, piece, ending
         return best
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        pair = before, piece
-        verdict = self._neighbours.get(pair)
-        if verdict is None:
-            if len(self._neighbours) >= _REMEMBERED_PAIRS:
-                self._neighbours.clear()
-            verdict = self._neighbours[pair] = self._last_merged(before + piece) == piece
-        return verdict
+    def _pieces_that_end(self, text: str) -> tuple[list[tuple[str, float]], str]:
+        """The scored pieces at a text's end, longest first, and the ending that may begin one."""
+        endings = [text[start:] for start in range(len(text) + 1)]
+        pieces = (ending for ending in endings if ending in self._scores or len(ending) == 1)
+        edges = [(piece, self._scores.get(piece, self._unknown_score)) for piece in pieces]
+        return edges, next(filter(self._beginnings.__contains__, endings))
 
-    def _last_merged(self, text: str) -> str:
-        """The last piece that is left of a short text after all merges, best and leftmost first."""
-        parts = list(text)
-        while merges := [
-            (-self._scores[left + right], at)
-            for at, (left, right) in enumerate(pairwise(parts))
-            if left + right in self._scores
-        ]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts[-1]
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging their characters, best and leftmost first, leaves the piece as it is."""
+        parts = list(before + piece)
+        while len(parts) > 1:
+            merges = [self._scores.get(merged, -inf) for merged in map(add, parts, parts[1:])]
+            at = merges.index(max(merges))
+            if merges[at] == -inf:
+                break
+            parts[at] += parts.pop(at + 1)
+        return parts[-1] == piece

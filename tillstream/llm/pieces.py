@@ -30,8 +30,8 @@ _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
 _UNIGRAM, _BYTE_PAIR = 1, 2
 
 _TOKENIZED = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
-_BLOCK_BYTES = 1 << 21
-_REMEMBERED_WORDS = 400_000
+_BLOCK_BYTES = 1 << 22
+_REMEMBERED_WORDS = 1_000_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -111,7 +111,7 @@ class PieceCodec:
         self._adds_mark = reader.normalize("a").startswith(_WORD_MARK)
 
         self._lattice = PieceLattice(scores, kind == _BYTE_PAIR)
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         # No piece can span two bytes that none has side by side, such as a letter and a word mark.
         pairs = {a << 8 | b for piece in self._ids for a, b in pairwise(piece.encode())}
@@ -127,9 +127,9 @@ class PieceCodec:
         edges = np.flatnonzero(is_edge)
 
         words = Texts(texts.data, edges).to_arrow().view(pa.string()).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_pylist()).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(edges, texts.offsets)]
-        return self._merge_unknown_runs(offsets, encoded.values.to_numpy())
+        packed = Texts.of(self._encode_words(words.dictionary).take(words.indices))
+        offsets = packed.offsets[np.searchsorted(edges, texts.offsets)] // 4
+        return self._merge_unknown_runs(offsets, packed.data.view(np.int32))
 
     def decode(self, column: pa.ListArray) -> pa.Array:
         ids = column.flatten()
@@ -140,13 +140,21 @@ class PieceCodec:
         rows = Texts(pieces.data, offsets).to_arrow().to_pylist()
         return pa.array([row.removeprefix(added).decode(errors="replace") for row in rows])
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for word, pieces in self._lattice.segment(set(words).difference(self._known)):
-            self._known[word] = b"".join([self._ids.get(p) or self._spell(p) for p in pieces])
-        packed = Texts.of(pa.array([self._known[word] for word in words], pa.binary()))
-        return lists(packed.offsets // 4, packed.data.view(np.int32))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The first that a task meets, it remembers."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(words.take(new))]
+        places[new] = len(self._known_words) + np.arange(len(new))
+        encoded = [
+            b"".join([self._ids.get(piece) or self._spell(piece) for piece in pieces])
+            for pieces in self._lattice.segment(words.take(new).to_pylist())
+        ]
+        ids = pa.concat_arrays([self._known_ids, pa.array(encoded, pa.binary())])
+        if len(ids) <= _REMEMBERED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = ids
+        return ids.take(places)
 
     def _spell(self, unknown: str) -> bytes:
         fallback = self._model.unk_id()
@@ -160,7 +168,7 @@ class PieceCodec:
 
 
 def _packed(*ids: int) -> bytes:
-    """As bytes, the ids of a remembered word take a fraction of the memory of a tuple."""
+    """Ids as four bytes each, so that joining texts joins their ids."""
     return array("i", ids).tobytes()
 
 
