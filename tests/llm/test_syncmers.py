@@ -65,8 +65,8 @@ def test_odd_rows_and_no_rows(spark):
     syncmers, longer = Syncmers(), F.concat_ws("", "text", F.lit(prose("more")))
     table = odd_documents(spark).withColumn("own", syncmers.fingerprint("text"))
     table = table.withColumn("apart", likeness("own", syncmers.fingerprint(longer)))
-    table = table.withColumn("at_once", syncmers.compare("text", [longer]).likeness[0])
-    for text, own, apart, at_once in rows(table, "text", "own", "apart", "at_once"):
+    table = syncmers.compare(table.withColumns({"a": F.col("text"), "b": longer}), "a", ["b"])
+    for text, own, apart, (at_once,) in rows(table, "text", "own", "apart", "likeness"):
         assert bool(own) == bool(text)
         assert 0 <= apart == at_once < 1
     assert documents(spark, []).select(syncmers.fingerprint("text")).isEmpty()

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import (
@@ -27,7 +27,7 @@ from tillstream.llm.arrays import (
     sliding_min,
     span_hashes,
 )
-from tillstream.llm.corpus import blocks
+from tillstream.llm.corpus import blocks, map_blocks
 
 
 @dataclass(frozen=True)
@@ -55,22 +55,22 @@ class Syncmers:
 
         return syncmer_fingerprint(text)
 
-    def compare(self, text: str | Column, others: Sequence[str | Column]) -> Column:
-        """A struct of `fingerprints` of the text and the others, and its `likeness` to each other.
+    def compare(self, rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+        """Replace text columns by their `fingerprints`, and the first's `likeness` to each other.
 
-        This is `fingerprint` and `likeness` in one pass, which saves a trip to the Python workers.
+        This is `fingerprint` and `likeness` in one pass, a small block at a time. The remaining
+        columns are passed on, except any of those two names.
         """
+        compared = [text, *others]
+        passed = rows.drop(*compared, "fingerprints", "likeness").schema
 
-        @F.arrow_udf("fingerprints array<string>, likeness array<double>")
-        def compare_fingerprints(*columns: pa.Array) -> pa.Array:
-            results, names = [], ["fingerprints", "likeness"]
-            for part in blocks([pa.record_batch(list(columns), names=["text"] * len(columns))]):
-                rows = list(zip(*map(self.fingerprints, part.columns)))
-                scores = [[likeness_of(own, other) for other in rest] for own, *rest in rows]
-                results.append(pa.StructArray.from_arrays([rows, scores], names))
-            return pa.concat_arrays(results)
+        def compute(block: pa.RecordBatch) -> list:
+            prints = list(zip(*(self.fingerprints(block[name]) for name in compared)))
+            scores = [[likeness_of(own, other) for other in rest] for own, *rest in prints]
+            return [*block.select(passed.names).columns, prints, scores]
 
-        return compare_fingerprints(text, *others)
+        ddl = f"{passed.toDDL()}, fingerprints array<string>, likeness array<double>"
+        return map_blocks(rows, compute, ddl.lstrip(", "), 1 << 20)
 
     def anchors(self, texts: Texts) -> np.ndarray:
         """The byte positions where a closed syncmer begins."""
