@@ -9,7 +9,7 @@ from tests.builders import frame, rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns, words
 from tillstream.llm import jobs
 from tillstream.llm.bm25 import Bm25Index
-from tillstream.llm.decontamination import find_leaks, questions_and_answers
+from tillstream.llm.decontamination import LeakCriteria, find_leaks, questions_and_answers
 
 ITEMS = [(words(f"question {n}", 12 + n), words(f"answer {n}", 1 + n % 9)) for n in range(40)]
 
@@ -75,6 +75,50 @@ def test_thirteen_words_in_a_row_of_a_long_item_are_a_leak(spark):
     assert rows(leaks, "doc_id", "item_id") == [(0, 35), (2, 35)]
 
 
+def test_excerpts_of_a_very_long_item_are_found_wherever_they_are_cut(spark):
+    item = [f"word{number}" for number in range(2000)]
+    items = frame(spark, item_id=[1], question=[" ".join(item[:-2])], answer=[" ".join(item[-2:])])
+    starts = [*range(150), *range(1900, 1988)]
+    texts = [(n, " ".join(words(n, n % 70) + item[n : n + 13] + words(-n, 40))) for n in starts]
+    leaks = find_leaks(documents(spark, [*texts, (-1, " ".join(item[50:62]))]), items)
+    assert rows(leaks, "doc_id") == [(start,) for start in starts]
+
+
+@pytest.mark.parametrize("index_words", [1_000_000, 400])
+def test_overlaps_are_exact_for_items_of_any_length(spark, index_words):
+    sizes = [40, 49, 50, 51, 88, 89, 500]
+    items = [[f"item{size}word{number}" for number in range(size)] for size in sizes]
+    table = frame(
+        spark,
+        item_id=sizes,
+        question=[" ".join(item[:-10]) for item in items],
+        answer=[" ".join(item[-10:]) for item in items],
+    )
+    texts = [(len(item), " ".join([*item[:20], "changed", *item[21:-1]])) for item in items]
+    leaks = find_leaks(documents(spark, texts), table, index_words=index_words)
+    expected = [(n, n, (n - 6) / (n - 2), (n - 15) / (n - 12), 7 / 8) for n in sizes]
+    assert [row[:5] for row in rows(leaks)] == expected
+
+
+def test_a_long_item_does_not_loosen_the_test_for_the_others(spark):
+    item = [f"word{number}" for number in range(20)]
+    items = frame(spark, item_id=[1, 2], question=[" ".join(item), LONG_TEXT], answer=["", ""])
+    scattered = [word for at in range(18) for word in item[at : at + 3] + ["filler"] * 200]
+    assert rows(find_leaks(documents(spark, [" ".join(scattered)]), items)) == []
+
+
+def test_different_items_with_one_id_are_judged_apart(spark):
+    one, other = prose("one", 30), prose("other", 30)
+    items = frame(spark, item_id=[1, 1], question=[one, other], answer=["", ""])
+    leaks = find_leaks(documents(spark, [one, f"{one} {other}"]), items)
+    assert rows(leaks, "doc_id", "item_id", "overlap") == [(0, 1, 1), (1, 1, 1)]
+
+
+def test_a_run_must_fit_into_a_section():
+    with pytest.raises(ValueError, match="run_words"):
+        LeakCriteria(run_words=51)
+
+
 def test_a_few_common_words_are_no_leak(spark):
     items = frame(spark, item_id=[1], question=["What is it?"], answer=["It is a blue whale."])
     texts = ["What is it? It is a bird.", "what is it - it is a blue whale"]

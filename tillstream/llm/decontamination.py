@@ -1,54 +1,57 @@
 """Finding the test items of a benchmark in training documents.
 
-Every passage of every document is a query against a BM25 index of the items. All items above a
-threshold are retrieved, and count as leaked if enough word triples of their question and answer
-occur in the passage. Case and punctuation don't matter.
+Items are cut into *sections* of at most 50 words; a short item is one section. Every passage of
+every document is a query against a BM25 index of the sections. For each section above a threshold,
+a bit mask records which of its *grams*, the word triples, the passage holds. Spark combines the
+masks by document and item, and judges the overlap of question and answer. Case and punctuation
+don't matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import (
-    ODD,
-    distinct,
-    lists,
-    offsets_of,
-    ranges,
-    run_starts,
-    segment_ids,
-    segment_sums,
-)
+from tillstream.llm.arrays import ODD, distinct, offsets_of, ranges, segment_ids, segment_sums
 from tillstream.llm.bm25 import Bm25Index, Hits
-from tillstream.llm.corpus import identified_texts, map_blocks
+from tillstream.llm.corpus import arrow_schema, identified_texts, map_blocks
 from tillstream.llm.words import normalized_words, sequence_hashes
+from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
 
-_ITEMS = "item_id bigint, question array<bigint>, answer array<bigint>"
-_LEAKS = (
-    "doc_id bigint, item_id bigint, overlap double, question_overlap double, "
-    "answer_overlap double, bm25 double"
-)
 _GRAM_WORDS = 3
-_PARTS = 3
-_GRAMS_AT_ONCE = 1 << 21
+# So few that their mask is one bigint, and that a short excerpt reaches the BM25 threshold.
+_SECTION_GRAMS = 48
+# Passages are twice this long and overlap by half, so that any section fits within one.
+_STRIDE = _SECTION_GRAMS + _GRAM_WORDS - 1
+_PASSAGES_AT_ONCE = 2048
+_HITS_AT_ONCE = 1 << 15
+
+# A mask for each scope marks the grams that count towards it; `n_<scope>` is the item's total.
+_SCOPES = ("item", "question", "answer")
+_SECTIONS = (
+    "item_id bigint, version bigint, first bigint, words array<bigint>, grams array<bigint>, "
+    "gram_sizes array<bigint>, triples bigint, "
+) + ", ".join(f"{scope} bigint, n_{scope} bigint" for scope in _SCOPES)
+_SIGHTINGS = "doc_id bigint, section bigint, found bigint, bm25 double"
 
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """An item is retrieved at `bm25` of its own full score, and then confirmed by its triples.
+    """A section is retrieved at `bm25` of its own full score, and then confirmed by its triples.
 
-    It has leaked if the passage holds the share `overlap` of all its triples, the share
+    An item has leaked if a document holds the share `overlap` of all its triples, the share
     `question_overlap` of those of its question, or all those of `run_words` words in a row. Fewer
-    than `min_triples` are a coincidence, unless they are all that the item has.
+    than `min_triples` in a passage are a coincidence, unless they are all that the item has.
     """
 
     bm25: float = 0.2
@@ -57,6 +60,14 @@ class LeakCriteria:
     run_words: int = 13
     min_triples: int = 6
 
+    def __post_init__(self):
+        if not 0 < self.min_triples <= self.run_triples <= _SECTION_GRAMS:
+            raise ValueError(f"Expected 0 < min_triples <= run_words - 2 <= {_SECTION_GRAMS}")
+
+    @property
+    def run_triples(self) -> int:
+        return self.run_words - _GRAM_WORDS + 1
+
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Split items that are one `text` after the first question mark, or else in the middle."""
@@ -75,145 +86,205 @@ def find_leaks(
     criteria: LeakCriteria = LeakCriteria(),
     index_words: int = 1_000_000,
 ) -> DataFrame:
-    """A row per `doc_id` and leaked `item_id`, with the best passage's overlaps and BM25 score.
+    """A row per `doc_id` and leaked `item_id`, with its overlaps and its best BM25 score.
 
-    `items` has `item_id`, `question` and `answer`. Tasks hold the index in memory, so items are
+    `items` has `item_id`, `question` and `answer`. Tasks hold the index in memory, so sections are
     indexed in parts of about `index_words` words, with one pass over the documents for each. Term
     statistics are those of all items. The overlap of a question or answer without words is null.
 
     Documents and items without an id or without words match nothing, and long ones are used whole.
-    Repeated rows add nothing. Other columns are ignored; an empty table gives an empty result.
+    Repeated rows add nothing, and of different items with one id the closest is reported. Other
+    columns are ignored; an empty table gives an empty result.
     """
-    texts = identified_texts(documents)
-    items = items.where(F.isnotnull("item_id")).select("item_id", "question", "answer")
-    items = map_blocks(items, _hash_words, _ITEMS).distinct()
-    items = items.selectExpr("item_id", "size(question) AS asking", "question || answer AS words")
-    items = materialize(items.where("size(words) > 0"))
-    size = F.size("words")
-    n_items, n_words, longest = items.agg(F.count("*"), F.sum(size), F.max(size)).first()
-    if not n_items:
-        return documents.sparkSession.createDataFrame([], _LEAKS)
-
-    n_parts = n_words // index_words + 1
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), n_parts))
-    idf = F.log1p((n_items - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    terms = items.select("part", F.explode(F.array_distinct("words")).alias("term"))
+    texts, sections = identified_texts(documents), materialize(_sections(items, criteria))
+    totals = sections.selectExpr("count_if(first = 0)", "count(*)", "sum(size(words))")
+    n_items, n_sections, n_words = totals.first()
+    parted = sections.withColumn("part", F.pmod("section", (n_words or 0) // index_words + 1))
+    frequency = F.count_distinct("item_id", "version")
+    idf = F.log1p((n_items - frequency + 0.5) / (frequency + 0.5))
+    terms = parted.withColumn("term", F.explode(F.array_distinct("words")))
     terms = terms.groupBy("term").agg(idf.alias("idf"), F.collect_set("part").alias("parts"))
 
     def search_part(part: int) -> DataFrame:
-        own_items = items.where(F.col("part") == part).toArrow()
+        own_sections = parted.where(F.col("part") == part).toArrow()
         own_terms = terms.where(F.array_contains("parts", part)).drop("parts").toArrow()
-        search = _Search(own_items, own_terms, n_words / n_items, longest, criteria)
-        return materialize(map_blocks(texts, search.leaks, _LEAKS))
+        search = _Search(own_sections, own_terms, n_words / n_sections, criteria)
+        return materialize(map_blocks(texts, search.sightings, _SIGHTINGS))
 
-    parts = items.select("part").distinct().collect()
-    leaks = reduce(DataFrame.unionByName, (search_part(part) for (part,) in parts))
-    best = F.max(F.struct(*leaks.columns[2:])).alias("best")
-    return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    found = [search_part(part) for (part,) in parted.select("part").distinct().collect()]
+    nothing = documents.sparkSession.createDataFrame(arrow_schema(_SIGHTINGS).empty_table())
+    return _judge(reduce(DataFrame.unionByName, found, nothing), sections, criteria)
 
 
-def _hash_words(items: pa.RecordBatch) -> list:
+def _sections(items: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    """The distinct sections of the items. `version` tells apart different items with one id."""
+    items = items.where(F.isnotnull("item_id")).select(
+        "item_id", *(F.make_valid_utf8(part).alias(part) for part in ("question", "answer"))
+    )
+    cut = partial(_cut_items, arrow_schema(_SECTIONS), criteria.run_triples - 1)
+    sections = map_blocks(items, cut, _SECTIONS).distinct()
+    return sections.withColumn("section", F.xxhash64("item_id", "version", "first"))
+
+
+def _judge(sightings: DataFrame, sections: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    """Add up what each document holds of each item, and keep what meets the criteria."""
+    best_score = F.max("bm25").alias("bm25")
+    seen = sightings.groupBy("doc_id", "section").agg(F.bit_or("found").alias("found"), best_score)
+    has_run = _has_run(F.expr("found & triples"), criteria.run_triples)
+    held = lookup(seen, sections, "section", "inner").groupBy("doc_id", "item_id", "version")
+    held = held.agg(
+        *(F.expr(f"sum(bit_count(found & {scope})) AS {scope}") for scope in _SCOPES),
+        *(F.expr(f"max(n_{scope}) AS n_{scope}") for scope in _SCOPES),
+        F.bool_or(has_run).alias("has_run"),
+        best_score,
+    )
+
+    item, question, answer = (F.try_divide(scope, f"n_{scope}") for scope in _SCOPES)
+    leaks = held.where(
+        F.col("has_run")
+        | (item == 1)
+        | (item >= criteria.overlap) & (F.col("item") >= criteria.min_triples)
+        | (question >= criteria.question_overlap) & (F.col("question") >= criteria.min_triples)
+    )
+    evidence = F.struct(
+        item.alias("overlap"),
+        question.alias("question_overlap"),
+        answer.alias("answer_overlap"),
+        "bm25",
+    )
+    closest = leaks.groupBy("doc_id", "item_id").agg(F.max(evidence).alias("closest"))
+    return closest.select("doc_id", "item_id", "closest.*")
+
+
+def _has_run(mask: Column, length: int) -> Column:
+    """Whether a mask has that many set bits in a row."""
+    shifted = (F.shiftright(mask, step) for step in range(length))
+    return reduce(lambda run, bits: run.bitwiseAND(bits), shifted) != 0
+
+
+def _cut_items(schema: pa.Schema, shared_grams: int, items: pa.RecordBatch) -> list:
     parts = (normalized_words(items[name]) for name in ("question", "answer"))
-    return [items["item_id"], *(lists(part.offsets, part.hashes.view(np.int64)) for part in parts)]
+    questions, answers = (np.split(part.hashes, part.offsets[1:-1]) for part in parts)
+    rows = [
+        {"item_id": item_id} | section
+        for item_id, question, answer in zip(items["item_id"].to_pylist(), questions, answers)
+        if len(question) or len(answer)
+        for section in _cut_item(question, answer, shared_grams)
+    ]
+    return pa.RecordBatch.from_pylist(rows, schema).columns
+
+
+def _cut_item(question: np.ndarray, answer: np.ndarray, shared_grams: int) -> Iterator[dict]:
+    """Sections of even size. Neighbours share enough grams for every run to lie within one.
+
+    A shared gram counts towards the overlaps only in the later section. A question or answer that
+    is shorter than a triple is a gram of its own.
+    """
+    words = np.concatenate([question, answer])
+    spans = {(at, at + _GRAM_WORDS) for at in range(len(words) - _GRAM_WORDS + 1)}
+    parts = pairwise([0, len(question), len(words)])
+    spans |= {(start, end) for start, end in parts if 0 < end - start < _GRAM_WORDS}
+    starts, ends = np.array(sorted(spans)).T
+    sizes = ends - starts
+    grams = _grams_by_size(words)[sizes - 1, starts].view(np.int64)
+    scopes = dict(zip(_SCOPES, (sizes > 0, ends <= len(question), starts >= len(question))))
+    totals = {f"n_{scope}": flags.sum() for scope, flags in scopes.items()}
+    version = hash((len(question), *words.tolist()))
+
+    spread = len(grams) - shared_grams
+    count = max(-(-spread // (_SECTION_GRAMS - shared_grams)), 1)
+    for first, following in pairwise([*(at * spread // count for at in range(count)), len(grams)]):
+        end = min(following + shared_grams, len(grams))
+        yield {
+            "version": version,
+            "first": first,
+            "words": words[starts[first] : ends[end - 1]].view(np.int64),
+            "grams": grams[first:end],
+            "gram_sizes": distinct(sizes[first:end]),
+            "triples": _mask(sizes[first:end] == _GRAM_WORDS),
+            **{scope: _mask(flags[first:following]) for scope, flags in scopes.items()},
+            **totals,
+        }
+
+
+def _mask(flags: np.ndarray) -> np.int64:
+    return (1 << np.flatnonzero(flags)).sum()
+
+
+def _grams_by_size(words: np.ndarray) -> np.ndarray:
+    return np.stack([sequence_hashes(words, size + 1) for size in range(_GRAM_WORDS)])
 
 
 class _Search:
-    """The index of some items, and their grams: in the question, across, and in the answer."""
+    """The index of some sections, and their grams."""
 
     def __init__(
-        self,
-        items: pa.Table,
-        terms: pa.Table,
-        mean_length: float,
-        stride: int,
-        criteria: LeakCriteria,
+        self, sections: pa.Table, terms: pa.Table, mean_length: float, criteria: LeakCriteria
     ):
-        self._item_ids, self._stride, self._criteria = items["item_id"].to_numpy(), stride, criteria
-        words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
-        lengths = pc.list_value_length(items["words"]).to_numpy()
+        def unpack(name: str) -> tuple[np.ndarray, np.ndarray]:
+            lengths = pc.list_value_length(sections[name]).to_numpy()
+            return pc.list_flatten(sections[name]).to_numpy().view(np.uint64), offsets_of(lengths)
+
+        self._sections, self._threshold = sections["section"].to_numpy(), criteria.bm25
         self._terms = pd.Index(terms["term"].to_numpy().view(np.uint64))
-        owners, idf = segment_ids(offsets_of(lengths)), terms["idf"].to_numpy()
-        self._index = Bm25Index(owners, self._terms.get_indexer(words), idf, mean_length)
-
-        # A question or answer that is shorter than a gram is one gram of its own size.
-        asking = items["asking"].to_numpy()
-        answering = lengths - asking
-        before, after = (np.minimum(part, _GRAM_WORDS - 1) for part in (asking, answering))
-        bridging = np.where(before + after >= _GRAM_WORDS, before + after, 0)
-        part_lengths = np.column_stack([asking, bridging, answering]).ravel()
-        part_starts = offsets_of(lengths)[:-1] + [0 * asking, asking - before, asking]
-        sizes = np.clip(part_lengths, 1, _GRAM_WORDS)
-        counts = part_lengths - sizes + 1
-        starts = ranges(part_starts.T.ravel(), counts)
-        self._grams = _grams_by_size(words)[sizes.repeat(counts) - 1, starts]
-        self._gram_offsets, self._gram_sizes = offsets_of(counts), distinct(sizes[counts > 0])
-
-    def leaks(self, block: pa.RecordBatch) -> list:
+        words, offsets = unpack("words")
+        numbers, idf = self._terms.get_indexer(words), terms["idf"].to_numpy()
+        self._index = Bm25Index(segment_ids(offsets), numbers, idf, mean_length)
+
+        self._grams, self._gram_offsets = unpack("grams")
+        self._gram_sizes = pc.unique(pc.list_flatten(sections["gram_sizes"])).to_pylist()
+        self._enough = np.minimum(np.diff(self._gram_offsets), criteria.min_triples)
+
+    def sightings(self, block: pa.RecordBatch) -> list:
+        """Each passage's retrieved sections of which it holds enough grams, and which those are."""
         words = normalized_words(block["text"])
-        rows, starts, lengths = self._passages(words.offsets)
-        terms = self._terms.get_indexer(words.hashes)
+        rows, starts, lengths = _passages(words.offsets)
+        terms, grams = self._terms.get_indexer(words.hashes), _grams_by_size(words.hashes)
+        confirmed = []
+        for hits in self._retrieve(terms, starts, lengths):
+            found = self._find_grams(hits, grams, starts, lengths)
+            is_enough = np.bitwise_count(found) >= self._enough[hits.items]
+            confirmed.append([column[is_enough] for column in (*hits, found)])
+        passages, sections, scores, found = map(np.concatenate, zip(*confirmed))
+        return [block["doc_id"].take(rows[passages]), self._sections[sections], found, scores]
+
+    def _retrieve(
+        self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[Hits]:
+        """The hits of all passages, a bounded number at a time however long a document is."""
         known = np.flatnonzero(terms >= 0)
-        firsts = np.searchsorted(known, starts)
+        terms, firsts = terms[known], np.searchsorted(known, starts)
         counts = np.searchsorted(known, starts + lengths) - firsts
-        passages = segment_ids(offsets_of(counts))
-        pairs = distinct(passages << 32 | terms[known][ranges(firsts, counts)])
-        hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.bm25)
-
-        grams, step = _grams_by_size(words.hashes), _GRAMS_AT_ONCE // self._stride + 1
-        verdicts = []
-        for at in range(0, len(hits.items) + 1, step):
-            some = Hits(*(column[at : at + step] for column in hits))
-            verdicts.append(self._assess(*self._find_grams(some, grams, starts, lengths)))
-        leaked, *overlaps = map(np.concatenate, zip(*verdicts))
-        return [
-            block["doc_id"].take(rows[hits.queries[leaked]]),
-            self._item_ids[hits.items[leaked]],
-            *(pa.array(shares[leaked], from_pandas=True) for shares in overlaps),
-            hits.scores[leaked],
-        ]
-
-    def _assess(self, is_found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per hit, whether it is a leak, and the overlap of the item, its question and answer."""
-        criteria, wanted = self._criteria, np.diff(offsets).reshape(-1, _PARTS)
-        found = segment_sums(is_found, offsets).reshape(-1, _PARTS)
-        overlap = found.sum(axis=1) / wanted.sum(axis=1)
-        question, _, answer = (found / np.where(wanted > 0, wanted, np.nan)).T
-        leaked = _has_run(is_found, offsets[::_PARTS], criteria.run_words - _GRAM_WORDS + 1)
-        leaked |= (overlap >= criteria.overlap) & (found.sum(axis=1) >= criteria.min_triples)
-        leaked |= (question >= criteria.question_overlap) & (found[:, 0] >= criteria.min_triples)
-        return leaked | (overlap == 1), overlap, question, answer
-
-    def _passages(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, first word and length of half-overlapping passages; any item fits within one."""
-        counts = np.maximum((np.diff(offsets) - 1) // self._stride, 1)
-        rows = segment_ids(offsets_of(counts))
-        starts = offsets[rows] + ranges(0, counts) * self._stride
-        return rows, starts, np.minimum(offsets[rows + 1] - starts, 2 * self._stride)
-
-    def _find_grams(self, hits: Hits, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        """For each gram of each hit's item, whether the passage has it; and where parts begin."""
+        for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
+            passages = segment_ids(offsets_of(counts[some]))
+            pairs = distinct(passages << 32 | terms[ranges(firsts[some], counts[some])])
+            hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._threshold)
+            hits = hits._replace(queries=hits.queries + first)
+            for at in range(0, len(hits.items) + 1, _HITS_AT_ONCE):
+                yield Hits(*(column[at : at + _HITS_AT_ONCE] for column in hits))
+
+    def _find_grams(
+        self, hits: Hits, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """For each hit, the mask of the section's grams that the passage has."""
         passages, present = distinct(hits.queries), []
         for size in self._gram_sizes:
             counts = np.maximum(lengths[passages] - size + 1, 0)
             salts = passages.astype(np.uint64).repeat(counts) * ODD
             present.append(grams[size - 1, ranges(starts[passages], counts)] + salts)
 
-        parts = (_PARTS * hits.items[:, None] + np.arange(_PARTS)).ravel()
-        wanted = self._gram_offsets[parts + 1] - self._gram_offsets[parts]
-        salts = (hits.queries.astype(np.uint64) * ODD).repeat(_PARTS).repeat(wanted)
-        sought = pd.Index(self._grams[ranges(self._gram_offsets[parts], wanted)] + salts)
-        return sought.isin(np.concatenate(present)), offsets_of(wanted)
-
+        firsts = self._gram_offsets[hits.items]
+        counts = self._gram_offsets[hits.items + 1] - firsts
+        salts = (hits.queries.astype(np.uint64) * ODD).repeat(counts)
+        sought = pd.Index(self._grams[ranges(firsts, counts)] + salts)
+        bits = sought.isin(np.concatenate(present)) << ranges(0, counts)
+        return segment_sums(bits, offsets_of(counts))
 
-def _has_run(flags: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """Whether each segment has that many set flags in a row."""
-    places = np.flatnonzero(flags)
-    segments = np.searchsorted(offsets, places, "right") - 1
-    # Consecutive places of one segment keep their distance from their own number.
-    firsts = np.flatnonzero(run_starts(places + segments - np.arange(len(places))))
-    is_long = np.diff(firsts, append=len(places)) >= length
-    return np.bincount(segments[firsts[is_long]], minlength=len(offsets) - 1) > 0
 
-
-def _grams_by_size(words: np.ndarray) -> np.ndarray:
-    return np.stack([sequence_hashes(words, size + 1) for size in range(_GRAM_WORDS)])
+def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, first word and length of each passage of some texts."""
+    counts = np.maximum((np.diff(offsets) - 1) // _STRIDE, 1)
+    rows = segment_ids(offsets_of(counts))
+    starts = offsets[rows] + ranges(0, counts) * _STRIDE
+    return rows, starts, np.minimum(offsets[rows + 1] - starts, 2 * _STRIDE)
