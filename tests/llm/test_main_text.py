@@ -32,6 +32,12 @@ LAYOUTS = {
         <div class="zb"><p>{other} {terms}</div>""",
     "thread": """<article><h1>{title}</h1><div class="qa">{paragraphs}</div>
         <div class="qb"><h3>What readers say</h3>{comments}</div></article>""",
+    "listed thread": """<article><h1>{title}</h1>{paragraphs}
+        <div class="qf"><h3>What readers say</h3><ol>{listed}</ol></div></article>""",
+    "long listed thread": """<div class="qg"><h2>{title}</h2>{paragraphs}</div>
+        <div class="qh"><h3>What readers say</h3><ul>{listed}{listed}{listed}</ul></div>""",
+    "framed": """<div class="layout sidebar-right"><div class="qi"><h2>{title}</h2>{paragraphs}
+        </div><div class="sidebar-right"><p>{other}</p></div></div>""",
 }
 
 
@@ -46,6 +52,7 @@ def page(layout, seed):
         sections="".join(f"<div class='y'><p>{line}</p></div>" for line in lines),
         menu="".join(f"<li><a href='/{n}'>Topic {n * seed}</a>" for n in range(3 + seed % 4)),
         comments="".join(f"<div><b>Reader</b><p>{comment}</p></div>" for comment in comments),
+        listed="".join(f"<li><b>Reader</b><p>{comment}</p></li>" for comment in comments),
         other=prose(f"other {seed}", 12),
         terms=prose("terms", 300),
     )
@@ -97,6 +104,30 @@ def test_lists_tables_and_quotes_in_an_article_stay_whole():
     assert main_texts(pages) == list(expected)
 
 
+def test_steps_and_outlines_are_not_taken_for_comments():
+    def article(seed):
+        title, lead, *lines = prose(seed, 48 + 12 * (seed % 3)).split("\n")
+        steps = "".join(f"<li><b>Step</b><p>{line}</p></li>" for line in lines)
+        outline = "".join(f"<li>Part<ul><li>{line}</ul></li>" for line in lines)
+        html = f"<article><h1>{title}</h1><p>{lead}<ol>{steps}</ol><div><ul>{outline}</ul></div>"
+        listed = [text for name in ("Step", "Part") for line in lines for text in (name, line)]
+        return html, "\n".join([title, lead, *listed])
+
+    pages, expected = zip(*map(article, range(12)))
+    assert main_texts(pages) == list(expected)
+
+
+def test_an_article_without_a_box_loses_the_menu_and_the_footer():
+    def article(seed):
+        title, *lines = prose(seed, 30 + 12 * (seed % 4)).split("\n")
+        body = f"<h1><a href=x>{title}</a></h1><p>{'<p>'.join(lines)}"
+        html = f"<p><a href=/>Home</a> | <a href=/a>About</a>{body}<hr><p>All rights reserved."
+        return html, "\n".join([title, *lines])
+
+    pages, expected = zip(*map(article, range(12)))
+    assert main_texts(pages) == list(expected)
+
+
 def test_text_is_decoded_and_spaced():
     html = """<article><H1 title="a>b">A &amp;amp; b&#233;<i>t</i>a</H1><p> 1 <\t2\n &copy
         <!-- <p> --><span hidden>not <span>this</span> either</span><b>end<br>

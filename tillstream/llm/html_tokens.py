@@ -35,7 +35,10 @@ _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
     "subscribe toolbar topbar trending widget".split()
 )
 # Classes that tell what an element has or is about, and not what it is.
-_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
+_QUALIFIER = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_][\w-]+"
+    r"|(?<=\s)(?:sidebar[-_](?:left|right)|(?:left|right)[-_]sidebar)"
+)
 # Deeper elements still break the text, but are flattened into their ancestor.
 _MAX_DEPTH = 100
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ _MIN_TEMPLATE_PAGES = 3
 _SHORT_TEXT = 60
 # How many times its text a box counts if it has a title, and again if it lies in an article tag.
 _SIGN_WEIGHT = 4
+_LIST_TAGS = frozenset(("ol", "ul"))
 _TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
 
 # The elements from a page's root down to one of its boxes.
@@ -58,7 +60,8 @@ def extract_main_text(
         texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
         return cohort.select(["page_id", "url"]).append_column("text", texts)
 
-    number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    identity = F.xxhash64("page_id", "url", F.when(F.isnull("page_id"), F.col("html")))
+    number = F.pmod(identity, F.coalesce("cohorts", F.lit(1)))
     cohorts = lookup(pages, large, "host").withColumn("cohort", number).groupBy("host", "cohort")
     schema = pages.select("page_id", "url").schema.add("text", "string")
     return cohorts.applyInArrow(extract, schema)
@@ -97,7 +100,24 @@ class _Reader:
             return []
         fullest = max(boxes, key=self._promise)
         path, spine = self._widen(fullest), {self._terms[element] for element in fullest}
-        return [*self._title_before(path), *self._content(path[-1], spine)]
+        texts = [*self._title_before(path), *self._content(path[-1], spine)]
+        return self._without_frame(texts, set(_titles(page))) if path[-1] is page else texts
+
+    def _without_frame(self, texts: list[Text], titles: set[Text]) -> list[Text]:
+        """An article without a box of its own lies between links and texts that most pages have."""
+        own = [
+            at
+            for at, text in enumerate(texts)
+            if (text.key != "#links" or text in titles) and text.value not in self._usual_texts
+        ]
+        return texts[own[0] : own[-1] + 1] if own else texts
+
+    @cached_property
+    def _usual_texts(self) -> set[str]:
+        versions = {frozenset(text.value for text, _ in texts) for texts in self._placed.values()}
+        counts = Counter(value for version in versions for value in version)
+        least = max(_MIN_TEMPLATE_PAGES, len(versions) // 2 + 1)
+        return {value for value, count in counts.items() if count >= least}
 
     def _template_terms(self) -> set[Term]:
         """The texts that are the same on several different pages, or if rare, on many."""
@@ -119,12 +139,12 @@ class _Reader:
             return 0
         return len(text.value) - text.linked
 
-    def _promise(self, box: _Path) -> tuple[bool, float]:
+    def _promise(self, box: _Path) -> tuple[bool, bool, float]:
         """How likely a box is to hold the article. A title inside an article tag settles it."""
         is_declared = bool(_depth_of(box, "article") or _depth_of(box, "main"))
-        has_title = len(box) > 1 and any(_is_title(node) for node in box[-1].children)
+        has_title = len(box) > 1 and "h1" in map(_tag, box[-1].children)
         mass = self._mass[self._terms[box[-1]]] * _SIGN_WEIGHT ** (is_declared + has_title)
-        return has_title and _depth_of(box, "article") > 0, mass
+        return has_title and _depth_of(box, "article") > 0, not self._lists_posts(box[-1]), mass
 
     def _widen(self, path: _Path) -> _Path:
         """From the fullest box to the whole article, of which it may be one section."""
@@ -173,8 +193,17 @@ class _Reader:
 
     def _is_thread(self, element: Element, spine: set[Term]) -> bool:
         """Whether an element off the spine is, or directly holds, a repetition of signed posts."""
-        terms = [self._terms[node] for node in (element, *element.children)]
-        return terms[0] not in spine and not self._posts.isdisjoint(terms)
+        if self._terms[element] in spine:
+            return False
+        terms = (self._terms[node] for node in (element, *element.children) if _tag(node) != "li")
+        return not self._posts.isdisjoint(terms) or self._lists_posts(element)
+
+    def _lists_posts(self, box: Element) -> bool:
+        """Whether a box has a list of signed posts, with no title or paragraph beside it."""
+        if box.tag in PROSE_TAGS or any(_tag(node) in ("h1", "p") for node in box.children):
+            return False
+        lists = (node for node in box.children if _tag(node) in _LIST_TAGS)
+        return any(self._terms[item] in self._posts for node in lists for item in node.children)
 
 
 def _placed_texts(path: _Path, box: _Path) -> Iterator[tuple[Text, _Path]]:
@@ -210,16 +239,17 @@ def _is_short(node: Node) -> bool:
     return sum(len(text.value) for text in _texts(node)) <= _SHORT_TEXT
 
 
-def _is_title(node: Node) -> bool:
-    return isinstance(node, Element) and node.tag == "h1"
+def _tag(node: Node) -> str | None:
+    return node.tag if isinstance(node, Element) else None
 
 
 def _is_post(node: Node) -> bool:
     """Unlike a section, a reader's post opens with a short signature that is no heading."""
-    if isinstance(node, Text) or node.tag not in ("article", "div") or len(node.children) < 2:
+    if _tag(node) not in ("article", "div", "li") or len(node.children) < 2:
         return False
-    opening = node.children[0]
-    return _is_short(opening) and (isinstance(opening, Text) or opening.tag not in HEADINGS)
+    opening, following, *_ = node.children
+    is_outline = node.tag == "li" and _tag(following) in _LIST_TAGS
+    return _is_short(opening) and _tag(opening) not in HEADINGS and not is_outline
 
 
 def _depth_of(path: _Path, tag: str) -> int:
