@@ -63,6 +63,21 @@ def test_single_and_blank_lines_may_repeat(spark):
     assert rows(result, "doc_id", "text") == list(enumerate(texts))
 
 
+def test_a_broken_byte_does_not_shield_the_chunks_of_its_text(spark):
+    # The texts are corrupted on purpose.
+    broken = spark.range(2).selectExpr("id AS doc_id", "CAST(X'61E20A62' AS string) AS text")
+    assert rows(remove_repeated_chunks(broken), "doc_id", "text") == [(0, "a\ufffd\nb"), (1, "")]
+
+
+def test_the_texts_are_shuffled_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents(spark, [prose(1), prose(1)]).write.parquet(path := str(tmp_path / "documents"))
+    result = remove_repeated_chunks(spark.read.parquet(path))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange [row#" in plan
+
+
 def test_odd_rows_and_no_rows(spark):
     result = remove_repeated_chunks(odd_documents(spark).withColumn("n_lines_removed", F.lit("x")))
     assert rows(result, "doc_id", "text") == IDENTIFIED_ODD_ROWS

@@ -41,13 +41,15 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataF
     of those names. Equal hashes only nominate chunks; their bytes decide.
 
     Rows without an id are left out. Null, empty and one-line texts stay as they are; long ones are
-    chunked whole. Repeated rows count as one and get the same result. No rows give no rows.
+    chunked whole. Bytes that aren't UTF-8 become U+FFFD. Repeated rows count as one and get the
+    same result. No rows give no rows.
     """
     chunks = materialize(line_chunks(documents, window_lines))
     recurring = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     suspects = lookup(chunks, recurring, "chunk_hash", "inner")
 
-    rows = documents.where(F.isnotnull("doc_id")).select(
+    valid = documents.where(F.isnotnull("doc_id")).withColumn("text", F.make_valid_utf8("text"))
+    rows = valid.select(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
