@@ -27,12 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut chunks of lines that occur earlier, and drop the documents that this leaves empty."""
+    """Cut chunks of lines that occur earlier, and drop the documents that this leaves blank."""
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("document")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("bigint"))
-    left = cut.where("n_chunks_removed = 0 OR text != ''")
+    left = cut.where((F.col("n_chunks_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.select(document.alias("document")).select("document.*")
 
 

@@ -1,5 +1,6 @@
-"""Content-defined chunks of lines, and the removal of repeated ones."""
+"""Overlapping chunks of lines, and the removal of repeated ones."""
 
+from itertools import pairwise, product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -19,10 +20,32 @@ def test_chunks_cover_the_text_and_survive_a_shift(spark):
     text = prose(1, 6_000)
     chunks = chunks_of(spark, [text, f"A new first line.\n{text}"])
     original, shifted = ([content for n, _, content in chunks if n == own] for own in (0, 1))
-    assert b"\n".join(original) == text.encode()
-    assert all(b"\n" in content for content in original)
-    assert 100 < len(original) < 150
-    assert len(set(original) - set(shifted)) == 1
+    assert original == [b"\n".join(pair) for pair in pairwise(text.encode().split(b"\n"))]
+    assert shifted[1:] == original
+
+
+def test_short_passages_go_whole_at_the_start_middle_and_end(spark):
+    texts, expected = [], []
+    for case, (size, before, after) in enumerate(product(range(2, 7), range(5), range(3))):
+        passage = [f"Passage {case}, line {line}." for line in range(size)]
+        own = [f"Text {case}, line {line}." for line in range(before + after)]
+        original = "\n".join([f"Opening {case}.", *passage, f"Closing {case}."])
+        texts += [original, "\n".join(own[:before] + passage + own[before:])]
+        expected += [(2 * case, original, 0), (2 * case + 1, "\n".join(own), size)]
+    result = remove_repeated_chunks(documents(spark, texts))
+    assert rows(result, "doc_id", "text", "n_lines_removed") == expected
+
+
+def test_passages_span_blank_lines_and_do_not_repeat_themselves(spark):
+    texts = ["a\n\nb\n\nc", "x\na\n\nb\n\nc\ny", "d\nd\nd", "d\nd\nd", "e\ne\ne\ne\ne"]
+    result = remove_repeated_chunks(documents(spark, texts))
+    assert rows(result, "doc_id", "text", "n_lines_removed") == [
+        (0, texts[0], 0),
+        (1, "x\ny", 5),
+        (2, texts[2], 0),
+        (3, "", 3),
+        (4, "e\ne", 3),
+    ]
 
 
 def test_removal_matches_a_walk_over_all_chunks(spark):

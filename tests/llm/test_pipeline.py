@@ -45,6 +45,11 @@ def test_cut_documents_get_their_new_length(spark, folder):
     assert n_chars == len(text) < len(texts[1])
 
 
+def test_a_copy_of_which_only_blank_lines_are_left_is_dropped(spark, folder):
+    table = documents(spark, [f"\n \n{prose(1)}\n\n"] * 2)
+    assert rows(dict(STAGES)["line_dedup"](spark, table, folder), "doc_id") == [(0,)]
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_odd_rows_and_no_rows(spark, folder, name, stage):
     table = odd_documents(spark)

@@ -1,4 +1,4 @@
-"""Removal of repeated chunks of lines, with chunk boundaries that the content chooses."""
+"""Removal of repeated passages of lines, found through overlapping chunks."""
 
 from __future__ import annotations
 
@@ -11,34 +11,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import Texts, distinct, ranges, segment_ids, segment_sums, span_hashes
+from tillstream.llm.arrays import Texts, distinct, segment_ids, span_hashes
 from tillstream.llm.corpus import identified_texts, map_blocks
-from tillstream.llm.words import sequence_hashes
 from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
 
-_CHUNKS = "doc_id bigint, text_hash bigint, start int, size int, n_lines int, chunk_hash bigint"
+_CHUNKS = (
+    "doc_id bigint, text_hash bigint, start int, size int, first_line int, n_lines int, "
+    "chunk_hash bigint"
+)
 _ROW = ["doc_id", "text_hash"]
-_PLACE = [*_ROW, "start"]
 _NEWLINE = ord("\n")
 
 
 def line_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
-    """The chunks of two or more non-blank lines: their byte `start` and `size`, lines and hash.
+    """Every run of `window_lines` non-blank lines: its byte `start` and `size`, lines and hash.
 
-    A hash rolls over the hashes of the last `window_lines` lines, and a chunk ends where it turns
-    from even to odd: every fourth line on average, and never twice in a row. An edit therefore
-    moves only the boundaries next to it. A chunk's last line break isn't part of it.
+    A chunk begins at each line that isn't blank. So chunks overlap, and a passage of at least that
+    many lines is covered by the same chunks wherever it stands. Blank lines inside a chunk are part
+    of it; its last line break isn't.
     """
+    if window_lines < 2:
+        raise ValueError("Expected window_lines >= 2, since single lines may repeat")
     return map_blocks(_keyed(documents), partial(_chunk, window_lines), _CHUNKS, 1 << 20)
 
 
 def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
     """The documents without the `line_chunks` whose bytes already occur earlier in the corpus.
 
-    Of equal chunks, the first one in the document with the least `doc_id` stays. All columns are
+    Of equal chunks, the first one in the document with the least `doc_id` is the original, and
+    those that begin after its end are repeats. A line goes if any repeat holds it, so a repeated
+    passage goes whole. Equal hashes only nominate chunks; their bytes decide. All columns are
     passed on, with the new `text`, `n_chunks_removed` and `n_lines_removed`, which replace columns
-    of those names. Equal hashes only nominate chunks; their bytes decide.
+    of those names. A line in several chunks counts once.
 
     Rows without an id are left out. Null, empty and one-line texts stay as they are; long ones are
     chunked whole. Bytes that aren't UTF-8 become U+FFFD. Repeated rows count as one and get the
@@ -54,19 +59,23 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataF
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     )
-    contents = rows.join(_spans_per_row(suspects), _ROW)
+    contents = rows.join(_spans_per_row(suspects, "chunk_hash"), _ROW)
     contents = contents.select(*_ROW, F.inline(_on_bytes(_spans_with_content)))
-    firsts = contents.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    repeats = suspects.join(firsts.select("first.*"), _PLACE, "left_anti")
+    place = F.struct(*_ROW, "start", "size", "chunk_hash")
+    firsts = contents.groupBy("content").agg(F.min(place).alias("first")).select("first")
+    overlaps_first = F.expr(
+        "doc_id = first.doc_id AND text_hash = first.text_hash AND chunk_hash = first.chunk_hash "
+        "AND start BETWEEN first.start AND first.start + first.size"
+    )
+    repeats = suspects.join(firsts, overlaps_first, "left_anti")
 
-    cut = rows.join(_spans_per_row(repeats), _ROW, "left")
+    cut = rows.join(_spans_per_row(repeats, "first_line", "n_lines"), _ROW, "left")
     cut = cut.withColumn("spans", F.coalesce("spans", F.array()))
-    n_lines = F.aggregate("spans", F.lit(0), lambda total, span: total + span.n_lines)
     result = (
         F.col("row")
         .withField("text", F.when(F.isnotnull("row.text"), _on_bytes(_without_spans)))
         .withField("n_chunks_removed", F.size("spans").cast("bigint"))
-        .withField("n_lines_removed", n_lines.cast("bigint"))
+        .withField("n_lines_removed", _lines_in_spans().cast("bigint"))
     )
     return cut.select(result.alias("row")).select("row.*")
 
@@ -76,11 +85,22 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
 
 
-def _spans_per_row(chunks: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_set(F.struct("start", "size", "n_lines")))
+def _spans_per_row(chunks: DataFrame, *more: str) -> DataFrame:
+    spans = F.sort_array(F.collect_set(F.struct("start", "size", *more)))
     return chunks.groupBy(*_ROW).agg(spans.alias("spans"))
 
 
+def _lines_in_spans() -> Column:
+    """Each of the sorted spans adds its lines beyond the end of the one before."""
+
+    def added(span: Column, at: Column) -> Column:
+        before = F.get("spans", at - 1)
+        beyond = span.first_line + span.n_lines - before.first_line - before.n_lines
+        return F.least(span.n_lines, beyond)
+
+    return F.aggregate(F.transform("spans", added), F.lit(0), lambda total, lines: total + lines)
+
+
 def _on_bytes(compute: Callable[[Column], Column]) -> Column:
     """Apply `compute` to the bytes of `row.text`, which as a lambda's argument are made only once.
 
@@ -111,24 +131,20 @@ def _chunk(window_lines: int, block: pa.RecordBatch) -> list:
     edges = distinct(np.concatenate([texts.offsets, np.flatnonzero(texts.data == _NEWLINE) + 1]))
     starts, ends = edges[:-1], edges[1:] - (texts.data[edges[1:] - 1] == _NEWLINE)
     offsets = np.searchsorted(starts, texts.offsets)
-    rows, numbers = segment_ids(offsets), ranges(0, np.diff(offsets))
-
-    rolling = sequence_hashes(span_hashes(texts.data, starts, ends - starts), window_lines)
-    follows_odd = np.roll(rolling & 1, window_lines) == 1
-    is_inside = (numbers > window_lines) & (numbers < np.diff(offsets)[rows] - 1)
-    firsts = np.flatnonzero((numbers == 0) | is_inside & follows_odd & ~np.roll(follows_odd, 1))
-    bounds = np.append(firsts, len(starts))
 
     lines = Texts(texts.data, edges).to_arrow().view(pa.string())
-    has_ink = ~pc.ascii_is_space(lines).to_numpy(zero_copy_only=False)
-    is_multiline = segment_sums(has_ink, bounds) > 1
-    firsts, counts = firsts[is_multiline], np.diff(bounds)[is_multiline]
-    rows, sizes = rows[firsts], ends[firsts + counts - 1] - starts[firsts]
+    inked = np.flatnonzero(~pc.ascii_is_space(lines).to_numpy(zero_copy_only=False))
+    firsts, lasts, rows = inked[: 1 - window_lines], inked[window_lines - 1 :], segment_ids(offsets)
+    fits = np.flatnonzero(rows[firsts] == rows[lasts])
+    firsts, lasts, rows = firsts[fits], lasts[fits], rows[firsts[fits]]
+
+    sizes = ends[lasts] - starts[firsts]
     return [
         block["doc_id"].take(rows),
         block["text_hash"].take(rows),
         starts[firsts] - texts.offsets[rows],
         sizes,
-        counts,
+        firsts - offsets[rows],
+        lasts - firsts + 1,
         span_hashes(texts.data, starts[firsts], sizes).view(np.int64),
     ]
