@@ -75,6 +75,18 @@ def test_thirteen_words_in_a_row_of_a_long_item_are_a_leak(spark):
     assert rows(leaks, "doc_id", "item_id") == [(0, 35), (2, 35)]
 
 
+@pytest.mark.parametrize(("size", "is_question"), [(8, True), (10, True), (13, False)])
+def test_a_leak_of_only_the_commonest_words_is_found(spark, size, is_question):
+    common, rare = [f"common{n}" for n in range(size)], [f"rare{n}" for n in range(36)]
+    item = (common, rare) if is_question else (rare, common)
+    others = [(common[::-1], [f"other{n}"]) for n in range(30)]
+    question, answer = ([" ".join(part) for part in parts] for parts in zip(item, *others))
+    items = frame(spark, item_id=range(31), question=question, answer=answer)
+    texts = [" ".join(words(n, n) + common + words(-n, 60)) for n in range(110)]
+    leaks = find_leaks(documents(spark, [*texts, " ".join(common[:7])]), items)
+    assert rows(leaks, "doc_id", "item_id") == [(n, 0) for n in range(110)]
+
+
 def test_excerpts_of_a_very_long_item_are_found_wherever_they_are_cut(spark):
     item = [f"word{number}" for number in range(2000)]
     items = frame(spark, item_id=[1], question=[" ".join(item[:-2])], answer=[" ".join(item[-2:])])

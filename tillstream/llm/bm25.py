@@ -25,20 +25,39 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+def word_shares(
+    items: np.ndarray, terms: np.ndarray, idf: np.ndarray, mean_length: float
+) -> np.ndarray:
+    """Each word's share of its item's full score. Equal words split that of their term."""
+    lengths = np.bincount(items)
+    keys = terms * len(lengths) + items
+    _, postings, frequencies = np.unique(keys, return_inverse=True, return_counts=True)
+    damping = _K1 * (1 - _B + _B * lengths[items] / mean_length)
+    impacts = idf[terms] * (_K1 + 1) / (frequencies[postings] + damping)
+    return impacts / np.bincount(items, impacts)[items]
+
+
 class Bm25Index:
     """Scores are relative: 1 is what an item scores when a query holds all its terms.
 
     `items` and `terms` number the item and the term of each word, both without gaps from zero.
     `idf` and `mean_length` describe the whole collection, of which the index may hold a part.
+    `scales` gives each item a threshold of its own, as a multiple of that of a search.
     """
 
-    def __init__(self, items: np.ndarray, terms: np.ndarray, idf: np.ndarray, mean_length: float):
-        lengths = np.bincount(items)
-        postings, frequencies = np.unique(terms * len(lengths) + items, return_counts=True)
+    def __init__(
+        self,
+        items: np.ndarray,
+        terms: np.ndarray,
+        idf: np.ndarray,
+        mean_length: float,
+        scales: np.ndarray | None = None,
+    ):
+        lengths, shares = np.bincount(items), word_shares(items, terms, idf, mean_length)
+        postings, numbers = np.unique(terms * len(lengths) + items, return_inverse=True)
         terms, items = np.divmod(postings, len(lengths))
-        damping = _K1 * (1 - _B + _B * lengths[items] / mean_length)
-        impacts = idf[terms] * frequencies * (_K1 + 1) / (frequencies + damping)
-        self._impacts = impacts / np.bincount(items, impacts)[items]
+        self._scales = np.ones(len(lengths)) if scales is None else scales
+        self._impacts = np.bincount(numbers, shares) / self._scales[items]
         self._slots = items % _BLOCK_ITEMS
 
         # Each term's list ends in an empty block beyond the last range, where its cursors stop.
@@ -102,4 +121,4 @@ class Bm25Index:
         reached = np.flatnonzero(scores >= threshold)
         owners = firsts[reached // _BLOCK_ITEMS]
         items = self._ranges[cursors[owners]] * _BLOCK_ITEMS + reached % _BLOCK_ITEMS
-        return Hits(queries[owners], items, scores[reached])
+        return Hits(queries[owners], items, scores[reached] * self._scales[items])

@@ -1,10 +1,11 @@
 """Finding the test items of a benchmark in training documents.
 
 Items are cut into *sections* of at most 50 words; a short item is one section. Every passage of
-every document is a query against a BM25 index of the sections. For each section above a threshold,
-a bit mask records which of its *grams*, the word triples, the passage holds. Spark combines the
-masks by document and item, and judges the overlap of question and answer. Case and punctuation
-don't matter.
+every document is a query against a BM25 index of the sections. For each section above its
+threshold, a bit mask records which of its *grams*, the word triples, the passage holds. No passage
+with enough of those grams can score less than the threshold, so retrieval loses nothing. Spark
+combines the masks by document and item, and judges the overlap of question and answer. Case and
+punctuation don't matter.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import ODD, distinct, offsets_of, ranges, segment_ids, segment_sums
-from tillstream.llm.bm25 import Bm25Index, Hits
+from tillstream.llm.bm25 import Bm25Index, Hits, word_shares
 from tillstream.llm.corpus import arrow_schema, identified_texts, map_blocks
 from tillstream.llm.words import normalized_words, sequence_hashes
 from tillstream.operators.joins import lookup
 from tillstream.storage.scratch import materialize
 
 _GRAM_WORDS = 3
-# So few that their mask is one bigint, and that a short excerpt reaches the BM25 threshold.
+# So few that their mask is one bigint.
 _SECTION_GRAMS = 48
 # Passages are twice this long and overlap by half, so that any section fits within one.
 _STRIDE = _SECTION_GRAMS + _GRAM_WORDS - 1
 _PASSAGES_AT_ONCE = 2048
 _HITS_AT_ONCE = 1 << 15
+# A passage may score exactly a section's threshold, and rounding must not lose it.
+_ALMOST = 0.999
 
 # A mask for each scope marks the grams that count towards it; `n_<scope>` is the item's total.
 _SCOPES = ("item", "question", "answer")
@@ -47,14 +50,13 @@ _SIGHTINGS = "doc_id bigint, section bigint, found bigint, bm25 double"
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """A section is retrieved at `bm25` of its own full score, and then confirmed by its triples.
+    """How many of an item's triples make a leak.
 
     An item has leaked if a document holds the share `overlap` of all its triples, the share
     `question_overlap` of those of its question, or all those of `run_words` words in a row. Fewer
     than `min_triples` in a passage are a coincidence, unless they are all that the item has.
     """
 
-    bm25: float = 0.2
     overlap: float = 0.4
     question_overlap: float = 0.8
     run_words: int = 13
@@ -225,28 +227,53 @@ class _Search:
             lengths = pc.list_value_length(sections[name]).to_numpy()
             return pc.list_flatten(sections[name]).to_numpy().view(np.uint64), offsets_of(lengths)
 
-        self._sections, self._threshold = sections["section"].to_numpy(), criteria.bm25
+        self._sections = sections["section"].to_numpy()
+        self._grams, self._gram_offsets = unpack("grams")
+        self._known_grams = pd.Index(distinct(self._grams))
+        self._gram_sizes = pc.unique(pc.list_flatten(sections["gram_sizes"])).to_pylist()
+        n_grams = np.diff(self._gram_offsets)
+        self._enough = np.minimum(n_grams, criteria.min_triples)
+
         self._terms = pd.Index(terms["term"].to_numpy().view(np.uint64))
         words, offsets = unpack("words")
         numbers, idf = self._terms.get_indexer(words), terms["idf"].to_numpy()
-        self._index = Bm25Index(segment_ids(offsets), numbers, idf, mean_length)
-
-        self._grams, self._gram_offsets = unpack("grams")
-        self._gram_sizes = pc.unique(pc.list_flatten(sections["gram_sizes"])).to_pylist()
-        self._enough = np.minimum(np.diff(self._gram_offsets), criteria.min_triples)
+        collection = segment_ids(offsets), numbers, idf, mean_length
+        shares = np.split(word_shares(*collection), offsets[1:-1])
+        thresholds = np.fromiter(map(_least_score, shares, n_grams, self._enough), float)
+        self._index = Bm25Index(*collection, thresholds)
 
     def sightings(self, block: pa.RecordBatch) -> list:
-        """Each passage's retrieved sections of which it holds enough grams, and which those are."""
+        """Each passage's sections of which it holds enough grams, and which those are.
+
+        Stray common words would reach many thresholds, so a passage first asks only with its words
+        that lie in some section's gram. If that confirms any, all its words give the scores.
+        """
         words = normalized_words(block["text"])
         rows, starts, lengths = _passages(words.offsets)
         terms, grams = self._terms.get_indexer(words.hashes), _grams_by_size(words.hashes)
+        in_grams = np.where(self._lies_in_gram(grams), terms, -1)
+        some = distinct(self._confirm(in_grams, grams, starts, lengths)[0])
+        passages, sections, scores, found = self._confirm(terms, grams, starts[some], lengths[some])
+        return [block["doc_id"].take(rows[some[passages]]), self._sections[sections], found, scores]
+
+    def _lies_in_gram(self, grams: np.ndarray) -> np.ndarray:
+        """For each word, whether it is part of a gram that some section has."""
+        covered = np.zeros(grams.shape[1] + _GRAM_WORDS, bool)
+        for size in self._gram_sizes:
+            firsts = np.flatnonzero(self._known_grams.get_indexer(grams[size - 1]) >= 0)
+            covered[firsts[:, None] + np.arange(size)] = True
+        return covered[:-_GRAM_WORDS]
+
+    def _confirm(
+        self, terms: np.ndarray, grams: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> list[np.ndarray]:
+        """The passage, section, score and mask of the hits with enough grams."""
         confirmed = []
         for hits in self._retrieve(terms, starts, lengths):
             found = self._find_grams(hits, grams, starts, lengths)
             is_enough = np.bitwise_count(found) >= self._enough[hits.items]
             confirmed.append([column[is_enough] for column in (*hits, found)])
-        passages, sections, scores, found = map(np.concatenate, zip(*confirmed))
-        return [block["doc_id"].take(rows[passages]), self._sections[sections], found, scores]
+        return list(map(np.concatenate, zip(*confirmed)))
 
     def _retrieve(
         self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -255,11 +282,11 @@ class _Search:
         known = np.flatnonzero(terms >= 0)
         terms, firsts = terms[known], np.searchsorted(known, starts)
         counts = np.searchsorted(known, starts + lengths) - firsts
-        for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+        for first in range(0, len(starts) + 1, _PASSAGES_AT_ONCE):
             some = slice(first, first + _PASSAGES_AT_ONCE)
             passages = segment_ids(offsets_of(counts[some]))
             pairs = distinct(passages << 32 | terms[ranges(firsts[some], counts[some])])
-            hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._threshold)
+            hits = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, _ALMOST)
             hits = hits._replace(queries=hits.queries + first)
             for at in range(0, len(hits.items) + 1, _HITS_AT_ONCE):
                 yield Hits(*(column[at : at + _HITS_AT_ONCE] for column in hits))
@@ -282,6 +309,18 @@ class _Search:
         return segment_sums(bits, offsets_of(counts))
 
 
+def _least_score(shares: np.ndarray, n_grams: int, enough: int) -> float:
+    """A score that any `enough` of a section's grams reach, given the shares of its words.
+
+    A word lies in at most three triples, so each triple is sure of a third of its words' shares.
+    """
+    if enough == n_grams:
+        return 1.0
+    triples = np.sort(shares[:-2] + shares[1:-1] + shares[2:]) / _GRAM_WORDS
+    n_shorter = n_grams - len(triples)
+    return max(triples[: max(enough - n_shorter, 0)].sum(), shares.min())
+
+
 def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, first word and length of each passage of some texts."""
     counts = np.maximum((np.diff(offsets) - 1) // _STRIDE, 1)
