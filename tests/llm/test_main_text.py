@@ -149,6 +149,29 @@ def test_a_large_host_is_split_into_cohorts_and_hosts_stay_apart(spark):
     assert rows(extract_main_text(pages, cohort_pages=32)) == list(zip(range(160), urls, expected))
 
 
+def test_a_rare_inset_is_counted_over_all_cohorts_of_its_host(spark):
+    def article(host, seed, name=None, inset=None, stays=True):
+        title, *lines = prose(seed, 30 + 12 * (seed % 4)).split("\n")
+        box = f'<div class="{name}">{inset}</div>' if inset else ""
+        html = f"<article><h1>{title}</h1><p>{'<p>'.join(lines)}</p>{box}</article>"
+        kept = [inset] if inset and stays else []
+        return f"https://{host}.example/{seed}", html, "\n".join([title, *lines, *kept])
+
+    cases = [
+        *(article("a", n, "qa", "Tell your friends.", stays=False) for n in range(12)),
+        *(article("a", n, "qb", f"Photo by number {max(n, 22)}.") for n in range(12, 40)),
+        *[article("a", 40, "qc", "Only on copies of one page.")] * 12,
+        *(article("a", n) for n in range(41, 200)),
+        article("b", 0, "qa", "Tell your friends."),
+        *(article("b", n) for n in range(1, 40)),
+    ]
+    urls, html, expected = zip(*cases)
+    pages = frame(spark, page_id=range(len(cases)), url=urls, html=html)
+    for cohort_pages in (1_000, 16):
+        texts = extract_main_text(pages, cohort_pages)
+        assert rows(texts, "page_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows_and_no_rows(spark):
     cases = [
         (None, None, "<p>No id", "No id"),

@@ -8,13 +8,15 @@ siblings stand, and a long thread of comments, being a repetition of small boxes
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.corpus import map_blocks
 from tillstream.llm.html_tokens import HEADINGS, PROSE_TAGS, Element, Text, parse_page
 from tillstream.llm.wrappers import Node, Term, infer_wrapper
 from tillstream.operators.joins import lookup
@@ -24,6 +26,9 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _MAX_BROADCAST_HOSTS = 1_000_000
 # On fewer distinct pages than this, an equal text may be a coincidence.
 _MIN_TEMPLATE_PAGES = 3
+_MARKED_PAGES = "host bigint, cohort bigint, version bigint, marks array<bigint>"
+# The mark that every page has, and that so counts the pages of a host.
+_ANY_PAGE = 0
 _SHORT_TEXT = 60
 # How many times its text a box counts if it has a title, and again if it lies in an article tag.
 _SIGN_WEIGHT = 4
@@ -40,7 +45,8 @@ def extract_main_text(
     """`page_id`, `url` and `text`: the blocks of each page's article, one per line.
 
     Every host's pages are dealt into cohorts of about the given size, and each cohort infers its
-    own wrapper. So all pages take part, and a huge host overloads no task.
+    own wrapper. So all pages take part, and a huge host overloads no task. Texts are counted over
+    the whole host, so template is also recognized in a cohort that has it only once.
 
     A null or empty `html`, or a page without an article, gives an empty text; long and broken pages
     are read whole. Pages without a URL count as one host. Every row gets a result, also a repeated
@@ -55,33 +61,94 @@ def extract_main_text(
     if large.count() <= _MAX_BROADCAST_HOSTS:
         large = F.broadcast(large)
 
-    def extract(cohort: pa.Table) -> pa.Table:
+    def extract(cohort: pa.Table, counts: pa.Table) -> pa.Table:
         cohort = cohort.sort_by([("page_id", "ascending"), ("html", "ascending")])
-        texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
+        host_counts = dict(zip(counts["mark"].to_pylist(), counts["count"].to_pylist()))
+        texts = pa.array(main_texts(cohort["html"].to_pylist(), host_counts), pa.string())
         return cohort.select(["page_id", "url"]).append_column("text", texts)
 
     identity = F.xxhash64("page_id", "url", F.when(F.isnull("page_id"), F.col("html")))
     number = F.pmod(identity, F.coalesce("cohorts", F.lit(1)))
-    cohorts = lookup(pages, large, "host").withColumn("cohort", number).groupBy("host", "cohort")
+    dealt = lookup(pages, large, "host").withColumn("cohort", number)
+    counts = _host_counts(dealt.where(F.isnotnull("cohorts")))
+    cohorts = dealt.groupBy("host", "cohort").cogroup(counts.groupBy("host", "cohort"))
     schema = pages.select("page_id", "url").schema.add("text", "string")
     return cohorts.applyInArrow(extract, schema)
 
 
-def main_texts(htmls: Sequence[str | None]) -> list[str]:
-    """The main text of each of some pages of one host."""
+def main_texts(
+    htmls: Sequence[str | None], host_counts: Mapping[int, int] | None = None
+) -> list[str]:
+    """The main text of each of some pages of one host.
+
+    If the host has more pages than these, `host_counts` tells how many of all have each mark.
+    """
     pages = {html: parse_page(html or "") for html in dict.fromkeys(htmls)}
-    reader = _Reader(list(pages.values()))
+    reader = _Reader(list(pages.values()), host_counts or {})
     return ["\n".join(text.value for text in reader.article(pages[html])) for html in htmls]
 
 
+def _host_counts(pages: DataFrame) -> DataFrame:
+    """For each cohort's recurring marks, the `count` of the host's distinct pages with them."""
+    marked = map_blocks(pages.select("host", "cohort", "html"), _mark_pages, _MARKED_PAGES)
+    marked, mark, key = materialize(marked), F.explode("marks"), F.xxhash64("host", "mark")
+    of_copies = F.array_distinct(F.flatten(F.collect_set("marks")))
+    versions = marked.groupBy("host", "version").agg(of_copies.alias("marks"))
+    counts = versions.withColumn("mark", mark).groupBy(key.alias("key")).count()
+    recurring = materialize(counts.where(F.col("count") >= _MIN_TEMPLATE_PAGES))
+    asked = marked.select("host", "cohort", mark.alias("mark")).withColumn("key", key)
+    return lookup(asked, recurring, "key", "inner").drop("key").distinct()
+
+
+def _mark_pages(block: pa.RecordBatch) -> list:
+    versions, marks = [], []
+    for html in block["html"].to_pylist():
+        page = parse_page(html or "")
+        own = _marks(page)
+        versions.append(_digest("\n".join(text.value for text in own)))
+        marks.append(sorted({_ANY_PAGE}.union(*own.values())))
+    return [block["host"], block["cohort"], versions, marks]
+
+
+def _marks(page: Element) -> dict[Text, tuple[int, ...]]:
+    """A text's *marks* are hashes of its tag path and value, of that path, and of its box's."""
+    paths = dict(_tag_paths(page, ""))
+    return {
+        text: tuple(map(_digest, (f"{paths[text]} {text.value}", paths[text], paths[box[-1]])))
+        for text, box in _placed_texts((page,), (page,))
+    }
+
+
+def _tag_paths(node: Node, above: str) -> Iterator[tuple[Node, str]]:
+    yield node, (path := f"{above}/{node.key}")
+    if isinstance(node, Element) and not node.is_furniture:
+        for child in node.children:
+            yield from _tag_paths(child, path)
+
+
+def _digest(value: str) -> int:
+    return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), signed=True)
+
+
+def _least_template_pages(n_texts: int, n_boxes: int) -> int:
+    """A text that most of its boxes lack must be on more pages to count as template."""
+    return _MIN_TEMPLATE_PAGES * (3 if 2 * n_texts < n_boxes else 1)
+
+
 class _Reader:
     """What the wrapper of some pages says about where their articles are."""
 
-    def __init__(self, pages: Sequence[Element]):
+    def __init__(self, pages: Sequence[Element], host_counts: Mapping[int, int]):
         terms = [term for term in infer_wrapper(pages).walk() if not term.is_group]
         self._terms: dict[Node, Term] = {node: term for term in terms for node in term.matches}
         self._placed = {page: list(_placed_texts((page,), (page,))) for page in pages}
-        self._template = self._template_terms()
+        self._on_host = {
+            text: [host_counts.get(mark, 0) for mark in marks]
+            for page in (pages if host_counts else ())
+            for text, marks in _marks(page).items()
+        }
+        self._host_pages = host_counts.get(_ANY_PAGE, 0)
+        self._template = self._template_terms() | self._host_template_terms()
         self._posts = {term for term in terms if term.repeated and all(map(_is_post, term.matches))}
 
         self._mass: Counter[Term] = Counter()
@@ -117,7 +184,8 @@ class _Reader:
         versions = {frozenset(text.value for text, _ in texts) for texts in self._placed.values()}
         counts = Counter(value for version in versions for value in version)
         least = max(_MIN_TEMPLATE_PAGES, len(versions) // 2 + 1)
-        return {value for value, count in counts.items() if count >= least}
+        usual = {text.value for text, (n, *_) in self._on_host.items() if 2 * n > self._host_pages}
+        return usual | {value for value, count in counts.items() if count >= least}
 
     def _template_terms(self) -> set[Term]:
         """The texts that are the same on several different pages, or if rare, on many."""
@@ -128,11 +196,20 @@ class _Reader:
                 versions[self._terms[text], self._terms[box[-1]]].add(version)
         template = set()
         for (text, box), pages in versions.items():
-            is_rare = 2 * len(text.matches) < len(box.matches)
-            if len(pages) >= _MIN_TEMPLATE_PAGES * (3 if is_rare else 1) and not text.is_slot:
+            least = _least_template_pages(len(text.matches), len(box.matches))
+            if len(pages) >= least and not text.is_slot:
                 template.add(text)
         return template
 
+    def _host_template_terms(self) -> set[Term]:
+        """The same over the whole host. A tag path that mostly holds other texts is a slot."""
+        terms = {
+            self._terms[text]
+            for text, (n_texts, n_paths, n_boxes) in self._on_host.items()
+            if n_texts >= _least_template_pages(n_texts, n_boxes) and 2 * n_texts > n_paths
+        }
+        return {term for term in terms if not term.is_slot}
+
     def _own_length(self, text: Text) -> int:
         """The characters of a text that are neither template nor navigation."""
         if text.key == "#links" or self._terms[text] in self._template:
