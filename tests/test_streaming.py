@@ -150,6 +150,18 @@ def test_catching_up_loses_no_order_to_current_heartbeats(spark, shop):
     assert rows(windows, *WINDOW_COUNTS) == [(START, 1, 1), (at(days=1), 1, 1)]
 
 
+def test_a_backlog_of_one_file_is_throttled_in_arrival_order(spark, shop, store):
+    times = [at(minutes=5 * number) for number in range(4)]
+    for order_id, time in enumerate(times):
+        new_order(shop, order_id, time)
+    shop.heartbeat(at(hours=1))
+    windows = jobs.order_metrics_idle_sources(spark, shop.write(), store.path)
+    assert rows(windows, *WINDOW_COUNTS) == [(time, 1, 1) for time in times]
+    for number, time in enumerate(times, 1):
+        passed = spark.read.parquet(store.files.url(f"aligned_events/{number}"))
+        assert rows(passed, "source_event_at") == [(time,)]
+
+
 def test_a_throttle_changes_no_window(spark, shop, tmp_path):
     for order_id in range(6):
         new_order(shop, order_id, at(minutes=3 * order_id))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,9 @@ class Files:
             return False
         return self._system.rename(self._path(name), self._path(new_name))
 
+    def set_modified(self, name: str, time: datetime) -> None:
+        self._system.setTimes(self._path(name), int(time.timestamp() * 1000), -1)
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 

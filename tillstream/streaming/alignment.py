@@ -9,7 +9,6 @@ have been silent for a minute. A second query computes the windows from what the
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
 from uuid import uuid4
@@ -27,37 +26,14 @@ IDLE_TIMEOUT = timedelta(minutes=1)
 
 _HELD = "held_events"
 _PASSED = "aligned_events"
-_PROGRESS = "alignment"
+_PROGRESS = "alignment_progress"
+_NUMBERING = "alignment"
 _RELEASED = "released_events"
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far the inputs have come, in epoch milliseconds. Heartbeats serve as the clock.
-
-    Attributes:
-        orders: The time that all delivering order partitions have reached.
-        clock: The newest heartbeat.
-        active_at: The clock when a batch last held an order, or when it was first read.
-        batches: The number of batches seen.
-    """
-
-    orders: int = 0
-    clock: int = 0
-    active_at: int = 0
-    batches: int = 0
-
-    def advanced(self, slowest_orders: int | None, newest_heartbeat: int | None) -> Progress:
-        """The progress after a batch that reached these times."""
-        clock = max(self.clock, newest_heartbeat or 0)
-        if slowest_orders is None:
-            return Progress(self.orders, clock, self.active_at or clock, self.batches + 1)
-        return Progress(max(self.orders, slowest_orders), clock, clock, self.batches + 1)
-
-    def frontier(self, idle_timeout: timedelta) -> int:
-        """The time up to which events may pass."""
-        silence = timedelta(milliseconds=self.clock - self.active_at)
-        return max(self.orders, self.clock) if silence >= idle_timeout else self.orders
+def has_started(store: Store) -> bool:
+    """Whether the live metrics have run on a store, with or without the gate."""
+    return _HELD in store.latest() or store.files.exists(ORDER_METRICS)
 
 
 def start_order_metrics(
@@ -101,20 +77,43 @@ def start_aligned_metrics(store: Store, every: timedelta | None = None) -> Strea
 
 def _pass_on(idle_timeout: timedelta, draft: Draft, batch: DataFrame) -> None:
     with cached(batch):
-        inputs = batch.groupBy("is_heartbeat", "kafka_partition")
-        reached = inputs.agg(F.expr("unix_millis(max(source_event_at)) AS newest")).selectExpr(
-            "min(newest) FILTER (WHERE NOT is_heartbeat)", "max(newest) FILTER (WHERE is_heartbeat)"
-        )
-        progress = Progress(**draft.notes.get(_PROGRESS, {})).advanced(*reached.first())
-        may_pass = F.unix_millis("source_event_at") <= progress.frontier(idle_timeout)
-        waiting = batch.unionByName(draft.read(_HELD))
-        draft.replace(_HELD, waiting.where(~may_pass))
-        draft.notes[_PROGRESS] = asdict(progress)
+        _record_progress(draft, batch)
+        is_idle = F.col("clock") - F.col("active_at") >= idle_timeout / timedelta(milliseconds=1)
+        reach = F.greatest("orders", F.when(is_idle, F.col("clock")), F.lit(0))
+        frontier = draft.read(_PROGRESS).select(reach.alias("frontier"))
+        waiting = batch.unionByName(draft.read(_HELD)).crossJoin(F.broadcast(frontier))
+        may_pass = F.unix_millis("source_event_at") <= F.col("frontier")
+        draft.replace(_HELD, waiting.where(~may_pass).drop("frontier"))
+        number = draft.notes.get(_NUMBERING, {}).get("batches", 0) + 1
+        draft.notes[_NUMBERING] = {"batches": number}
 
         # A replayed batch gets the same number, so it finds its folder taken.
         files, written = draft.store.files, f"_{_PASSED}/{uuid4().hex}"
-        waiting.where(may_pass).write.parquet(files.url(written))
-        files.move(written, f"{_PASSED}/{progress.batches}")
+        waiting.where(may_pass).drop("frontier").write.parquet(files.url(written))
+        files.move(written, f"{_PASSED}/{number}")
+
+
+def _record_progress(draft: Draft, batch: DataFrame) -> None:
+    """Keep one row of how far the inputs have come, in epoch milliseconds.
+
+    All delivering order partitions have reached `orders`. `clock` is the newest heartbeat, and
+    `active_at` the clock when a batch last held an order, or when it was first read.
+    """
+    inputs = batch.groupBy("is_heartbeat", "kafka_partition")
+    reached = inputs.agg(F.expr("unix_millis(max(source_event_at)) AS newest")).selectExpr(
+        "min(newest) FILTER (WHERE NOT is_heartbeat) AS orders",
+        "max(newest) FILTER (WHERE is_heartbeat) AS clock",
+        "CAST(NULL AS bigint) AS active_at",
+    )
+    steps = reached.withColumn("is_active", F.isnotnull("orders"))
+    if _PROGRESS in draft:
+        steps = steps.unionByName(draft.read(_PROGRESS), allowMissingColumns=True)
+    progress = steps.agg(
+        F.expr("max(orders) AS orders"),
+        F.expr("max(clock) AS clock"),
+        F.expr("if(any(is_active), max(clock), nvl(max(active_at), max(clock))) AS active_at"),
+    )
+    draft.replace(_PROGRESS, progress)
 
 
 def _release_held(store: Store) -> None:

@@ -6,6 +6,7 @@ same `out`, a job resumes from its checkpoint. Results are read back from the wr
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from tillstream.sources.topics import change_topic
 from tillstream.storage.scratch import materialize
 from tillstream.storage.store import Store
 from tillstream.streaming import ingest, order_metrics
-from tillstream.streaming.alignment import start_order_metrics
+from tillstream.streaming.alignment import has_started, start_order_metrics
+from tillstream.streaming.backlog import BACKLOG, split_backlog
 from tillstream.streaming.category_revenue import read_category_revenue, start_category_revenue
 from tillstream.streaming.ingest_reports import resume_report, sink_totals
 from tillstream.streaming.order_lines import read_order_lines, start_order_lines
@@ -122,9 +124,14 @@ def order_metrics_idle_sources(
     """Catch up on a throttled order backlog, without heartbeats closing its windows.
 
     The heartbeats are read at full rate and wait at the gate. They close the remaining windows
-    once the orders have run dry.
+    once the orders have run dry. The orders are split into files in arrival order, so that the
+    throttle also slows a backlog of one file. A store that began on the landed files stays on them.
     """
-    feed, store = Landing(spark, data_dir).feed(files_per_batch), Store(spark, out)
+    landing, store = Landing(spark, data_dir), Store(spark, out)
+    feed = landing.feed(files_per_batch)
+    if store.files.exists(BACKLOG) or not has_started(store):
+        orders = landing.messages().where(F.col("kafka_topic") == change_topic(spark, ORDERS))
+        feed = replace(feed, changes_path=split_backlog(orders, store))
     await_all(*start_order_metrics(feed, store))
     return order_metrics.read_order_metrics(store)
 
