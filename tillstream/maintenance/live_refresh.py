@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.literals import literal_rows
-from tillstream.operators.unions import union_all
+from tillstream.maintenance.carry_over import carry_over, ids_since_last_build, note_build
+from tillstream.operators.unions import union_all, union_labelled
 from tillstream.plans.models import MODELS, dated, ingested_tables
 from tillstream.plans.refresh import GOLD_LAYER, SILVER_LAYER, write_models
 from tillstream.sources.feeds import Feed
@@ -17,7 +18,6 @@ from tillstream.streaming.ingest import start_bronze_logs
 from tillstream.streaming.sinks import await_all
 
 _LAYERS = (SILVER_LAYER, GOLD_LAYER)
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS G", "timeZone": "UTC"}
 
 
 def carry_to_gold(feed: Feed, store: Store, run_date: date | None = None) -> DataFrame:
@@ -29,50 +29,61 @@ def carry_to_gold(feed: Feed, store: Store, run_date: date | None = None) -> Dat
 
 
 def rebuild_warehouse(store: Store, run_date: date | None = None) -> None:
-    """Replace Silver and Gold in one step from the store's logs, without testing them."""
+    """Replace Silver and Gold in one step from the store's logs, without testing them.
+
+    If the logs have only grown since the last build, rows that no new event bears on are copied.
+    """
     draft = store.draft()
     tables = ingested_tables(draft)
     tables.update(dated(store.spark, run_date))
+    new_ids = ids_since_last_build(draft)
     for layer in _LAYERS:
-        write_models(layer.models, tables, draft)
+        models = carry_over(layer.models, tables, draft, new_ids) if new_ids else layer.models
+        write_models(models, tables, draft)
+    note_build(draft, carried_over=bool(new_ids))
     draft.publish()
 
 
 def model_changes(before: Release, after: Release) -> DataFrame:
     """Per Silver and Gold model, its rows in both releases and the keys added, removed and changed.
 
-    Landing times are no change. Only a key and a digest of each row are shuffled.
+    Landing times are no change. Only a key and a 64-bit digest of each row are shuffled. A digest
+    meets only that of the same key, so its chance of hiding a change doesn't grow with the table.
     """
     models = [
         {"layer": layer.name, "model_name": name} for layer in _LAYERS for name in layer.models
     ]
+    stored = [name for layer in _LAYERS for name in layer.models if name in before or name in after]
+    counts = union_labelled("model_name", {name: _changes(before, after, name) for name in stored})
+    listed = literal_rows(after.store.spark, models, "layer string, model_name string")
+    return listed.join(counts, "model_name", "left").select("layer", *counts.columns).fillna(0)
+
+
+def _changes(before: Release, after: Release, name: str) -> DataFrame:
+    key = MODELS[name].key
     versions = union_all(
-        _digests(release, model["model_name"], version)
-        for version, release in (("before", before), ("after", after))
-        for model in models
-        if model["model_name"] in release
+        _digests(release, name, is_after)
+        for is_after, release in ((False, before), (True, after))
+        if name in release
     )
-    keys = versions.groupBy("model_name", "key").agg(
-        F.expr("max(if(version = 'before', digest, NULL)) AS before"),
-        F.expr("max(if(version = 'after', digest, NULL)) AS after"),
+    # No task reads both versions of a key, so aggregating before the shuffle would only spill.
+    keys = versions.repartition(*key).groupBy(*key)
+    digests = keys.agg(
+        F.expr("max(if(is_after, NULL, digest)) AS before"),
+        F.expr("max(if(is_after, digest, NULL)) AS after"),
     )
-    counts = keys.groupBy("model_name").agg(
+    return digests.agg(
         F.expr("count(before) AS rows_before"),
         F.expr("count(after) AS rows_after"),
         F.expr("count_if(before IS NULL) AS added_rows"),
         F.expr("count_if(after IS NULL) AS removed_rows"),
         F.expr("count_if(before != after) AS changed_rows"),
     )
-    listed = literal_rows(after.store.spark, models, "layer string, model_name string")
-    return listed.join(counts, "model_name", "left").select("layer", *counts.columns).fillna(0)
 
 
-def _digests(release: Release, name: str, version: str) -> DataFrame:
+def _digests(release: Release, name: str, is_after: bool) -> DataFrame:
     rows = release.read(name)
-    compared = F.struct(*(column for column in rows.columns if not column.endswith("ingested_at")))
-    return rows.select(
-        F.lit(name).alias("model_name"),
-        F.lit(version).alias("version"),
-        F.concat_ws(":", *MODELS[name].key).alias("key"),
-        F.unhex(F.sha2(F.to_json(compared, _EXACT_JSON), 256)).alias("digest"),
-    )
+    compared = [column for column in rows.columns if not column.endswith("ingested_at")]
+    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    return rows.select(F.lit(is_after).alias("is_after"), digest.alias("digest"), *MODELS[name].key)

@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from tillstream.operators.sequences import last_known, look_back, slice_hot_keys
 from tillstream.operators.unions import union_all
 
+BROADCAST_BYTES = 64 * 2**20
+
+
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether a flat table's values, measured now, are few enough to send to every executor."""
+    sizes = (
+        f"8L + coalesce(octet_length({name}), 0)" if data_type == "string" else "8L"
+        for name, data_type in dimension.dtypes
+    )
+    return (dimension.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many facts to one dimension row on an integer or text key, however skewed they are.

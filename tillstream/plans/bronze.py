@@ -45,10 +45,14 @@ def write_logs(store: Store, logs: Logs, shuffle: Shuffle = Shuffle.BY_SORT_RANG
 
 
 def import_logs(store: Store, logs: Logs) -> None:
-    """Copy in those of the logs that the store doesn't have yet."""
+    """Copy in those of the logs that the store doesn't have yet.
+
+    Like an ingested batch, they aren't shuffled: each task writes a sorted file for every day that
+    it reads, and compaction merges them.
+    """
     release = store.latest()
     if missing := {entity: log for entity, log in logs.items() if entity.log_name not in release}:
-        write_logs(store, missing, Shuffle.BY_PARTITION)
+        write_logs(store, missing, Shuffle.NONE)
 
 
 def without_repeats(events: DataFrame) -> DataFrame:

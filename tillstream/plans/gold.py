@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_code
 from tillstream.functions.times import utc_date, utc_time_text
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import fits_broadcast, lookup
 
 CALENDAR_YEARS_BACK = 4
 CALENDAR_DAYS_AHEAD = 30
@@ -107,14 +107,20 @@ def wide_order_items_analytics(
 
     `total_amount` repeats on every item of an order, so it must not be summed directly.
     `product_unit_price` is the price paid. Starting from the Silver items, not from their fact,
-    saves joining the orders twice.
+    saves joining the orders twice. Products that can be broadcast are joined last, so that the
+    items reach their orders in one shuffle and without the products' columns.
     """
     bookkeeping = ("source_last_changed_at", "ingested_at")
     orders = order_facts.withColumnRenamed("ingested_at", "order_ingested_at").drop(*bookkeeping)
-    orders = orders.withColumn("order_time", utc_time_text("order_placed_at"))
     orders = lookup(orders, customers.drop(*bookkeeping), "customer_id", "inner")
-    lines = lookup(items, products.drop(*bookkeeping), "product_id", "inner")
-    return lookup(lines, orders, "order_id", "inner").selectExpr(
+    products = products.drop(*bookkeeping, "current_unit_price", "product_created_date")
+    if fits_broadcast(products):
+        lines = lookup(items, orders, "order_id", "inner")
+        lines = lookup(lines, F.broadcast(products), "product_id", "inner")
+    else:
+        lines = lookup(items, products, "product_id", "inner")
+        lines = lookup(lines, orders, "order_id", "inner")
+    return lines.withColumn("order_time", utc_time_text("order_placed_at")).selectExpr(
         "order_id",
         "customer_id",
         "full_name AS customer_full_name",

@@ -71,12 +71,13 @@ GOLD = {
         gold.fct_order_status_transitions,
         ("order_status_history",),
         _TRANSITION,
+        # The ranges are few and fixed, so a task writes few files even without a shuffle.
         by_range(
             CUSTOMER_RANGE,
             "customer_id",
             CUSTOMER_RANGES,
             ("status_started_at", "new_order_status", "transition_type"),
-        ).shuffled(Shuffle.BY_PARTITION),
+        ).in_place,
     ),
     "wide_order_items_analytics": Model(
         gold.wide_order_items_analytics,

@@ -18,11 +18,15 @@ from tillstream.storage.layout import Layout, Partition
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Ids and times make up most of a table. A dictionary adds an index to each and saves little.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 def write_folder(files: Files, table: str, rows: DataFrame, layout: Layout) -> str:
     """Write rows to a new folder of the table, where no reader looks yet, and return its name."""
     folder = f"{table}/write=w{uuid4().hex}"
-    layout.arrange(rows).write.parquet(files.url(folder), partitionBy=layout.partition_by)
+    writer = layout.arrange(rows).write.options(**_PARQUET_OPTIONS)
+    writer.parquet(files.url(folder), partitionBy=layout.partition_by)
     return folder
 
 

@@ -65,18 +65,25 @@ class Layout:
         values = self.with_partition(rows).select(F.col(self.partition_by).cast("string"))
         return {value for (value,) in values.distinct().collect()}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows distributed and sorted for writing."""
-        order = [column for column in (self.partition_by, *self.cluster_by) if column]
-        if not order:
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows, with their partition column, in the tasks that are to write them."""
+        if not self._order:
             return rows
         rows = self.with_partition(rows)
         if self.shuffle is Shuffle.BY_SORT_RANGE:
             # The input task breaks ties, so that even one hot value is split between writers.
-            rows = rows.repartitionByRange(*order, F.spark_partition_id())
-        elif self.shuffle is Shuffle.BY_PARTITION:
-            rows = rows.hint("rebalance", self.partition_by)
-        return rows.sortWithinPartitions(*order)
+            return rows.repartitionByRange(*self._order, F.spark_partition_id())
+        if self.shuffle is Shuffle.BY_PARTITION:
+            return rows.hint("rebalance", self.partition_by)
+        return rows
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows distributed and sorted for writing."""
+        return self.distribute(rows).sortWithinPartitions(*self._order) if self._order else rows
+
+    @property
+    def _order(self) -> list[str]:
+        return [column for column in (self.partition_by, *self.cluster_by) if column]
 
 
 PLAIN = Layout()
